@@ -50,3 +50,9 @@ def one_row(*summaries: DataFrame) -> DataFrame:
     """Set one-row summaries with different columns side by side, without a join."""
     stacked = union_batches(summaries)
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores before costly work on each row. A large one is left as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -5,11 +5,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.queries import changes, checks, collection, dashboard, loading, reviews, scorecards, streams, venues
+from platewise.queries import (
+    changes,
+    checks,
+    collection,
+    dashboard,
+    learning,
+    loading,
+    reviews,
+    scorecards,
+    streams,
+    venues,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (collection, loading, scorecards, checks, dashboard, reviews, changes, venues, streams)
+MODULES = (collection, loading, scorecards, checks, dashboard, reviews, changes, venues, streams, learning)
 
 
 def all_queries() -> dict[str, Query]:
