@@ -49,8 +49,14 @@ class Check:
 
     @property
     def columns(self) -> list[str]:
+        """The checked columns."""
         return self.column.split("+")
 
+    @property
+    def tables(self) -> list[str]:
+        """The tables that the check reads."""
+        return [self.table, self.arguments[0]] if self.kind == "relationship" else [self.table]
+
 
 def _outside(column: str, low: float, high: float) -> Column:
     return ~F.col(column).between(low, high)

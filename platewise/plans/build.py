@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.operators import quality, staging
@@ -63,7 +63,14 @@ def open_models(warehouse: Warehouse, profile: Profile = LENIENT) -> Tables:
     return _expose({**_staged(warehouse, profile), MART: warehouse.read(MART + profile.suffix)}, profile)
 
 
-def _check_name():
+def tables_for(warehouse: Warehouse, suite: Sequence[Check], profile: Profile = LENIENT) -> Tables:
+    """The built models and stored or input tables that a suite refers to, by name."""
+    names = dict.fromkeys(name for check in suite for name in check.tables)
+    models = open_models(warehouse, profile) if names.keys() & {"stg_restaurants", "stg_reviews", MART} else {}
+    return {name: models[name] if name in models else warehouse.read(name) for name in names}
+
+
+def _check_name() -> Column:
     return F.concat_ws(".", "table_name", "check_name", "column_name")
 
 

@@ -9,7 +9,7 @@ from platewise.operators import mart, quality
 from platewise.operators.quality import Check
 from platewise.operators.suites import RAW_CHECKS, WAREHOUSE_CHECKS
 from platewise.plans import build
-from platewise.sources.tables import read_table, read_tables
+from platewise.sources.tables import read_tables
 from platewise.sources.warehouse import Warehouse
 
 
@@ -29,7 +29,7 @@ def store_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the checks over both sources' raw tables."""
-    tables = {name: read_table(spark, data_dir, name) for name in dict.fromkeys(check.table for check in RAW_CHECKS)}
+    tables = build.tables_for(Warehouse(spark, data_dir=data_dir), RAW_CHECKS)
     return quality.quality_report(tables, RAW_CHECKS)
 
 

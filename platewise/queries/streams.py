@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.plans.build import MART
 from platewise.queries import AS_OF
-from platewise.sources.tables import read_table, stream_table
+from platewise.sources.tables import stream_table
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming import invocations, responses, reviews, snapshots
 from platewise.streaming.runner import await_all
@@ -50,8 +50,8 @@ def stream_unique_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard, updated as reviews arrive."""
-    warehouse, restaurants = Warehouse(spark), read_table(spark, data_dir, "raw_restaurants")
-    await_all(reviews.track_scorecard(restaurants, stream_table(spark, data_dir, "raw_reviews"), warehouse))
+    warehouse = Warehouse(spark, data_dir=data_dir)
+    await_all(reviews.track_scorecard(stream_table(spark, data_dir, "raw_reviews"), warehouse))
     return reviews.live_scorecard(warehouse)
 
 

@@ -33,10 +33,8 @@ def _scorecard(warehouse: Warehouse) -> ResultTable:
     return ResultTable(warehouse, "live_scorecard", mart.LISTING_COLUMNS)
 
 
-def track_scorecard(
-    raw_restaurants: DataFrame, reviews: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Keep a scorecard current for fixed listings, which are stored at the first start.
+def track_scorecard(reviews: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep a scorecard current for the warehouse's raw listings, as they were at the first start.
 
     The state holds the running counts of each place. A batch writes only the listings whose counts it has
     changed, and no review is read twice.
@@ -45,7 +43,8 @@ def track_scorecard(
     totals = mart.review_totals(staging.stg_reviews(reviews))
     scores = score_columns()
     if not scorecard.stored.exists():
-        stored = listings.replace(mart.distinct_listings(staging.stg_restaurants(raw_restaurants)))
+        restaurants = staging.stg_restaurants(warehouse.read("raw_restaurants"))
+        stored = listings.replace(mart.distinct_listings(restaurants))
         no_reviews = settings_table(warehouse.spark, [], totals.schema)
         scorecard.start_from(mart.match_reviews(stored, no_reviews).withColumns(scores))
 
