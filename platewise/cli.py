@@ -214,11 +214,11 @@ def _gated(given: Namespace, warehouse: Warehouse) -> None:
         raise build.ChecksFailed("Checks fail; see the tables check_report and check_failures")
 
 
-@command("dashboard", *STORE, "--starters", "--now", *FILTERS)
+@command("dashboard", *STORE, "--starters", *FILTERS)
 def _dashboard(given: Namespace, warehouse: Warehouse) -> None:
     """Store every panel of the dashboard, and show the headline figures."""
     if given.starters:
-        load.bootstrap_from_starter_files(warehouse, given.starters, given.now)
+        load.bootstrap_from_starter_files(warehouse, given.starters)
     dashboard.write_dashboard(warehouse, _filters(given)).show()
 
 

@@ -29,7 +29,7 @@ def restaurant_segments(mart: DataFrame, count: int = 5, seed: int = 0) -> DataF
     restaurants = checkpoint(mart.filter(is_usable).select("city", "place_id", "restaurant_name", *MEASURES))
     features = _features().values()
     moments = restaurants.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in features)).first()
-    if moments[0][0] is None:
+    if not any(deviation for _, deviation in moments):
         return restaurants.withColumn("segment", F.lit(0))
 
     scaled = [(value - mean) / deviation if deviation else F.lit(0.0) for value, (mean, deviation) in zip(features, moments)]

@@ -15,7 +15,7 @@ from platewise.operators.flatten import STANDARD_SOURCE
 from platewise.schemas import RAW_REVIEWS, TABLES, TEXT, TIMESTAMP, record
 from platewise.session import side_by_side
 from platewise.sources import folders
-from platewise.sources.csv_snapshots import WRITE_OPTIONS, read_snapshot_csv
+from platewise.sources.csv_snapshots import WRITE_OPTIONS, SnapshotReader
 from platewise.sources.folders import ENTITIES
 from platewise.sources.storage import Folder, checkpoint
 from platewise.sources.tables import settings_table
@@ -46,7 +46,8 @@ def metadata_defaults(now: datetime) -> dict[str, str]:
 
 def read_chosen(choice: DataFrame, entity: str, now: datetime) -> DataFrame:
     """The rows of the entity's chosen file in every loadable city, in the raw table's columns."""
-    return read_snapshot_csv(folders.chosen_files(choice, entity), TABLES[f"raw_{entity}"], metadata_defaults(now))
+    reader = SnapshotReader(TABLES[f"raw_{entity}"], metadata_defaults(now))
+    return reader.read(folders.chosen_files(choice, entity))
 
 
 def load_snapshots(
@@ -89,7 +90,7 @@ def backfill_reviews(listing: DataFrame, warehouse: Warehouse, now: datetime) ->
     ).filter(F.isnotnull("snapshot_ts"))
     if history.exists():
         files = checkpoint(files.join(history.read().select("path").distinct(), "path", "left_anti"))
-    rows = read_snapshot_csv(files, REVIEW_HISTORY, metadata_defaults(now))
+    rows = SnapshotReader(REVIEW_HISTORY, metadata_defaults(now)).read(files)
     history.append(rows.withColumn("snapshot_day", F.col("snapshot_ts").cast("date")))
     return history.read()
 
@@ -103,15 +104,19 @@ def write_starter_files(restaurants: DataFrame, reviews: DataFrame, folder: str)
     )
 
 
-def bootstrap_from_starter_files(warehouse: Warehouse, folder: str, now: datetime) -> bool:
-    """Create the raw tables if the warehouse is empty and both starter files exist; tell whether it did."""
+def bootstrap_from_starter_files(warehouse: Warehouse, folder: str) -> bool:
+    """Create the raw tables if the warehouse is empty and both starter files exist; tell whether it did.
+
+    Unlike snapshots, starter files are taken literally: only an empty, unquoted field is null.
+    """
     starters = Folder(warehouse.spark, folder)
     if warehouse.table_names() or not all(starters.exists(f"{entity}.csv") for entity in ENTITIES):
         return False
 
     def load(entity: str) -> None:
-        file = settings_table(warehouse.spark, [{"location": starters.address(f"{entity}.csv")}], record(location=TEXT))
-        warehouse.replace(f"raw_{entity}", read_snapshot_csv(file, TABLES[f"raw_{entity}"], metadata_defaults(now)))
+        file = [{"location": starters.address(f"{entity}.csv")}]
+        reader = SnapshotReader(TABLES[f"raw_{entity}"], missing=())
+        warehouse.replace(f"raw_{entity}", reader.read(settings_table(warehouse.spark, file, record(location=TEXT))))
 
     side_by_side(warehouse.spark, *(partial(load, entity) for entity in ENTITIES))
     return True

@@ -1,7 +1,5 @@
 """What the dashboard shows about restaurants: figures, rankings, lists and breakdowns."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,6 @@ from platewise.operators import listing, mart, ranking, rating_reports, staging
 from platewise.operators.flatten import DIVERSE_SOURCE
 from platewise.plans import dashboard, load
 from platewise.plans.build import build_models
-from platewise.queries import AS_OF
 from platewise.sources.storage import checkpoint, scratch_folder
 from platewise.sources.tables import read_table, read_tables
 from platewise.sources.warehouse import Warehouse
@@ -35,11 +32,11 @@ def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.write_dashboard(warehouse)
 
 
-def dashboard_cold_start(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def dashboard_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of a new warehouse that has nothing but starter CSV files to go on."""
     starters, warehouse = scratch_folder(spark, "starters"), Warehouse(spark)
     load.write_starter_files(*read_tables(spark, data_dir, "raw_restaurants", "raw_reviews"), starters)
-    load.bootstrap_from_starter_files(warehouse, starters, now)
+    load.bootstrap_from_starter_files(warehouse, starters)
     shown = dashboard.open_dashboard(warehouse)
     return shown.headline().select(F.lit(shown.source).alias("source"), "*")
 

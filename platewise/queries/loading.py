@@ -10,7 +10,7 @@ from platewise.plans.build import MART
 from platewise.queries import AS_OF
 from platewise.schemas import RAW_REVIEWS
 from platewise.sources import folders
-from platewise.sources.csv_snapshots import read_snapshot_csv
+from platewise.sources.csv_snapshots import SnapshotReader
 from platewise.sources.storage import scratch_folder
 from platewise.sources.tables import read_table, read_tables
 from platewise.sources.warehouse import Warehouse
@@ -58,7 +58,7 @@ def publish_snapshot_csv(spark: SparkSession, data_dir: str, now: datetime = AS_
     """Publish all reviews as one CSV snapshot per city, and return them as a consumer would load them."""
     reviews = read_table(spark, data_dir, "raw_reviews")
     root = collect.publish_snapshot(reviews, "reviews", now, scratch_folder(spark, "published"))
-    return read_snapshot_csv(folders.list_files(spark, root).select("city", "location"), RAW_REVIEWS)
+    return SnapshotReader(RAW_REVIEWS).read(folders.list_files(spark, root))
 
 
 def rebuild_warehouse(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

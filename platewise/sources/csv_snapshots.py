@@ -3,11 +3,12 @@
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StructField, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from platewise.functions.numeric import nan_to_null
 from platewise.operators.keyed import union_batches
@@ -20,17 +21,23 @@ from platewise.sources.warehouse import Warehouse
 WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
-    "emptyValue": "",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Naming the line separator keeps Spark from rewriting line breaks inside quoted text.
-READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n"}
+# A null value that no text spells lets Spark tell an empty field from a quoted empty text.
+READ_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "nullValue": "\0null",
+    "recursiveFileLookup": True,
+}
 
-# The spellings of a missing value, besides an empty field.
+# The spellings of a missing value in snapshots.
 MISSING_TOKENS = (
+    "",
     "#N/A",
     "#N/A N/A",
     "#NA",
@@ -63,25 +70,13 @@ def write_snapshot_csv(
     A run without rows gets no snapshot. Writing a run again replaces its snapshot and no other.
     """
     name = snapshot_name(entity, family, F.col("snapshot_ts"))
-    file_writer(rows, F.col(city), name, SNAPSHOT_LAYOUTS[entity, family], order).csv(root, **WRITE_OPTIONS)
-
-
-def parse_cell(text: Column, kind: DataType) -> Column:
-    """A cell as its declared type. Missing values and values that do not fit the type are null."""
-    if kind == TEXT:
-        return F.when(~text.isin("", *MISSING_TOKENS), text)
-    if kind == DOUBLE:
-        return nan_to_null(text.try_cast(kind))
-    if isinstance(kind, IntegralType):
-        # Writers that hold a column with gaps as floats spell its whole numbers "2.0".
-        number = text.try_cast("decimal(38,18)")
-        return F.coalesce(text.try_cast(kind), F.when(number % 1 == 0, number.try_cast(kind)))
-    return text.try_cast(kind)
+    writer = file_writer(rows, F.col(city), name, SNAPSHOT_LAYOUTS[entity, family], order)
+    writer.csv(root, emptyValue="", **WRITE_OPTIONS)
 
 
 def _files_by_header(spark: SparkSession, locations: Sequence[str]) -> dict[str, list[str]]:
     """The addresses of the files at the locations, grouped by their first line. Empty files are left out."""
-    lines = spark.read.text([literal_path(location) for location in locations], lineSep="\n", recursiveFileLookup=True)
+    lines = spark.read.text(list(map(literal_path, locations)), lineSep="\n", recursiveFileLookup=True)
     headers = (
         lines.filter((F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r"))
         .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
@@ -94,80 +89,91 @@ def _files_by_header(spark: SparkSession, locations: Sequence[str]) -> dict[str,
     return grouped
 
 
-def _read_cells(
-    spark: SparkSession, header: str, addresses: Sequence[str], columns: Sequence[str], defaults: Mapping[str, str]
-) -> DataFrame:
-    """The wanted `columns`, as text, of files that share a header; and each row's `_address`."""
-    names = header.replace('"', "").split(",")
-    # Spark refuses repeated column names. The first of them is the one that is read.
-    unique = [name if name not in names[:index] else f"{name}.{index}" for index, name in enumerate(names)]
-    scan = spark.read.schema(StructType([StructField(name, TEXT) for name in unique])).csv(
-        [literal_path(unquote(address)) for address in addresses], recursiveFileLookup=True, **READ_OPTIONS
-    )
-    cells = {name: F.col("`" + name.replace("`", "``") + "`") for name in unique}
-    if header.endswith("\r"):
-        # With CRLF record ends the CR clings to the last cell, and a blank line is a lone CR.
-        first, last = cells[unique[0]], cells[unique[-1]]
-        scan = scan.filter(~first.eqNullSafe("\r"))
-        cells[unique[-1].removesuffix("\r")] = F.rtrim(last, F.lit("\r"))
-    wanted = [cells[name] if name in cells else F.lit(defaults.get(name)).cast("string") for name in columns]
-    return scan.select("_metadata.file_path", *wanted).toDF("_address", *columns)
-
-
-def _read_instalment(
-    files: DataFrame, listed: Sequence[Row], schema: StructType, defaults: Mapping[str, str]
-) -> DataFrame:
-    spark = files.sparkSession
-    by_location = {_plain_address(row.location): row.asDict() for row in listed}
-    layouts = _files_by_header(spark, [row.location for row in listed]) if listed else {}
-    if not layouts:
-        return settings_table(spark, [], schema)
-
-    def described(address: str) -> dict:
-        path = _plain_address(unquote(address))
-        return {**(by_location.get(path) or by_location[path.rpartition("/")[0]]), "_address": address}
-
-    from_files = [field for field in schema if field.name in files.columns]
-    from_cells = [field for field in schema if field.name not in files.columns]
-    descriptions = settings_table(
-        spark,
-        (described(address) for addresses in layouts.values() for address in addresses),
-        StructType([StructField("_address", TEXT), *from_files]),
-    )
-    cells = union_batches(
-        _read_cells(spark, header, addresses, [field.name for field in from_cells], defaults)
-        for header, addresses in layouts.items()
-    )
-    typed = cells.withColumns({field.name: parse_cell(F.col(field.name), field.dataType) for field in from_cells})
-    return typed.join(F.broadcast(descriptions), "_address").select(*schema.names)
-
-
-def _plain_address(address: str) -> str:
+def _plain(address: str) -> str:
     """Spark spells an address without a host both `file:/a` and `file:///a`."""
     return address.replace(":///", ":/", 1).rstrip("/")
 
 
-def read_snapshot_csv(
-    files: DataFrame,
-    schema: StructType,
-    defaults: Mapping[str, str] | None = None,
-    files_per_scan: int = FILES_PER_SCAN,
-) -> DataFrame:
-    """Read the CSV file at every `location` of `files`, and no other, into the columns of `schema`.
+@dataclass(frozen=True)
+class SnapshotReader:
+    """Reads CSV files into the columns of `schema`, by header name, so that layouts can be mixed.
 
-    Columns go by header name, so files of different layouts can be read together. A column that `files`
-    has, such as the city, is taken from there. A column that a file lacks gets its entry in `defaults`,
-    or null; an empty cell of a column that it has stays null.
+    A column that a file lacks gets its entry in `defaults`, or null. Cells that are empty or spelled as in
+    `missing` are null, and so are numbers that do not fit their type.
     """
-    defaults = defaults or {}
-    listed = files.take(files_per_scan + 1)
-    if len(listed) <= files_per_scan:
-        return _read_instalment(files, listed, schema, defaults)
-
-    files = checkpoint(files)
-    instalments = math.ceil(files.count() / files_per_scan)
-    parsed = Warehouse(files.sparkSession).table("parsed")
-    for number in range(instalments):
-        listed = files.filter(F.pmod(F.xxhash64("location"), F.lit(instalments)) == number).collect()
-        parsed.append(_read_instalment(files, listed, schema, defaults))
-    return parsed.read()
+
+    schema: StructType
+    defaults: Mapping[str, str] = field(default_factory=dict)
+    missing: Sequence[str] = MISSING_TOKENS
+    files_per_scan: int = FILES_PER_SCAN
+
+    def read(self, files: DataFrame) -> DataFrame:
+        """The records of the file at every `location` of `files`. No other file is opened.
+
+        A column that `files` has, such as the city, is taken from there and not from the file.
+        """
+        listed = files.take(self.files_per_scan + 1)
+        if len(listed) <= self.files_per_scan:
+            return self._read_instalment(files, listed)
+
+        files = checkpoint(files)
+        instalments = math.ceil(files.count() / self.files_per_scan)
+        parsed = Warehouse(files.sparkSession).table("parsed")
+        for number in range(instalments):
+            listed = files.filter(F.pmod(F.xxhash64("location"), F.lit(instalments)) == number).collect()
+            parsed.append(self._read_instalment(files, listed))
+        return parsed.read()
+
+    def _read_instalment(self, files: DataFrame, listed: Sequence[Row]) -> DataFrame:
+        spark = files.sparkSession
+        layouts = _files_by_header(spark, [row.location for row in listed]) if listed else {}
+        if not layouts:
+            return settings_table(spark, [], self.schema)
+
+        by_location = {_plain(row.location): row.asDict() for row in listed}
+
+        def description(address: str) -> dict:
+            path = _plain(unquote(address))
+            return {**(by_location.get(path) or by_location[path.rpartition("/")[0]]), "_address": address}
+
+        from_files = [column for column in self.schema if column.name in files.columns]
+        from_cells = [column for column in self.schema if column.name not in files.columns]
+        descriptions = settings_table(
+            spark,
+            (description(address) for addresses in layouts.values() for address in addresses),
+            StructType([StructField("_address", TEXT), *from_files]),
+        )
+        names = [column.name for column in from_cells]
+        return (
+            union_batches(self._read_cells(spark, *layout, names) for layout in layouts.items())
+            .withColumns({column.name: self._typed(column) for column in from_cells})
+            .join(F.broadcast(descriptions), "_address")
+            .select(*self.schema.names)
+        )
+
+    def _read_cells(
+        self, spark: SparkSession, header: str, addresses: Sequence[str], columns: Sequence[str]
+    ) -> DataFrame:
+        """The wanted `columns`, as text, of files that share a header; and each row's `_address`."""
+        # Told the line separator, Spark leaves the line breaks inside quoted text as they are.
+        line_end = "\r\n" if header.endswith("\r") else "\n"
+        names = header.removesuffix("\r").replace('"', "").split(",")
+        # Spark refuses repeated column names. The first of them is the one that is read.
+        names = [name if name not in names[:index] else f"{name}_{index}" for index, name in enumerate(names)]
+        scan = spark.read.schema(StructType([StructField(name, TEXT) for name in names])).csv(
+            [literal_path(unquote(address)) for address in addresses], lineSep=line_end, **READ_OPTIONS
+        )
+        wanted = [name if name in names else F.lit(self.defaults.get(name)).cast(TEXT) for name in columns]
+        return scan.select("_metadata.file_path", *wanted).toDF("_address", *columns)
+
+    def _typed(self, column: StructField) -> Column:
+        text, kind = F.col(column.name), column.dataType
+        if kind == TEXT:
+            return F.when(~text.isin(*self.missing), text) if self.missing else text
+        if kind == DOUBLE:
+            return nan_to_null(text.try_cast(kind))
+        if isinstance(kind, IntegralType):
+            # Writers that hold a column with gaps as floats spell its whole numbers "2.0".
+            number = text.try_cast("decimal(38,18)")
+            return F.coalesce(text.try_cast(kind), F.when(number % 1 == 0, number.try_cast(kind)))
+        return text.try_cast(kind)

@@ -136,8 +136,8 @@ def latest_run(listing: DataFrame, family: str = "standard") -> DataFrame:
 
 
 def chosen_files(choice: DataFrame, entity: str) -> DataFrame:
-    """`city` and `location` of the entity's file in every loadable city."""
-    return choice.filter("loadable").select("city", f"{entity}.location")
+    """`city` and `location` of the entity's file in every loadable city that has one."""
+    return choice.filter("loadable").select("city", f"{entity}.location").dropna(subset=["location"])
 
 
 def describe_choice(choice: DataFrame) -> DataFrame:
