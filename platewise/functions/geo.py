@@ -31,7 +31,8 @@ def great_circle_m(start: Column, end: Column) -> Column:
     """Metres along the surface between two positions, by the haversine formula."""
 
     def haversine(axis: str) -> Column:
-        return F.sin(F.radians(end[axis] - start[axis]) / 2) ** 2
+        sine = F.sin(F.radians(end[axis] - start[axis]) / 2)
+        return sine * sine
 
     narrowing = F.cos(F.radians(start["lat"])) * F.cos(F.radians(end["lat"]))
     half_chord = F.sqrt(haversine("lat") + narrowing * haversine("lng"))

@@ -15,7 +15,9 @@ from platewise.functions.text import contains_any, or_default
 RATING_CATEGORIES = {"Excellent": 4.5, "Very Good": 4.0, "Good": 3.5, "Average": 3.0}
 POPULARITY_LEVELS = {"Very Popular": 500, "Popular": 100, "Well Known": 20}
 SENTIMENT_CATEGORIES = {"Excellent": 5, "Positive": 4, "Neutral": 3, "Negative": 2, "Very Negative": 1}
-LENGTH_CATEGORIES = {"Detailed": 201, "Medium": 51, "Short": 1}
+
+# The number of characters that a review must exceed to earn each label.
+LENGTH_CATEGORIES = {"Detailed": 200, "Medium": 50, "Short": 0}
 
 # The price level behind each label.
 PRICE_CATEGORIES = {"Budget": 1, "Moderate": 2, "Expensive": 3, "Very Expensive": 4}
@@ -128,7 +130,7 @@ def review_length(text: Column) -> Column:
 
 def review_length_category(length: Column) -> Column:
     """A review's length in words."""
-    return first_match(_reaching(length, LENGTH_CATEGORIES), "Empty")
+    return first_match([(label, length > limit) for label, limit in LENGTH_CATEGORIES.items()], "Empty")
 
 
 def review_age_category(description: Column, age_words: WordLists = ENGLISH_AGES) -> Column:

@@ -13,9 +13,10 @@ SOFTENERS = (
 # Words at which a sentence turns to another point.
 CONTRASTS = "but however although mais cependant aber jedoch".split()
 
-_UNSPACED = r"぀-ヿ㐀-鿿"
-_LETTER = rf"[\p{{L}}\p{{M}}_&&[^{_UNSPACED}]]"
-_NEGATED = rf"(?:(?<!\p{{L}})(?:{'|'.join(NEGATIONS)})|n['’]t)\s+(?:(?:{'|'.join(SOFTENERS)})\s+){{0,3}}(?=\p{{L}})"
+# Kana and Han characters.
+_UNSPACED = r"[\u3040-\u30ff\u3400-\u9fff]"
+_NEGATION = rf"(?:[\s\p{{Punct}}](?:{'|'.join(NEGATIONS)})|n['’]t)"
+_NEGATED = rf"{_NEGATION}\s+(?:(?:{'|'.join(SOFTENERS)})\s+){{0,3}}(?=\p{{L}})"
 _CLAUSE_END = rf"[.!?;\n。！？]+|\s(?:{'|'.join(CONTRASTS)})\s"
 
 
@@ -29,7 +30,11 @@ def terms(lower_text: Column) -> Column:
 
     Japanese is written without spaces, so there every two adjacent characters are a term.
     """
-    marked = F.regexp_replace(lower_text, _NEGATED, " not_")
-    spaced = F.regexp_extract_all(marked, F.lit(f"{_LETTER}+"), 0)
-    unspaced = F.regexp_extract_all(lower_text, F.lit(f"(?=([{_UNSPACED}]{{2}}))"), 1)
-    return F.array_union(spaced, unspaced)
+
+    def spaced_words(text: Column) -> Column:
+        marked = F.regexp_replace(F.concat(F.lit(" "), text), _NEGATED, " not_")
+        return F.regexp_extract_all(marked, F.lit(r"(?:not_)?\p{L}++(?:\p{M}\p{L}*+)*+"), 0)
+
+    character_pairs = F.regexp_extract_all(lower_text, F.lit(f"(?=({_UNSPACED}{{2}}))"), 1)
+    mixed = F.concat(spaced_words(F.regexp_replace(lower_text, f"{_UNSPACED}+", " ")), character_pairs)
+    return F.array_distinct(F.when(lower_text.rlike(_UNSPACED), mixed).otherwise(spaced_words(lower_text)))

@@ -5,9 +5,10 @@ aspect is taken to be about it, and teaches which other words go with that aspec
 or bad review is taken to be good or bad. That is often wrong for one clause, but right on average for a word.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.labels import sentiment_simple
@@ -35,16 +36,22 @@ ASPECT_CONFIDENCE = 0.7
 OPINION_THRESHOLD = 0.2
 
 
+def _named_aspects(clause_terms: Column, seeds: Mapping[str, Sequence[str]]) -> Column:
+    """The aspects whose seed words occur among the terms."""
+    aspect_of = {word: aspect for aspect, words in seeds.items() for word in words}
+    table = F.from_json(F.lit(json.dumps(aspect_of)), "map<string, string>")
+    found = F.filter(clause_terms, lambda term: term.isin(*aspect_of))
+    return F.array_distinct(F.transform(found, lambda word: table[word]))
+
+
 def clause_opinions(reviews: DataFrame, seeds: Mapping[str, Sequence[str]] = ASPECT_SEEDS) -> DataFrame:
     """One row per clause of the reviews, with its `terms`, its `aspect` and its `opinion` from -1 to 1."""
-    named = F.array_compact(
-        F.array(*(F.when(F.arrays_overlap("terms", F.lit(list(words))), aspect) for aspect, words in seeds.items()))
-    )
     cut = checkpoint(
         spread(reviews.select(*MATCH_KEY, "rating", "text"))
-        .select(*MATCH_KEY, "rating", F.explode(F.transform(clauses(F.col("text")), terms)).alias("terms"))
-        .filter(F.size("terms") > 0)
-        .withColumn("named", named)
+        .select(*MATCH_KEY, "rating", F.explode(clauses(F.col("text"))).alias("clause"))
+        .filter(F.col("clause").rlike(r"\p{L}"))
+        .select(*MATCH_KEY, "rating", terms(F.col("clause")).alias("terms"))
+        .withColumn("named", _named_aspects(F.col("terms"), seeds))
         .withColumn("named", F.when(F.size("named") == 1, F.col("named")[0]))
     )
     subject = TextClassifier.fit(cut.withColumn("label", F.col("named")), list(seeds))

@@ -6,10 +6,10 @@ mean, so a place or an author with few reviews says little. They are tables as l
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.text import or_default
+from platewise.functions.text import fingerprint, or_default
 from platewise.operators.keyed import lookup
 from platewise.schemas import DOUBLE, record
 from platewise.sources.storage import checkpoint
@@ -32,6 +32,11 @@ def rated_pairs(reviews: DataFrame) -> DataFrame:
     )
 
 
+def _author_key() -> Column:
+    """Authors' addresses are long and all begin alike. Half a digest shuffles and sorts much faster."""
+    return F.substring(fingerprint(AUTHOR), 1, 16).alias("author")
+
+
 def _effects(residuals: DataFrame, key: str, others: DataFrame | None, shrinkage: float) -> DataFrame:
     """The `effect` of every `key`, with the other side's effects, if any, taken out first."""
     left = F.col("residual")
@@ -54,19 +59,19 @@ class RatingEffects:
         if passes < 1:
             raise ValueError("Fitting needs at least one pass")
         mean = pairs.agg(or_default(F.avg("stars"), 3.0)).first()[0]
-        residuals = pairs.select(AUTHOR, PLACE, (F.col("stars") - mean).alias("residual"))
+        residuals = checkpoint(pairs.select(_author_key(), PLACE, (F.col("stars") - mean).alias("residual")))
         authors = None
         for done in range(passes):
             if done and done % PASSES_PER_PLAN == 0:
                 authors = checkpoint(authors)
             places = _effects(residuals, PLACE, authors, shrinkage)
-            authors = _effects(residuals, AUTHOR, places, shrinkage)
+            authors = _effects(residuals, "author", places, shrinkage)
         return cls(mean, places, authors)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the `predicted` stars, from 1 to 5. An unknown author or place has no effect."""
-        known = lookup(pairs, self.places.toDF(PLACE, "place_effect"), [PLACE])
-        known = lookup(known, self.authors.toDF(AUTHOR, "author_effect"), [AUTHOR])
+        known = lookup(pairs.select("*", _author_key()), self.places.toDF(PLACE, "place_effect"), [PLACE])
+        known = lookup(known, self.authors.toDF("author", "author_effect"), ["author"])
         stars = or_default("place_effect", 0.0) + or_default("author_effect", 0.0) + self.mean
         return known.select(*pairs.columns, F.greatest(F.least(stars, F.lit(5.0)), F.lit(1.0)).alias("predicted"))
 
@@ -97,7 +102,7 @@ def adjusted_ratings(reviews: DataFrame, passes: int = 10) -> DataFrame:
 def prediction_error(predictions: DataFrame, baseline: float) -> DataFrame:
     """One row: the root mean squared error of the predictions, and that of always predicting `baseline`."""
 
-    def error_of(guess):
+    def error_of(guess: Column | float) -> Column:
         return F.sqrt(F.avg((F.col("actual") - guess) ** 2))
 
     return predictions.agg(

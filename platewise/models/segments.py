@@ -1,8 +1,10 @@
 """Segments of restaurants, learned by k-means from rating, sentiment and popularity."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.sources.storage import checkpoint
@@ -10,7 +12,7 @@ from platewise.sources.storage import checkpoint
 MEASURES = ("rating", "positive_sentiment_pct", "total_reviews_count")
 
 
-def _features() -> dict:
+def _features() -> dict[str, Column]:
     return {
         "rating": F.col("rating"),
         "positive_sentiment_pct": F.col("positive_sentiment_pct"),
@@ -32,7 +34,7 @@ def restaurant_segments(mart: DataFrame, count: int = 5, seed: int = 0) -> DataF
     if not any(deviation for _, deviation in moments):
         return restaurants.withColumn("segment", F.lit(0))
 
-    scaled = [(value - mean) / deviation if deviation else F.lit(0.0) for value, (mean, deviation) in zip(features, moments)]
+    scaled = [(value - mean) / (deviation or math.inf) for value, (mean, deviation) in zip(features, moments)]
     vector = array_to_vector(F.array(*scaled)).alias("features")
     points = checkpoint(restaurants.groupBy(*MEASURES).count().sortWithinPartitions(*MEASURES).select(vector, "count"))
     model = KMeans(k=count, weightCol="count", seed=seed, maxIter=100, tol=1e-2).fit(points)

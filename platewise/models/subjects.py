@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.operators.keyed import lookup
+from platewise.operators.keyed import latest, lookup
 from platewise.operators.mart import MATCH_KEY, with_match_key
 from platewise.operators.staging import valid_reviews
 
@@ -16,8 +16,7 @@ def written_reviews(raw_reviews: DataFrame) -> DataFrame:
 
 def with_restaurant(findings: DataFrame, reviews: DataFrame) -> DataFrame:
     """Replace the match key of `findings` by the restaurant's id and its usual city and name."""
-    names = reviews.groupBy(*MATCH_KEY).agg(
-        *(F.mode(column, deterministic=True).alias(column) for column in ("city", "restaurant_name"))
-    )
+    spellings = reviews.groupBy(*MATCH_KEY, "city", "restaurant_name").agg(F.count("restaurant_name").alias("uses"))
+    names = latest(spellings, MATCH_KEY, "uses", "restaurant_name", "city")
     found = [name for name in findings.columns if name not in MATCH_KEY]
     return lookup(findings, names, MATCH_KEY, nulls_match=True).select("place_id", "city", "restaurant_name", *found)

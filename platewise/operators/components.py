@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from platewise.operators.keyed import lookup
 from platewise.sources.storage import checkpoint
 
+# A hub takes on the smallest hash around it, so under the same hash the next pass draws in all its spokes.
+PASSES_PER_HASH = 3
+
 
 def _simplified(links: DataFrame) -> DataFrame:
     """Each link between two different nodes once, as (`low`, `high`)."""
@@ -23,8 +26,8 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """For every linked `node`, the `leader` with the smallest hash among itself and its neighbours."""
-    luckier = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("luck"), F.col(end).alias("id")) for end in links.columns))
-    ends = links.select(luckier.alias("candidate"), F.explode(F.array(*links.columns)).alias("node"))
+    low, high = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in links.columns)
+    ends = links.select(F.least(low, high).alias("candidate"), F.explode(F.array("low", "high")).alias("node"))
     return checkpoint(ends.groupBy("node").agg(F.min("candidate")["id"].alias("leader")))
 
 
@@ -42,7 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = _simplified(links)
     passes = []
     while not links.isEmpty():
-        leaders = _leaders(links, seed=len(passes))
+        leaders = _leaders(links, seed=len(passes) // PASSES_PER_HASH)
         links = _simplified(_relabelled(_relabelled(links, "low", leaders), "high", leaders))
         passes.append(leaders)
     if not passes:

@@ -9,6 +9,7 @@ from platewise.operators.keyed import union_batches
 from platewise.schemas import PLACE
 from platewise.sources import responses as landed
 from platewise.sources.responses import ITEM_REQUEST, RUN
+from platewise.sources.storage import checkpoint
 
 
 def of_collector(responses: DataFrame, collector: str) -> DataFrame:
@@ -86,20 +87,17 @@ def reviewed_businesses(responses: DataFrame, count: int = selection.BUSINESSES_
 def collection_funnel(responses: DataFrame, cap: int = selection.STANDARD_CAP) -> DataFrame:
     """Per standard run, how many responses and hits survive each stage of collection."""
     standard = of_collector(responses, "standard")
-    one = F.lit(1)
     attempts = landed.judge(standard).select(*RUN, "response_id", "reason").distinct()
+    pages = checkpoint(landed.place_search_pages(standard))
+    followed = selection.limit_pages(pages)
+    places = overlay_details(standard_hits(followed, cap), landed.parse_place_details(standard))
+
+    one, has_details = F.lit(1), F.col("has_details").cast("int")
     stages = [
         (attempts, {"responses": one, "rejected": F.isnotnull("reason").cast("int")}),
-        (landed.place_search_pages(standard), {"hits_landed": F.col("hits")}),
-        (followed_pages(standard), {"hits_followed": F.col("hits")}),
-        (
-            standard_places(standard, cap),
-            {
-                "hits_kept": one,
-                "with_details": F.col("has_details").cast("int"),
-                "reviews": list_length("place.reviews"),
-            },
-        ),
+        (pages, {"hits_landed": F.col("hits")}),
+        (followed, {"hits_followed": F.col("hits")}),
+        (places, {"hits_kept": one, "with_details": has_details, "reviews": list_length("place.reviews")}),
     ]
     amounts = union_batches(
         rows.select("city", "snapshot_ts", *(amount.alias(name) for name, amount in counted.items()))

@@ -1,10 +1,10 @@
 """What successive runs saw of the same places and reviews. Order of arrival never matters."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.labels import on_rating_scale
-from platewise.operators.keyed import first_rows, latest, lookup, union_batches
+from platewise.operators.keyed import first_rows, latest, lookup
 from platewise.operators.timeline import as_of, with_neighbours
 from platewise.sources.storage import checkpoint
 
@@ -36,7 +36,7 @@ def combine_current_restaurants(rows: DataFrame) -> DataFrame:
     )
 
 
-def has_review_key():
+def has_review_key() -> Column:
     """Whether a staged review can be recognized when it is collected again."""
     return F.isnotnull("place_id") & F.coalesce(F.col("review_timestamp") > 0, F.lit(False))
 
@@ -93,15 +93,12 @@ def snapshot_changes(observations: DataFrame) -> DataFrame:
     Each observation takes part in two comparisons: as the new side of its own run, and as the old side of
     the next. Grouping by comparison then sets both sides next to each other.
     """
-    runs = with_neighbours(observations.select("city", "snapshot_ts").distinct(), ["city"], "snapshot_ts", ["snapshot_ts"])
-    seen = lookup(counted_observations(observations, "city"), runs, ["city", "snapshot_ts"], "inner")
-
-    def comparison(earlier: str, later: str, is_new: bool):
-        return F.struct(F.col(earlier).alias("previous_ts"), F.col(later).alias("snapshot_ts"), F.lit(is_new).alias("is_new"))
-
+    run = ["city", "snapshot_ts"]
+    runs = with_neighbours(observations.select(*run).distinct(), ["city"], "snapshot_ts", ["snapshot_ts"])
+    seen = lookup(counted_observations(observations, "city"), runs, run, "inner")
     sides = F.array(
-        comparison("previous.snapshot_ts", "snapshot_ts", True),
-        comparison("snapshot_ts", "next.snapshot_ts", False),
+        F.struct(F.col("previous.snapshot_ts").alias("previous_ts"), "snapshot_ts", F.lit(True).alias("is_new")),
+        F.struct(F.col("snapshot_ts").alias("previous_ts"), "next.snapshot_ts", F.lit(False).alias("is_new")),
     )
     old, new, is_new = F.col("old"), F.col("new"), F.col("is_new")
     change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")

@@ -52,7 +52,12 @@ def one_row(*summaries: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
+def dealt_out(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly before work that is costly per row, which Spark cannot tell from their size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly work on each row. A large one is left as it is."""
+    """Deal out the rows of a scan that has fewer tasks than there are cores. A large one is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from platewise.functions.geo import is_on_earth, position
 from platewise.functions.text import phone_digits, plain_name
 from platewise.operators.components import connected_components
-from platewise.operators.keyed import lookup, union_batches
+from platewise.operators.keyed import dealt_out, lookup, union_batches
 from platewise.operators.proximity import CROWD, Grid
 from platewise.sources.storage import checkpoint
 
@@ -29,6 +29,7 @@ def recover_missing_ids(raw_restaurants: DataFrame, observations: DataFrame) ->
         ]
     )
     candidates = F.count("place_id")
+    outcome = F.when(candidates == 0, "unknown").when(candidates == 1, "recovered").otherwise("ambiguous")
     return (
         rows.groupBy(*venue, "place_id")
         .count()
@@ -37,7 +38,7 @@ def recover_missing_ids(raw_restaurants: DataFrame, observations: DataFrame) ->
             F.sum(F.when(no_id, F.col("count"))).alias("listings"),
             candidates.alias("candidates"),
             F.when(candidates == 1, F.min("place_id")).alias("recovered_place_id"),
-            F.when(candidates == 0, "unknown").when(candidates == 1, "recovered").otherwise("ambiguous").alias("outcome"),
+            outcome.alias("outcome"),
         )
         .filter(F.isnotnull("listings"))
     )
@@ -82,7 +83,7 @@ def _candidates_in_crowds(visitors: DataFrame, residents: DataFrame, grid: Grid,
     """Where places are too dense to compare one by one: find similar names first, then the closest bearer."""
 
     def indexed(rows: DataFrame, name: str) -> DataFrame:
-        names = rows.select("_cell", name).distinct()
+        names = dealt_out(rows.select("_cell", name).distinct())
         return names.withColumn("variant", F.explode(_variants(F.col(name), max_edits)))
 
     similar = (
@@ -162,10 +163,12 @@ def duplicate_listing_clusters(
     first_with_phone = phoned.groupBy("phone").agg(F.min("listing").alias("other"))
     by_phone = lookup(phoned, first_with_phone, ["phone"], "inner").select("listing", "other")
 
-    named = checkpoint(_named_positions(rows, "listing"))
-    by_name = Grid(radius_m, ["name"], crowd).within_radius(named, named, {"listing": F.min})
+    grid = Grid(radius_m, ["name"], crowd)
+    named = checkpoint(grid.with_representative(_named_positions(rows, "listing"), "listing"))
+    in_reach = grid.within_radius(named.drop("listing"), named, {"representative": F.min})
+    by_name = named.select("listing", "representative").union(in_reach.select("representative", "near.representative"))
 
-    components = connected_components(by_phone.union(by_name.select("listing", "near.listing")))
+    components = connected_components(by_phone.union(by_name))
     sizes = components.groupBy("component").agg(F.count("*").alias("size"))
     clusters = lookup(components, sizes, ["component"], "inner").withColumnRenamed("node", "listing")
     return (

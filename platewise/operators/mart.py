@@ -5,7 +5,7 @@ rule is folded into one key, so the join is an equi-join. Reviews are reduced to
 first: their text is never shuffled, and a place with most of the reviews costs no more than any other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.labels import is_valid_stars
@@ -94,7 +94,7 @@ def match_reviews(listings: DataFrame, totals: DataFrame, how: str = "left") ->
     """
     reviews, copies = F.col("reviews"), F.col("copies")
 
-    def share(name: str):
+    def share(name: str) -> Column:
         return round_half_away(safe_percent(F.col(name), reviews), 1)
 
     return lookup(listings, totals, MATCH_KEY, how, nulls_match=True).select(

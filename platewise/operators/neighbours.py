@@ -25,58 +25,57 @@ def located_places(raw_restaurants: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_by_site(places: DataFrame, grid: Grid) -> DataFrame:
-    """Per position, its two smallest ids, and the closest place `elsewhere` as (`distance_m`, `place_id`)."""
-    number, place_id = F.col("number"), F.col("place_id")
-    sites = checkpoint(
-        first_rows(places, ["position"], ["place_id"], 2, "number")
-        .groupBy("position")
-        .agg(F.min(place_id).alias("first_id"), F.max(F.when(number == 2, place_id)).alias("second_id"))
-    )
-    candidate = F.struct("distance_m", F.col("near.first_id").alias("place_id"))
-    return (
-        grid.closest_candidates(sites, sites.drop("second_id"))
-        .groupBy(*sites.columns)
-        .agg(F.min(F.when(F.col("near.first_id") != F.col("first_id"), candidate)).alias("elsewhere"))
-    )
-
+def _compared_with_neighbours(places: DataFrame, grid: Grid) -> DataFrame:
+    """Add `competitors`, `better_rated` and `competitor_avg_rating`.
 
-def nearby_competitors(raw_restaurants: DataFrame, radius_m: float = 300, crowd: int = CROWD) -> DataFrame:
-    """Compare every place with the others within the radius, and name the closest.
-
-    Places that share position and rating are searched for once. Their totals include the place itself,
-    which is taken out at the end; ratings are summed as decimals so that this leaves no residue.
+    Places that share position and rating are searched for once. What is in reach includes the place itself,
+    which is taken out of the totals.
     """
-    grid = Grid(radius_m, crowd=crowd)
-    places = checkpoint(located_places(raw_restaurants))
-    alike = checkpoint(places.groupBy("position", "rating").agg(F.count("*").alias("places")))
+    # Plain numbers group several times faster than a struct, and there is a row for everything in reach.
+    alike = ("lat", "lng", "rating")
+    places = places.select("*", "position.lat", "position.lng")
+    points = checkpoint(places.groupBy("position", *alike).agg(F.count("*").alias("places")))
 
     rating, near_rating, near_places = F.col("rating"), F.col("near.rating"), F.col("near.places")
-    exact = "decimal(16,15)"
+    others_stars = F.sum(near_rating * near_places) - or_default(rating, 0.0)
+    others_rated = F.sum(F.when(near_rating.isNotNull(), near_places)) - rating.isNotNull().cast("int")
     totals = (
-        grid.within_radius(alike.drop("places"), alike, {"places": F.sum}, by=["rating"])
-        .groupBy("position", "rating")
+        grid.within_radius(points.drop("places"), points, {"places": F.sum}, by=["rating"])
+        .groupBy(*alike)
         .agg(
-            F.sum(near_places).alias("places"),
+            (F.sum(near_places) - 1).alias("competitors"),
             F.sum(F.when(near_rating > rating, near_places).otherwise(0)).alias("better_rated"),
-            F.sum(F.when(near_rating.isNotNull(), near_places)).alias("rated"),
-            F.sum(near_rating.cast(exact) * near_places).cast("decimal(36,15)").alias("stars"),
+            F.try_divide(others_stars, others_rated).alias("competitor_avg_rating"),
         )
     )
-    others_stars = (F.col("stars") - or_default(rating.cast(exact), 0)).cast("double")
-    others_rated = F.col("rated") - rating.isNotNull().cast("int")
+    return lookup(places, totals, alike, nulls_match=True)
+
 
-    same_spot = F.when(F.col("place_id") == F.col("first_id"), F.col("second_id")).otherwise(F.col("first_id"))
+def _with_nearest(rows: DataFrame, places: DataFrame, grid: Grid) -> DataFrame:
+    """Add `nearest_place_id`: the smallest other id at the very same position, or else the closest elsewhere."""
+    place_id, first_id = F.col("place_id"), F.col("first_id")
+    sites = checkpoint(
+        first_rows(places, ["position"], ["place_id"], 2, "number")
+        .groupBy("position")
+        .agg(F.min(place_id).alias("first_id"), F.max(F.when(F.col("number") == 2, place_id)).alias("second_id"))
+    )
+    closest = (
+        grid.closest_candidates(sites.drop("second_id"), sites.drop("second_id"))
+        .filter(F.col("near.first_id") != first_id)
+        .groupBy("first_id")
+        .agg(F.min(F.struct("distance_m", F.col("near.first_id").alias("place_id"))).alias("elsewhere"))
+    )
+    same_spot = F.when(place_id == first_id, F.col("second_id")).otherwise(first_id)
     here = F.when(same_spot.isNotNull(), F.struct(F.lit(0.0).alias("distance_m"), same_spot.alias("place_id")))
+    around = lookup(rows, sites.join(closest, "first_id", "left"), ["position"])
+    return around.withColumn("nearest_place_id", F.least(here, "elsewhere")["place_id"])
+
 
-    compared = lookup(places, totals, ["position", "rating"], nulls_match=True)
-    return lookup(compared, _nearest_by_site(places, grid), ["position"]).select(
-        "place_id",
-        rating,
-        (F.col("places") - 1).alias("competitors"),
-        "better_rated",
-        F.try_divide(others_stars, others_rated).alias("competitor_avg_rating"),
-        F.least(here, "elsewhere")["place_id"].alias("nearest_place_id"),
+def nearby_competitors(raw_restaurants: DataFrame, radius_m: float = 300, crowd: int = CROWD) -> DataFrame:
+    """Compare every place with the others within the radius, and name the closest."""
+    grid, places = Grid(radius_m, crowd=crowd), checkpoint(located_places(raw_restaurants))
+    return _with_nearest(_compared_with_neighbours(places, grid), places, grid).select(
+        "place_id", "rating", "competitors", "better_rated", "competitor_avg_rating", "nearest_place_id"
     )
 
 
@@ -97,14 +96,17 @@ def dining_districts(
         .groupBy("site", "position")
         .agg((F.sum("near.places") > min_neighbours).alias("is_core"))
     )
+    cores = checkpoint(grid.with_representative(sites.filter("is_core"), "site"))
+    others = sites.filter(~F.col("is_core")).withColumn("representative", F.col("site"))
     reached = checkpoint(
-        grid.within_radius(sites, sites.filter("is_core"), {"site": F.min}).select(
-            "site", "is_core", F.col("near.site").alias("node")
-        )
+        grid.within_radius(cores.unionByName(others).drop("site"), cores, {"representative": F.min})
+        .select("is_core", "representative", F.col("near.representative").alias("node"))
+        .distinct()
     )
-    components = connected_components(reached.filter("is_core").select("site", "node"))
+    components = connected_components(reached.filter("is_core").drop("is_core"))
 
-    anchors = reached.filter(~F.col("is_core")).select("site", "node").union(sites.filter("is_core").select("site", "site"))
+    borders = reached.filter(~F.col("is_core")).drop("is_core")
+    anchors = cores.select("site", F.col("representative").alias("node")).union(borders)
     districts = (
         lookup(anchors, components, ["node"])
         .groupBy("site")

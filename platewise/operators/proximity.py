@@ -18,21 +18,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.geo import EARTH_RADIUS_M, great_circle_m
-from platewise.operators.keyed import lookup, union_batches
+from platewise.operators.keyed import dealt_out, lookup, union_batches
 from platewise.sources.storage import checkpoint
 
 AXES = ("x", "y", "z")
 CROWD = 128
 SPLIT = 4
 FINEST_CELL_M = 1e-4
-BROADCAST_CELLS = 200_000
 
 # Boxes decide only with this margin, in metres. Closer calls are left to the great-circle distance.
 MARGIN_M = 1e-6
 
 
 def _norm(component: Callable[[str], Column]) -> Column:
-    return F.sqrt(reduce(operator.add, (component(axis) ** 2 for axis in AXES)))
+    return F.sqrt(reduce(operator.add, (length * length for length in map(component, AXES))))
 
 
 def _to_box(farthest: bool) -> Column:
@@ -92,18 +91,27 @@ class Grid:
         """The keys of the cubes that hold more than `crowd` points."""
         return checkpoint(homed.groupBy(*self.key).count().filter(F.col("count") > self.crowd).drop("count"))
 
+    def with_representative(self, points: DataFrame, id_column: str) -> DataFrame:
+        """Give points that share a cube no wider than the radius the smallest of their ids as `representative`.
+
+        They are all in reach of each other, so clustering may treat them as one.
+        """
+        side = (self._chord - MARGIN_M) / math.sqrt(3)
+        placed = points.withColumn("_cell", F.array(*(F.floor(F.col(f"position.{axis}") / side) for axis in AXES)))
+        smallest = placed.groupBy(*self.key).agg(F.min(id_column).alias("representative"))
+        return lookup(placed, smallest, self.key, "inner").drop("_cell")
+
     def pairs(self, visitors: DataFrame, residents: DataFrame) -> DataFrame:
         """Each probe with each point (`near`) of the cell that it visits, if within the radius."""
         others = [name for name in residents.columns if name not in self.key]
         near = residents.select(*self.key, F.struct(*others).alias("near"))
         here, there = F.col("position"), F.col("near.position")
-        return (
-            lookup(visitors, near, self.key, "inner")
-            .drop("_cell")
-            .filter(_norm(lambda axis: here[axis] - there[axis]) <= self._chord + MARGIN_M)
-            .withColumn("distance_m", great_circle_m(here, there))
-            .filter(F.col("distance_m") <= self.radius_m)
+        straight, distance = _norm(lambda axis: here[axis] - there[axis]), great_circle_m(here, there)
+        in_reach = (straight <= self._chord + MARGIN_M) & (
+            (straight <= self._chord - MARGIN_M) | (distance <= self.radius_m)
         )
+        met = lookup(visitors, near, self.key, "inner").drop("_cell")
+        return met.filter(in_reach).withColumn("distance_m", distance)
 
     def _levels(self, points: DataFrame) -> Iterator[_Level]:
         """Ever finer cells over the points of crowded cubes, until every cell is a leaf."""
@@ -117,15 +125,13 @@ class Grid:
                 F.collect_set(self._cell(depth + 1)).alias("_children"),
             )
             span = _norm(lambda axis: F.col(f"_high.{axis}") - F.col(f"_low.{axis}"))
-            is_leaf = (F.col("_size") <= self.crowd) | (span < FINEST_CELL_M)
+            is_leaf = (F.col("_size") <= self.crowd / SPLIT) | (span < FINEST_CELL_M)
             cells = checkpoint(cells.withColumns({"_span": span, "_is_leaf": is_leaf}))
-            total, leaves = cells.agg(F.count("*"), F.count_if("_is_leaf")).first()
-            cells = F.broadcast(cells) if total <= BROADCAST_CELLS else cells
             yield _Level(cells, points)
-            if leaves == total:
+            splitting = cells.filter(~F.col("_is_leaf")).select(*self.key)
+            if splitting.isEmpty():
                 return
             depth += 1
-            splitting = cells.filter(~F.col("_is_leaf")).select(*self.key)
             points = lookup(points, splitting, self.key, "left_semi").withColumn("_cell", self._cell(depth))
 
     def _search(
@@ -141,6 +147,7 @@ class Grid:
             return [self.pairs(visitors, homed)]
 
         found = [self.pairs(visitors, lookup(homed, crowded, self.key, "left_anti"))]
+        visitors = dealt_out(lookup(visitors, crowded, self.key, "left_semi"))
         for level in self._levels(lookup(homed, crowded, self.key, "left_semi")):
             visits = (
                 lookup(visitors, level.cells, self.key, "inner")
@@ -149,7 +156,8 @@ class Grid:
             )
             unsettled = settle(visits, level)
             found.append(self.pairs(unsettled.filter("_is_leaf").select(*probes.columns, "_cell"), level.points))
-            visitors = unsettled.filter(~F.col("_is_leaf")).select(*probes.columns, F.explode("_children").alias("_cell"))
+            descending = unsettled.filter(~F.col("_is_leaf"))
+            visitors = descending.select(*probes.columns, F.explode("_children").alias("_cell"))
         return found
 
     def within_radius(
@@ -166,11 +174,12 @@ class Grid:
         group. The points of a group are all within the radius of each other.
         """
         carried = [*by, *totals]
+        aggregates = [total(name).alias(name) for name, total in totals.items()]
         groups = []
 
         def take_whole_cells(visits: DataFrame, level: _Level) -> DataFrame:
             is_inside = F.greatest("_farthest", "_span") <= self._chord - MARGIN_M
-            sums = level.points.groupBy(*self.key, *by).agg(*(total(name).alias(name) for name, total in totals.items()))
+            sums = level.points.groupBy(*self.key, *by).agg(*aggregates)
             near = sums.select(*self.key, F.struct(*carried).alias("near"))
             groups.append(lookup(visits.filter(is_inside), near, self.key, "inner"))
             return visits.filter(~is_inside)

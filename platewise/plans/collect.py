@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from platewise.functions.times import moment
 from platewise.operators import enrichment, flatten, rating_reports
@@ -158,7 +159,7 @@ def export_json_bundles(
 ) -> DataFrame:
     """Write one JSON document per standard and business run, and summarize the documents as read back."""
 
-    def export(collector: Collector, bundles: DataFrame, schema) -> DataFrame:
+    def export(collector: Collector, bundles: DataFrame, schema: StructType) -> DataFrame:
         folder, *published = _targets(warehouse, collector.prefix, destination)
         json_bundles.write_json_bundles(bundles, folder)
         written = json_bundles.read_json_bundles(warehouse.spark, folder, schema)

@@ -33,7 +33,8 @@ def train_sentiment(raw_reviews: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     predictions = sentiment.predict_sentiment(TextClassifier.load(warehouse.spark, path), labelled.filter(is_held_out))
     predictions = warehouse.replace("sentiment_held_out", predictions)
-    recall = warehouse.replace("sentiment_recall", sentiment.recall_by_label(predictions).withColumn("model", F.lit(path)))
+    recall = sentiment.recall_by_label(predictions).withColumn("model", F.lit(path))
+    recall = warehouse.replace("sentiment_recall", recall)
     log.info("Held-out recall: %s", dict(recall.select("label", "recall").collect()))
     return predictions
 

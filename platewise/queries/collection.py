@@ -1,6 +1,7 @@
 """From landed API responses to snapshots, and each stage on the way."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewise.operators import enrichment, flatten, selection
 from platewise.plans import collect
@@ -47,6 +48,17 @@ def business_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.parse_business_search(_responses(spark, data_dir)).select(*SEARCH_PAGE, "pos", *shown)
 
 
+def business_review_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review that the second source returned, whether or not its business was kept."""
+    answers = landed.parse_business_reviews(_responses(spark, data_dir))
+    return landed.numbered_items(answers, "reviews", "pos", "review").select(
+        *ITEM_REQUEST,
+        "pos",
+        *_fields("review", "id", "rating", "text", "time_created", "url"),
+        F.col("review.user.id").alias("user_id"),
+    )
+
+
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the unusable responses with their bodies; list each with its reason and whether it was retried."""
     rejected = landed.rejected_responses(_responses(spark, data_dir))

@@ -3,9 +3,9 @@ SELECT city, place_id, restaurant_name, coalesce(author_name, 'Anonymous') AS au
     ['Negative', 'Negative', 'Neutral', 'Positive', 'Positive'][rating] AS sentiment_simple,
     coalesce(text, '') AS review_text,
     length(review_text)::INT AS review_length,
-    ['Empty', 'Short', 'Medium', 'Detailed'][
-        1 + (review_length > 0)::INT + (review_length > 50)::INT + (review_length > 200)::INT
-    ] AS review_length_category,
+    coalesce([
+        size.key FOR size IN map_entries(MAP {'Detailed': 200, 'Medium': 50, 'Short': 0}) IF review_length > size.value
+    ][1], 'Empty') AS review_length_category,
     time AS review_timestamp,
     relative_time_description,
     coalesce([

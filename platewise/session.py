@@ -1,7 +1,8 @@
 """The Spark session that the command line uses, and a way to run independent jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def unless_configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session leaves open."""
+    left_open = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, str(settings[name]))
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that the tail of one does not leave the cluster idle.
 

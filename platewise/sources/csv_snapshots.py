@@ -14,7 +14,7 @@ from platewise.functions.numeric import nan_to_null
 from platewise.operators.keyed import union_batches
 from platewise.schemas import DOUBLE, SNAPSHOT_LAYOUTS, TEXT
 from platewise.sources.folders import file_writer, snapshot_name
-from platewise.sources.storage import checkpoint, literal_path
+from platewise.sources.storage import checkpoint, listing_in_bulk, literal_path
 from platewise.sources.tables import settings_table
 from platewise.sources.warehouse import Warehouse
 
@@ -70,13 +70,14 @@ def write_snapshot_csv(
     A run without rows gets no snapshot. Writing a run again replaces its snapshot and no other.
     """
     name = snapshot_name(entity, family, F.col("snapshot_ts"))
-    writer = file_writer(rows, F.col(city), name, SNAPSHOT_LAYOUTS[entity, family], order)
-    writer.csv(root, emptyValue="", **WRITE_OPTIONS)
+    writer = file_writer(rows, root, F.col(city), name, SNAPSHOT_LAYOUTS[entity, family], order)
+    writer.save(format="csv", emptyValue="", **WRITE_OPTIONS)
 
 
 def _files_by_header(spark: SparkSession, locations: Sequence[str]) -> dict[str, list[str]]:
     """The addresses of the files at the locations, grouped by their first line. Empty files are left out."""
-    lines = spark.read.text(list(map(literal_path, locations)), lineSep="\n", recursiveFileLookup=True)
+    with listing_in_bulk(spark):
+        lines = spark.read.text(list(map(literal_path, locations)), lineSep="\n", recursiveFileLookup=True)
     headers = (
         lines.filter((F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r"))
         .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
@@ -160,9 +161,10 @@ class SnapshotReader:
         names = header.removesuffix("\r").replace('"', "").split(",")
         # Spark refuses repeated column names. The first of them is the one that is read.
         names = [name if name not in names[:index] else f"{name}_{index}" for index, name in enumerate(names)]
-        scan = spark.read.schema(StructType([StructField(name, TEXT) for name in names])).csv(
-            [literal_path(unquote(address)) for address in addresses], lineSep=line_end, **READ_OPTIONS
-        )
+        reader = spark.read.schema(StructType([StructField(name, TEXT) for name in names]))
+        paths = [literal_path(unquote(address)) for address in addresses]
+        with listing_in_bulk(spark):
+            scan = reader.csv(paths, lineSep=line_end, **READ_OPTIONS)
         wanted = [name if name in names else F.lit(self.defaults.get(name)).cast(TEXT) for name in columns]
         return scan.select("_metadata.file_path", *wanted).toDF("_address", *columns)
 

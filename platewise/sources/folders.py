@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.text import or_default
 from platewise.functions.times import EPOCH, from_epoch, moment, run_stamp
-from platewise.sources.storage import literal_path
+from platewise.sources.storage import Folder, listing_in_bulk, literal_path
 
 ENTITIES = ("restaurants", "reviews")
 
@@ -34,20 +34,24 @@ def snapshot_name(entity: str, family: str | None, run_time: Column, extension:
 
 
 def file_writer(
-    rows: DataFrame, folder: Column, file_name: Column, columns: Sequence[str], order: Sequence[str] = ()
+    rows: DataFrame, root: str, folder: Column, file_name: Column, columns: Sequence[str], order: Sequence[str] = ()
 ) -> DataFrameWriter:
-    """A writer that puts the `columns` of each row into the named file of the named folder.
+    """A writer that puts the `columns` of each row into the named file of the named folder under `root`.
 
     A large file is spread over several tasks, each of which sorts its part by `order`. Files appear when
     the whole job commits, and take the place of files of the same name only.
     """
-    placed = (
+    writer = (
         rows.withColumns({"folder": folder, "file": file_name})
         .hint("rebalance", "folder", "file")
         .sortWithinPartitions("folder", "file", *order)
         .select("folder", "file", *columns)
+        .write.partitionBy("folder", "file")
+        .option("path", root)
     )
-    return placed.write.partitionBy("folder", "file").mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if Folder(rows.sparkSession, root).exists():
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return writer
 
 
 def _partition_value(segment: Column) -> Column:
@@ -58,7 +62,8 @@ def _partition_value(segment: Column) -> Column:
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The listing of the data folders under `root`. No file is opened. Spark lists no file of zero bytes."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(root))
+    with listing_in_bulk(spark):
+        found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(root))
     leaf, parent, grandparent = (F.split_part("path", F.lit("/"), F.lit(-depth)) for depth in (1, 2, 3))
     is_part = grandparent.startswith("folder=") & parent.startswith("file=")
     return (
@@ -82,7 +87,7 @@ def unpack_files(archive: DataFrame, root: str) -> DataFrame:
     """
     name = F.substring_index("path", "/", -1)
     folder = F.left("path", F.length("path") - F.length(name) - 1)
-    file_writer(archive, folder, name, ["content"]).text(root)
+    file_writer(archive, root, folder, name, ["content"]).save(format="text")
     laid_out = list_files(archive.sparkSession, root).select(F.col("path").alias("laid_out_as"), "location")
     described = archive.drop("content").withColumn("laid_out_as", F.concat_ws("/", folder, name))
     return described.join(laid_out, "laid_out_as").drop("laid_out_as")
@@ -131,8 +136,12 @@ def latest_run(listing: DataFrame, family: str = "standard") -> DataFrame:
     runs = listing.groupBy("city", _run_name("file_name").alias("run")).agg(
         *(F.min(_candidate(listing, entity, [family])).alias(entity) for entity in ENTITIES)
     )
-    newest = runs.filter(F.isnotnull("restaurants")).groupBy("city").agg(F.max_by(F.struct(*ENTITIES), "run").alias("files"))
-    return newest.select("city", "files.*", F.lit(True).alias("loadable"))
+    return (
+        runs.filter(F.isnotnull("restaurants"))
+        .groupBy("city")
+        .agg(F.max_by(F.struct(*ENTITIES), "run").alias("files"))
+        .select("city", "files.*", F.lit(True).alias("loadable"))
+    )
 
 
 def chosen_files(choice: DataFrame, entity: str) -> DataFrame:

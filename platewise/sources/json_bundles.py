@@ -11,7 +11,7 @@ from platewise.functions.text import list_length, or_default
 from platewise.schemas import BUSINESS, BUSINESS_REVIEW, LONG, PLACE, TEXT, TIMESTAMP, record
 from platewise.sources.folders import file_writer, snapshot_name
 from platewise.sources.responses import RUN
-from platewise.sources.storage import literal_path
+from platewise.sources.storage import listing_in_bulk, literal_path
 
 BUNDLE_ENTITY = "data_complete"
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
@@ -74,13 +74,14 @@ def business_bundles(businesses: DataFrame, responses: DataFrame) -> DataFrame:
 def write_json_bundles(bundles: DataFrame, root: str) -> None:
     """Write each document to its city's folder as `data_complete_<stamp>.json`, in unescaped UTF-8."""
     name = snapshot_name(BUNDLE_ENTITY, None, F.col("metadata.collection_date"), "json")
-    file_writer(bundles, F.col("metadata.city"), name, bundles.columns).options(**JSON_OPTIONS).json(root)
+    file_writer(bundles, root, F.col("metadata.city"), name, bundles.columns).save(format="json", **JSON_OPTIONS)
 
 
 def read_json_bundles(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Read all documents under `root` by their declared schema. A damaged one fails the read."""
     reader = spark.read.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="*.json", **JSON_OPTIONS)
-    return reader.json(literal_path(root), mode="FAILFAST")
+    with listing_in_bulk(spark):
+        return reader.json(literal_path(root), mode="FAILFAST")
 
 
 def collection_summary(bundles: DataFrame) -> DataFrame:

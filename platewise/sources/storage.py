@@ -5,22 +5,26 @@ Paths may be on any file system that Hadoop knows.
 
 import re
 import tempfile
+from contextlib import AbstractContextManager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise.session import unless_configured
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def _scratch_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="platewise-"))
-    return configured or context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="platewise-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -29,9 +33,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in shared scratch space, where they outlive any executor."""
-    _scratch_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows once and keep them in shared scratch space, where they outlive any executor.
+
+    They are kept as Parquet, so that later joins are planned with their true size. `DataFrame.checkpoint`
+    would pass on an estimate, which a loop of joins multiplies until planning itself stalls.
+    """
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
 
 
 def literal_path(path: str) -> str:
@@ -39,6 +48,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, readers list many folders per task. By default they start a task for each."""
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return unless_configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 class Folder:
     """A folder whose entries can be listed, and in which small text files can be kept."""
 

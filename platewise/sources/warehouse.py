@@ -1,13 +1,13 @@
 """Stored Parquet tables that a stopped job cannot leave half written.
 
 Every write goes to a new folder under the table's path, and counts only once its schema file has been put
-beside the data. A table is its latest `full` folder plus the `part` folders after it. Nothing is changed
-in place or removed, so readers are never disturbed. A table expects one writer at a time.
+beside the data. A table is its latest `full` folder plus the `added` or `merged` folders after it. Nothing is
+changed in place or removed, so readers are never disturbed. A table expects one writer at a time.
 """
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
@@ -21,19 +21,24 @@ from platewise.sources.storage import Folder, literal_path, scratch_folder
 from platewise.sources.tables import read_table
 
 SCHEMA_FILE = "_schema.json"
-WRITE_FOLDER = re.compile(r"_write=(\d+)-(full|part)-(\d+)-[0-9a-f]+")
+WRITE_FOLDER = re.compile(r"_write=(\d+)-(full|added|merged)-(\d+)-[0-9a-f]+")
 
-Combine = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class _Write:
+    """What the name of a write's folder says. A stream's batches before `next_batch` are in the table."""
+
     folder: str
     number: int
-    is_full: bool
+    kind: str
     next_batch: int
 
 
+_NO_WRITE = _Write(folder="", number=0, kind="full", next_batch=0)
+
+
 class Table:
     """One stored table.
 
@@ -45,7 +50,7 @@ class Table:
         self,
         spark: SparkSession,
         path: str,
-        combine: Combine | None = None,
+        combine: Transform | None = None,
         partition_by: Sequence[str] = (),
         compact_after: int = 16,
     ):
@@ -57,14 +62,18 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._live_writes())
+        return any(self._live_writes())
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, narrow: Transform | None = None) -> DataFrame:
         """The rows as of the last completed write. `narrow` may pick keys before rows are combined."""
-        writes = self._live_writes()
+        writes = list(self._live_writes())
         if not writes:
             raise FileNotFoundError(f"No table has been written at {self._folder.path}")
-        schema = StructType.fromJson(json.loads(self._folder.read_text(f"{writes[-1].folder}/{SCHEMA_FILE}")))
+        needs_combining = len(writes) > 1 and any(write.kind == "merged" for write in writes)
+        if needs_combining and not self._combine:
+            raise ValueError(f"{self._folder.path} holds merged batches; read it through the job that keeps it")
+
+        schema = StructType.fromJson(json.loads(self._folder.read_text(f"{writes[0].folder}/{SCHEMA_FILE}")))
         rows = (
             self._spark.read.schema(schema)
             .option("basePath", self._folder.path)
@@ -72,53 +81,53 @@ class Table:
             .drop("_write")
         )
         rows = narrow(rows) if narrow else rows
-        return self._combine(rows) if self._combine and len(writes) > 1 else rows
+        return self._combine(rows) if needs_combining else rows
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole content, and return them as stored."""
-        self._write(rows, self._live_writes(), is_full=True)
+        self._write(rows, "full")
         return self.read()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. A stream's batch is added once only, however often it is offered."""
-        writes = self._live_writes()
-        if batch_id is None or not writes or batch_id >= writes[-1].next_batch:
-            self._write(rows, writes, is_full=False, batch_id=batch_id)
+        self._write(rows, "added", batch_id)
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert new keys and update known ones, at a cost that follows the batch and not the table."""
-        self.append(self._combine(rows), batch_id)
-        if len(self._live_writes()) > self._compact_after:
+        """Insert new keys and update known ones, a stream's batch once only.
+
+        Only the batch is written. The whole table is rewritten once in `compact_after` merges.
+        """
+        self._write(self._combine(rows), "merged", batch_id)
+        if len(list(self._live_writes())) > self._compact_after:
             self.compact()
 
     def compact(self) -> DataFrame:
-        """Fold all merged batches into one folder, so that reading needs no shuffle."""
-        return self.replace(self.read()) if len(self._live_writes()) > 1 else self.read()
+        """Fold all batches into one folder, so that reading needs no shuffle, and return the rows."""
+        return self.replace(self.read()) if len(list(self._live_writes())) > 1 else self.read()
 
     def superseded(self) -> list[str]:
         """Folders that a later write has replaced, for a retention policy to expire."""
-        writes = self._live_writes()
-        older = [write for write in self._writes() if writes and write.number < writes[0].number]
-        return [f"{self._folder.path}/{write.folder}" for write in older]
+        oldest_live = min((write.number for write in self._live_writes()), default=0)
+        return [f"{self._folder.path}/{write.folder}" for write in self._writes() if write.number < oldest_live]
 
     def _writes(self) -> list[_Write]:
         found = filter(None, map(WRITE_FOLDER.fullmatch, self._folder.names()))
-        return [_Write(name[0], int(name[1]), name[2] == "full", int(name[3])) for name in found]
+        return [_Write(name[0], int(name[1]), name[2], int(name[3])) for name in found]
 
-    def _live_writes(self) -> list[_Write]:
-        live = []
+    def _live_writes(self) -> Iterator[_Write]:
+        """The completed writes that make up the table, newest first."""
         for write in reversed(self._writes()):
             if self._folder.exists(f"{write.folder}/{SCHEMA_FILE}"):
-                live.append(write)
-                if write.is_full:
-                    break
-        return live[::-1]
-
-    def _write(self, rows: DataFrame, live: list[_Write], is_full: bool, batch_id: int | None = None) -> None:
-        number, next_batch = (live[-1].number + 1, live[-1].next_batch) if live else (1, 0)
-        if batch_id is not None:
-            next_batch = batch_id + 1
-        folder = f"_write={number:010d}-{'full' if is_full else 'part'}-{next_batch}-{uuid4().hex[:12]}"
+                yield write
+                if write.kind == "full":
+                    return
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: int | None = None) -> None:
+        last = next(self._live_writes(), _NO_WRITE)
+        if batch_id is not None and batch_id < last.next_batch:
+            return
+        next_batch = last.next_batch if batch_id is None else batch_id + 1
+        folder = f"_write={last.number + 1:010d}-{kind}-{next_batch}-{uuid4().hex[:12]}"
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
         rows.write.partitionBy(self._partition_by).parquet(f"{self._folder.path}/{folder}")
@@ -137,7 +146,7 @@ class Warehouse:
         self.root = (root or scratch_folder(spark, "warehouse")).rstrip("/")
         self._data_dir = data_dir
 
-    def table(self, name: str, combine: Combine | None = None, partition_by: Sequence[str] = ()) -> Table:
+    def table(self, name: str, combine: Transform | None = None, partition_by: Sequence[str] = ()) -> Table:
         """The named table, which need not exist yet."""
         return Table(self.spark, f"{self.root}/tables/{name}", combine, partition_by)
 

@@ -5,7 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from platewise.operators import monitoring
 from platewise.sources.warehouse import Warehouse
-from platewise.streaming.runner import ResultTable, start_stream
+from platewise.streaming.runner import ResultTable, once_per, start_stream
+
+
+def _distinct(invocations: DataFrame) -> DataFrame:
+    return once_per(invocations.select("invocation_id", "function_name", "ts", "is_error", "duration"), "invocation_id")
 
 
 def _metrics(warehouse: Warehouse) -> ResultTable:
@@ -18,7 +22,7 @@ def _slots(warehouse: Warehouse) -> ResultTable:
 
 def track_run_metrics(invocations: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the five-minute metrics current. An invocation counts once, however often it is delivered."""
-    metrics = monitoring.run_metrics(invocations.dropDuplicates(["invocation_id"]))
+    metrics = monitoring.run_metrics(_distinct(invocations))
     return start_stream(metrics, warehouse, "run_metrics", _metrics(warehouse).upsert, every, "update")
 
 
@@ -29,7 +33,7 @@ def run_metrics(warehouse: Warehouse) -> DataFrame:
 
 def track_errors(invocations: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the error slots current. Bursts are not stored, because a late error can unite two of them."""
-    slots = monitoring.error_slots(invocations.filter("is_error").dropDuplicates(["invocation_id"]))
+    slots = monitoring.error_slots(_distinct(invocations.filter("is_error")))
     return start_stream(slots, warehouse, "error_slots", _slots(warehouse).upsert, every, "update")
 
 

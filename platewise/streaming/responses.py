@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +11,7 @@ from platewise.schemas import BODIES
 from platewise.session import side_by_side
 from platewise.sources.responses import ITEM_REQUEST, RUN, judge, numbered_items, quarantined
 from platewise.sources.warehouse import Table, Warehouse
-from platewise.streaming.runner import start_stream
+from platewise.streaming.runner import once_per, start_stream
 
 COUNTED_BY = ("endpoint", "received_date", "outcome")
 PAIRING_SECONDS = 900
@@ -63,7 +63,7 @@ def ingest_responses(responses: DataFrame, warehouse: Warehouse, every: str | No
             *(partial(warehouse.table(name).append, rows, batch_id) for name, rows in outputs.items()),
         )
 
-    judged = judge(responses.dropDuplicates(["response_id"]), list(BODIES))
+    judged = judge(once_per(responses, "response_id"), list(BODIES))
     return start_stream(judged, warehouse, "response_ingest", store, every)
 
 
@@ -72,15 +72,15 @@ def response_counts(warehouse: Warehouse) -> DataFrame:
     return _daily_counts(warehouse).read()
 
 
-def _distinct_good(responses: DataFrame, endpoint: str, *columns) -> DataFrame:
+def _distinct_good(responses: DataFrame, endpoint: str, *columns: Column | str) -> DataFrame:
     """The wanted columns of the endpoint's usable responses, each response once."""
     judged = judge(responses.filter(F.col("endpoint") == endpoint), [endpoint])
-    return judged.filter(F.isnull("reason")).select("response_id", *columns).dropDuplicates(["response_id"])
+    return once_per(judged.filter(F.isnull("reason")).select("response_id", *columns), "response_id")
 
 
 def hit_detail_pairs(responses: DataFrame, within_seconds: int = PAIRING_SECONDS) -> DataFrame:
     """Each search hit with each details response for it that followed in time. Works on a stream too."""
-    found = F.transform("payload.results", lambda place: F.struct(place["place_id"].alias("id"), place["rating"].alias("rating")))
+    found = F.arrays_zip(F.col("payload.results.place_id").alias("id"), F.col("payload.results.rating").alias("rating"))
     searches = _distinct_good(responses, "place_search", *RUN, "received_at", found.alias("found"))
     hits = numbered_items(searches, "found", "pos", "hit").select(
         *RUN,

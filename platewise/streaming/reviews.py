@@ -10,7 +10,7 @@ from platewise.functions.text import fingerprint, or_default
 from platewise.operators import mart, review_reports, staging
 from platewise.sources.tables import settings_table
 from platewise.sources.warehouse import Warehouse
-from platewise.streaming.runner import ResultTable, start_stream
+from platewise.streaming.runner import ResultTable, once_per, start_stream
 
 # Staged reviews that agree in these are copies.
 IDENTITY = ("place_id", "author_name", "review_text", "review_timestamp")
@@ -19,7 +19,7 @@ IDENTITY = ("place_id", "author_name", "review_text", "review_timestamp")
 def pass_unique_reviews(reviews: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each staged review once to `unique_reviews`. The state holds a digest per review, not its text."""
     staged = staging.stg_reviews(reviews).withColumn("digest", fingerprint(*IDENTITY))
-    unique = staged.dropDuplicates(["digest"]).drop("digest")
+    unique = once_per(staged, "digest").drop("digest")
     return start_stream(unique, warehouse, "unique_reviews", warehouse.table("unique_reviews").append, every)
 
 

@@ -5,13 +5,15 @@ with the number of keys, and is kept in RocksDB rather than on the executors' he
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platewise.operators.keyed import latest
+from platewise.session import unless_configured
 from platewise.sources.warehouse import Table, Warehouse
 
 STATE_SETTINGS = {
@@ -43,17 +45,18 @@ class ResultTable:
         return self.stored.read().drop("batch_id")
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A stream keeps those that it starts with."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def once_per(rows: DataFrame, key: str) -> DataFrame:
+    """Pass on one row per value of `key`, however far apart its copies arrive.
+
+    A stream's `dropDuplicates` shuffles every row, so a flood of copies of one row would all go to one task.
+    Each task therefore thins out its own copies first.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
+
+    return rows.mapInArrow(thinned, rows.schema).dropDuplicates([key])
 
 
 def start_stream(
@@ -83,7 +86,7 @@ def start_stream(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(handle_computed)
     )
-    with _state_on_disk(rows.sparkSession):
+    with unless_configured(rows.sparkSession, STATE_SETTINGS):
         return writer.start()
 
 

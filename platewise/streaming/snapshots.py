@@ -67,8 +67,9 @@ def apply_arrivals(files: DataFrame, batch_id: int, warehouse: Warehouse, now: d
     work; afterwards it finds none.
     """
     best, loaded = warehouse.table("best_files", folders.best_choice), warehouse.table("loaded_files")
-    contenders = folders.latest_snapshot(files).select(F.explode(F.array("restaurants.path", "reviews.path")).alias("path"))
-    landed = folders.unpack_files(files.join(contenders, "path", "left_semi"), warehouse.folder(f"arrivals/{batch_id}"))
+    best_in_batch = folders.latest_snapshot(files).select(F.inline(F.array(*folders.ENTITIES)))
+    contenders = files.join(best_in_batch.select("path"), "path", "left_semi")
+    landed = folders.unpack_files(contenders, warehouse.folder(f"arrivals/{batch_id}"))
     best.merge(folders.latest_snapshot(landed), batch_id)
 
     choice = changed = best.read().filter("loadable")

@@ -137,7 +137,8 @@ class OddData:
 
     def with_gaps(self, **fields) -> dict:
         """The fields, of which some are left out and some are null."""
-        return {name: value if self.random.random() > 0.1 else None for name, value in fields.items() if self.random.random() > 0.1}
+        kept = (name for name in fields if self.random.random() > 0.1)
+        return {name: fields[name] if self.random.random() > 0.1 else None for name in kept}
 
     def id(self):
         return self.pick(None, None, None, "", *(f"p{number}" for number in range(25)))
@@ -187,7 +188,7 @@ class OddData:
         }
 
     def review(self) -> dict:
-        where = {"place_id": self.pick(self.id(), "p0", "stray"), "restaurant_name": self.pick(*NAMES), "city": self.pick(*CITIES)}
+        where = review(None, self.pick(self.id(), "p0", "stray"), self.pick(*NAMES), self.pick(*CITIES))
         return {**where, **self.review_fields(), "collected_at": self.pick(*COLLECTED), "data_source": "places"}
 
     def observation(self, number: int) -> dict:
@@ -243,8 +244,8 @@ class OddData:
             text = json.dumps(body, ensure_ascii=self.pick(True, False), indent=self.pick(None, 1))
             text = self.pick(*[text] * 50, None, "", "<html>", "[]", text[:-1], text + "x", f"[{text}]")
             received = request["snapshot_ts"] + timedelta(seconds=self.pick(0, 1, 900, 901, 90_000))
-            status = self.pick(*[200] * 25, 500, None)
-            made.append(response(endpoint, text, http_status=status, received_at=received, country=self.pick("B", "A"), **request))
+            status, country = self.pick(*[200] * 25, 500, None), self.pick("B", "A")
+            made.append(response(endpoint, text, http_status=status, received_at=received, country=country, **request))
         return made
 
     def run(self, **run) -> list[dict]:
@@ -253,7 +254,8 @@ class OddData:
 
         def business_reviews() -> dict:
             user = self.with_gaps(id="u", name="Bo", review_count=2)
-            return self.with_gaps(reviews=self.some(lambda: self.with_gaps(id="r", text=self.pick(*TEXTS), rating=4, user=user), 3))
+            reviews = self.some(lambda: self.with_gaps(id="r", text=self.pick(*TEXTS), rating=4, user=user), 3)
+            return self.with_gaps(reviews=reviews)
 
         if run["collector"] == "business":
             searches = ("business_search", lambda: self.with_gaps(businesses=self.some(self.business_json, 4)))
@@ -262,7 +264,8 @@ class OddData:
             searches = ("place_search", place_page)
             answers = ("place_details", lambda: self.with_gaps(result=self.place_json()))
         pages = [(query, page) for query in (0, 1, 2, 3, 9) for page in range(1, self.pick(2, 3, 9))]
-        landed = [self.attempts(*searches, query_idx=query, page=page, **run) for query, page in [*pages, (None, 1), (0, None)]]
+        pages += [(None, 1), (0, None)]
+        landed = [self.attempts(*searches, query_idx=query, page=page, **run) for query, page in pages]
         landed += [self.attempts(*answers, request_id=self.id(), **run) for _ in range(30)]
         return list(itertools.chain(*landed))
 
@@ -283,7 +286,8 @@ class OddData:
         ]
         others = ("reviews_diverse_20240701_000000.csv.tmp", "restaurants_20240701_000000.csv", "notes.json")
         lonely = self.snapshot("Nice", "restaurants", "standard", "20240601_080000")
-        return [*files, *(snapshot_file(name, "x,y\n1,2\n", day=5) for name in others), lonely, snapshot_file("a.txt", city="Pau")]
+        files += [snapshot_file(name, "x,y\n1,2\n", day=5) for name in others]
+        return [*files, lonely, snapshot_file("a.txt", city="Pau")]
 
     def write(self, folder: Path) -> None:
         """Write all input tables to a data folder."""

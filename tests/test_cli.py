@@ -12,7 +12,8 @@ from tests.support import values
 
 @pytest.fixture
 def run(warehouse, sample_data):
-    return lambda *words: main([*map(str, words), "--warehouse", warehouse.root, "--data-dir", str(sample_data / "sf0.001")])
+    folders = ["--warehouse", warehouse.root, "--data-dir", str(sample_data / "sf0.001")]
+    return lambda *words: main([*map(str, words), *folders])
 
 
 def test_collect_load_build_and_query(spark, run, warehouse, tmp_path):

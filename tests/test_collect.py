@@ -118,7 +118,8 @@ def test_json_bundles_are_nested_ordered_and_unescaped(responses, warehouse, tmp
 
 def test_publishing_a_stamp_again_replaces_it(spark, tmp_path):
     def publish(text: str, stamp, destination):
-        return collect.publish_snapshot(make_table(spark, "raw_reviews", [review(text=text)]), "reviews", stamp, destination)
+        reviews = make_table(spark, "raw_reviews", [review(text=text)])
+        return collect.publish_snapshot(reviews, "reviews", stamp, destination)
 
     assert publish("unsent", NOW, None) is None
     publish("earlier", RUN_TIME, str(tmp_path))

@@ -60,7 +60,8 @@ def test_no_frequent_word_is_missed_among_more_words_than_the_sketch_holds(spark
 
     number = F.col("id")
     text = F.concat_ws(" ", spelled(number + 1000), F.upper(spelled(F.floor(1000 ** F.rand(1)))), F.lit("a b"))
-    rows = spark.range(200_000, numPartitions=6).select(F.when(number % 4 == 0, 1).otherwise(5).alias("rating"), text.alias("text"))
+    rating = F.when(number % 4 == 0, 1).otherwise(5)
+    rows = spark.range(200_000, numPartitions=6).select(rating.alias("rating"), text.alias("text"))
     exact = defaultdict(Counter)
     for stars, written in rows.collect():
         exact["Positive" if stars == 5 else "Negative"].update(written.lower().split()[:2])

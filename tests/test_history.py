@@ -38,7 +38,8 @@ def test_neighbours_by_day_equal_one_window_over_the_whole_key(scattered):
 
 @pytest.mark.parametrize("short_history", [1, 3, 1000])
 def test_as_of_equals_a_search_through_all_versions(spark, scattered, short_history):
-    asked = [observation(0, hour / 24, place) for place in ("long", "short", "unseen", None) for hour in range(-2, 700, 3)]
+    places = ("long", "short", "unseen", None)
+    asked = [observation(0, hour / 24, place) for place in places for hour in range(-2, 700, 3)]
     rows = make_table(spark, "restaurant_snapshots", asked * 2).select("place_id", "arrived_at")
     versions = scattered.collect()
 
@@ -54,7 +55,8 @@ def test_as_of_equals_a_search_through_all_versions(spark, scattered, short_hist
 def test_returning_to_old_values_starts_a_new_version(spark):
     ratings = [4.0, 4.0, None, None, None, 4.0]
     rows = [observation(10 + day, day, rating=rating) for day, rating in enumerate(ratings)]
-    versions = history.restaurant_history(make_table(spark, "restaurant_snapshots", [*rows, observation(1, 1, rating=1.0)]))
+    superseded = observation(1, 1, rating=1.0)
+    versions = history.restaurant_history(make_table(spark, "restaurant_snapshots", [*rows, superseded]))
     assert values(versions, "version", "rating", "observations", "valid_to") == [
         (1, 4.0, 2, RUN_TIME + timedelta(days=2)),
         (2, None, 3, RUN_TIME + timedelta(days=5)),

@@ -25,7 +25,8 @@ def test_sentiment_recalls_all_three_labels_on_held_out_reviews(spark, sample, w
     raw = sample("raw_reviews")
     predictions = learn.train_sentiment(raw, warehouse)
 
-    assert predictions.count() == raw.filter("rating BETWEEN 1 AND 5 AND text <> '' AND time > 0 AND time % 5 = 0").count()
+    held_out = raw.filter("rating BETWEEN 1 AND 5 AND text <> '' AND time > 0 AND time % 5 = 0")
+    assert predictions.count() == held_out.count()
     assert predictions.filter(~F.col("confidence").between(1 / 3 - 1e-9, 1)).count() == 0
     recalls = values(warehouse.read("sentiment_recall"), "recall")
     assert len(recalls) == 3 and np.mean(recalls) > 0.6
@@ -34,7 +35,9 @@ def test_sentiment_recalls_all_three_labels_on_held_out_reviews(spark, sample, w
     assert_same_rows(sentiment.predict_sentiment(saved, predictions.drop("predicted", "confidence")), predictions)
 
 
-@pytest.mark.parametrize(("train", "truth"), [(learn.train_sentiment, "label"), (learn.train_rating_predictor, "actual")])
+@pytest.mark.parametrize(
+    ("train", "truth"), [(learn.train_sentiment, "label"), (learn.train_rating_predictor, "actual")]
+)
 def test_held_out_stars_do_not_influence_predictions(spark, sample, train, truth):
     raw = sample("raw_reviews").withColumn("time", F.abs(F.hash("author_url", "place_id").cast("long")))
     flipped = raw.withColumn("rating", F.when(F.col("time") % 5 == 0, 6 - F.col("rating")).otherwise(F.col("rating")))
@@ -44,7 +47,8 @@ def test_held_out_stars_do_not_influence_predictions(spark, sample, train, truth
 def test_a_label_without_examples_is_never_predicted(spark, warehouse):
     rows = [review(1, text="cold soup", time=1), review(5, text="fine soup", time=2)]
     rows += [review(3, text=text, time=5) for text in ("cold", "fine", "unseen", "…")]
-    predictions = dict(values(learn.train_sentiment(make_table(spark, "raw_reviews", rows), warehouse), "text", "predicted"))
+    held_out = learn.train_sentiment(make_table(spark, "raw_reviews", rows), warehouse)
+    predictions = dict(values(held_out, "text", "predicted"))
     assert (predictions["cold"], predictions["fine"]) == ("Negative", "Positive")
     assert len(predictions) == 4 and "Neutral" not in predictions.values()
 
@@ -58,12 +62,14 @@ def test_predicted_ratings_beat_the_mean(sample, warehouse):
 
 
 def test_unknown_authors_and_places_get_the_mean(spark, warehouse):
-    rows = [review(2, "a", author_url="x", time=1), review(5, "b", author_url="y", time=1), review(1, "c", author_url="z", time=5)]
+    rows = [review(2, "a", author_url="x", time=1), review(5, "b", author_url="y", time=1)]
+    rows += [review(1, "c", author_url="z", time=5)]
     assert values(learn.train_rating_predictor(make_table(spark, "raw_reviews", rows), warehouse), "predicted") == [3.5]
 
 
 def test_segments_are_compact_and_stable(sample, warehouse):
-    rows = learn.segment_restaurants(mart.scorecard(sample("raw_restaurants"), sample("raw_reviews")), warehouse).toPandas()
+    scorecard = mart.scorecard(sample("raw_restaurants"), sample("raw_reviews"))
+    rows = learn.segment_restaurants(scorecard, warehouse).toPandas()
     features = np.column_stack([rows.rating, rows.positive_sentiment_pct, np.log1p(rows.total_reviews_count)])
     features = (features - features.mean(axis=0)) / features.std(axis=0)
     centres = np.array([features[rows.segment == number].mean(axis=0) for number in range(5)])
@@ -71,7 +77,8 @@ def test_segments_are_compact_and_stable(sample, warehouse):
 
     assert distances[np.arange(len(rows)), rows.segment].sum() <= 0.42 * (features**2).sum()
     assert (distances.argmin(axis=1) == rows.segment).mean() >= 0.98
-    assert values(warehouse.read("segment_profiles"), "segment", "restaurants") == sorted(rows.segment.value_counts().items())
+    sizes = sorted(rows.segment.value_counts().items())
+    assert values(warehouse.read("segment_profiles"), "segment", "restaurants") == sizes
 
 
 def test_identical_restaurants_form_one_segment(spark, warehouse):

@@ -34,7 +34,10 @@ SUITE = [check for check, _ in PLANTED]
 def tables(spark):
     listings = [listing(rating=rating) for rating in (0.0, 5.0, None, 5.1, NAN)] + [listing(None)]
     reviews = [review(7, None), review(7, None), review(None, text=""), review(1), *[review(5, "stray")] * 3]
-    return {"listings": make_table(spark, "raw_restaurants", listings), "reviews": make_table(spark, "raw_reviews", reviews)}
+    return {
+        "listings": make_table(spark, "raw_restaurants", listings),
+        "reviews": make_table(spark, "raw_reviews", reviews),
+    }
 
 
 def test_report_counts_the_planted_faults(tables):
@@ -64,7 +67,8 @@ def test_stored_failures_agree_with_the_report_and_are_kept_per_check(tables, wa
 
 def test_a_clean_run_removes_earlier_failures(tables, warehouse):
     build.run_checks(warehouse, tables, SUITE[:1])
-    checked = build.run_checks(warehouse, {"reviews": tables["reviews"].dropna(subset=["place_id"])}, SUITE[:1], "error")
+    mended = {"reviews": tables["reviews"].dropna(subset=["place_id"])}
+    checked = build.run_checks(warehouse, mended, SUITE[:1], "error")
     assert (checked.failing, warehouse.read("check_failures").count()) == ([], 0)
 
 
@@ -120,7 +124,8 @@ def test_failing_checks_only_warn_in_a_rebuild_but_a_failed_load_stops_it(spark,
 
 
 def test_a_daily_run_that_was_stopped_can_be_run_again(spark, warehouse, monkeypatch):
-    landed = make_table(spark, "api_responses", [search("a/A b/B c/- d/None"), details("a", {"reviews": [{"rating": 5}]})])
+    rows = [search("a/A b/B c/- d/None"), details("a", {"reviews": [{"rating": 5}]})]
+    landed = make_table(spark, "api_responses", rows)
     with monkeypatch.context() as broken, pytest.raises(PySparkException):
         broken.setattr(build, "mart_top_restaurants", lambda listings, _: listings.select("no such column"))
         refresh.daily_refresh(landed, warehouse, NOW)

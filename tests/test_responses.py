@@ -67,13 +67,11 @@ def test_paging_stops_at_a_failure_a_gap_a_missing_token_or_the_limit(table):
     def pages(query_idx, *numbers, **others):
         return [search("a", query_idx, number, **{"token": "t", **others}) for number in numbers]
 
-    rows = [
-        *pages(0, 1, 3), *pages(0, 2, http_status=503),
-        *pages(1, 1, 2, 4),
-        *pages(2, 1, token=""), *pages(2, 2),
-        *pages(3, 2, 3),
-        *pages(4, *range(0, 9)),
-    ]
+    rows = pages(0, 1, 3) + pages(0, 2, http_status=503)
+    rows += pages(1, 1, 2, 4)
+    rows += pages(2, 1, token="") + pages(2, 2)
+    rows += pages(3, 2, 3)
+    rows += pages(4, *range(9))
     followed = values(enrichment.followed_pages(table(*rows)), "query_idx", "page")
     assert followed == [(0, 1), (1, 1), (1, 2), (2, 1), *((4, page) for page in range(1, 7))]
 
@@ -81,7 +79,7 @@ def test_paging_stops_at_a_failure_a_gap_a_missing_token_or_the_limit(table):
 def test_standard_hits_are_deduplicated_then_capped_then_stripped_of_missing_ids(table):
     rows = table(search("a a - b"), search("b - c", 1, token="t"), search("a d", 1, 2), search("d e f", 2))
     kept = enrichment.standard_hits(enrichment.followed_pages(rows), cap=8)
-    assert values(kept, "seq", "place.place_id") == [(1, "a"), (2, "a"), (4, "b"), (5, "c"), (6, "a"), (7, "d"), (8, "e")]
+    assert values(kept, "seq", "place.place_id") == list(zip([1, 2, 4, 5, 6, 7, 8], "aabcade"))
 
 
 def sampled(spark, quotas, *searches: str) -> list:

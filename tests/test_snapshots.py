@@ -54,7 +54,7 @@ def test_files_of_another_writer_are_read_exactly(spark, on_disk, line_end):
 def test_missing_tokens_are_null_quoted_or_not(on_disk):
     lines = [f'{token},"{token}"' for token in (*MISSING_TOKENS, " N/A", "none")]
     loaded = SnapshotReader(RAW_REVIEWS).read(on_disk(snapshot_file("r.csv", "\n".join(["text,language", *lines]))))
-    assert values(loaded, "text", "language") == [*[(None, None)] * len(MISSING_TOKENS), (" N/A", " N/A"), ("none", "none")]
+    assert values(loaded, "text") == values(loaded, "language") == [None] * len(MISSING_TOKENS) + [" N/A", "none"]
 
 
 def test_numbers_must_fit_their_type(on_disk):

@@ -65,14 +65,17 @@ class Feed:
 @contextmanager
 def stopping_after_a_write(monkeypatch):
     """Fail a batch once it has written to a table, before Spark has recorded the batch as done."""
-    append = Table.append
 
-    def append_and_stop(*arguments, **options):
-        append(*arguments, **options)
-        raise RuntimeError("stopped by the test")
+    def then_stop(write):
+        def write_and_stop(*arguments):
+            write(*arguments)
+            raise RuntimeError("stopped by the test")
+
+        return write_and_stop
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-        patch.setattr(Table, "append", append_and_stop)
+        patch.setattr(Table, "append", then_stop(Table.append))
+        patch.setattr(Table, "merge", then_stop(Table.merge))
         yield
 
 
@@ -114,6 +117,16 @@ def test_every_response_is_stored_once_in_one_table(spark, tmp_path, odd_dir):
     assert "results" in feed.warehouse.read("accepted_place_search").columns
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "raw_reviews", reviews.pass_unique_reviews)
+    feed.land([review(text="again")] * 30_000 + [review(text="once")])
+    stream = feed.start(stream_table(spark, str(feed.data_dir), feed.table), feed.warehouse)
+    await_all(stream)
+
+    assert values(feed.warehouse.read("unique_reviews"), "review_text") == ["again", "once"]
+    assert stream.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_invalid_reviews_are_set_aside(spark, tmp_path):
     feed = Feed(spark, tmp_path, "raw_reviews", reviews.set_invalid_reviews_aside)
     feed.catch_up(*(review(stars) for stars in (None, 0, 1, 5, 6)))

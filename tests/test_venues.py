@@ -34,8 +34,10 @@ def crowds(tmp_path_factory):
             "rating": dice.choice([None, 0.0, 3.3, 4.1, 4.7]),
         }
 
-    write_rows(folder / "raw_restaurants.parquet", "raw_restaurants", [listing(f"p{n % 500}", **venue()) for n in range(540)])
-    write_rows(folder / "raw_businesses.parquet", "raw_businesses", [{"id": f"b{n % 180}", **venue()} for n in range(200)])
+    places = [listing(f"p{n % 500}", **venue()) for n in range(540)]
+    businesses = [{"id": f"b{n % 180}", **venue()} for n in range(200)]
+    write_rows(folder / "raw_restaurants.parquet", "raw_restaurants", places)
+    write_rows(folder / "raw_businesses.parquet", "raw_businesses", businesses)
     return str(folder)
 
 

@@ -45,6 +45,16 @@ def test_a_batch_counts_once_before_and_after_compaction(spark, tmp_path):
     assert len(reopened().superseded()) == 3
 
 
+def test_merged_batches_cannot_be_read_without_their_rule(spark, warehouse):
+    table = warehouse.table("totals", summed)
+    table.merge(ones(spark, 1))
+    table.merge(ones(spark, 1))
+    with pytest.raises(ValueError, match="merged batches"):
+        warehouse.read("totals")
+    table.compact()
+    assert values(warehouse.read("totals"), "amount") == [2]
+
+
 def test_replacing_a_table_does_not_disturb_its_readers(spark, warehouse):
     before = warehouse.replace("numbers", spark.range(3))
     after = warehouse.replace("numbers", before.filter("id > 0"))
