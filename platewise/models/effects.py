@@ -61,10 +61,10 @@ class RatingEffects:
         mean = pairs.agg(or_default(F.avg("stars"), 3.0)).first()[0]
         residuals = checkpoint(pairs.select(_author_key(), PLACE, (F.col("stars") - mean).alias("residual")))
         authors = None
-        for done in range(passes):
-            if done and done % PASSES_PER_PLAN == 0:
-                authors = checkpoint(authors)
+        for number in range(1, passes + 1):
             places = _effects(residuals, PLACE, authors, shrinkage)
+            if number % PASSES_PER_PLAN == 0 or number == passes:
+                places = checkpoint(places)
             authors = _effects(residuals, "author", places, shrinkage)
         return cls(mean, places, authors)
 

@@ -57,24 +57,28 @@ def load_snapshots(
     entities: Sequence[str] = ENTITIES,
     allow_empty: bool = False,
 ) -> Load:
-    """Replace the raw tables by the chosen files.
+    """Replace the raw tables by the chosen files, and record every city's files in the table `chosen_files`.
 
-    If no city is loadable, that would empty them, so the load fails first unless `allow_empty` is set.
+    If no city is loadable, the raw tables would be emptied, so the load fails first unless `allow_empty` is set.
     """
-    choice = warehouse.replace("chosen_files", choice)
+    choice = checkpoint(choice)
     loadable, cities = choice.agg(F.count_if("loadable"), F.count("*")).first()
-    if loadable < cities:
-        log.warning("%d of %d cities lack a restaurants or reviews file", cities - loadable, cities)
     if not loadable and not allow_empty:
-        raise NothingToLoad("No city has both a restaurants and a reviews snapshot")
+        raise NothingToLoad(f"None of {cities} cities has both a restaurants and a reviews snapshot")
 
     def load(entity: str) -> int:
         count = warehouse.replace(f"raw_{entity}", read_chosen(choice, entity, now)).count()
         log.info("Loaded %d %s of %d cities", count, entity, loadable)
         return count
 
-    counts = side_by_side(warehouse.spark, *(partial(load, entity) for entity in entities))
-    return Load(dict(zip(entities, counts)), folders.describe_choice(choice).filter(~F.col("loadable")))
+    report, *counts = side_by_side(
+        warehouse.spark,
+        partial(warehouse.replace, "chosen_files", folders.describe_choice(choice)),
+        *(partial(load, entity) for entity in entities),
+    )
+    if loadable < cities:
+        log.warning("%d cities lack a restaurants or reviews file; see the table chosen_files", cities - loadable)
+    return Load(dict(zip(entities, counts)), report.filter(~F.col("loadable")))
 
 
 def backfill_reviews(listing: DataFrame, warehouse: Warehouse, now: datetime) -> DataFrame:

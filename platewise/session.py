@@ -1,5 +1,6 @@
-"""The Spark session that the command line uses, and a way to run independent jobs side by side."""
+"""The Spark session that the command line uses, and helpers that work with any session."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -27,6 +28,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 @contextmanager
 def unless_configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Within the block, apply those of the settings that the session leaves open."""

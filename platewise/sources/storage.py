@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.session import unless_configured
+from platewise.session import is_local, unless_configured
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -21,7 +21,7 @@ def _scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="platewise-"))
     return context.getCheckpointDir()

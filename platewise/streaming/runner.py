@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platewise.operators.keyed import latest
-from platewise.session import unless_configured
+from platewise.session import is_local, unless_configured
 from platewise.sources.warehouse import Table, Warehouse
 
 STATE_SETTINGS = {
@@ -86,15 +86,20 @@ def start_stream(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(handle_computed)
     )
-    with unless_configured(rows.sparkSession, STATE_SETTINGS):
+    spark, settings = rows.sparkSession, dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition has a store that every batch commits. Spark's default of 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with unless_configured(spark, settings):
         return writer.start()
 
 
 def await_all(*streams: StreamingQuery) -> None:
     """Wait until the streams end. If one fails, stop the others and raise its error."""
+    running = list(streams)
     try:
-        while not all([stream.awaitTermination(timeout=1) for stream in streams]):
-            continue
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
     finally:
-        for stream in streams:
+        for stream in running:
             stream.stop()

@@ -1,5 +1,7 @@
 """Every query returns what its SQL statement says, on sample, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from platewise.queries import sql
@@ -27,12 +29,24 @@ def data_dirs(sample_data, tmp_path_factory):
     return {"sample": str(sample_data / "sf0.01"), "odd": str(odd), "empty": str(empty)}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    """The selected cases' results. They are computed a few at a time, as one small query leaves most cores idle."""
+
+    def compute(name: str, tables: str):
+        return QUERIES[name](spark, data_dirs[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(compute, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", sql.names())
-def test_query_matches_its_statement(spark, data_dirs, name, tables):
-    data_dir = data_dirs[tables]
-    expected = run_sql(sql.statement(name), data_dir)
-    assert_same_rows(QUERIES[name](spark, data_dir), expected, ignore=OPEN_COLUMNS.get(name, ()))
+def test_query_matches_its_statement(results, data_dirs, name, tables):
+    expected = run_sql(sql.statement(name), data_dirs[tables])
+    assert_same_rows(results[name, tables].result(), expected, ignore=OPEN_COLUMNS.get(name, ()))
     assert expected.num_rows or tables != "sample"
 
 
