@@ -8,6 +8,7 @@ points. However many points share a spot, they are never all compared with each
 Probes and points carry a `position` column made by `functions.geo.position`.
 """
 
+import itertools
 import math
 import operator
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -74,7 +75,7 @@ class Grid:
         return 2 * (self.radius_m + MARGIN_M) / SPLIT**depth
 
     def _cell(self, depth: int) -> Column:
-        return F.xxhash64(*(F.floor(F.col(f"position.{axis}") / self._side(depth)) for axis in AXES))
+        return F.xxhash64(F.lit(depth), *(F.floor(F.col(f"position.{axis}") / self._side(depth)) for axis in AXES))
 
     def home(self, points: DataFrame) -> DataFrame:
         """Each point with the `_cell` of its cube."""
@@ -83,7 +84,7 @@ class Grid:
     def around(self, probes: DataFrame) -> DataFrame:
         """Each probe once for every cube that its radius can reach."""
         lowest = [F.floor(F.col(f"position.{axis}") / self._side(0) - 0.5) for axis in AXES]
-        cube = F.xxhash64(*(index + F.getbit("_corner", F.lit(bit)) for bit, index in enumerate(lowest)))
+        cube = F.xxhash64(F.lit(0), *(index + F.getbit("_corner", F.lit(bit)) for bit, index in enumerate(lowest)))
         corners = probes.withColumn("_corner", F.explode(F.sequence(F.lit(0), F.lit(7))))
         return corners.withColumn("_cell", cube).drop("_corner")
 
@@ -115,50 +116,48 @@ class Grid:
 
     def _levels(self, points: DataFrame) -> Iterator[_Level]:
         """Ever finer cells over the points of crowded cubes, until every cell is a leaf."""
-        depth = 0
-        while True:
-            points = checkpoint(points)
-            cells = points.groupBy(*self.key).agg(
+        span = _norm(lambda axis: F.col(f"_high.{axis}") - F.col(f"_low.{axis}"))
+        is_leaf = (F.col("_size") <= self.crowd / SPLIT) | (span < FINEST_CELL_M)
+        for depth in itertools.count():
+            points = checkpoint(points.withColumns({"_parent": F.col("_cell"), "_cell": self._cell(depth)}))
+            boxes = points.groupBy(*self.key, "_parent").agg(
                 F.count("*").alias("_size"),
                 F.struct(*(F.min(f"position.{axis}").alias(axis) for axis in AXES)).alias("_low"),
                 F.struct(*(F.max(f"position.{axis}").alias(axis) for axis in AXES)).alias("_high"),
-                F.collect_set(self._cell(depth + 1)).alias("_children"),
             )
-            span = _norm(lambda axis: F.col(f"_high.{axis}") - F.col(f"_low.{axis}"))
-            is_leaf = (F.col("_size") <= self.crowd / SPLIT) | (span < FINEST_CELL_M)
-            cells = checkpoint(cells.withColumns({"_span": span, "_is_leaf": is_leaf}))
-            yield _Level(cells, points)
+            cells = checkpoint(boxes.withColumns({"_span": span, "_is_leaf": is_leaf}))
+            yield _Level(cells, points.drop("_parent"))
             splitting = cells.filter(~F.col("_is_leaf")).select(*self.key)
             if splitting.isEmpty():
                 return
-            depth += 1
-            points = lookup(points, splitting, self.key, "left_semi").withColumn("_cell", self._cell(depth))
+            points = lookup(points, splitting, self.key, "left_semi")
 
     def _search(
-        self,
-        probes: DataFrame,
-        points: DataFrame,
-        settle: Callable[[DataFrame, _Level], DataFrame],
-    ) -> list[DataFrame]:
-        """The pairs from ordinary cubes and from the leaves that `settle` leaves open at each level."""
-        visitors, homed = self.around(probes), self.home(points)
-        crowded = self.crowded_cubes(homed)
+        self, probes: DataFrame, points: DataFrame, settle: Callable[[DataFrame, _Level], DataFrame]
+    ) -> DataFrame:
+        """The pairs from ordinary cubes, and from the leaves of crowded ones that probes get through to.
+
+        At each level, `settle` gets the probes' visits to the cells in reach and returns those left open.
+        """
+        visitors, residents = self.around(probes), self.home(points)
+        crowded = self.crowded_cubes(residents)
         if crowded.isEmpty():
-            return [self.pairs(visitors, homed)]
+            return self.pairs(visitors, residents)
 
-        found = [self.pairs(visitors, lookup(homed, crowded, self.key, "left_anti"))]
-        visitors = dealt_out(lookup(visitors, crowded, self.key, "left_semi"))
-        for level in self._levels(lookup(homed, crowded, self.key, "left_semi")):
+        arrived = [lookup(visitors, crowded, self.key, "left_anti")]
+        housed = [lookup(residents, crowded, self.key, "left_anti")]
+        descending = dealt_out(lookup(visitors, crowded, self.key, "left_semi"))
+        for level in self._levels(lookup(residents, crowded, self.key, "left_semi")):
             visits = (
-                lookup(visitors, level.cells, self.key, "inner")
+                lookup(descending.withColumnRenamed("_cell", "_parent"), level.cells, [*self.on, "_parent"], "inner")
                 .withColumns({"_closest": _to_box(farthest=False), "_farthest": _to_box(farthest=True)})
                 .filter(F.col("_closest") <= self._chord + MARGIN_M)
             )
-            unsettled = settle(visits, level)
-            found.append(self.pairs(unsettled.filter("_is_leaf").select(*probes.columns, "_cell"), level.points))
-            descending = unsettled.filter(~F.col("_is_leaf"))
-            visitors = descending.select(*probes.columns, F.explode("_children").alias("_cell"))
-        return found
+            left_open = checkpoint(settle(visits, level).select(*visitors.columns, "_is_leaf"))
+            arrived.append(left_open.filter("_is_leaf").drop("_is_leaf"))
+            housed.append(level.points)
+            descending = left_open.filter(~F.col("_is_leaf")).drop("_is_leaf")
+        return self.pairs(union_batches(arrived), union_batches(housed))
 
     def within_radius(
         self,
@@ -186,7 +185,7 @@ class Grid:
 
         singles = self._search(probes, points, take_whole_cells)
         near = F.struct(*(f"near.{name}" for name in carried)).alias("near")
-        return union_batches(rows.select(*probes.columns, near) for rows in singles + groups)
+        return union_batches(rows.select(*probes.columns, near) for rows in [singles, *groups])
 
     def closest_candidates(self, probes: DataFrame, points: DataFrame) -> DataFrame:
         """Each probe with some points in reach (`near`, `distance_m`), among them its two closest and ties.
@@ -200,4 +199,4 @@ class Grid:
             bounded = visits.withColumn("_enough", F.coalesce(enough, "_closest"))
             return bounded.filter(F.col("_closest") <= F.col("_enough") + MARGIN_M)
 
-        return union_batches(self._search(probes, points, drop_distant_cells))
+        return self._search(probes, points, drop_distant_cells)
