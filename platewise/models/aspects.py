@@ -44,7 +44,23 @@ def _named_aspects(clause_terms: Column, seeds: Mapping[str, Sequence[str]]) ->
     return F.array_distinct(F.transform(found, lambda word: table[word]))
 
 
-def clause_opinions(reviews: DataFrame, seeds: Mapping[str, Sequence[str]] = ASPECT_SEEDS) -> DataFrame:
+def _with_aspect(cut: DataFrame, aspect_names: Sequence[str], passes: int) -> DataFrame:
+    """Add `label`: the aspect that a clause names, or else a confident guess, or null.
+
+    Each pass learns from the labels of the one before. So "duck", which never stands beside a seed word, is
+    learned from the clauses that "sauce" has given away.
+    """
+    labelled = cut.withColumn("label", F.col("named"))
+    guess = F.when(F.col("confidence") >= ASPECT_CONFIDENCE, F.col("predicted"))
+    for _ in range(passes):
+        guessed = TextClassifier.fit(labelled, aspect_names).predict(cut)
+        labelled = guessed.select(*cut.columns, F.coalesce("named", guess).alias("label"))
+    return labelled
+
+
+def clause_opinions(
+    reviews: DataFrame, seeds: Mapping[str, Sequence[str]] = ASPECT_SEEDS, passes: int = 2
+) -> DataFrame:
     """One row per clause of the reviews, with its `terms`, its `aspect` and its `opinion` from -1 to 1."""
     cut = checkpoint(
         spread(reviews.select(*MATCH_KEY, "rating", "text"))
@@ -54,14 +70,10 @@ def clause_opinions(reviews: DataFrame, seeds: Mapping[str, Sequence[str]] = ASP
         .withColumn("named", _named_aspects(F.col("terms"), seeds))
         .withColumn("named", F.when(F.size("named") == 1, F.col("named")[0]))
     )
-    subject = TextClassifier.fit(cut.withColumn("label", F.col("named")), list(seeds))
     tone = TextClassifier.fit(cut.withColumn("label", sentiment_simple(F.col("rating"))), ["Negative", "Positive"])
-
-    judged = tone.predict(subject.predict(cut, "guessed", "sure_of_aspect"), "tone", "sure_of_tone")
-    guessed = F.when(F.col("sure_of_aspect") >= ASPECT_CONFIDENCE, F.col("guessed"))
-    opinion = (F.col("sure_of_tone") * 2 - 1) * F.when(F.col("tone") == "Positive", 1).otherwise(-1)
-    return judged.select(
-        *MATCH_KEY, "terms", F.coalesce("named", guessed, F.lit(NO_ASPECT)).alias("aspect"), opinion.alias("opinion")
+    opinion = (F.col("confidence") * 2 - 1) * F.when(F.col("predicted") == "Positive", 1).otherwise(-1)
+    return tone.predict(_with_aspect(cut, list(seeds), passes)).select(
+        *MATCH_KEY, "terms", F.coalesce("label", F.lit(NO_ASPECT)).alias("aspect"), opinion.alias("opinion")
     )
 
 

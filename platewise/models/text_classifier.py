@@ -55,12 +55,12 @@ class TextClassifier:
         training = training.coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
         return cls(NaiveBayes(weightCol="weight").fit(training), known)
 
-    def predict(self, rows: DataFrame, label: str = "predicted", confidence: str = "confidence") -> DataFrame:
-        """Add the most likely label and its probability."""
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the most likely label as `predicted`, and its probability as `confidence`."""
         return self.model.transform(_hashed(rows, self.model.numFeatures)).select(
             *rows.columns,
-            F.get(F.lit(self.labels), F.col("prediction").cast("int")).alias(label),
-            F.array_max(vector_to_array(F.col("probability"))).alias(confidence),
+            F.get(F.lit(self.labels), F.col("prediction").cast("int")).alias("predicted"),
+            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
         )
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -148,3 +148,13 @@ def test_clause_opinions_agree_with_stars_that_they_were_not_taught(sample):
     is_good = F.col("place_id").startswith("true")
     recalls = per_review.groupBy(is_good).agg(F.avg((F.col("seems_good") == is_good).cast("int")).alias("recall"))
     assert min(values(recalls, "recall")) > 0.75
+
+
+def test_aspects_are_recognized_by_words_that_are_not_seeds(sample):
+    truth = {"duck": "food", "host": "service", "cidre": "drinks", "cutlery": "cleanliness", "colis": "delivery"}
+    assert not any(truth.keys() & set(words) for words in aspects.ASPECT_SEEDS.values())
+
+    opinions = aspects.clause_opinions(subjects.written_reviews(sample("raw_reviews")))
+    mentions = opinions.select("aspect", F.explode("terms").alias("word")).filter(F.col("word").isin(*truth))
+
+    assert np.mean([truth[word] == aspect for aspect, word in mentions.collect()]) > 0.9
