@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from platewise.functions.times import utc_now
 from platewise.operators import listing, mart, selection, staging, suites
+from platewise.operators.declared_checks import RAW_CHECKS, WAREHOUSE_CHECKS
 from platewise.plans import build, collect, dashboard, learn, load, merge, refresh
 from platewise.queries.catalog import all_queries
 from platewise.schemas import SEARCH_STRATEGIES
@@ -188,7 +189,7 @@ def _build(given: Namespace, warehouse: Warehouse) -> None:
 @command("check", *STORE, "--profile", "--suite", "--severity")
 def _check(given: Namespace, warehouse: Warehouse) -> None:
     """Run data checks, and store their report and violations."""
-    declared = {None: suites.WAREHOUSE_CHECKS, "raw": suites.RAW_CHECKS}
+    declared = {None: WAREHOUSE_CHECKS, "raw": RAW_CHECKS}
     suite = declared.get(given.suite) or suites.load_suite(given.suite)
     build.run_checks(warehouse, build.tables_for(warehouse, suite, given.profile), suite, given.severity)
 

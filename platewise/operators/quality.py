@@ -1,64 +1,23 @@
-"""Data checks, singly and as suites.
+"""Single data checks.
 
-Each `check_*` function returns the violations, so an empty result is a pass. Nulls pass every check except
-`not_null` and `unique_combination`, in which they equal each other.
+A check on values returns its violations, so an empty result is a pass. Nulls pass every such check except
+`check_not_null`, and `check_unique_combination`, in which they equal each other.
 """
 
-import operator
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from platewise.functions.labels import is_negative, is_positive
-from platewise.functions.text import fingerprint
 from platewise.functions.times import moment
-from platewise.operators.keyed import lookup, one_row, union_batches
-from platewise.schemas import INT, LONG, TEXT, record
-from platewise.sources.tables import settings_table
+from platewise.operators.keyed import lookup, one_row
 
-Tables = Mapping[str, DataFrame]
 
-ROW_KINDS = ("not_null", "between")
-GROUP_KINDS = ("unique", "unique_combination", "accepted_values")
-KINDS = (*ROW_KINDS, *GROUP_KINDS, "relationship", "integer_type")
-
-
-@dataclass(frozen=True)
-class Check:
-    """One rule about one table.
-
-    `column` is a name, or several joined by `+` for `unique_combination`. `arguments` are the two bounds
-    of `between`, the values of `accepted_values`, or the parent table and column of `relationship`.
-    """
-
-    table: str
-    kind: str
-    column: str
-    arguments: Sequence = ()
-
-    def __post_init__(self):
-        if self.kind not in KINDS:
-            raise ValueError(f"Unknown kind of check {self.kind!r}; choose from {', '.join(KINDS)}")
-        if self.kind in ("between", "relationship") and len(self.arguments) != 2:
-            raise ValueError(f"A {self.kind} check takes two arguments")
-
-    @property
-    def columns(self) -> list[str]:
-        """The checked columns."""
-        return self.column.split("+")
-
-    @property
-    def tables(self) -> list[str]:
-        """The tables that the check reads."""
-        return [self.table, self.arguments[0]] if self.kind == "relationship" else [self.table]
-
-
-def _outside(column: str, low: float, high: float) -> Column:
+def is_outside(column: str, low: float, high: float) -> Column:
+    """Whether a value lies outside an inclusive range. NaN is outside every range."""
     return ~F.col(column).between(low, high)
 
 
@@ -68,8 +27,8 @@ def check_not_null(rows: DataFrame, column: str) -> DataFrame:
 
 
 def check_between(rows: DataFrame, column: str, low: float, high: float) -> DataFrame:
-    """The rows outside an inclusive range. NaN is outside every range."""
-    return rows.filter(_outside(column, low, high))
+    """The rows outside an inclusive range."""
+    return rows.filter(is_outside(column, low, high))
 
 
 def _value_counts(rows: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
@@ -102,123 +61,6 @@ def check_integer_type(rows: DataFrame, column: str) -> bool:
     return isinstance(rows.schema[column].dataType, IntegralType)
 
 
-def _row_offences(tables: Tables, suite: Sequence[Check]) -> Iterator[DataFrame]:
-    """Per table, its rows once for each row check that they fail. All such checks share one scan."""
-    for name, rows in tables.items():
-        offends = {
-            number: F.isnull(check.column) if check.kind == "not_null" else _outside(check.column, *check.arguments)
-            for number, check in enumerate(suite)
-            if check.table == name and check.kind in ROW_KINDS
-        }
-        if offends:
-            failed = F.array_compact(F.array(*(F.when(test, number) for number, test in offends.items())))
-            yield rows.filter(reduce(operator.or_, offends.values())).withColumn("_check", F.explode(failed))
-
-
-def _offending_values(rows: DataFrame, check: Check) -> DataFrame:
-    if check.kind == "accepted_values":
-        return check_accepted_values(rows, check.column, check.arguments)
-    if check.kind == "unique":
-        return check_unique(rows, check.column)
-    return check_unique_combination(rows, check.columns)
-
-
-def _orphans(tables: Tables, rows: DataFrame, check: Check) -> DataFrame:
-    parent, parent_column = check.arguments
-    return check_relationship(rows, check.column, tables[parent], parent_column)
-
-
-def _is_mistyped(tables: Tables, check: Check) -> bool:
-    rows = tables[check.table]
-    return check.kind == "integer_type" and not check_integer_type(rows, check.column)
-
-
-def _check_names(suite: Sequence[Check]) -> list[Column]:
-    """The three columns that name a check, looked up by its number in the suite."""
-    names = {
-        "table_name": [check.table for check in suite],
-        "check_name": [check.kind for check in suite],
-        "column_name": [check.column for check in suite],
-    }
-    return [F.get(F.lit(values).cast("array<string>"), "_check").alias(name) for name, values in names.items()]
-
-
-def _with_status(report: DataFrame) -> DataFrame:
-    return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
-
-
-def quality_report(tables: Tables, suite: Sequence[Check]) -> DataFrame:
-    """One row per check, with its number of `failures` and its `status`.
-
-    Counting needs less than listing: a combination is shuffled as its digest, not as its text, and a
-    relationship is tested once per distinct value.
-    """
-    every_check = settings_table(
-        next(iter(tables.values())).sparkSession,
-        ({"_check": number, "failures": int(_is_mistyped(tables, check))} for number, check in enumerate(suite)),
-        record(_check=INT, failures=LONG),
-    )
-    one = F.lit(1).alias("failures")
-    counts = [offences.select("_check", one) for offences in _row_offences(tables, suite)]
-    for number, check in enumerate(suite):
-        rows, tag = tables[check.table], F.lit(number).alias("_check")
-        if check.kind == "relationship":
-            orphans = _orphans(tables, _value_counts(rows, check.columns), check)
-            counts.append(orphans.select(tag, F.col("n_rows").alias("failures")))
-        elif len(check.columns) > 1:
-            counts.append(check_unique_combination(rows, [fingerprint(*check.columns)]).select(tag, one))
-        elif check.kind in GROUP_KINDS:
-            counts.append(_offending_values(rows, check).select(tag, one))
-    totals = union_batches([every_check, *counts]).groupBy("_check").agg(F.sum("failures").alias("failures"))
-    return _with_status(totals.select(*_check_names(suite), "failures"))
-
-
-def _as_failures(offences: DataFrame) -> DataFrame:
-    """Offending rows or values in the one shape that all checks share."""
-    shown = [name for name in offences.columns if name not in ("_check", "n_rows")]
-    return offences.select(
-        "_check",
-        *(name for name in ("place_id", "restaurant_name") if name in shown),
-        "n_rows" if "n_rows" in offences.columns else F.lit(1).alias("n_rows"),
-        F.to_json(F.struct(*shown), {"ignoreNullFields": "false"}).alias("record"),
-    )
-
-
-def failures(tables: Tables, suite: Sequence[Check]) -> DataFrame:
-    """One row per failure that `quality_report` counts, with the offending row or value as JSON."""
-    mistyped = settings_table(
-        next(iter(tables.values())).sparkSession,
-        (
-            {"_check": number, "n_rows": 1, "record": tables[check.table].schema[check.column].json()}
-            for number, check in enumerate(suite)
-            if _is_mistyped(tables, check)
-        ),
-        record(_check=INT, place_id=TEXT, restaurant_name=TEXT, n_rows=LONG, record=TEXT),
-    )
-    offences = list(_row_offences(tables, suite))
-    for number, check in enumerate(suite):
-        rows = tables[check.table]
-        if check.kind == "relationship":
-            offences.append(_orphans(tables, rows, check).withColumn("_check", F.lit(number)))
-        elif check.kind in GROUP_KINDS:
-            offences.append(_offending_values(rows, check).withColumn("_check", F.lit(number)))
-    found = union_batches([mistyped, *map(_as_failures, offences)])
-    return found.select(*_check_names(suite), *mistyped.columns[1:])
-
-
-def report_from_failures(found: DataFrame, suite: Sequence[Check]) -> DataFrame:
-    """The quality report, counted from stored `failures` instead of from the tables again."""
-    names = ("table_name", "check_name", "column_name")
-    numbers = ({"_check": number} for number in range(len(suite)))
-    every_check = settings_table(found.sparkSession, numbers, record(_check=INT))
-    totals = (
-        union_batches([every_check.select(*_check_names(suite)), found.select(*names, "n_rows")])
-        .groupBy(*names)
-        .agg(F.count("n_rows").alias("failures"))
-    )
-    return _with_status(totals)
-
-
 def sanity_checks(mart: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row: whether the mart has rows, and how many staged reviews' labels contradict their stars.
 

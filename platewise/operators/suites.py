@@ -1,76 +1,173 @@
-"""The declared data checks."""
+"""Suites of data checks: counting their failures, and listing them."""
 
 import json
+import operator
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 from pathlib import Path
 
-from platewise.functions.labels import SENTIMENT_CATEGORIES, SENTIMENTS
-from platewise.functions.scoring import LOWEST_RECOMMENDATION, LOWEST_TIER, RECOMMENDATIONS, TIERS
-from platewise.operators.quality import Check
-
-STARS = (1, 2, 3, 4, 5)
-
-# What both staging models and the mart should satisfy. The lenient profile keeps rows without an id, so
-# under it the checks on ids report how many there are.
-WAREHOUSE_CHECKS = (
-    Check("stg_restaurants", "not_null", "place_id"),
-    Check("stg_restaurants", "not_null", "restaurant_name"),
-    Check("stg_restaurants", "not_null", "rating"),
-    Check("stg_restaurants", "not_null", "total_reviews_count"),
-    Check("stg_restaurants", "unique", "place_id"),
-    Check("stg_restaurants", "unique_combination", "place_id+data_source"),
-    Check("stg_restaurants", "integer_type", "total_reviews_count"),
-    Check("stg_restaurants", "between", "latitude", (-90, 90)),
-    Check("stg_restaurants", "between", "longitude", (-180, 180)),
-    Check("stg_reviews", "not_null", "place_id"),
-    Check("stg_reviews", "not_null", "rating"),
-    Check("stg_reviews", "not_null", "sentiment_category"),
-    Check("stg_reviews", "not_null", "sentiment_simple"),
-    Check("stg_reviews", "not_null", "review_length"),
-    Check("stg_reviews", "unique_combination", "place_id+author_name+review_text+review_timestamp"),
-    Check("stg_reviews", "relationship", "place_id", ("stg_restaurants", "place_id")),
-    Check("stg_reviews", "accepted_values", "rating", STARS),
-    Check("stg_reviews", "accepted_values", "sentiment_category", tuple(SENTIMENT_CATEGORIES)),
-    Check("stg_reviews", "accepted_values", "sentiment_simple", SENTIMENTS),
-    Check("stg_reviews", "integer_type", "review_length"),
-    Check("mart_top_restaurants", "not_null", "place_id"),
-    Check("mart_top_restaurants", "not_null", "restaurant_name"),
-    Check("mart_top_restaurants", "not_null", "rating"),
-    Check("mart_top_restaurants", "not_null", "quality_score"),
-    Check("mart_top_restaurants", "not_null", "positive_sentiment_pct"),
-    Check("mart_top_restaurants", "not_null", "negative_sentiment_pct"),
-    Check("mart_top_restaurants", "not_null", "restaurant_tier"),
-    Check("mart_top_restaurants", "not_null", "recommendation"),
-    Check("mart_top_restaurants", "unique", "place_id"),
-    Check("mart_top_restaurants", "unique_combination", "place_id"),
-    Check("mart_top_restaurants", "between", "rating", (0, 5)),
-    Check("mart_top_restaurants", "between", "quality_score", (0, 100)),
-    Check("mart_top_restaurants", "between", "positive_sentiment_pct", (0, 100)),
-    Check("mart_top_restaurants", "between", "negative_sentiment_pct", (0, 100)),
-    Check("mart_top_restaurants", "accepted_values", "restaurant_tier", (*TIERS, LOWEST_TIER)),
-    Check("mart_top_restaurants", "accepted_values", "recommendation", (*RECOMMENDATIONS, LOWEST_RECOMMENDATION)),
-)
-
-# What the raw tables of both sources should satisfy, before staging hides their faults.
-RAW_CHECKS = (
-    Check("raw_restaurants", "not_null", "name"),
-    Check("raw_restaurants", "unique", "place_id"),
-    Check("raw_restaurants", "between", "rating", (0, 5)),
-    Check("raw_restaurants", "accepted_values", "price_level", (0, 1, 2, 3, 4)),
-    Check("raw_restaurants", "integer_type", "user_ratings_total"),
-    Check("raw_reviews", "not_null", "rating"),
-    Check("raw_reviews", "accepted_values", "rating", STARS),
-    Check("raw_reviews", "accepted_values", "language", ("en", "fr")),
-    Check("raw_reviews", "relationship", "place_id", ("raw_restaurants", "place_id")),
-    Check("raw_businesses", "not_null", "id"),
-    Check("raw_businesses", "unique", "id"),
-    Check("raw_businesses", "between", "rating", (0, 5)),
-    Check("raw_business_reviews", "unique", "review_id"),
-    Check("raw_business_reviews", "unique_combination", "business_id+user_id+time_created"),
-    Check("raw_business_reviews", "accepted_values", "rating", STARS),
-    Check("raw_business_reviews", "relationship", "business_id", ("raw_businesses", "id")),
-)
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from platewise.functions.text import fingerprint
+from platewise.operators import quality
+from platewise.operators.keyed import union_batches
+from platewise.schemas import LONG, TEXT, record
+from platewise.sources.tables import settings_table
+
+Tables = Mapping[str, DataFrame]
+
+# Kinds of checks that judge each row alone, and kinds whose failures are values rather than rows.
+ROW_KINDS = ("not_null", "between")
+VALUE_KINDS = ("unique", "unique_combination", "accepted_values")
+KINDS = (*ROW_KINDS, *VALUE_KINDS, "relationship", "integer_type")
+
+FAILURE = record(check=TEXT, place_id=TEXT, restaurant_name=TEXT, n_rows=LONG, record=TEXT)
+
+
+@dataclass(frozen=True)
+class Check:
+    """One rule about one table.
+
+    `column` is a name, or several joined by `+` for `unique_combination`. `arguments` are the two bounds
+    of `between`, the values of `accepted_values`, or the parent table and column of `relationship`.
+    """
+
+    table: str
+    kind: str
+    column: str
+    arguments: Sequence = ()
+
+    def __post_init__(self) -> None:
+        if self.kind not in KINDS:
+            raise ValueError(f"Unknown kind of check {self.kind!r}; choose from {', '.join(KINDS)}")
+        if self.kind in ("between", "relationship") and len(self.arguments) != 2:
+            raise ValueError(f"{self.name} takes two arguments")
+        if self.kind != "unique_combination" and len(self.columns) > 1:
+            raise ValueError(f"{self.name} takes one column")
+
+    @property
+    def name(self) -> str:
+        """What identifies the check in its suite, as in `stg_reviews.not_null.place_id`."""
+        return f"{self.table}.{self.kind}.{self.column}"
+
+    @property
+    def columns(self) -> list[str]:
+        """The checked columns."""
+        return self.column.split("+")
+
+    @property
+    def tables(self) -> list[str]:
+        """The tables that the check reads."""
+        return [self.table, self.arguments[0]] if self.kind == "relationship" else [self.table]
 
 
 def load_suite(path: str) -> list[Check]:
     """Read checks from a JSON list of objects with `table`, `kind`, `column` and maybe `arguments`."""
     return [Check(**entry) for entry in json.loads(Path(path).read_text(encoding="utf-8"))]
+
+
+def _session(tables: Tables) -> SparkSession:
+    return next(iter(tables.values())).sparkSession
+
+
+def _name_parts() -> list[Column]:
+    parts = F.split("check", r"\.", 3)
+    return [parts[index].alias(name) for index, name in enumerate(("table_name", "check_name", "column_name"))]
+
+
+def _offending_rows(tables: Tables, suite: Sequence[Check]) -> Iterator[DataFrame]:
+    """Per table, its rows once for each row `check` that they fail. All such checks share one scan."""
+    tests = {"not_null": F.isnull, "between": quality.is_outside}
+    for table, rows in tables.items():
+        offends = {
+            check.name: tests[check.kind](check.column, *check.arguments)
+            for check in suite
+            if check.table == table and check.kind in ROW_KINDS
+        }
+        if offends:
+            failed = F.array_compact(F.array(*(F.when(test, name) for name, test in offends.items())))
+            yield rows.filter(reduce(operator.or_, offends.values())).withColumn("check", F.explode(failed))
+
+
+def _offending_values(rows: DataFrame, check: Check) -> DataFrame:
+    if check.kind == "accepted_values":
+        return quality.check_accepted_values(rows, check.column, check.arguments)
+    if check.kind == "unique":
+        return quality.check_unique(rows, check.column)
+    return quality.check_unique_combination(rows, check.columns)
+
+
+def _orphans(rows: DataFrame, check: Check, tables: Tables) -> DataFrame:
+    parent, parent_column = check.arguments
+    return quality.check_relationship(rows, check.column, tables[parent], parent_column)
+
+
+def _is_mistyped(rows: DataFrame, check: Check) -> bool:
+    return check.kind == "integer_type" and not quality.check_integer_type(rows, check.column)
+
+
+def _report(spark: SparkSession, known: Mapping[str, int], counts: Sequence[DataFrame]) -> DataFrame:
+    """Add up the `failures` per `check`, starting from a `known` number for every check."""
+    start = ({"check": name, "failures": count} for name, count in known.items())
+    total = F.sum("failures")
+    return (
+        union_batches([settings_table(spark, start, record(check=TEXT, failures=LONG)), *counts])
+        .groupBy("check")
+        .agg(total.alias("failures"), F.when(total == 0, "pass").otherwise("fail").alias("status"))
+        .select(*_name_parts(), "failures", "status")
+    )
+
+
+def quality_report(tables: Tables, suite: Sequence[Check]) -> DataFrame:
+    """One row per check, with its number of `failures` and its `status`.
+
+    Counting needs less than listing: a combination is shuffled as its digest, not as its text, and a
+    relationship is tested once per distinct value.
+    """
+    one = F.lit(1).alias("failures")
+    counts = [rows.select("check", one) for rows in _offending_rows(tables, suite)]
+    for check in suite:
+        rows, name = tables[check.table], F.lit(check.name).alias("check")
+        if check.kind == "relationship":
+            per_value = rows.groupBy(check.column).agg(F.count("*").alias("failures"))
+            counts.append(_orphans(per_value, check, tables).select(name, "failures"))
+        elif len(check.columns) > 1:
+            counts.append(quality.check_unique_combination(rows, [fingerprint(*check.columns)]).select(name, one))
+        elif check.kind in VALUE_KINDS:
+            counts.append(_offending_values(rows, check).select(name, one))
+    mistyped = {check.name: int(_is_mistyped(tables[check.table], check)) for check in suite}
+    return _report(_session(tables), mistyped, counts)
+
+
+def _as_failures(offences: DataFrame) -> DataFrame:
+    """Offending rows or values in the one shape that all checks share."""
+    shown = [name for name in offences.columns if name not in ("check", "n_rows")]
+    return offences.select(
+        "check",
+        *(name for name in ("place_id", "restaurant_name") if name in shown),
+        "n_rows" if "n_rows" in offences.columns else F.lit(1).alias("n_rows"),
+        F.to_json(F.struct(*shown), {"ignoreNullFields": "false"}).alias("record"),
+    )
+
+
+def failures(tables: Tables, suite: Sequence[Check]) -> DataFrame:
+    """One row per failure that `quality_report` counts, with the offending row or value as JSON."""
+    offences, mistyped = list(_offending_rows(tables, suite)), []
+    for check in suite:
+        rows, name = tables[check.table], F.lit(check.name)
+        if check.kind == "relationship":
+            offences.append(_orphans(rows, check, tables).withColumn("check", name))
+        elif check.kind in VALUE_KINDS:
+            offences.append(_offending_values(rows, check).withColumn("check", name))
+        elif _is_mistyped(rows, check):
+            mistyped.append({"check": check.name, "n_rows": 1, "record": rows.schema[check.column].json()})
+    found = union_batches([settings_table(_session(tables), mistyped, FAILURE), *map(_as_failures, offences)])
+    return found.select(*_name_parts(), *FAILURE.names)
+
+
+def report_from_failures(found: DataFrame, suite: Sequence[Check]) -> DataFrame:
+    """The quality report, counted from stored `failures` instead of from the tables again."""
+    counts = found.select("check", F.lit(1).alias("failures"))
+    return _report(found.sparkSession, {check.name: 0 for check in suite}, [counts])

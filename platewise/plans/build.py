@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from platewise.operators import quality, staging
+from platewise.operators import staging, suites
+from platewise.operators.declared_checks import WAREHOUSE_CHECKS
 from platewise.operators.mart import mart_top_restaurants
-from platewise.operators.quality import Check, Tables
 from platewise.operators.staging import LENIENT, Profile
-from platewise.operators.suites import WAREHOUSE_CHECKS
+from platewise.operators.suites import Check, Tables
 from platewise.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -70,14 +69,9 @@ def tables_for(warehouse: Warehouse, suite: Sequence[Check], profile: Profile =
     return {name: models[name] if name in models else warehouse.read(name) for name in names}
 
 
-def _check_name() -> Column:
-    return F.concat_ws(".", "table_name", "check_name", "column_name")
-
-
 def store_failures(warehouse: Warehouse, tables: Tables, suite: Sequence[Check] = WAREHOUSE_CHECKS) -> DataFrame:
     """Replace the table of violations. It is partitioned by `check`, as in `stg_reviews.not_null.place_id`."""
-    found = quality.failures(tables, suite).withColumn("check", _check_name())
-    return warehouse.replace("check_failures", found, partition_by=["check"])
+    return warehouse.replace("check_failures", suites.failures(tables, suite), partition_by=["check"])
 
 
 def run_checks(
@@ -94,11 +88,11 @@ def run_checks(
     if severity not in SEVERITIES:
         raise ValueError(f"Unknown severity {severity!r}; choose from {', '.join(SEVERITIES)}")
     if keep_failures:
-        report = quality.report_from_failures(store_failures(warehouse, tables, suite), suite)
+        report = suites.report_from_failures(store_failures(warehouse, tables, suite), suite)
     else:
-        report = quality.quality_report(tables, suite)
+        report = suites.quality_report(tables, suite)
     report = warehouse.replace("check_report", report)
-    failing = sorted(name for (name,) in report.filter(F.col("status") == "fail").select(_check_name()).collect())
+    failing = sorted(f"{row.table_name}.{row.check_name}.{row.column_name}" for row in report.collect() if row.failures)
     if failing:
         message = f"{len(failing)} of {len(suite)} checks fail: {', '.join(failing)}"
         if severity == "error":

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.operators import quality
-from platewise.operators.quality import Check
+from platewise.operators.declared_checks import WAREHOUSE_CHECKS
 from platewise.operators.selection import STANDARD_CAP
 from platewise.operators.staging import LENIENT, Profile
-from platewise.operators.suites import WAREHOUSE_CHECKS
+from platewise.operators.suites import Check
 from platewise.plans.build import MART, build_models, run_checks
 from platewise.plans.collect import collect_standard
 from platewise.plans.load import load_snapshots

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators import mart, quality
-from platewise.operators.quality import Check
-from platewise.operators.suites import RAW_CHECKS, WAREHOUSE_CHECKS
+from platewise.operators import mart, quality, suites
+from platewise.operators.declared_checks import RAW_CHECKS, WAREHOUSE_CHECKS
+from platewise.operators.suites import Check
 from platewise.plans import build
 from platewise.sources.tables import read_tables
 from platewise.sources.warehouse import Warehouse
@@ -30,7 +30,7 @@ def store_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the checks over both sources' raw tables."""
     tables = build.tables_for(Warehouse(spark, data_dir=data_dir), RAW_CHECKS)
-    return quality.quality_report(tables, RAW_CHECKS)
+    return suites.quality_report(tables, RAW_CHECKS)
 
 
 def warehouse_sanity_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from platewise.operators import quality, staging
-from platewise.operators.quality import Check
-from platewise.operators.suites import RAW_CHECKS, WAREHOUSE_CHECKS
+from platewise.operators import quality, staging, suites
+from platewise.operators.declared_checks import RAW_CHECKS, WAREHOUSE_CHECKS
+from platewise.operators.suites import Check
 from platewise.plans import build, load, refresh
 from platewise.sources import folders
 from tests.samples import NAN, NOW, details, listing, review, search, snapshot_file
@@ -41,7 +41,7 @@ def tables(spark):
 
 
 def test_report_counts_the_planted_faults(tables):
-    report = quality.quality_report(tables, SUITE)
+    report = suites.quality_report(tables, SUITE)
     assert values(report, *report.columns) == sorted(
         (check.table, check.kind, check.column, count, "fail" if count else "pass") for check, count in PLANTED
     )
@@ -58,7 +58,7 @@ def test_single_checks_return_the_violations(tables):
 
 def test_stored_failures_agree_with_the_report_and_are_kept_per_check(tables, warehouse):
     checked = build.run_checks(warehouse, tables, SUITE)
-    assert_same_rows(checked.report, quality.quality_report(tables, SUITE))
+    assert_same_rows(checked.report, suites.quality_report(tables, SUITE))
 
     (folder,) = Path(warehouse.root).glob("tables/check_failures/*/check=reviews.not_null.place_id")
     records = [json.loads(record) for record in values(warehouse.spark.read.parquet(str(folder)), "record")]
@@ -80,7 +80,7 @@ def test_severity_error_raises_after_storing_the_report(tables, warehouse):
 
 def test_declared_suites_and_malformed_checks():
     assert (len(set(WAREHOUSE_CHECKS)), len(set(RAW_CHECKS))) == (36, 16)
-    for malformed in (("t", "sorted", "c"), ("t", "between", "c", (1,))):
+    for malformed in (("t", "sorted", "c"), ("t", "between", "c", (1,)), ("t", "unique", "a+b")):
         with pytest.raises(ValueError):
             Check(*malformed)
 
