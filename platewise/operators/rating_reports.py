@@ -19,7 +19,12 @@ HEADLINE_MEANS = {
 
 
 def kpi_summary(restaurants: DataFrame, reviews: DataFrame) -> DataFrame:
-    """One row with both row counts and the unweighted headline means; null where a column is absent."""
+    """One row with both row counts and the unweighted headline means.
+
+    Without a rating column the mean rating is 0. Any other mean whose column is absent is null.
+    """
+    if "rating" not in restaurants.columns:
+        restaurants = restaurants.withColumn("rating", F.lit(0.0))
     means = [
         rounded_mean(F.col(column) if column in restaurants.columns else F.lit(None), digits).alias(name)
         for name, (column, digits) in HEADLINE_MEANS.items()

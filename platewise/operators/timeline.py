@@ -23,9 +23,9 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], time: str, columns: Se
     """Add each row's `position` from 1 and the `length` of its key's timeline, and the given columns of the
     `previous` and `next` row as structs.
 
-    Keys and times must not be null, and times must be distinct within a key.
+    Times must be distinct within a key. Rows without a key or a time are on no timeline, and are left out.
     """
-    daily = rows.withColumns({"_day": _day(time), "_row": F.struct(*columns)})
+    daily = rows.withColumns({"_day": _day(time), "_row": F.struct(*columns)}).filter(F.isnotnull("_day"))
     days = Window.partitionBy(*keys).orderBy("_day")
     surroundings = (
         daily.groupBy(*keys, "_day")

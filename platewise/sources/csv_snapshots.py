@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 from platewise.functions.numeric import nan_to_null
 from platewise.operators.keyed import union_batches
 from platewise.schemas import DOUBLE, SNAPSHOT_LAYOUTS, TEXT
-from platewise.sources.folders import file_writer, snapshot_name
+from platewise.sources.folders import snapshot_name, write_files
 from platewise.sources.storage import checkpoint, listing_in_bulk, literal_path
 from platewise.sources.tables import settings_table
 from platewise.sources.warehouse import Warehouse
@@ -69,9 +69,8 @@ def write_snapshot_csv(
 
     A run without rows gets no snapshot. Writing a run again replaces its snapshot and no other.
     """
-    name = snapshot_name(entity, family, F.col("snapshot_ts"))
-    writer = file_writer(rows, root, F.col(city), name, SNAPSHOT_LAYOUTS[entity, family], order)
-    writer.save(format="csv", emptyValue="", **WRITE_OPTIONS)
+    name, columns = snapshot_name(entity, family, F.col("snapshot_ts")), SNAPSHOT_LAYOUTS[entity, family]
+    write_files(rows, root, F.col(city), name, columns, order, format="csv", emptyValue="", **WRITE_OPTIONS)
 
 
 def _files_by_header(spark: SparkSession, locations: Sequence[str]) -> dict[str, list[str]]:

@@ -12,11 +12,12 @@ A *listing* has one row per such file, with its `path` (`city/file_name`), `city
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.text import or_default
 from platewise.functions.times import EPOCH, from_epoch, moment, run_stamp
+from platewise.session import unless_configured
 from platewise.sources.storage import Folder, listing_in_bulk, literal_path
 
 ENTITIES = ("restaurants", "reviews")
@@ -33,13 +34,19 @@ def snapshot_name(entity: str, family: str | None, run_time: Column, extension:
     return F.concat(F.lit(prefix), run_stamp(run_time), F.lit(f".{extension}"))
 
 
-def file_writer(
-    rows: DataFrame, root: str, folder: Column, file_name: Column, columns: Sequence[str], order: Sequence[str] = ()
-) -> DataFrameWriter:
-    """A writer that puts the `columns` of each row into the named file of the named folder under `root`.
+def write_files(
+    rows: DataFrame,
+    root: str,
+    folder: Column,
+    file_name: Column,
+    columns: Sequence[str],
+    order: Sequence[str] = (),
+    **options: str | bool,
+) -> None:
+    """Write the `columns` of each row to the named file of the named folder under `root`.
 
     A large file is spread over several tasks, each of which sorts its part by `order`. Files appear when
-    the whole job commits, and take the place of files of the same name only.
+    the whole job commits, and take the place of files of the same name only. `options` name the format.
     """
     writer = (
         rows.withColumns({"folder": folder, "file": file_name})
@@ -47,11 +54,12 @@ def file_writer(
         .sortWithinPartitions("folder", "file", *order)
         .select("folder", "file", *columns)
         .write.partitionBy("folder", "file")
-        .option("path", root)
     )
     if Folder(rows.sparkSession, root).exists():
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    return writer
+    # Creating a file costs more than filling a small one, so even little data is worth sharing among all cores.
+    with unless_configured(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}):
+        writer.save(root, **options)
 
 
 def _partition_value(segment: Column) -> Column:
@@ -87,7 +95,7 @@ def unpack_files(archive: DataFrame, root: str) -> DataFrame:
     """
     name = F.substring_index("path", "/", -1)
     folder = F.left("path", F.length("path") - F.length(name) - 1)
-    file_writer(archive, root, folder, name, ["content"]).save(format="text")
+    write_files(archive, root, folder, name, ["content"], format="text")
     laid_out = list_files(archive.sparkSession, root).select(F.col("path").alias("laid_out_as"), "location")
     described = archive.drop("content").withColumn("laid_out_as", F.concat_ws("/", folder, name))
     return described.join(laid_out, "laid_out_as").drop("laid_out_as")

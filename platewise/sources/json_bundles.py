@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from platewise.functions.text import list_length, or_default
 from platewise.schemas import BUSINESS, BUSINESS_REVIEW, LONG, PLACE, TEXT, TIMESTAMP, record
-from platewise.sources.folders import file_writer, snapshot_name
+from platewise.sources.folders import snapshot_name, write_files
 from platewise.sources.responses import RUN
 from platewise.sources.storage import listing_in_bulk, literal_path
 
@@ -74,7 +74,7 @@ def business_bundles(businesses: DataFrame, responses: DataFrame) -> DataFrame:
 def write_json_bundles(bundles: DataFrame, root: str) -> None:
     """Write each document to its city's folder as `data_complete_<stamp>.json`, in unescaped UTF-8."""
     name = snapshot_name(BUNDLE_ENTITY, None, F.col("metadata.collection_date"), "json")
-    file_writer(bundles, root, F.col("metadata.city"), name, bundles.columns).save(format="json", **JSON_OPTIONS)
+    write_files(bundles, root, F.col("metadata.city"), name, bundles.columns, format="json", **JSON_OPTIONS)
 
 
 def read_json_bundles(spark: SparkSession, root: str, schema: StructType) -> DataFrame:

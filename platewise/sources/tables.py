@@ -27,7 +27,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     The limit spreads a backlog over several batches; it leaves no file out.
     """
     # A stream insists on a folder unless its path is a pattern, and this pattern fits a single file too.
-    pattern = f"{literal_path(data_dir)}/{{{name}.parquet}}"
+    pattern = literal_path(f"{data_dir}/") + "{" + name + ".parquet}"
     return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 

@@ -75,6 +75,7 @@ def test_filters_and_columns_that_the_input_lacks_are_skipped(raw):
     assert values(shown, "rating") == [4.1, 4.2, 4.8]
     assert restaurant_list.filter_options(raw[0]).count() == 0
     assert tuple(rating_reports.kpi_summary(*raw).first()) == (5, 4, 4.37, None, None)
+    assert rating_reports.kpi_summary(raw[0].drop("rating"), raw[1]).first().avg_rating == 0
 
 
 def test_export_is_headed_and_ordered_by_score(raw, tmp_path):
