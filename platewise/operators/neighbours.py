@@ -79,45 +79,55 @@ def nearby_competitors(raw_restaurants: DataFrame, radius_m: float = 300, crowd:
     )
 
 
-def dining_districts(
-    raw_restaurants: DataFrame, radius_m: float = 100, min_neighbours: int = 3, crowd: int = CROWD
-) -> DataFrame:
-    """Density-based districts of places (DBSCAN), with their size and mean rating.
-
-    A place is `core` with at least `min_neighbours` others within the radius, and core places in reach of
-    each other share a district. Another place in reach of a core one is `border` and joins the district
-    with the smallest id. The rest are `isolated`.
-    """
-    grid = Grid(radius_m, crowd=crowd)
-    places = checkpoint(located_places(raw_restaurants))
-    sites = checkpoint(places.groupBy("position").agg(F.min("place_id").alias("site"), F.count("*").alias("places")))
-    sites = checkpoint(
-        grid.within_radius(sites.drop("places"), sites, {"places": F.sum})
+def _sites(places: DataFrame, grid: Grid, min_neighbours: int) -> DataFrame:
+    """Each position once, named as `site` by its smallest id, and whether its places are core."""
+    counted = checkpoint(places.groupBy("position").agg(F.min("place_id").alias("site"), F.count("*").alias("places")))
+    return (
+        grid.within_radius(counted.drop("places"), counted, {"places": F.sum})
         .groupBy("site", "position")
         .agg((F.sum("near.places") > min_neighbours).alias("is_core"))
     )
+
+
+def _site_districts(sites: DataFrame, grid: Grid) -> DataFrame:
+    """The `district_id` of every site that has one.
+
+    The graph's nodes are the representatives of core sites. A core site takes its representative's
+    component, and any other the smallest component among the nodes that it reaches.
+    """
     cores = checkpoint(grid.with_representative(sites.filter("is_core"), "site"))
     others = sites.filter(~F.col("is_core")).withColumn("representative", F.col("site"))
     reached = checkpoint(
         grid.within_radius(cores.unionByName(others).drop("site"), cores, {"representative": F.min})
-        .select("is_core", "representative", F.col("near.representative").alias("node"))
+        .select("is_core", F.col("representative").alias("site"), F.col("near.representative").alias("node"))
         .distinct()
     )
     components = connected_components(reached.filter("is_core").drop("is_core"))
 
     borders = reached.filter(~F.col("is_core")).drop("is_core")
-    anchors = cores.select("site", F.col("representative").alias("node")).union(borders)
-    districts = (
+    anchors = cores.select("site", F.col("representative").alias("node")).unionByName(borders)
+    return (
         lookup(anchors, components, ["node"])
         .groupBy("site")
         .agg(F.min(F.coalesce("component", "node")).alias("district_id"))
     )
+
+
+def dining_districts(
+    raw_restaurants: DataFrame, radius_m: float = 100, min_neighbours: int = 3, crowd: int = CROWD
+) -> DataFrame:
+    """Density-based districts of places (DBSCAN), with their size and mean rating.
+
+    A place is `core` with at least `min_neighbours` others within the radius, and core places in reach of
+    each other share a district. Another place in reach of a core one is `border` and joins the district
+    with the smallest id. The rest are `isolated`.
+    """
+    grid, places = Grid(radius_m, crowd=crowd), checkpoint(located_places(raw_restaurants))
+    sites = checkpoint(_sites(places, grid, min_neighbours))
+    placed = lookup(places, sites.join(_site_districts(sites, grid), "site", "left"), ["position"])
+
     role = F.when(F.col("is_core"), "core").when(F.isnotnull("district_id"), "border").otherwise("isolated")
-    members = checkpoint(
-        lookup(places, sites.join(districts, "site", "left"), ["position"]).select(
-            "place_id", role.alias("role"), "district_id", "rating"
-        )
-    )
+    members = checkpoint(placed.select("place_id", role.alias("role"), "district_id", "rating"))
     figures = members.groupBy("district_id").agg(
         F.count("*").alias("district_size"), F.avg("rating").alias("district_avg_rating")
     )

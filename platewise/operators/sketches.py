@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.labels import review_length, sentiment_simple
-from platewise.functions.text import words
+from platewise.functions.text import or_default, words
+from platewise.operators.keyed import union_batches
 
 # Sketches of few, large groups are merged in two steps, so that no task receives one from every other task.
 MERGE_FAN_IN = 64
@@ -20,18 +21,18 @@ def distinct_reviewers(reviews: DataFrame, precision_bits: int = 14) -> DataFram
         # Sketches skip empty text, which is a value like any other here.
         return F.theta_sketch_agg(F.concat(F.lit("="), column), precision_bits).alias(column)
 
+    cities = reviews.groupBy("city").agg(F.count("*").alias("reviews"), sketch("author_url"), sketch("place_id"))
+    overall = cities.agg(
+        or_default(F.sum("reviews"), 0).alias("reviews"),
+        *(F.theta_union_agg(column, precision_bits).alias(column) for column in ("author_url", "place_id")),
+    )
+
     def estimate(column: str) -> Column:
-        return F.theta_sketch_estimate(F.theta_union_agg(column, precision_bits))
+        # A union trims a sketch to its nominal size, after which it no longer depends on the order of rows.
+        return F.theta_sketch_estimate(F.theta_union(column, column, precision_bits))
 
-    return (
-        reviews.groupBy("city")
-        .agg(F.count("*").alias("reviews"), sketch("author_url"), sketch("place_id"))
-        .rollup("city")
-        .agg(
-            F.sum("reviews").alias("reviews"),
-            estimate("author_url").alias("reviewers"),
-            estimate("place_id").alias("places"),
-        )
+    return union_batches([cities, overall]).select(
+        "city", "reviews", estimate("author_url").alias("reviewers"), estimate("place_id").alias("places")
     )
 
 

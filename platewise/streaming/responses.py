@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platewise.functions.text import list_length, or_default
+from platewise.functions.times import EPOCH, moment
 from platewise.schemas import BODIES
 from platewise.session import side_by_side
 from platewise.sources.responses import ITEM_REQUEST, RUN, judge, numbered_items, quarantined
@@ -78,11 +79,10 @@ def _distinct_good(responses: DataFrame, endpoint: str, *columns: Column | str)
     return once_per(judged.filter(F.isnull("reason")).select("response_id", *columns), "response_id")
 
 
-def hit_detail_pairs(responses: DataFrame, within_seconds: int = PAIRING_SECONDS) -> DataFrame:
-    """Each search hit with each details response for it that followed in time. Works on a stream too."""
+def _search_hits(responses: DataFrame) -> DataFrame:
     found = F.arrays_zip(F.col("payload.results.place_id").alias("id"), F.col("payload.results.rating").alias("rating"))
     searches = _distinct_good(responses, "place_search", *RUN, "received_at", found.alias("found"))
-    hits = numbered_items(searches, "found", "pos", "hit").select(
+    return numbered_items(searches, "found", "pos", "hit").select(
         *RUN,
         F.col("hit.id").alias("request_id"),
         F.col("response_id").alias("search_response_id"),
@@ -90,18 +90,30 @@ def hit_detail_pairs(responses: DataFrame, within_seconds: int = PAIRING_SECONDS
         F.col("hit.rating").alias("search_rating"),
         F.col("received_at").alias("searched_at"),
     )
-    details = _distinct_good(
-        responses,
-        "place_details",
-        *ITEM_REQUEST,
-        "received_at",
-        F.col("payload.result.rating").alias("details_rating"),
-        list_length("payload.result.reviews").alias("review_count"),
-    )
+
+
+def _details(responses: DataFrame) -> DataFrame:
+    rating = F.col("payload.result.rating").alias("details_rating")
+    review_count = list_length("payload.result.reviews").alias("review_count")
+    return _distinct_good(responses, "place_details", *ITEM_REQUEST, "received_at", rating, review_count)
+
+
+def hit_detail_pairs(responses: DataFrame, within_seconds: int = PAIRING_SECONDS) -> DataFrame:
+    """Each search hit with each details response for it that followed in time. Works on a stream too.
+
+    A details response can pair only with hits of its own time slot or the one before. The slot is part of the
+    join key, which spreads a place that is asked for again and again over many tasks.
+    """
+
+    def slot(time: str) -> Column:
+        return F.floor(F.timestamp_diff("SECOND", moment(EPOCH), time) / max(within_seconds, 1))
+
+    hits = _search_hits(responses).withColumn("slot", slot("searched_at"))
+    details = _details(responses).withColumn("slot", F.explode(F.array(slot("received_at"), slot("received_at") - 1)))
     searched_at = F.col("searched_at")
     in_time = F.col("received_at").between(searched_at, F.timestamp_add("SECOND", F.lit(within_seconds), searched_at))
     return (
-        hits.join(details, list(ITEM_REQUEST))
+        hits.join(details, [*ITEM_REQUEST, "slot"])
         .filter(in_time)
         .select(
             "search_response_id",

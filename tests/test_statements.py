@@ -53,4 +53,5 @@ def test_query_matches_its_statement(results, data_dirs, name, tables):
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - set(sql.names())))
 def test_estimating_query_copes_with_odd_and_empty_tables(spark, data_dirs, name):
     assert QUERIES[name](spark, data_dirs["odd"]).collect()
-    assert QUERIES[name](spark, data_dirs["empty"]).collect() == []
+    overall_rows = [(None, 0, 0, 0)] if name == "approx_distinct_reviewers" else []
+    assert QUERIES[name](spark, data_dirs["empty"]).collect() == overall_rows
