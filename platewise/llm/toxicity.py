@@ -24,6 +24,9 @@ STEM_BYTES = (4, 6)
 # A feature is a candidate cue if toxic documents have it at least this many times as often as the others.
 MIN_LIFT = 2.0
 
+# Imagined harmless sentences. They keep the bias low where labels are few, or length alone would make a text toxic.
+PRIOR_SENTENCES = 100_000
+
 STEPS = 300
 STEP_SIZE = 0.25
 
@@ -92,14 +95,15 @@ def train_toxicity(
     labels: DataFrame,
     max_documents: int = 50_000,
     max_cues: int = 4096,
-    penalty: float = 0.02,
+    penalty: float = 3.0,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit a model to the documents that `labels`, a table of `doc_id` and `toxic` (0 or 1), speaks of.
 
     It learns from a seeded sample of at most `max_documents` of them, in which equal texts count once. Spark counts
     their features, picks the `max_cues` that go most with toxicity, and reduces each document to those. The weights
-    are then fitted on this machine, at a cost of `penalty` per unit of weight.
+    are then fitted on this machine. A unit of weight costs `penalty` divided by the evidence for its cue, so that a
+    word which merely happens to stand in a few toxic documents gets none.
 
     Rows with a null id or label teach nothing, and an id with both labels counts as toxic. Without any toxic example
     the model finds nothing toxic.
@@ -109,10 +113,10 @@ def train_toxicity(
     labelled = lookup_stored(texts_of(docs, checksum("text")), checkpoint(by_lot.limit(max_documents)), ["doc_id"])
     examples = checkpoint(labelled.groupBy("checksum").agg(F.max("text").alias("text"), F.max("toxic").alias("toxic")))
 
-    cues = _choose_cues(examples, max_cues)
+    cues, evidence = _choose_cues(examples, max_cues)
     schema = "checksum long, toxic boolean, n_sentences long, sentences array<int>, cues array<int>"
     bags = map_texts(examples, partial(_bags, index=cues), schema).toArrow().sort_by("checksum")
-    return ToxicityModel(cues, *_fit(bags, len(cues), penalty))
+    return ToxicityModel(cues, *_fit(bags, penalty / evidence))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -172,20 +176,22 @@ def _document_counts(batch: pa.RecordBatch) -> Columns:
     return {"feature": features.dictionary, "toxic": toxic, "other": other}
 
 
-def _choose_cues(examples: DataFrame, max_cues: int) -> HashIndex:
-    """The features whose leaning towards toxic documents is least likely to be chance."""
+def _choose_cues(examples: DataFrame, max_cues: int) -> tuple[HashIndex, np.ndarray]:
+    """The features that lean most clearly towards toxic documents, and the log-likelihood ratio that says so."""
     n_toxic, n_all = examples.agg(F.count_if("toxic"), F.count("*")).first()
     share = (n_toxic + 1) / (n_all + 2)
     counted = map_texts(examples, _document_counts, "feature long, toxic long, other long")
     totals = counted.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("toxic", "other")))
     toxic, other = F.col("toxic"), F.col("other")
-    surprise = sum(
+    evidence = sum(
         F.coalesce(count * F.log(count / ((toxic + other) * expected)), F.lit(0.0))
         for count, expected in ((toxic, share), (other, 1 - share))
     )
     leaning = totals.filter((toxic >= 2) & (toxic / share >= MIN_LIFT * other / (1 - share)))
-    chosen = leaning.orderBy(surprise.desc(), "feature").limit(max_cues).select("feature").toArrow()
-    return HashIndex(chosen["feature"].to_numpy().view(np.uint64))
+    best_first = leaning.select("feature", evidence.alias("evidence")).orderBy(F.desc("evidence"), "feature")
+    chosen = best_first.limit(max_cues).toArrow()
+    hashes = chosen["feature"].to_numpy().view(np.uint64)
+    return HashIndex(hashes), chosen["evidence"].to_numpy()[np.argsort(hashes)]
 
 
 def _bags(batch: pa.RecordBatch, index: HashIndex) -> Columns:
@@ -202,7 +208,7 @@ def _bags(batch: pa.RecordBatch, index: HashIndex) -> Columns:
     }
 
 
-def _fit(bags: pa.Table, n_cues: int, penalty: float) -> tuple[np.ndarray, float]:
+def _fit(bags: pa.Table, penalties: np.ndarray) -> tuple[np.ndarray, float]:
     """Maximise the noisy-or likelihood of the labels with Adam, keeping all weights at 0 or above."""
     is_toxic, n_sentences = bags["toxic"].to_numpy(), bags["n_sentences"].to_numpy()
     documents, numbers = from_lists(bags["sentences"].combine_chunks())
@@ -217,12 +223,11 @@ def _fit(bags: pa.Table, n_cues: int, penalty: float) -> tuple[np.ndarray, float
         totals = (np.bincount(owners, hazards, len(bags)) + n_blank * blank_hazard).clip(1e-12, 500)
         by_total = np.where(is_toxic, -1 / np.expm1(totals), 1.0)
         by_logit = -np.expm1(-hazards) * by_total[owners]
-        # One imagined harmless document of a thousand sentences settles the bias where the labels do not.
-        by_bias = by_logit.sum() - np.expm1(-blank_hazard) * (n_blank @ by_total + 1000)
-        return np.append(np.bincount(cues, by_logit[sentences], n_cues) + penalty, by_bias)
+        by_bias = by_logit.sum() - np.expm1(-blank_hazard) * (n_blank @ by_total + PRIOR_SENTENCES)
+        return np.append(np.bincount(cues, by_logit[sentences], len(weights)) + penalties, by_bias)
 
-    parameters = np.append(np.zeros(n_cues), -8.0)
-    momentum, scale = np.zeros((2, n_cues + 1))
+    parameters = np.append(np.zeros(len(penalties)), -8.0)
+    momentum, scale = np.zeros((2, len(parameters)))
     for step in range(1, STEPS + 1):
         slope = gradient(parameters[:-1], parameters[-1])
         momentum += 0.1 * (slope - momentum)
