@@ -7,6 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The most rows of a few short columns that are sent to every executor: some tens of megabytes.
+BROADCAST_ROWS = 250_000
+
 
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, position: str
@@ -41,6 +44,11 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Count a stored table of short columns, and have joins broadcast it if it has `BROADCAST_ROWS` at most."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
 def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
     """Stack batches by column name, keeping repeats. Columns that a batch lacks are null."""
     return reduce(lambda stacked, batch: stacked.unionByName(batch, allowMissingColumns=True), batches)

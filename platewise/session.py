@@ -1,9 +1,11 @@
 """The Spark session that the command line uses, and helpers that work with any session."""
 
+import os
 import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,6 +35,13 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the session found it, so that a checkout runs as it is."""
+    environment = spark.sparkContext.environment
+    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
+
+
 @contextmanager
 def unless_configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Within the block, apply those of the settings that the session leaves open."""
