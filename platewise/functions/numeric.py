@@ -1,5 +1,6 @@
 """Rounding, shares and means whose results do not depend on how rows are partitioned."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -35,9 +36,10 @@ def rounded_mean(value: Column, digits: int) -> Column:
     """Aggregate: the exact mean of the values read as decimals, rounded half to even.
 
     Rounding is decided from the remainder, because decimal division would already have rounded once.
-    Nulls, NaN and infinities are skipped; without any value the mean is null.
+    Nulls, NaN and infinities are skipped; without any value the mean is null. A finite value of 1e16 or more is an error.
     """
-    exact = value.try_cast("decimal(28,12)")
+    too_large = F.raise_error(F.concat(F.lit("Too large for an exact mean: "), value.cast("string")))
+    exact = F.coalesce(value.try_cast("decimal(28,12)"), F.when(F.abs(value) < math.inf, too_large))
     count = F.nullif(F.count(exact), F.lit(0))
     total = F.sum(exact).cast("decimal(32,12)") * 10**digits
     rest = F.pmod(total, count * 2)

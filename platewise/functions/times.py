@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
-LAST_EPOCH_SECOND = int((datetime(9999, 12, 24) - EPOCH).total_seconds())
+# Timestamps are 64-bit counts of microseconds. This is a year before they end, which leaves room for windows.
+LAST_EPOCH_SECOND = (2**63 - 1) // 10**6 - 366 * 86_400
 ISO_TIMESTAMP = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?\z"
 
 
@@ -28,7 +29,7 @@ def parse_timestamp(text: Column) -> Column:
 
 
 def is_known_time(epoch_seconds: Column) -> Column:
-    """Sources write 0 for an unknown time; a time beyond the calendar is as good as unknown."""
+    """Whether the time is given, as 0 says it is not, and fits a timestamp, which reaches beyond the year 290,000."""
     return epoch_seconds.between(1, LAST_EPOCH_SECOND)
 
 

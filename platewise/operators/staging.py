@@ -51,6 +51,13 @@ def dated_reviews(raw: DataFrame) -> DataFrame:
     return valid_reviews(raw).filter(is_known_time(time)).withColumn("reviewed_at", from_epoch(time))
 
 
+def undated_reviews(raw: DataFrame) -> DataFrame:
+    """The valid reviews that `dated_reviews` leaves out, each with the `reason`."""
+    time = F.col("time")
+    reason = F.when(time > 0, "time_out_of_range").otherwise("unknown_time")
+    return valid_reviews(raw).filter(~or_default(is_known_time(time), False)).withColumn("reason", reason)
+
+
 def stg_restaurants(raw: DataFrame, profile: Profile = LENIENT) -> DataFrame:
     """Valid listings, labelled by rating, price, kind and popularity. Repeats stay."""
     rating = or_default(nan_to_null(F.col("rating")), 0.0)

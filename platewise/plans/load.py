@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 
 REVIEW_SNAPSHOT_NAME = r"^reviews_(standard|diverse)_(\d{8}_\d{6})\.csv\z"
 REVIEW_HISTORY = StructType([*record(path=TEXT, family=TEXT, snapshot_ts=TIMESTAMP), *RAW_REVIEWS])
+COLD_START_NOTE = "_started_from.txt"
 
 
 class NothingToLoad(RuntimeError):
@@ -111,11 +112,16 @@ def write_starter_files(restaurants: DataFrame, reviews: DataFrame, folder: str)
 def bootstrap_from_starter_files(warehouse: Warehouse, folder: str) -> bool:
     """Create the raw tables if the warehouse is empty and both starter files exist; tell whether it did.
 
-    Unlike snapshots, starter files are taken literally: only an empty, unquoted field is null.
+    The two tables count only together: a start that was stopped with one of them is made again. Unlike snapshots,
+    starter files are taken literally: only an empty, unquoted field is null.
     """
-    starters = Folder(warehouse.spark, folder)
-    if warehouse.table_names() or not all(starters.exists(f"{entity}.csv") for entity in ENTITIES):
+    starters, root = Folder(warehouse.spark, folder), Folder(warehouse.spark, warehouse.root)
+    tables, has_begun = set(warehouse.table_names()), root.exists(COLD_START_NOTE)
+    is_half_made = has_begun and tables < {f"raw_{entity}" for entity in ENTITIES}
+    if (tables and not is_half_made) or not all(starters.exists(f"{entity}.csv") for entity in ENTITIES):
         return False
+    if not has_begun:
+        root.create_text(COLD_START_NOTE, folder)
 
     def load(entity: str) -> None:
         file = [{"location": starters.address(f"{entity}.csv")}]

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators import mart, quality, suites
+from platewise.operators import mart, quality, staging, suites
 from platewise.operators.declared_checks import RAW_CHECKS, WAREHOUSE_CHECKS
 from platewise.operators.suites import Check
 from platewise.plans import build
-from platewise.sources.tables import read_tables
+from platewise.sources.tables import read_table, read_tables
 from platewise.sources.warehouse import Warehouse
 
 
@@ -44,3 +44,10 @@ def unused_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     unused = mart.unused_reviews(*read_tables(spark, data_dir, "raw_restaurants", "raw_reviews"))
     stored = Warehouse(spark).replace("quarantined_reviews", unused)
     return stored.groupBy("city", "place_id", "restaurant_name", "reason").agg(F.count("*").alias("reviews"))
+
+
+def undated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the valid reviews that no report over time can place, and count them by city and reason."""
+    undated = staging.undated_reviews(read_table(spark, data_dir, "raw_reviews"))
+    stored = Warehouse(spark).replace("undated_reviews", undated)
+    return stored.groupBy("city", "reason").agg(F.count("*").alias("reviews"))

@@ -56,9 +56,10 @@ def stream_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_weekly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's sentiment over sliding seven-day windows."""
-    warehouse = Warehouse(spark)
-    await_all(reviews.track_weekly_sentiment(stream_table(spark, data_dir, "raw_reviews"), warehouse))
+    """Each city's sentiment over sliding seven-day windows. Reviews without a usable time are set aside."""
+    warehouse, arriving = Warehouse(spark), stream_table(spark, data_dir, "raw_reviews")
+    starters = (reviews.track_weekly_sentiment, reviews.set_undated_reviews_aside)
+    await_all(*(start(arriving, warehouse) for start in starters))
     return reviews.weekly_sentiment(warehouse)
 
 

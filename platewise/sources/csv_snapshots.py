@@ -1,22 +1,22 @@
 """CSV snapshots: UTF-8 with a header, double quotes doubled inside quoted fields, nothing trimmed."""
 
-import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+import csv
+import io
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from urllib.parse import unquote
+from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
 from platewise.functions.numeric import nan_to_null
 from platewise.operators.keyed import union_batches
 from platewise.schemas import DOUBLE, SNAPSHOT_LAYOUTS, TEXT
-from platewise.sources.folders import snapshot_name, write_files
-from platewise.sources.storage import checkpoint, listing_in_bulk, literal_path
-from platewise.sources.tables import settings_table
-from platewise.sources.warehouse import Warehouse
+from platewise.sources.files import open_file, shared_out, with_entries
+from platewise.sources.folders import location_of, snapshot_name, write_files
+from platewise.sources.storage import Folder, checkpoint
 
 WRITE_OPTIONS = {
     "header": True,
@@ -26,15 +26,6 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A null value that no text spells lets Spark tell an empty field from a quoted empty text.
-READ_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "multiLine": True,
-    "nullValue": "\0null",
-    "recursiveFileLookup": True,
-}
-
 # The spellings of a missing value in snapshots.
 MISSING_TOKENS = (
     "",
@@ -58,8 +49,8 @@ MISSING_TOKENS = (
     "null",
 )
 
-# Spark plans a scan from a list of paths held in one process. More files than this are read in instalments.
-FILES_PER_SCAN = 20_000
+CHARACTERS_PER_BATCH = 4 << 20
+LONGEST_FIELD = 2**31 - 1
 
 
 def write_snapshot_csv(
@@ -73,25 +64,52 @@ def write_snapshot_csv(
     write_files(rows, root, F.col(city), name, columns, order, format="csv", emptyValue="", **WRITE_OPTIONS)
 
 
-def _files_by_header(spark: SparkSession, locations: Sequence[str]) -> dict[str, list[str]]:
-    """The addresses of the files at the locations, grouped by their first line. Empty files are left out."""
-    with listing_in_bulk(spark):
-        lines = spark.read.text(list(map(literal_path, locations)), lineSep="\n", recursiveFileLookup=True)
-    headers = (
-        lines.filter((F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r"))
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "line"))
-    )
-    grouped = defaultdict(list)
-    for address, header in headers.collect():
-        grouped[header].append(address)
-    return grouped
-
+def empty_snapshot_csv(runs: Mapping[tuple[str, str | None], DataFrame], root: str) -> None:
+    """Leave just the header in the snapshots of some runs, where they have one.
 
-def _plain(address: str) -> str:
-    """Spark spells an address without a host both `file:/a` and `file:///a`."""
-    return address.replace(":///", ":/", 1).rstrip("/")
+    `runs` gives their `city` and `snapshot_ts` for each entity and family.
+    """
+    wanted = union_batches(
+        rows.select(
+            "city",
+            snapshot_name(*layout, F.col("snapshot_ts")).alias("name"),
+            F.lit(",".join(SNAPSHOT_LAYOUTS[layout])).alias("header"),
+        )
+        for layout, rows in runs.items()
+    )
+    if not Folder(wanted.sparkSession, root).exists():
+        return
+    city, name = F.col("city"), F.col("name")
+    located = shared_out(wanted.select("*", location_of(wanted.sparkSession, root, city, name)))
+    written = checkpoint(with_entries(located, must_exist=False).select(wanted.columns).distinct())
+    if not written.isEmpty():
+        write_files(written, root, city, name, ["header"], format="text")
+
+
+def _in_batches(records: Iterator[list]) -> Iterator[list[list]]:
+    batch, size = [], 0
+    for cells in records:
+        batch.append(cells)
+        size += len(cells) + sum(map(len, filter(None, cells)))
+        if size >= CHARACTERS_PER_BATCH:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
+def _read_cells(location: str, defaults: Mapping[str, str | None]) -> Iterator[dict[str, pa.Array]]:
+    """The columns of one file that are named in `defaults`, as text, a bounded number of characters at a time.
+
+    Each record may end in LF or CRLF. Blank lines are skipped, and of columns with the same name the first is read.
+    """
+    csv.field_size_limit(LONGEST_FIELD)
+    with io.TextIOWrapper(open_file(location), encoding="utf-8-sig", errors="replace", newline="") as lines:
+        records = filter(None, csv.reader(lines, quoting=csv.QUOTE_NOTNULL))
+        header = next(records, [])
+        for batch in _in_batches(records):
+            cells = {name: values for name, *values in reversed(list(zip_longest(header, *batch)))}
+            yield {name: pa.array(cells.get(name, [text] * len(batch)), pa.string()) for name, text in defaults.items()}
 
 
 @dataclass(frozen=True)
@@ -105,67 +123,29 @@ class SnapshotReader:
     schema: StructType
     defaults: Mapping[str, str] = field(default_factory=dict)
     missing: Sequence[str] = MISSING_TOKENS
-    files_per_scan: int = FILES_PER_SCAN
 
     def read(self, files: DataFrame) -> DataFrame:
-        """The records of the file at every `location` of `files`. No other file is opened.
+        """The records of the file at every `location` of `files`. Each is read once, by a task, and no other is opened.
 
         A column that `files` has, such as the city, is taken from there and not from the file.
         """
-        listed = files.take(self.files_per_scan + 1)
-        if len(listed) <= self.files_per_scan:
-            return self._read_instalment(files, listed)
-
-        files = checkpoint(files)
-        instalments = math.ceil(files.count() / self.files_per_scan)
-        parsed = Warehouse(files.sparkSession).table("parsed")
-        for number in range(instalments):
-            listed = files.filter(F.pmod(F.xxhash64("location"), F.lit(instalments)) == number).collect()
-            parsed.append(self._read_instalment(files, listed))
-        return parsed.read()
-
-    def _read_instalment(self, files: DataFrame, listed: Sequence[Row]) -> DataFrame:
-        spark = files.sparkSession
-        layouts = _files_by_header(spark, [row.location for row in listed]) if listed else {}
-        if not layouts:
-            return settings_table(spark, [], self.schema)
-
-        by_location = {_plain(row.location): row.asDict() for row in listed}
-
-        def description(address: str) -> dict:
-            path = _plain(unquote(address))
-            return {**(by_location.get(path) or by_location[path.rpartition("/")[0]]), "_address": address}
-
-        from_files = [column for column in self.schema if column.name in files.columns]
+        from_files = [column.name for column in self.schema if column.name in files.columns]
         from_cells = [column for column in self.schema if column.name not in files.columns]
-        descriptions = settings_table(
-            spark,
-            (description(address) for addresses in layouts.values() for address in addresses),
-            StructType([StructField("_address", TEXT), *from_files]),
-        )
-        names = [column.name for column in from_cells]
-        return (
-            union_batches(self._read_cells(spark, *layout, names) for layout in layouts.items())
-            .withColumns({column.name: self._typed(column) for column in from_cells})
-            .join(F.broadcast(descriptions), "_address")
-            .select(*self.schema.names)
-        )
-
-    def _read_cells(
-        self, spark: SparkSession, header: str, addresses: Sequence[str], columns: Sequence[str]
-    ) -> DataFrame:
-        """The wanted `columns`, as text, of files that share a header; and each row's `_address`."""
-        # Told the line separator, Spark leaves the line breaks inside quoted text as they are.
-        line_end = "\r\n" if header.endswith("\r") else "\n"
-        names = header.removesuffix("\r").replace('"', "").split(",")
-        # Spark refuses repeated column names. The first of them is the one that is read.
-        names = [name if name not in names[:index] else f"{name}_{index}" for index, name in enumerate(names)]
-        reader = spark.read.schema(StructType([StructField(name, TEXT) for name in names]))
-        paths = [literal_path(unquote(address)) for address in addresses]
-        with listing_in_bulk(spark):
-            scan = reader.csv(paths, lineSep=line_end, **READ_OPTIONS)
-        wanted = [name if name in names else F.lit(self.defaults.get(name)).cast(TEXT) for name in columns]
-        return scan.select("_metadata.file_path", *wanted).toDF("_address", *columns)
+        defaults = {column.name: self.defaults.get(column.name) for column in from_cells}
+
+        def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in batch.to_struct_array():
+                    for cells in map(pa.record_batch, _read_cells(part["location"].as_py(), defaults)):
+                        for name in from_files:
+                            cells = cells.append_column(name, pa.repeat(part[name], len(cells)))
+                        yield cells
+
+        parts = with_entries(shared_out(files.select("location", *from_files))).select("entry.location", *from_files)
+        schema = StructType([*(StructField(name, TEXT) for name in defaults), *parts.drop("location").schema])
+        # A file with line breaks in its fields cannot be split, so the rows of a large one are dealt out at once.
+        rows = shared_out(parts).mapInArrow(parse, schema).hint("rebalance")
+        return rows.withColumns({column.name: self._typed(column) for column in from_cells}).select(*self.schema.names)
 
     def _typed(self, column: StructField) -> Column:
         text, kind = F.col(column.name), column.dataType

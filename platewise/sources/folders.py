@@ -16,16 +16,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.text import or_default
-from platewise.functions.times import EPOCH, from_epoch, moment, run_stamp
+from platewise.functions.times import EPOCH, moment, run_stamp
+from platewise.schemas import TEXT, record
 from platewise.session import unless_configured
-from platewise.sources.storage import Folder, listing_in_bulk, literal_path
+from platewise.sources.files import shared_out, with_entries
+from platewise.sources.storage import Folder
+from platewise.sources.tables import settings_table
 
 ENTITIES = ("restaurants", "reviews")
 
 # The families of snapshot files, the preferred one first.
 FAMILIES = ("diverse", "standard")
 
+# How partition folders are named: the stand-in for an empty value, and the characters that are percent-escaped.
 EMPTY_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
+ESCAPED = r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]"""
 
 
 def snapshot_name(entity: str, family: str | None, run_time: Column, extension: str = "csv") -> Column:
@@ -68,22 +73,35 @@ def _partition_value(segment: Column) -> Column:
     return F.when(value == EMPTY_FOLDER_NAME, "").otherwise(value)
 
 
+def _partition_name(value: Column) -> Column:
+    """A value as Spark spells it in a `name=value` folder."""
+
+    def spelled(character: Column) -> Column:
+        return F.when(character.rlike(ESCAPED), F.format_string("%%%02X", F.ascii(character))).otherwise(character)
+
+    escaped = F.array_join(F.transform(F.regexp_extract_all(value, F.lit("(?s)."), 0), spelled), "")
+    return F.when(value != "", escaped).otherwise(EMPTY_FOLDER_NAME)
+
+
+def location_of(spark: SparkSession, root: str, folder: Column, file_name: Column) -> Column:
+    """Where `write_files` puts the named file."""
+    start = F.lit(Folder(spark, root).address("folder="))
+    return F.concat(start, _partition_name(folder), F.lit("/file="), _partition_name(file_name)).alias("location")
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The listing of the data folders under `root`. No file is opened. Spark lists no file of zero bytes."""
-    with listing_in_bulk(spark):
-        found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(root))
-    leaf, parent, grandparent = (F.split_part("path", F.lit("/"), F.lit(-depth)) for depth in (1, 2, 3))
+    """The listing of the data folders under `root`, empty files included. Executors list them, and open none."""
+    top = settings_table(spark, [{"location": Folder(spark, root).address("")}], record(location=TEXT))
+    found = with_entries(shared_out(with_entries(top, recursive=False).select("entry.location"))).select("entry.*")
+    leaf, parent, grandparent = (F.split_part("location", F.lit("/"), F.lit(-depth)) for depth in (1, 2, 3))
     is_part = grandparent.startswith("folder=") & parent.startswith("file=")
     return (
         found.groupBy(
             F.when(is_part, _partition_value(grandparent)).otherwise(parent).alias("city"),
             F.when(is_part, _partition_value(parent)).otherwise(leaf).alias("file_name"),
-            F.when(is_part, F.regexp_replace("path", "/[^/]*$", "")).otherwise(F.col("path")).alias("location"),
-        )
-        .agg(
-            from_epoch(F.unix_micros(F.max("modificationTime")), "MICROSECOND").alias("modified_at"),
-            F.sum("length").alias("size_bytes"),
+            F.when(is_part, F.regexp_replace("location", "/[^/]*$", "")).otherwise(found.location).alias("location"),
         )
+        .agg(F.max("modified_at").alias("modified_at"), F.sum("size_bytes").alias("size_bytes"))
         .withColumn("path", F.concat_ws("/", "city", "file_name"))
     )
 
@@ -96,9 +114,7 @@ def unpack_files(archive: DataFrame, root: str) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     folder = F.left("path", F.length("path") - F.length(name) - 1)
     write_files(archive, root, folder, name, ["content"], format="text")
-    laid_out = list_files(archive.sparkSession, root).select(F.col("path").alias("laid_out_as"), "location")
-    described = archive.drop("content").withColumn("laid_out_as", F.concat_ws("/", folder, name))
-    return described.join(laid_out, "laid_out_as").drop("laid_out_as")
+    return archive.drop("content").select("*", location_of(archive.sparkSession, root, folder, name))
 
 
 def _candidate(listing: DataFrame, entity: str, families: Sequence[str]) -> Column:

@@ -1,14 +1,15 @@
 """Landed HTTP responses: judging them, and parsing the attempt that counts for each request."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from platewise.functions.text import list_length
 from platewise.operators.keyed import latest, lookup
-from platewise.schemas import BODIES, BOOLEAN, TEXT, record
+from platewise.schemas import BODIES, BOOLEAN, DOUBLE, INT, TEXT, record
+from platewise.sources.storage import checkpoint
 
 RUN = ("collector", "city", "snapshot_ts")
 SEARCH_PAGE = (*RUN, "query_idx", "page")
@@ -19,31 +20,52 @@ ANY_REQUEST = (*RUN, "endpoint", "query_idx", "page", "request_id")
 SELF_REPORTING = ("place_search", "place_details")
 OUTCOME_FIELDS = record(status=TEXT, error_message=TEXT)
 STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"}
+END_MARK = "end of the landed body"
 
+# As much of a search's body as it takes to select hits and to show them.
+HIT_SUMMARIES = {
+    "place_search": record(
+        next_page_token=TEXT,
+        results=ArrayType(record(place_id=TEXT, name=TEXT, rating=DOUBLE, user_ratings_total=INT)),
+    ),
+    "business_search": record(businesses=ArrayType(record(id=TEXT, rating=DOUBLE))),
+}
 
-def judge(responses: DataFrame, endpoints: Sequence[str] = ()) -> DataFrame:
+
+def judge(responses: DataFrame, endpoints: Sequence[str] = (), bodies: Mapping[str, StructType] = BODIES) -> DataFrame:
     """Parse each body into `payload`, and add the `reason` why the response is unusable, or null.
 
-    The payload has the body's status and error message, and the fields declared for `endpoints`. A field
-    of the wrong type reads as null and does not spoil its response. Works on a stream too.
+    The payload has the body's status and error message, and the fields that `bodies` declares for `endpoints`.
+    A field of the wrong type reads as null and does not spoil its response. Works on a stream too.
+
+    Responses that have been judged are returned as they are, so every parser here takes either kind.
     """
-    payload = StructType([*OUTCOME_FIELDS, *(field for name in endpoints for field in BODIES[name])])
-    # Spark stops reading after the first JSON value. Only a body that is exactly one value lets it reach
-    # the marker behind, so this also catches trailing garbage.
-    framed = F.concat(F.lit('{"payload":'), "body", F.lit(',"ended":true}'))
-    parsed = F.from_json(framed, record(payload=payload, ended=BOOLEAN, flawed=TEXT), STRICT_JSON)
+    if "payload" in responses.columns:
+        return responses
+    declared = StructType([*OUTCOME_FIELDS, *(field for name in endpoints for field in bodies[name])])
+    # Spark stops reading after the first JSON value. In a list, only a body that is exactly one value leaves
+    # the mark in second place, so this also catches whatever trails it.
+    framed = F.concat(F.lit('{"items":['), "body", F.lit(f',{{"status":"{END_MARK}"}}],"ended":true}}'))
+    parsed = F.from_json(framed, record(items=ArrayType(declared), ended=BOOLEAN, flawed=TEXT), STRICT_JSON)
     # Filters are not pushed through a generator, so each body is parsed once and not once per filter.
     rows = responses.withColumn("_frame", F.explode_outer(F.array(parsed)))
 
     is_json = F.isnull("_frame.flawed") | F.try_parse_json(framed).isNotNull()
-    is_whole_object = F.isnotnull("_frame.ended") & F.isnotnull("_frame.payload") & is_json
-    reports_failure = F.col("endpoint").isin(*SELF_REPORTING) & ~F.col("_frame.payload.status").eqNullSafe("OK")
+    payload, mark = F.get("_frame.items", 0), F.get("_frame.items", 1)["status"]
+    is_whole_object = F.isnotnull("_frame.ended") & payload.isNotNull() & mark.eqNullSafe(END_MARK) & is_json
+    reports_failure = F.col("endpoint").isin(*SELF_REPORTING) & ~payload["status"].eqNullSafe("OK")
     reason = (
         F.when(~F.col("http_status").eqNullSafe(200), "http_error")
         .when(~is_whole_object, "unparseable")
         .when(reports_failure, "api_status")
     )
-    return rows.select(*responses.columns, "_frame.payload", reason.alias("reason"))
+    return rows.select(*responses.columns, payload.alias("payload"), reason.alias("reason"))
+
+
+def judge_once(responses: DataFrame, endpoints: Sequence[str], bodies: Mapping[str, StructType] = BODIES) -> DataFrame:
+    """Judge the responses and keep them for several readers. Only the unusable ones keep their body."""
+    judged = judge(responses, endpoints, bodies)
+    return checkpoint(judged.withColumn("body", F.when(F.isnotnull("reason"), F.col("body"))))
 
 
 def quarantined(judged: DataFrame) -> DataFrame:
@@ -84,6 +106,7 @@ def place_search_pages(responses: DataFrame) -> DataFrame:
         "place_search",
         SEARCH_PAGE,
         "payload.results",
+        "payload.next_page_token",
         list_length("payload.results").alias("hits"),
         F.coalesce(F.col("payload.next_page_token") != "", F.lit(False)).alias("has_next"),
     )

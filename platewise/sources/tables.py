@@ -4,18 +4,29 @@ from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from platewise.schemas import TABLES
 from platewise.sources.storage import literal_path
 
+# By default a stream ignores files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = "3650000d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table by its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
+def read_table_as_found(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table in the types that its files have, so that those can be checked."""
+    found = spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"), mergeSchema=True)
+    absent = (column for column in TABLES[name] if column.name not in found.columns)
+    return found.select("*", *(F.lit(None).cast(column.dataType).alias(column.name) for column in absent))
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
@@ -24,11 +35,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 32 << 30) -> DataFrame:
     """Read an input table as a stream of its files, about `batch_bytes` at a time.
 
-    The limit spreads a backlog over several batches; it leaves no file out.
+    The limit spreads a backlog over several batches; no file is left out, however old it is.
     """
     # A stream insists on a folder unless its path is a pattern, and this pattern fits a single file too.
     pattern = literal_path(f"{data_dir}/") + "{" + name + ".parquet}"
-    return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    reader = spark.readStream.schema(TABLES[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
+    return reader.parquet(pattern)
 
 
 def settings_table(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:

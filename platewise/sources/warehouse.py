@@ -1,42 +1,46 @@
 """Stored Parquet tables that a stopped job cannot leave half written.
 
-Every write goes to a new folder under the table's path, and counts only once its schema file has been put
-beside the data. A table is its latest `full` folder plus the `added` or `merged` folders after it. Nothing is
-changed in place or removed, so readers are never disturbed. A table expects one writer at a time.
+Every write goes to a new folder under the table's path. It counts once a numbered version file has been created,
+which names the few folders that now make up the table. Nothing is changed in place or removed, so readers are never
+disturbed. A table expects one writer at a time.
 """
 
 import json
-import re
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from platewise.operators.keyed import lookup
 from platewise.schemas import TABLES
 from platewise.session import side_by_side
+from platewise.sources.keyed_tables import REVISION, RULES
 from platewise.sources.storage import Folder, literal_path, scratch_folder
-from platewise.sources.tables import read_table
-
-SCHEMA_FILE = "_schema.json"
-WRITE_FOLDER = re.compile(r"_write=(\d+)-(full|added|merged)-(\d+)-[0-9a-f]+")
+from platewise.sources.tables import read_table, read_table_as_found
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
-class _Write:
-    """What the name of a write's folder says. A stream's batches before `next_batch` are in the table."""
-
-    folder: str
-    number: int
-    kind: str
-    next_batch: int
+class _Version:
+    """What a version file says.
 
+    `writes` names the live folders, oldest first, each with the number of batches in it. `replaced` is the folder of
+    a small table that tells for each replaced group from which write on its rows count. A stream's batches before
+    `next_batch` are in the table.
+    """
 
-_NO_WRITE = _Write(folder="", number=0, kind="full", next_batch=0)
+    number: int = 0
+    schema: dict | None = None
+    writes: dict[str, int] = field(default_factory=dict)
+    replaced: str | None = None
+    needs_combining: bool = False
+    next_batch: int = 0
 
 
 class Table:
@@ -52,7 +56,7 @@ class Table:
         path: str,
         combine: Transform | None = None,
         partition_by: Sequence[str] = (),
-        compact_after: int = 16,
+        compact_after: int = 8,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -62,76 +66,122 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return any(self._live_writes())
+        return self._has_version(1)
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
         """The rows as of the last completed write. `narrow` may pick keys before rows are combined."""
-        writes = list(self._live_writes())
-        if not writes:
-            raise FileNotFoundError(f"No table has been written at {self._folder.path}")
-        needs_combining = len(writes) > 1 and any(write.kind == "merged" for write in writes)
-        if needs_combining and not self._combine:
-            raise ValueError(f"{self._folder.path} holds merged batches; read it through the job that keeps it")
-
-        schema = StructType.fromJson(json.loads(self._folder.read_text(f"{writes[0].folder}/{SCHEMA_FILE}")))
-        rows = (
-            self._spark.read.schema(schema)
-            .option("basePath", self._folder.path)
-            .parquet(*(literal_path(f"{self._folder.path}/{write.folder}") for write in writes))
-            .drop("_write")
-        )
-        rows = narrow(rows) if narrow else rows
-        return self._combine(rows) if needs_combining else rows
+        return self._rows(self._current(), narrow).drop(REVISION)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole content, and return them as stored."""
-        self._write(rows, "full")
+        version = self._current()
+        self._commit(self._write(rows, _Version(version.number, next_batch=version.next_batch)))
         return self.read()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. A stream's batch is added once only, however often it is offered."""
-        self._write(rows, "added", batch_id)
+        if version := self._admit(batch_id):
+            self._commit(self._folded(self._write(rows, version)))
+
+    def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
+        """Let `rows` take the place of all that agree with a row of `groups` in its columns. Others stay in place."""
+        version = self._write(rows, self._current())
+        write = max(version.writes)
+        starts = groups.withColumn("_from", F.lit(write))
+        if version.replaced:
+            starts = starts.unionByName(self._spark.read.parquet(self._path(version.replaced)))
+        folder = f"replaced={write}"
+        starts.groupBy(groups.columns).agg(F.max("_from").alias("_from")).write.parquet(f"{self._folder.path}/{folder}")
+        self._commit(self._folded(replace(version, replaced=folder)))
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert new keys and update known ones, a stream's batch once only.
 
         Only the batch is written. The whole table is rewritten once in `compact_after` merges.
         """
-        self._write(self._combine(rows), "merged", batch_id)
-        if len(list(self._live_writes())) > self._compact_after:
-            self.compact()
+        if version := self._admit(batch_id):
+            self._commit(self._write(self._combine(rows), replace(version, needs_combining=bool(version.writes))))
+            if len(version.writes) >= self._compact_after:
+                self.compact()
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Merge into a table whose rule prefers the row that was written last."""
+        self.merge(rows.withColumn(REVISION, F.lit(self._current().number).cast("long")), batch_id)
 
     def compact(self) -> DataFrame:
         """Fold all batches into one folder, so that reading needs no shuffle, and return the rows."""
-        return self.replace(self.read()) if len(list(self._live_writes())) > 1 else self.read()
+        version = self._current()
+        return self.replace(self._rows(version)) if len(version.writes) > 1 else self.read()
 
     def superseded(self) -> list[str]:
         """Folders that a later write has replaced, for a retention policy to expire."""
-        oldest_live = min((write.number for write in self._live_writes()), default=0)
-        return [f"{self._folder.path}/{write.folder}" for write in self._writes() if write.number < oldest_live]
-
-    def _writes(self) -> list[_Write]:
-        found = filter(None, map(WRITE_FOLDER.fullmatch, self._folder.names()))
-        return [_Write(name[0], int(name[1]), name[2], int(name[3])) for name in found]
-
-    def _live_writes(self) -> Iterator[_Write]:
-        """The completed writes that make up the table, newest first."""
-        for write in reversed(self._writes()):
-            if self._folder.exists(f"{write.folder}/{SCHEMA_FILE}"):
-                yield write
-                if write.kind == "full":
-                    return
-
-    def _write(self, rows: DataFrame, kind: str, batch_id: int | None = None) -> None:
-        last = next(self._live_writes(), _NO_WRITE)
-        if batch_id is not None and batch_id < last.next_batch:
-            return
-        next_batch = last.next_batch if batch_id is None else batch_id + 1
-        folder = f"_write={last.number + 1:010d}-{kind}-{next_batch}-{uuid4().hex[:12]}"
-        if self._partition_by:
+        version = self._current()
+        live = {version.replaced, *(f"_write={write}" for write in version.writes)}
+        numbers = {name: int(name.split("=")[1].split("-")[0]) for name in self._folder.names() if "=" in name}
+        finished = (name for name, number in numbers.items() if number <= version.number)
+        return [f"{self._folder.path}/{name}" for name in finished if name not in live]
+
+    def _path(self, folder: str) -> str:
+        return literal_path(f"{self._folder.path}/{folder}")
+
+    def _has_version(self, number: int) -> bool:
+        return self._folder.exists(f"_versions/{number}.json")
+
+    def _current(self) -> _Version:
+        """Versions are numbered without gaps, so the last is found by halving, and no folder has to be listed."""
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        last = bisect_left(range(1, beyond), True, key=lambda number: not self._has_version(number))
+        return _Version(**json.loads(self._folder.read_text(f"_versions/{last}.json"))) if last else _Version()
+
+    def _admit(self, batch_id: int | None) -> _Version | None:
+        """The version on which a batch builds, or None if the table has that batch already."""
+        version = self._current()
+        if batch_id is None:
+            return version
+        return replace(version, next_batch=batch_id + 1) if batch_id >= version.next_batch else None
+
+    def _rows(self, version: _Version, narrow: Transform | None = None) -> DataFrame:
+        if not version.writes:
+            raise FileNotFoundError(f"No table has been written at {self._folder.path}")
+        if version.needs_combining and not self._combine:
+            raise ValueError(f"{self._folder.path} holds merged batches; read it with the rule that merged them")
+        reader = self._spark.read.schema(StructType.fromJson(version.schema).add("_write", "string"))
+        folders = (self._path(f"_write={write}") for write in version.writes)
+        rows = reader.option("basePath", self._folder.path).parquet(*folders)
+        if version.replaced:
+            starts = self._spark.read.parquet(self._path(version.replaced))
+            rows = lookup(rows, starts, starts.drop("_from").columns)
+            rows = rows.filter(F.isnull("_from") | (F.col("_write") >= F.col("_from")))
+        rows = rows.drop("_write", "_from")
+        rows = narrow(rows) if narrow else rows
+        return self._combine(rows) if version.needs_combining else rows
+
+    def _write(self, rows: DataFrame, version: _Version, batches: int = 1) -> _Version:
+        """Write a new folder, and return the version with it, which is not yet committed."""
+        write = f"{version.number + 1:010d}-{uuid4().hex[:12]}"
+        if self._partition_by or batches > 1:
             rows = rows.hint("rebalance", *self._partition_by)
-        rows.write.partitionBy(self._partition_by).parquet(f"{self._folder.path}/{folder}")
-        self._folder.create_text(f"{folder}/{SCHEMA_FILE}", rows.schema.json())
+        rows.write.partitionBy(self._partition_by).parquet(f"{self._folder.path}/_write={write}")
+        return replace(version, schema=rows.schema.jsonValue(), writes={**version.writes, write: batches})
+
+    def _folded(self, version: _Version) -> _Version:
+        """Fold the newest folders into one whenever more than `compact_after` hold equally many batches.
+
+        Both the number of folders and how often a row is rewritten grow with the logarithm of the batches.
+        """
+        fewest = min(version.writes.values())
+        newest = {write: batches for write, batches in version.writes.items() if batches == fewest}
+        if len(newest) <= self._compact_after:
+            return version
+        older = {write: batches for write, batches in version.writes.items() if write not in newest}
+        rows = self._rows(replace(version, writes=newest))
+        return self._folded(self._write(rows, replace(version, writes=older), sum(newest.values())))
+
+    def _commit(self, version: _Version) -> None:
+        version = replace(version, number=version.number + 1)
+        self._folder.create_text(f"_versions/{version.number}.json", json.dumps(asdict(version)))
 
 
 class Warehouse:
@@ -147,19 +197,24 @@ class Warehouse:
         self._data_dir = data_dir
 
     def table(self, name: str, combine: Transform | None = None, partition_by: Sequence[str] = ()) -> Table:
-        """The named table, which need not exist yet."""
-        return Table(self.spark, f"{self.root}/tables/{name}", combine, partition_by)
+        """The named table, which need not exist yet. The library's own keyed tables come with their rule."""
+        return Table(self.spark, f"{self.root}/tables/{name}", combine or RULES.get(name), partition_by)
 
     def table_names(self) -> list[str]:
         """The tables that the warehouse itself holds."""
         names = Folder(self.spark, f"{self.root}/tables").names()
         return [name for name in names if self.table(name).exists()]
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table that is replaced or appended to. Keyed tables are read with their rule."""
+    def input_names(self) -> list[str]:
+        """The input tables that are in the data folder."""
+        found = Folder(self.spark, self._data_dir).names() if self._data_dir else []
+        return [name for name in TABLES if f"{name}.parquet" in found]
+
+    def read(self, name: str, as_found: bool = False) -> DataFrame:
+        """The current rows of a table. An input table has its declared types, unless it is wanted `as_found`."""
         table = self.table(name)
         if self._data_dir and name in TABLES and not table.exists():
-            return read_table(self.spark, self._data_dir, name)
+            return (read_table_as_found if as_found else read_table)(self.spark, self._data_dir, name)
         return table.read()
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

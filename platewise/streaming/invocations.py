@@ -5,38 +5,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from platewise.operators import monitoring
 from platewise.sources.warehouse import Warehouse
-from platewise.streaming.runner import ResultTable, once_per, start_stream
+from platewise.streaming.runner import once_per, start_stream
 
 
 def _distinct(invocations: DataFrame) -> DataFrame:
     return once_per(invocations.select("invocation_id", "function_name", "ts", "is_error", "duration"), "invocation_id")
 
 
-def _metrics(warehouse: Warehouse) -> ResultTable:
-    return ResultTable(warehouse, "run_metrics", ["function_name", "window_start"])
-
-
-def _slots(warehouse: Warehouse) -> ResultTable:
-    return ResultTable(warehouse, "error_slots", ["function_name", "slot"])
-
-
 def track_run_metrics(invocations: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the five-minute metrics current. An invocation counts once, however often it is delivered."""
     metrics = monitoring.run_metrics(_distinct(invocations))
-    return start_stream(metrics, warehouse, "run_metrics", _metrics(warehouse).upsert, every, "update")
+    return start_stream(metrics, warehouse, "run_metrics", warehouse.table("run_metrics").upsert, every, "update")
 
 
 def run_metrics(warehouse: Warehouse) -> DataFrame:
     """The metrics so far."""
-    return _metrics(warehouse).read()
+    return warehouse.read("run_metrics")
 
 
 def track_errors(invocations: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the error slots current. Bursts are not stored, because a late error can unite two of them."""
     slots = monitoring.error_slots(_distinct(invocations.filter("is_error")))
-    return start_stream(slots, warehouse, "error_slots", _slots(warehouse).upsert, every, "update")
+    return start_stream(slots, warehouse, "error_slots", warehouse.table("error_slots").upsert, every, "update")
 
 
 def error_bursts(warehouse: Warehouse) -> DataFrame:
     """The incidents so far."""
-    return monitoring.error_bursts(_slots(warehouse).read())
+    return monitoring.error_bursts(warehouse.read("error_slots"))

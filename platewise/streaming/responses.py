@@ -11,21 +11,12 @@ from platewise.functions.times import EPOCH, moment
 from platewise.schemas import BODIES
 from platewise.session import side_by_side
 from platewise.sources.responses import ITEM_REQUEST, RUN, judge, numbered_items, quarantined
-from platewise.sources.warehouse import Table, Warehouse
+from platewise.sources.warehouse import Warehouse
 from platewise.streaming.runner import once_per, start_stream
 
-COUNTED_BY = ("endpoint", "received_date", "outcome")
 PAIRING_SECONDS = 900
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*COUNTED_BY).agg(F.sum("responses").alias("responses"), F.sum("records").alias("records"))
-
-
-def _daily_counts(warehouse: Warehouse) -> Table:
-    return warehouse.table("response_counts", _summed)
-
-
 def _as_counts(judged: DataFrame) -> DataFrame:
     """Each response as one of its day and outcome, with the number of records that it carries."""
     endpoint = F.col("endpoint")
@@ -60,7 +51,7 @@ def ingest_responses(responses: DataFrame, warehouse: Warehouse, every: str | No
         outputs["quarantined_responses"] = quarantined(judged)
         side_by_side(
             warehouse.spark,
-            partial(_daily_counts(warehouse).merge, _as_counts(judged), batch_id),
+            partial(warehouse.table("response_counts").merge, _as_counts(judged), batch_id),
             *(partial(warehouse.table(name).append, rows, batch_id) for name, rows in outputs.items()),
         )
 
@@ -70,7 +61,7 @@ def ingest_responses(responses: DataFrame, warehouse: Warehouse, every: str | No
 
 def response_counts(warehouse: Warehouse) -> DataFrame:
     """Responses and their records so far, per endpoint, day and outcome."""
-    return _daily_counts(warehouse).read()
+    return warehouse.read("response_counts")
 
 
 def _distinct_good(responses: DataFrame, endpoint: str, *columns: Column | str) -> DataFrame:

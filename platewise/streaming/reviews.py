@@ -10,7 +10,7 @@ from platewise.functions.text import fingerprint, or_default
 from platewise.operators import mart, review_reports, staging
 from platewise.sources.tables import settings_table
 from platewise.sources.warehouse import Warehouse
-from platewise.streaming.runner import ResultTable, once_per, start_stream
+from platewise.streaming.runner import once_per, start_stream
 
 # Staged reviews that agree in these are copies.
 IDENTITY = ("place_id", "author_name", "review_text", "review_timestamp")
@@ -29,24 +29,20 @@ def set_invalid_reviews_aside(reviews: DataFrame, warehouse: Warehouse, every: s
     return start_stream(invalid, warehouse, "invalid_reviews", warehouse.table("invalid_reviews").append, every)
 
 
-def _scorecard(warehouse: Warehouse) -> ResultTable:
-    return ResultTable(warehouse, "live_scorecard", mart.LISTING_COLUMNS)
-
-
 def track_scorecard(reviews: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep a scorecard current for the warehouse's raw listings, as they were at the first start.
 
     The state holds the running counts of each place. A batch writes only the listings whose counts it has
     changed, and no review is read twice.
     """
-    scorecard, listings = _scorecard(warehouse), warehouse.table("live_listings")
+    scorecard, listings = warehouse.table("live_scorecard"), warehouse.table("live_listings")
     totals = mart.review_totals(staging.stg_reviews(reviews))
     scores = score_columns()
-    if not scorecard.stored.exists():
+    if not scorecard.exists():
         restaurants = staging.stg_restaurants(warehouse.read("raw_restaurants"))
         stored = listings.replace(mart.distinct_listings(restaurants))
         no_reviews = settings_table(warehouse.spark, [], totals.schema)
-        scorecard.start_from(mart.match_reviews(stored, no_reviews).withColumns(scores))
+        scorecard.upsert(mart.match_reviews(stored, no_reviews).withColumns(scores))
 
     def rescore(changed: DataFrame, batch_id: int) -> None:
         scorecard.upsert(mart.match_reviews(listings.read(), changed, "inner").withColumns(scores), batch_id)
@@ -56,19 +52,22 @@ def track_scorecard(reviews: DataFrame, warehouse: Warehouse, every: str | None
 
 def live_scorecard(warehouse: Warehouse) -> DataFrame:
     """The scorecard over the reviews so far."""
-    return _scorecard(warehouse).read()
-
-
-def _weeks(warehouse: Warehouse) -> ResultTable:
-    return ResultTable(warehouse, "weekly_sentiment", ["city", "window_start"])
+    return warehouse.read("live_scorecard")
 
 
 def track_weekly_sentiment(reviews: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each city's sliding seven-day windows current, by the time at which reviews were written."""
     windows = review_reports.sliding_sentiment(staging.dated_reviews(reviews))
-    return start_stream(windows, warehouse, "weekly_sentiment", _weeks(warehouse).upsert, every, "update")
+    stored = warehouse.table("weekly_sentiment")
+    return start_stream(windows, warehouse, "weekly_sentiment", stored.upsert, every, "update")
+
+
+def set_undated_reviews_aside(reviews: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Append the valid reviews that lie in no window to `undated_reviews`, each with the reason."""
+    undated = staging.undated_reviews(reviews)
+    return start_stream(undated, warehouse, "undated_reviews", warehouse.table("undated_reviews").append, every)
 
 
 def weekly_sentiment(warehouse: Warehouse) -> DataFrame:
     """The windows so far."""
-    return _weeks(warehouse).read()
+    return warehouse.read("weekly_sentiment")

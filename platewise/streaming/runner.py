@@ -4,7 +4,7 @@ No stream sets a watermark, because a row has to count however late it comes. Th
 with the number of keys, and is kept in RocksDB rather than on the executors' heaps.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from platewise.operators.keyed import latest
 from platewise.session import is_local, unless_configured
-from platewise.sources.warehouse import Table, Warehouse
+from platewise.sources.tables import stream_table
+from platewise.sources.warehouse import Warehouse
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,25 +24,7 @@ STATE_SETTINGS = {
 }
 
 BatchHandler = Callable[[DataFrame, int], None]
-
-
-class ResultTable:
-    """A stream's stored result, in which a later batch's row for a key replaces an earlier one's."""
-
-    def __init__(self, warehouse: Warehouse, name: str, key: Sequence[str]):
-        self.stored: Table = warehouse.table(name, lambda rows: latest(rows, key, "batch_id"))
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows that a batch has changed."""
-        self.stored.merge(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-
-    def start_from(self, rows: DataFrame) -> None:
-        """Store the rows that hold before the first batch."""
-        self.stored.replace(rows.withColumn("batch_id", F.lit(-1).cast("long")))
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self.stored.read().drop("batch_id")
+Starter = Callable[[DataFrame, Warehouse], StreamingQuery]
 
 
 def once_per(rows: DataFrame, key: str) -> DataFrame:
@@ -103,3 +85,14 @@ def await_all(*streams: StreamingQuery) -> None:
     finally:
         for stream in running:
             stream.stop()
+
+
+def feed_backlog(batches: Iterable[DataFrame], table: str, warehouse: Warehouse, start: Starter) -> None:
+    """Land the batches of an input table in the warehouse one by one, and let a new stream catch up with each.
+
+    A stream takes whole files, so this is the way to give it a backlog in portions that its files do not have.
+    """
+    landing = warehouse.folder("backlog")
+    for batch in batches:
+        batch.write.parquet(f"{landing}/{table}.parquet", mode="append")
+        await_all(start(stream_table(warehouse.spark, landing, table), warehouse))

@@ -9,22 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from platewise.functions.times import utc_now
 from platewise.operators import history
-from platewise.operators.keyed import lookup
 from platewise.plans.build import build_models, run_checks
 from platewise.plans.load import read_chosen
 from platewise.session import side_by_side
 from platewise.sources import folders
 from platewise.sources.storage import checkpoint
 from platewise.sources.warehouse import Warehouse
-from platewise.streaming.runner import ResultTable, start_stream
+from platewise.streaming.runner import start_stream
 
 MARKED_DROP = 0.25
 
 
-def _flags(warehouse: Warehouse) -> ResultTable:
-    return ResultTable(warehouse, "rating_flags", ["place_id"])
-
-
 def track_rating_drops(
     observations: DataFrame, warehouse: Warehouse, every: str | None = None, threshold: float = MARKED_DROP
 ) -> StreamingQuery:
@@ -40,7 +35,7 @@ def track_rating_drops(
         touched = batch.select("place_id").distinct()
         steps = history.rating_steps(recent.read(lambda rows: rows.join(touched, "place_id", "left_semi")))
         has_fallen = F.col("previous_rating") - F.col("rating") > threshold
-        _flags(warehouse).upsert(steps.withColumn("is_raised", has_fallen), batch_id)
+        warehouse.table("rating_flags").upsert(steps.withColumn("is_raised", has_fallen), batch_id)
 
     narrow = observations.select("place_id", "snapshot_ts", "observation_id", "rating")
     return start_stream(narrow, warehouse, "rating_flags", judge, every)
@@ -48,16 +43,16 @@ def track_rating_drops(
 
 def rating_drops(warehouse: Warehouse) -> DataFrame:
     """The flags that stand."""
-    return _flags(warehouse).read().filter("is_raised").drop("is_raised")
+    return warehouse.read("rating_flags").filter("is_raised").drop("is_raised")
 
 
 def _reload_cities(changed: DataFrame, entity: str, warehouse: Warehouse, now: datetime) -> None:
-    """Parse the newly chosen files of the changed cities, and carry the other cities' rows over."""
-    table = warehouse.table(f"raw_{entity}")
-    rows = read_chosen(changed, entity, now)
+    """Parse the newly chosen files of the changed cities, and replace their rows. No other row is read or written."""
+    table, rows = warehouse.table(f"raw_{entity}"), read_chosen(changed, entity, now)
     if table.exists():
-        rows = rows.unionByName(lookup(table.read(), changed.select("city"), ["city"], "left_anti"))
-    table.replace(rows)
+        table.replace_groups(rows, changed.select("city"))
+    else:
+        table.replace(rows)
 
 
 def apply_arrivals(files: DataFrame, batch_id: int, warehouse: Warehouse, now: datetime | None = None) -> None:

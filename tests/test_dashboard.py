@@ -63,6 +63,19 @@ def test_starter_files_leave_an_existing_warehouse_alone(raw, warehouse, tmp_pat
     assert warehouse.read("raw_restaurants").count() == 1
 
 
+def test_a_cold_start_that_was_stopped_between_its_tables_is_made_again(raw, warehouse, tmp_path, monkeypatch):
+    starters, replace = str(tmp_path / "starters"), warehouse.replace
+    load.write_starter_files(*raw, starters)
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr(warehouse, "replace", lambda name, rows: 1 / 0 if "reviews" in name else replace(name, rows))
+        load.bootstrap_from_starter_files(warehouse, starters)
+    assert warehouse.table_names() == ["raw_restaurants"]
+
+    assert load.bootstrap_from_starter_files(warehouse, starters)
+    assert dashboard.open_dashboard(warehouse).headline().first()[:2] == (5, 4)
+    assert not load.bootstrap_from_starter_files(warehouse, starters)
+
+
 def test_an_empty_mart_and_empty_staging_fall_back_on_the_raw_tables(raw, warehouse):
     warehouse.replace_all(raw_restaurants=raw[0].filter("name IS NULL"), raw_reviews=raw[1].filter("rating = 0"))
     build_models(warehouse)

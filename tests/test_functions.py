@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta, timezone
 from fractions import Fraction
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -112,6 +113,11 @@ def test_rounded_mean_equals_exact_arithmetic(spark):
     assert means == {**exact, -1: None}
 
 
+def test_a_value_too_large_for_an_exact_mean_is_an_error(spark):
+    with pytest.raises(PySparkException, match="Too large"):
+        spark.range(2).agg(numeric.rounded_mean(F.col("id") * 1e16, 2)).collect()
+
+
 def test_fingerprint_tells_nulls_and_boundaries_apart(evaluate):
     keys = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", "null"), ('a","', "")]
     digests = evaluate(lambda *_: F.hex(text.fingerprint("c0", "c1")), "string string", [*keys, keys[0]])

@@ -19,7 +19,7 @@ def table(spark):
 def test_only_a_complete_json_object_is_usable(table):
     whole = json.dumps({"status": "OK", "results": [{"name": 'a"}', "geometry": {"location": {"lat": 1}}}], "x": {}})
     broken = [whole[:length] for length in range(len(whole))]
-    broken += [whole + tail for tail in ("x", "}", whole, ",")]
+    broken += [whole + tail for tail in ("x", "}", whole, ",", ',"x":1', f",{whole}", '],"x":[1')]
     broken += [f"[{whole}]", whole.replace('"OK"', "'OK'"), whole.replace("1", "1,"), "null", "7", None]
     sound = [whole, f"\n {whole}\t", whole.replace("1", '"north"')]
 

@@ -6,6 +6,8 @@ from datetime import UTC, date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from platewise.operators.quality import check_freshness
 from platewise.plans import collect, load
@@ -34,13 +36,15 @@ def on_disk(spark, tmp_path):
 
 
 def test_awkward_text_and_city_names_survive_publishing(spark, tmp_path):
-    cities = itertools.cycle(["", "a/b=c", "50% + [x]{y}*?", "_hidden", ".dot", "É t\\é", "007"])
+    cities = itertools.cycle(["", "a/b=c", "50% + [x]{y}*?", "_hidden", ".dot", "É t\\é", "007", "'\"#^:\t🍜"])
     rows = [review(place_id=text, city=next(cities), text=text, data_source=text) for text in [*AWKWARD, "x" * 100_000]]
     reviews = make_table(spark, "raw_reviews", [*rows, {"city": "007"}])
 
     root = collect.publish_snapshot(reviews, "reviews", NOW, str(tmp_path))
 
-    assert_same_rows(SnapshotReader(RAW_REVIEWS).read(folders.list_files(spark, root)), reviews)
+    listed = folders.list_files(spark, root)
+    assert_same_rows(SnapshotReader(RAW_REVIEWS).read(listed), reviews)
+    assert listed.filter(listed.location != folders.location_of(spark, root, listed.city, listed.file_name)).isEmpty()
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -64,8 +68,24 @@ def test_numbers_must_fit_their_type(on_disk):
     assert [row[1:] for row in values(loaded, "name", "rating", "price_level")] == list(cells.values())
 
 
-@pytest.mark.parametrize("files_per_scan", [100, 2])
-def test_columns_go_by_name_and_only_absent_ones_get_defaults(on_disk, files_per_scan):
+def test_each_record_has_its_own_line_end_and_the_header_is_csv_too(on_disk):
+    files = on_disk(
+        snapshot_file("a.csv", "name,website\r\nA,x\nB,x\n"),
+        snapshot_file("b.csv", 'name,website\nC,x\r\nD,"x\r\n"\nE,x'),
+        snapshot_file("c.csv", '"a,b","line\n""two""",name,website\n1,2,F,x,surplus\n'),
+    )
+    loaded = dict(values(SnapshotReader(RAW_RESTAURANTS).read(files), "name", "website"))
+    assert loaded == {**dict.fromkeys("ABCEF", "x"), "D": "x\r\n"}
+
+
+def test_planning_a_read_runs_no_job(spark, on_disk):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = max(jobs(), default=-1)
+    SnapshotReader(RAW_RESTAURANTS).read(on_disk(snapshot_file("a.csv", "name\nA\n")))
+    assert max(jobs(), default=-1) == before
+
+
+def test_columns_go_by_name_and_only_absent_ones_get_defaults(on_disk):
     files = on_disk(
         snapshot_file("a.csv", "name,rating,data_source\nA,1,\n"),
         snapshot_file("b.csv", '\N{BYTE ORDER MARK}rating,extra,"name",name\r\n2,x,B,ignored\r\n', "Nice"),
@@ -73,7 +93,7 @@ def test_columns_go_by_name_and_only_absent_ones_get_defaults(on_disk, files_per
         snapshot_file("d.csv", "\n"),
         snapshot_file("e.csv", "name,rating,data_source\nE\n"),
     )
-    reader = SnapshotReader(RAW_RESTAURANTS, load.metadata_defaults(NOW), files_per_scan=files_per_scan)
+    reader = SnapshotReader(RAW_RESTAURANTS, load.metadata_defaults(NOW))
     assert values(reader.read(files), "name", "city", "rating", "data_source", "collected_at") == [
         ("A", "Lyon", 1.0, None, "2024-07-01 00:00:00"),
         ("B", "Nice", 2.0, "places", "2024-07-01 00:00:00"),
@@ -106,8 +126,15 @@ def test_load_takes_the_best_family_then_the_newest_file(two_cities, warehouse):
 
 
 def test_only_chosen_files_are_scanned(two_cities):
-    scanned = load.read_chosen(folders.latest_snapshot(two_cities), "reviews", NOW).inputFiles()
-    assert [Path(address).name for address in scanned] == ["reviews_standard_20240601_080000.csv"]
+    is_chosen = F.col("file_name") == "reviews_standard_20240601_080000.csv"
+
+    def read_with_dead_locations(is_dead):
+        listed = two_cities.withColumn("location", F.concat("location", F.when(is_dead, ".gone").otherwise("")))
+        return values(load.read_chosen(folders.latest_snapshot(listed), "reviews", NOW), "text")
+
+    assert read_with_dead_locations(~is_chosen) == ["tie", "tie"]
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        read_with_dead_locations(is_chosen)
 
 
 def test_the_order_of_families_can_be_changed(two_cities):
@@ -141,12 +168,14 @@ def test_backfill_loads_each_file_once_and_keeps_days_apart(two_cities, warehous
     assert len(list(Path(warehouse.root).glob("tables/review_history/*/snapshot_day=2024-06-02"))) == 1
 
 
-def test_an_empty_archived_file_still_wins(spark, warehouse):
+@pytest.mark.parametrize("place", ["archive", "folder"])
+def test_an_empty_file_still_wins(spark, warehouse, on_disk, place):
     archive = [
         snapshot_file("restaurants_standard_1.csv", [listing()]),
         snapshot_file("reviews_standard_1.csv", [review()], day=-1),
         snapshot_file("reviews_standard_2.csv", ""),
     ]
-    unpacked = folders.unpack_files(make_table(spark, "snapshot_files", archive), warehouse.folder("files"))
-    outcome = load.load_snapshots(folders.latest_snapshot(unpacked), warehouse, NOW)
+    table = make_table(spark, "snapshot_files", archive)
+    listed = on_disk(*archive) if place == "folder" else folders.unpack_files(table, warehouse.folder("files"))
+    outcome = load.load_snapshots(folders.latest_snapshot(listed), warehouse, NOW)
     assert outcome.row_counts == {"restaurants": 1, "reviews": 0}

@@ -1,6 +1,8 @@
 """Streams fed in instalments, stopped in the middle of a batch, and started again."""
 
+import os
 import random
+import time
 from contextlib import contextmanager
 from functools import partial
 
@@ -53,8 +55,11 @@ class Feed:
         self.files = 0
 
     def land(self, rows: list[dict]) -> None:
+        """Every file is copied in late: it was last modified a month before the one that landed before it."""
         self.files += 1
-        write_rows(self.data_dir / f"{self.table}.parquet" / f"{self.files}.parquet", self.table, rows)
+        path = self.data_dir / f"{self.table}.parquet" / f"{self.files}.parquet"
+        write_rows(path, self.table, rows)
+        os.utime(path, (0, time.time() - self.files * 30 * 86_400))
 
     def catch_up(self, *rows: dict) -> None:
         if rows:
@@ -165,6 +170,19 @@ def test_only_a_better_file_displaces_a_loaded_one(spark, tmp_path):
     assert feed.warehouse.read("check_report").count() == 36
 
 
+def test_an_arrival_rewrites_the_raw_rows_of_its_own_city_only(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "snapshot_files", snapshots.refresh_on_arrival)
+    feed.catch_up(
+        *(snapshot_file("restaurants_standard_1.csv", [listing(city)], city) for city in ("Lyon", "Nice")),
+        *(snapshot_file("reviews_standard_1.csv", [review(5, city)], city) for city in ("Lyon", "Nice")),
+    )
+    before = feed.warehouse.read("raw_reviews").inputFiles()
+    feed.catch_up(snapshot_file("reviews_standard_2.csv", "", "Nice", day=1))
+
+    assert values(feed.warehouse.read(MART), "city", "reviews_collected") == [("Lyon", 1), ("Nice", 0)]
+    assert set(before) <= set(feed.warehouse.read("raw_reviews").inputFiles())
+
+
 def test_a_stream_can_keep_running(spark, tmp_path):
     feed = Feed(spark, tmp_path, "function_invocations", invocations.track_run_metrics)
     feed.land([invocation(1, 0)])

@@ -45,6 +45,23 @@ def test_a_batch_counts_once_before_and_after_compaction(spark, tmp_path):
     assert len(reopened().superseded()) == 3
 
 
+def test_appended_batches_are_folded_so_that_a_read_visits_few_files(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "log"), compact_after=2)
+    for batch_id in [*range(10), 9, 3]:
+        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert values(table.read(), "id") == list(range(10))
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_replaced_groups_stay_replaced_when_writes_are_folded(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "groups"), compact_after=2)
+    table.replace(ones(spark, 3))
+    for group, amount in ((0, 2), (1, None), (0, 3), (0, 4), (0, 5), (0, 6)):
+        groups = spark.range(group, group + 1, numPartitions=1)
+        table.replace_groups(groups.withColumn("amount", F.lit(amount).cast("int")).dropna(), groups)
+    assert values(table.read(), "id", "amount") == [(0, 6), (2, 1)]
+
+
 def test_merged_batches_cannot_be_read_without_their_rule(spark, warehouse):
     table = warehouse.table("totals", summed)
     table.merge(ones(spark, 1))
