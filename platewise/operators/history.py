@@ -1,12 +1,11 @@
 """What successive runs saw of the same places and reviews. Order of arrival never matters."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.labels import on_rating_scale
 from platewise.operators.keyed import first_rows, latest, lookup
-from platewise.operators.timeline import as_of, with_neighbours
-from platewise.sources.storage import checkpoint
+from platewise.operators.timeline import as_of
 
 # A change in any of these is a change of the place.
 TRACKED = ("name", "rating", "price_level")
@@ -68,22 +67,19 @@ def combine_current_reviews(rows: DataFrame) -> DataFrame:
 def restaurant_history(observations: DataFrame) -> DataFrame:
     """The periods in which a place's name, rating and price level stayed the same.
 
-    A period starts at an observation that differs from the one before. Its number of observations is the
-    distance to the next such start in the place's timeline.
+    A period starts at an observation that differs from the one before. A place counts once per run however
+    often it was seen, so one window can take its whole timeline.
     """
-    counted = counted_observations(observations).select("place_id", "snapshot_ts", *TRACKED)
-    starts = (
-        with_neighbours(counted, ["place_id"], "snapshot_ts", TRACKED)
-        .filter(~F.struct(*TRACKED).eqNullSafe(F.col("previous")))
-        .select(*counted.columns, F.col("position").alias("start"), (F.col("length") + 1).alias("end"))
-    )
-    return with_neighbours(checkpoint(starts), ["place_id"], "snapshot_ts", ["snapshot_ts", "start"]).select(
-        "place_id",
-        F.col("position").cast("int").alias("version"),
-        *TRACKED,
-        F.col("snapshot_ts").alias("valid_from"),
-        F.col("next.snapshot_ts").alias("valid_to"),
-        (F.coalesce("next.start", "end") - F.col("start")).alias("observations"),
+    timeline = Window.partitionBy("place_id").orderBy("snapshot_ts")
+    tracked = F.struct(*TRACKED)
+    valid_to = F.lead("valid_from").over(Window.partitionBy("place_id").orderBy("version"))
+    return (
+        counted_observations(observations)
+        .withColumn("is_change", ~tracked.eqNullSafe(F.lag(tracked).over(timeline)))
+        .withColumn("version", F.count_if("is_change").over(timeline).cast("int"))
+        .groupBy("place_id", "version", *TRACKED)
+        .agg(F.min("snapshot_ts").alias("valid_from"), F.count("*").alias("observations"))
+        .select("place_id", "version", *TRACKED, "valid_from", valid_to.alias("valid_to"), "observations")
     )
 
 
@@ -94,12 +90,16 @@ def snapshot_changes(observations: DataFrame) -> DataFrame:
     the next. Grouping by comparison then sets both sides next to each other.
     """
     run = ["city", "snapshot_ts"]
-    runs = with_neighbours(observations.select(*run).distinct(), ["city"], "snapshot_ts", ["snapshot_ts"])
+    in_city = Window.partitionBy("city").orderBy("snapshot_ts")
+    neighbours = {"previous_ts": F.lag("snapshot_ts").over(in_city), "next_ts": F.lead("snapshot_ts").over(in_city)}
+    runs = observations.select(*run).distinct().withColumns(neighbours)
     seen = lookup(counted_observations(observations, "city"), runs, run, "inner")
-    sides = F.array(
-        F.struct(F.col("previous.snapshot_ts").alias("previous_ts"), "snapshot_ts", F.lit(True).alias("is_new")),
-        F.struct(F.col("snapshot_ts").alias("previous_ts"), "next.snapshot_ts", F.lit(False).alias("is_new")),
-    )
+
+    def side(start: str, end: str, is_new: bool) -> Column:
+        compared = F.col(start).alias("previous_ts"), F.col(end).alias("snapshot_ts")
+        return F.struct(*compared, F.lit(is_new).alias("is_new"))
+
+    sides = F.array(side("previous_ts", "snapshot_ts", is_new=True), side("snapshot_ts", "next_ts", is_new=False))
     old, new, is_new = F.col("old"), F.col("new"), F.col("is_new")
     change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     compared = ("city", "snapshot_ts", "place_id", "previous_ts")

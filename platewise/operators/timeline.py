@@ -1,11 +1,9 @@
-"""Ordered work per key that never sends a key's whole timeline to one task.
+"""An as-of join that never sends a key's whole timeline to one task.
 
-A timeline is cut into days. Rows are ordered within their day, and what a day needs to know about the
+A long timeline is cut into days. Rows are ordered within their day, and what a day needs to know about the
 others is worked out from one summary row per day.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,36 +17,6 @@ def _day(time: str) -> Column:
     return F.col(time).cast("date")
 
 
-def with_neighbours(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str]) -> DataFrame:
-    """Add each row's `position` from 1 and the `length` of its key's timeline, and the given columns of the
-    `previous` and `next` row as structs.
-
-    Times must be distinct within a key. Rows without a key or a time are on no timeline, and are left out.
-    """
-    daily = rows.withColumns({"_day": _day(time), "_row": F.struct(*columns)}).filter(F.isnotnull("_day"))
-    days = Window.partitionBy(*keys).orderBy("_day")
-    surroundings = (
-        daily.groupBy(*keys, "_day")
-        .agg(F.count("*").alias("rows"), F.min_by("_row", time).alias("first"), F.max_by("_row", time).alias("last"))
-        .select(
-            *keys,
-            "_day",
-            (F.sum("rows").over(days) - F.col("rows")).alias("_rows_before"),
-            F.sum("rows").over(Window.partitionBy(*keys)).alias("length"),
-            F.lag("last").over(days).alias("_before"),
-            F.lead("first").over(days).alias("_after"),
-        )
-    )
-    within_day = Window.partitionBy(*keys, "_day").orderBy(time)
-    return daily.join(surroundings, [*keys, "_day"]).select(
-        *rows.columns,
-        (F.col("_rows_before") + F.row_number().over(within_day)).alias("position"),
-        "length",
-        F.coalesce(F.lag("_row").over(within_day), "_before").alias("previous"),
-        F.coalesce(F.lead("_row").over(within_day), "_after").alias("next"),
-    )
-
-
 def _as_of_by_merging(rows: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
     """Merge the distinct times asked for into the versions' timeline, and carry each version forward."""
     timeline = union_batches(

@@ -2,12 +2,13 @@
 
 import random
 from datetime import timedelta
+from itertools import groupby
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from platewise.operators import history, staging, timeline
+from platewise.functions.times import LAST_EPOCH_SECOND
+from platewise.operators import history, review_reports, staging, timeline
 from platewise.plans import merge
 from platewise.sources.warehouse import Warehouse
 from tests.samples import RUN_TIME, OddData, observation, review
@@ -23,17 +24,24 @@ def scattered(spark):
     return make_table(spark, "restaurant_snapshots", rows).select("place_id", "snapshot_ts", "rating")
 
 
-def test_neighbours_by_day_equal_one_window_over_the_whole_key(scattered):
-    whole, row = Window.partitionBy("place_id").orderBy("snapshot_ts"), F.struct("snapshot_ts", "rating")
-    expected = scattered.select(
-        "*",
-        F.row_number().over(whole),
-        F.count("*").over(Window.partitionBy("place_id")),
-        F.lag(row).over(whole),
-        F.lead(row).over(whole),
-    )
-    found = timeline.with_neighbours(scattered, ["place_id"], "snapshot_ts", ["snapshot_ts", "rating"])
-    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+def test_periods_equal_the_runs_of_equal_values_in_each_timeline(scattered):
+    timelines = sorted(scattered.collect(), key=lambda row: row[:2])
+    runs = (list(rows) for _, rows in groupby(timelines, key=lambda row: (row.place_id, row.rating)))
+    blanks = {"observation_id": F.lit(0), "name": F.lit("Ana"), "price_level": F.lit(None).cast("int")}
+    found = history.restaurant_history(scattered.withColumns(blanks))
+    assert values(found, "place_id", "valid_from", "rating", "observations") == [(*run[0], len(run)) for run in runs]
+
+
+def test_a_review_with_a_far_time_is_kept_or_else_set_aside(spark):
+    in_milliseconds = 1_704_067_200_000
+    times = (1, in_milliseconds, LAST_EPOCH_SECOND, LAST_EPOCH_SECOND + 1, 0)
+    raw = make_table(spark, "raw_reviews", [review(time=time) for time in times])
+    dated, observations = staging.dated_reviews(raw), make_table(spark, "restaurant_snapshots", [observation(1, 0)])
+
+    assert values(history.rating_at_review_time(dated, observations), "listing_rating") == [None, 4.0, 4.0]
+    assert values(review_reports.sentiment_trend_monthly(dated), "reviews") == [1] * 3
+    assert values(review_reports.sliding_sentiment(dated), "reviews") == [1] * 21
+    assert values(staging.undated_reviews(raw), "reason") == ["time_out_of_range", "unknown_time"]
 
 
 @pytest.mark.parametrize("short_history", [1, 3, 1000])
