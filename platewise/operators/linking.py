@@ -6,13 +6,11 @@ from pyspark.sql import functions as F
 from platewise.functions.geo import is_on_earth, position
 from platewise.functions.text import phone_digits, plain_name
 from platewise.operators.components import connected_components
-from platewise.operators.keyed import dealt_out, lookup, union_batches
+from platewise.operators.keyed import lookup, union_batches
 from platewise.operators.proximity import CROWD, Grid
+from platewise.operators.spelling import name_distance, similar_names
 from platewise.sources.storage import checkpoint
 
-# Names up to this length are indexed by their variants. The rare longer ones share one index entry.
-LONG_NAME = 48
-
 
 def recover_missing_ids(raw_restaurants: DataFrame, observations: DataFrame) -> DataFrame:
     """For listings without an id, the ids seen with the same city, name and address, and what follows.
@@ -54,44 +52,9 @@ def _named_positions(listings: DataFrame, id_column: str) -> DataFrame:
     )
 
 
-def _variants(name: Column, max_edits: int) -> Column:
-    """Index entries for a name. Two names at most `max_edits` apart share at least one.
-
-    The entries are what remains after deleting up to `max_edits` characters.
-    """
-
-    def shortened(text: Column) -> Column:
-        spots = F.sequence(F.lit(0), F.length(text))
-        return F.transform(spots, lambda spot: F.concat(F.left(text, spot), F.substr(text, spot + 2)))
-
-    variants = F.array(name)
-    for _ in range(max_edits):
-        variants = F.array_distinct(F.flatten(F.transform(variants, shortened)))
-    nothing = F.array().cast("array<string>")
-    return F.concat(
-        F.when(F.length(name) <= LONG_NAME + max_edits, variants).otherwise(nothing),
-        F.when(F.length(name) > LONG_NAME, F.array(F.lit("(long)"))).otherwise(nothing),
-    )
-
-
-def _name_distance(max_edits: int) -> Column:
-    """Edits between `name` and `place_name`, or -1 if they are more than `max_edits`."""
-    return F.levenshtein("name", "place_name", max_edits).alias("name_distance")
-
-
 def _candidates_in_crowds(visitors: DataFrame, residents: DataFrame, grid: Grid, max_edits: int) -> DataFrame:
     """Where places are too dense to compare one by one: find similar names first, then the closest bearer."""
-
-    def indexed(rows: DataFrame, name: str) -> DataFrame:
-        names = dealt_out(rows.select("_cell", name).distinct())
-        return names.withColumn("variant", F.explode(_variants(F.col(name), max_edits)))
-
-    similar = (
-        lookup(indexed(visitors, "name"), indexed(residents, "place_name"), ["_cell", "variant"], "inner")
-        .select("_cell", "name", "place_name", _name_distance(max_edits))
-        .filter(F.col("name_distance") >= 0)
-        .distinct()
-    )
+    similar = similar_names(visitors, residents, "_cell", max_edits, grid.crowd)
     probes = lookup(visitors, similar, ["_cell", "name"], "inner").drop("_cell", "name").distinct()
     by_name = Grid(grid.radius_m, ["place_name"], grid.crowd)
     return by_name.closest_candidates(checkpoint(probes), residents.drop("_cell"))
@@ -122,7 +85,7 @@ def match_businesses_to_places(
     candidates.append(
         grid.pairs(visitors, residents)
         .withColumn("place_name", F.col("near.place_name"))
-        .withColumn("name_distance", _name_distance(max_edits))
+        .withColumn("name_distance", name_distance(max_edits))
         .filter(F.col("name_distance") >= 0)
     )
     merit = F.struct("name_distance", "distance_m", "near.place_id").alias("merit")
@@ -134,9 +97,14 @@ def match_businesses_to_places(
     )
 
 
+def listing_key(source: str, id_column: str) -> Column:
+    """An id together with its source, as in `places:x1`. Null if the id is null or empty."""
+    return F.concat(F.lit(f"{source}:"), F.nullif(id_column, F.lit("")))
+
+
 def _as_listings(rows: DataFrame, source: str, id_column: str, phone_column: str) -> DataFrame:
     return rows.filter(F.col(id_column) != "").select(
-        F.concat(F.lit(f"{source}:"), id_column).alias("listing"),
+        listing_key(source, id_column).alias("listing"),
         phone_digits(F.col(phone_column)).alias("phone"),
         "name",
         "latitude",

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from platewise.operators import linking, neighbours
+from platewise.operators import linking, neighbours, spelling
 from platewise.operators.components import connected_components
 from platewise.operators.proximity import Grid
 from platewise.queries import sql
@@ -69,6 +69,24 @@ def test_a_dense_spot_is_not_searched_pair_by_pair(spark):
     assert Grid(300).closest_candidates(places, places).count() < count**2 / 10
 
 
+@pytest.mark.parametrize("shared_start", ["", "thegrandoldrestaurantandbrasserieofthenorthquarter"])
+def test_long_names_in_one_spot_are_not_compared_pair_by_pair(spark, shared_start):
+    count, own_part = 1000, F.left(F.sha2(F.col("id").cast("string"), 256), F.lit(56 - len(shared_start)))
+    names = spark.range(count).select(F.lit(0).alias("cube"), F.concat(F.lit(shared_start), own_part).alias("name"))
+    candidates = spelling.candidate_names(names, names.toDF("cube", "place_name"), "cube", 2, SMALL_CROWD)
+    assert count <= candidates.distinct().count() < 5 * count
+
+
+@pytest.mark.parametrize("crowd", [3, 1000])
+def test_similar_names_equal_comparing_all_pairs(spark, crowd):
+    dice = random.Random(3)
+    spelled = ({"cube": "c", "name": "".join(dice.choices("abé", k=dice.randint(1, 9)))} for _ in range(400))
+    names = settings_table(spark, spelled, record(cube=TEXT, name=TEXT)).distinct()
+    places = names.toDF("cube", "place_name")
+    all_pairs = names.join(places, "cube").select("*", spelling.name_distance(2)).filter("name_distance >= 0")
+    assert_same_rows(spelling.similar_names(names, places, "cube", 2, crowd), all_pairs)
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     chain = [(f"c{n + 1:04d}", f"c{n:04d}") for n in range(1500)]
     star = [("hub", f"a{n:03d}") for n in range(500)]
