@@ -21,6 +21,11 @@ def is_outside(column: str, low: float, high: float) -> Column:
     return ~F.col(column).between(low, high)
 
 
+def is_unlisted(column: str, values: Sequence) -> Column:
+    """Whether there is a value, and it is none of those listed."""
+    return F.isnotnull(column) & ~F.col(column).isin(*values)
+
+
 def check_not_null(rows: DataFrame, column: str) -> DataFrame:
     """The rows without a value."""
     return rows.filter(F.isnull(column))
@@ -47,7 +52,7 @@ def check_unique(rows: DataFrame, column: str) -> DataFrame:
 
 def check_accepted_values(rows: DataFrame, column: str, values: Sequence) -> DataFrame:
     """The values that are not on the list, with their `n_rows`."""
-    return _value_counts(rows.filter(F.isnotnull(column) & ~F.col(column).isin(*values)), [column])
+    return _value_counts(rows.filter(is_unlisted(column, values)), [column])
 
 
 def check_relationship(rows: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:

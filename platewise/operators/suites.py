@@ -1,19 +1,19 @@
 """Suites of data checks: counting their failures, and listing them."""
 
 import json
-import operator
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from platewise.functions.text import fingerprint
 from platewise.operators import quality
-from platewise.operators.keyed import union_batches
-from platewise.schemas import LONG, TEXT, record
+from platewise.operators.keyed import broadcast_if_small, lookup, union_batches
+from platewise.schemas import BOOLEAN, LONG, TEXT, record
+from platewise.sources.storage import checkpoint
 from platewise.sources.tables import settings_table
 
 Tables = Mapping[str, DataFrame]
@@ -23,6 +23,7 @@ ROW_KINDS = ("not_null", "between")
 VALUE_KINDS = ("unique", "unique_combination", "accepted_values")
 KINDS = (*ROW_KINDS, *VALUE_KINDS, "relationship", "integer_type")
 
+SIGHTING = record(check=TEXT, digest=BinaryType(), in_parent=BOOLEAN)
 FAILURE = record(check=TEXT, place_id=TEXT, restaurant_name=TEXT, n_rows=LONG, record=TEXT)
 
 
@@ -72,48 +73,72 @@ def _session(tables: Tables) -> SparkSession:
     return next(iter(tables.values())).sparkSession
 
 
+def _named_once(suite: Sequence[Check]) -> list[Check]:
+    """Of checks with the same name, the last counts. Listed twice, a check would see every value twice."""
+    return list({check.name: check for check in suite}.values())
+
+
 def _name_parts() -> list[Column]:
     parts = F.split("check", r"\.", 3)
     return [parts[index].alias(name) for index, name in enumerate(("table_name", "check_name", "column_name"))]
 
 
-def _offending_rows(tables: Tables, suite: Sequence[Check]) -> Iterator[DataFrame]:
-    """Per table, its rows once for each row `check` that they fail. All such checks share one scan."""
-    tests = {"not_null": F.isnull, "between": quality.is_outside}
-    for table, rows in tables.items():
-        offends = {
-            check.name: tests[check.kind](check.column, *check.arguments)
-            for check in suite
-            if check.table == table and check.kind in ROW_KINDS
-        }
-        if offends:
-            failed = F.array_compact(F.array(*(F.when(test, name) for name, test in offends.items())))
-            yield rows.filter(reduce(operator.or_, offends.values())).withColumn("check", F.explode(failed))
+def _applies(check: Check) -> Column:
+    """Whether a row bears on the check. If it does, it fails the check, unless that depends on other rows."""
+    if check.kind == "unique_combination":
+        return F.lit(True)
+    if check.kind == "not_null":
+        return F.isnull(check.column)
+    if check.kind == "between":
+        return quality.is_outside(check.column, *check.arguments)
+    if check.kind == "accepted_values":
+        return quality.is_unlisted(check.column, check.arguments)
+    return F.isnotnull(check.column)
 
 
-def _offending_values(rows: DataFrame, check: Check) -> DataFrame:
-    if check.kind == "accepted_values":
-        return quality.check_accepted_values(rows, check.column, check.arguments)
-    if check.kind == "unique":
-        return quality.check_unique(rows, check.column)
-    return quality.check_unique_combination(rows, check.columns)
+def _sighting(check: Check, in_parent: bool = False) -> Column:
+    """What a row tells the check, or null. Values stand in as a digest, so no text ever becomes a shuffle key."""
+    columns = [check.arguments[1]] if in_parent else check.columns
+    digest = F.lit(None).cast("binary") if check.kind in ROW_KINDS else fingerprint(*columns)
+    sighting = F.struct(F.lit(check.name).alias("check"), digest.alias("digest"), F.lit(in_parent).alias("in_parent"))
+    return sighting if in_parent else F.when(_applies(check), sighting)
+
 
+def _findings(tables: Tables, suite: Sequence[Check]) -> DataFrame:
+    """Each `check` with the `digest` of every value that fails it, the value's `n_rows` and its count of `failures`.
 
-def _orphans(rows: DataFrame, check: Check, tables: Tables) -> DataFrame:
-    parent, parent_column = check.arguments
-    return quality.check_relationship(rows, check.column, tables[parent], parent_column)
+    Each table is scanned once for all its checks, and all tables meet in one aggregation.
+    """
+    scans = [settings_table(_session(tables), [], SIGHTING)]
+    for table, rows in tables.items():
+        own = [_sighting(check) for check in suite if check.table == table and check.kind != "integer_type"]
+        as_parent = [_sighting(check, in_parent=True) for check in suite if check.tables[1:] == [table]]
+        if own or as_parent:
+            scans.append(rows.select(F.inline(F.array(*own, *as_parent))).filter(F.isnotnull("check")))
+
+    def is_of(*kinds: str) -> Column:
+        return F.col("check").isin([check.name for check in suite if check.kind in kinds])
+
+    n_rows = F.col("n_rows")
+    return (
+        union_batches(scans)
+        .groupBy("check", "digest")
+        .agg(F.count("*").alias("n_rows"), F.bool_or("in_parent").alias("in_parent"))
+        .filter(~F.col("in_parent") & (~is_of("unique", "unique_combination") | (n_rows > 1)))
+        .select("check", "digest", n_rows, F.when(is_of(*VALUE_KINDS), 1).otherwise(n_rows).alias("failures"))
+    )
 
 
 def _is_mistyped(rows: DataFrame, check: Check) -> bool:
     return check.kind == "integer_type" and not quality.check_integer_type(rows, check.column)
 
 
-def _report(spark: SparkSession, known: Mapping[str, int], counts: Sequence[DataFrame]) -> DataFrame:
+def _report(known: Mapping[str, int], counts: DataFrame) -> DataFrame:
     """Add up the `failures` per `check`, starting from a `known` number for every check."""
     start = ({"check": name, "failures": count} for name, count in known.items())
     total = F.sum("failures")
     return (
-        union_batches([settings_table(spark, start, record(check=TEXT, failures=LONG)), *counts])
+        union_batches([settings_table(counts.sparkSession, start, record(check=TEXT, failures=LONG)), counts])
         .groupBy("check")
         .agg(total.alias("failures"), F.when(total == 0, "pass").otherwise("fail").alias("status"))
         .select(*_name_parts(), "failures", "status")
@@ -121,53 +146,57 @@ def _report(spark: SparkSession, known: Mapping[str, int], counts: Sequence[Data
 
 
 def quality_report(tables: Tables, suite: Sequence[Check]) -> DataFrame:
-    """One row per check, with its number of `failures` and its `status`.
-
-    Counting needs less than listing: a combination is shuffled as its digest, not as its text, and a
-    relationship is tested once per distinct value.
-    """
-    one = F.lit(1).alias("failures")
-    counts = [rows.select("check", one) for rows in _offending_rows(tables, suite)]
-    for check in suite:
-        rows, name = tables[check.table], F.lit(check.name).alias("check")
-        if check.kind == "relationship":
-            per_value = rows.groupBy(check.column).agg(F.count("*").alias("failures"))
-            counts.append(_orphans(per_value, check, tables).select(name, "failures"))
-        elif len(check.columns) > 1:
-            counts.append(quality.check_unique_combination(rows, [fingerprint(*check.columns)]).select(name, one))
-        elif check.kind in VALUE_KINDS:
-            counts.append(_offending_values(rows, check).select(name, one))
+    """One row per check, with its number of `failures` and its `status`."""
     mistyped = {check.name: int(_is_mistyped(tables[check.table], check)) for check in suite}
-    return _report(_session(tables), mistyped, counts)
+    return _report(mistyped, _findings(tables, _named_once(suite)).select("check", "failures"))
 
 
-def _as_failures(offences: DataFrame) -> DataFrame:
-    """Offending rows or values in the one shape that all checks share."""
-    shown = [name for name in offences.columns if name not in ("check", "n_rows")]
-    return offences.select(
-        "check",
-        *(name for name in ("place_id", "restaurant_name") if name in shown),
-        "n_rows" if "n_rows" in offences.columns else F.lit(1).alias("n_rows"),
-        F.to_json(F.struct(*shown), {"ignoreNullFields": "false"}).alias("record"),
-    )
+def _offenders(rows: DataFrame, checks: Sequence[Check], findings: DataFrame) -> DataFrame:
+    """Each `row`, as a struct, with every finding of the checks that it has a part in."""
+    sighted = rows.select(F.struct("*").alias("row"), F.inline(F.array(*map(_sighting, checks))))
+    return lookup(sighted.filter(F.isnotnull("check")), findings, ["check", "digest"], "inner", nulls_match=True)
+
+
+def _shown(columns: Sequence[str]) -> Column:
+    """These columns of an offender's row, in the one shape that all checks share."""
+    cells = {name: F.col("row")[name].alias(name) for name in columns}
+    labels = (cells.get(name, F.lit(None)).cast(TEXT).alias(name) for name in ("place_id", "restaurant_name"))
+    return F.struct(*labels, F.to_json(F.struct(*cells.values()), {"ignoreNullFields": "false"}).alias("record"))
+
+
+def _table_failures(rows: DataFrame, checks: Sequence[Check], findings: DataFrame) -> Iterator[DataFrame]:
+    """One scan fetches the offending rows, and one a row for each offending value."""
+    if by_row := [check for check in checks if check.kind in (*ROW_KINDS, "relationship")]:
+        shown = _shown(rows.columns).alias("shown")
+        yield _offenders(rows, by_row, findings).select("check", F.lit(1).alias("n_rows"), shown)
+    if by_value := [check for check in checks if check.kind in VALUE_KINDS]:
+        shown = F.coalesce(*(F.when(F.col("check") == check.name, _shown(check.columns)) for check in by_value))
+        values = _offenders(rows, by_value, findings).select("check", "digest", "n_rows", shown.alias("shown"))
+        yield values.dropDuplicates(["check", "digest"])
 
 
 def failures(tables: Tables, suite: Sequence[Check]) -> DataFrame:
-    """One row per failure that `quality_report` counts, with the offending row or value as JSON."""
-    offences, mistyped = list(_offending_rows(tables, suite)), []
-    for check in suite:
-        rows, name = tables[check.table], F.lit(check.name)
-        if check.kind == "relationship":
-            offences.append(_orphans(rows, check, tables).withColumn("check", name))
-        elif check.kind in VALUE_KINDS:
-            offences.append(_offending_values(rows, check).withColumn("check", name))
-        elif _is_mistyped(rows, check):
-            mistyped.append({"check": check.name, "n_rows": 1, "record": rows.schema[check.column].json()})
-    found = union_batches([settings_table(_session(tables), mistyped, FAILURE), *map(_as_failures, offences)])
-    return found.select(*_name_parts(), *FAILURE.names)
+    """One row per failure that `quality_report` counts, with the offending row or value as JSON.
+
+    Failures are found by their digests first, and only the offenders' contents are then fetched.
+    """
+    suite = _named_once(suite)
+    findings = broadcast_if_small(checkpoint(_findings(tables, suite)))
+    mistyped = (
+        {"check": check.name, "n_rows": 1, "record": tables[check.table].schema[check.column].json()}
+        for check in suite
+        if _is_mistyped(tables[check.table], check)
+    )
+    fetched = (
+        found.select("check", "n_rows", "shown.*")
+        for table, rows in tables.items()
+        for found in _table_failures(rows, [check for check in suite if check.table == table], findings)
+    )
+    listed = union_batches([settings_table(_session(tables), mistyped, FAILURE), *fetched])
+    return listed.select(*_name_parts(), *FAILURE.names)
 
 
 def report_from_failures(found: DataFrame, suite: Sequence[Check]) -> DataFrame:
     """The quality report, counted from stored `failures` instead of from the tables again."""
     counts = found.select("check", F.lit(1).alias("failures"))
-    return _report(found.sparkSession, {check.name: 0 for check in suite}, [counts])
+    return _report({check.name: 0 for check in suite}, counts)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import RLock
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,9 @@ SEVERITIES = ("warn", "error")
 
 Severity = Literal["warn", "error"]
 
+# A session has one set of view names. Hold this from exposing a warehouse until its names have been resolved.
+VIEW_LOCK = RLock()
+
 
 class ChecksFailed(RuntimeError):
     """Data checks failed while their severity was `error`."""
@@ -41,9 +45,10 @@ def _staged(warehouse: Warehouse, profile: Profile) -> dict[str, DataFrame]:
     }
 
 
-def _expose(models: Tables, profile: Profile) -> Tables:
-    for name, rows in models.items():
-        rows.createOrReplaceTempView(name + profile.suffix)
+def _expose(models: Tables, profile: Profile = LENIENT) -> Tables:
+    with VIEW_LOCK:
+        for name, rows in models.items():
+            rows.createOrReplaceTempView(f"`{name}{profile.suffix}`")
     return models
 
 
@@ -62,11 +67,25 @@ def open_models(warehouse: Warehouse, profile: Profile = LENIENT) -> Tables:
     return _expose({**_staged(warehouse, profile), MART: warehouse.read(MART + profile.suffix)}, profile)
 
 
+def open_tables(warehouse: Warehouse, profile: Profile = LENIENT) -> dict[str, str]:
+    """Expose every table of the warehouse to SQL by its name, and the staging models whose raw table is there.
+
+    Returns the names, each with its kind: `table` or `view`. Nothing is written.
+    """
+    kinds = dict.fromkeys([*warehouse.input_names(), *warehouse.table_names()], "table")
+    _expose({name: warehouse.read(name) for name in kinds})
+    for entity, stage in (("restaurants", staging.stg_restaurants), ("reviews", staging.stg_reviews)):
+        if f"raw_{entity}" in kinds:
+            _expose({f"stg_{entity}": stage(warehouse.read(f"raw_{entity}"), profile)}, profile)
+            kinds[f"stg_{entity}{profile.suffix}"] = "view"
+    return kinds
+
+
 def tables_for(warehouse: Warehouse, suite: Sequence[Check], profile: Profile = LENIENT) -> Tables:
-    """The built models and stored or input tables that a suite refers to, by name."""
+    """The built models and stored or input tables that a suite refers to, by name and in their actual types."""
     names = dict.fromkeys(name for check in suite for name in check.tables)
     models = open_models(warehouse, profile) if names.keys() & {"stg_restaurants", "stg_reviews", MART} else {}
-    return {name: models[name] if name in models else warehouse.read(name) for name in names}
+    return {name: models[name] if name in models else warehouse.read(name, as_found=True) for name in names}
 
 
 def store_failures(warehouse: Warehouse, tables: Tables, suite: Sequence[Check] = WAREHOUSE_CHECKS) -> DataFrame:

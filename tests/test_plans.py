@@ -5,8 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from platewise.operators import keyed
+from platewise.operators import history, keyed, suites
+from platewise.operators.declared_checks import WAREHOUSE_CHECKS
+from platewise.plans.build import build_models
 from platewise.queries import collection, dashboard, reviews, scorecards
+from platewise.sources.tables import read_table
+from platewise.sources.warehouse import Warehouse
 from tests.support import plan_of
 
 
@@ -47,6 +51,19 @@ def test_bodies_are_parsed_once(spark, data_dir):
     assert plan_of(collection.select_standard_hits(spark, data_dir)).count("from_json") == 1
 
 
+@pytest.mark.parametrize(("evaluate", "scans"), [(suites.quality_report, 1), (suites.failures, 2)])
+def test_checks_scan_the_reviews_seldom_and_never_shuffle_by_their_text(spark, data_dir, configure, evaluate, scans):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = plan_of(evaluate(build_models(Warehouse(spark, data_dir=data_dir)), WAREHOUSE_CHECKS))
+    assert plan.count("raw_reviews.parquet") == scans
+    assert not re.search("hashpartitioning.*text", plan)
+
+
+@pytest.mark.parametrize(("report", "shuffles"), [(history.restaurant_history, 2), (history.snapshot_changes, 6)])
+def test_histories_take_few_shuffles(spark, data_dir, report, shuffles):
+    assert plan_of(report(read_table(spark, data_dir, "restaurant_snapshots"))).count("Exchange") <= shuffles
+
+
 def test_text_is_tokenized_once_for_keywords(spark, data_dir):
     assert plan_of(reviews.restaurant_keywords(spark, data_dir)).count("FileScan") == 1
 
