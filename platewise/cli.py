@@ -8,11 +8,12 @@ from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from platewise.functions.times import utc_now
-from platewise.operators import listing, mart, selection, staging, suites
+from platewise.functions.times import moment, utc_now
+from platewise.operators import listing, mart, selection, staging, suites, venues, work_list
 from platewise.operators.declared_checks import RAW_CHECKS, WAREHOUSE_CHECKS
-from platewise.plans import build, collect, dashboard, learn, load, merge, refresh
+from platewise.plans import build, collect, dashboard, incremental, inventory, learn, load, merge, refresh
 from platewise.queries.catalog import all_queries
 from platewise.schemas import SEARCH_STRATEGIES
 from platewise.session import build_session
@@ -33,10 +34,11 @@ STREAMS = {
     "hit-detail-pairs": ("api_responses", [responses.pair_hits_with_details]),
     "unique-reviews": ("raw_reviews", [reviews.pass_unique_reviews, reviews.set_invalid_reviews_aside]),
     "scorecard": ("raw_reviews", [reviews.track_scorecard]),
-    "weekly-sentiment": ("raw_reviews", [reviews.track_weekly_sentiment]),
+    "weekly-sentiment": ("raw_reviews", [reviews.track_weekly_sentiment, reviews.set_undated_reviews_aside]),
     "rating-drops": ("restaurant_snapshots", [snapshots.track_rating_drops]),
     "arrivals": ("snapshot_files", [snapshots.refresh_on_arrival]),
 }
+COLLECTORS = ("standard", "diverse", "business")
 REVIEW_MODELS = {
     "sentiment": learn.train_sentiment,
     "ratings": learn.train_rating_predictor,
@@ -49,6 +51,10 @@ ARGUMENTS = {
     "--warehouse": {"required": True, "help": "folder for stored tables, snapshots and stream checkpoints"},
     "--files": {"help": "root of the data folders; without it, the snapshot_files table is unpacked"},
     "--destination": {"help": "file-system address to publish to; without it, nothing is published"},
+    "--collectors": {"nargs": "+", "choices": COLLECTORS, "default": COLLECTORS, "help": "whose runs to collect"},
+    "--city": {"help": "only the runs of this city"},
+    "--since": {"type": datetime.fromisoformat, "help": "only the runs stamped at this time in UTC or later"},
+    "--until": {"type": datetime.fromisoformat, "help": "only the runs stamped before this time in UTC"},
     "--cap": {"type": int, "default": selection.STANDARD_CAP, "help": "most places per standard run"},
     "--keep": {"type": int, "default": selection.BUSINESSES_KEPT, "help": "businesses per run, 50 at most"},
     "--strategies": {"help": "JSON file of search strategies; without it, the search_strategies table"},
@@ -69,10 +75,11 @@ ARGUMENTS = {
     "model": {"choices": [*REVIEW_MODELS, "segments"]},
     "query": {"choices": all_queries(), "metavar": "query", "help": "one of: %(choices)s"},
     "report": {"help": "new folder for the CSV report"},
-    "statement": {"help": "a query over stg_restaurants, stg_reviews and mart_top_restaurants"},
+    "statement": {"help": "a query over the names that the command 'tables' lists"},
     "stream": {"choices": STREAMS},
 }
 STORE = ("--warehouse", "--data-dir")
+SCOPE = ("--city", "--since", "--until")
 FILTERS = ("--category", "--tier", "--min-rating", "--search")
 
 Command = Callable[[Namespace, Warehouse], None]
@@ -99,6 +106,25 @@ def _input(given: Namespace, warehouse: Warehouse, name: str) -> DataFrame:
     return read_table(warehouse.spark, _data_dir(given), name)
 
 
+def _responses(given: Namespace, warehouse: Warehouse) -> DataFrame:
+    """The landed responses of the runs in the chosen city and period."""
+    landed = _input(given, warehouse, "api_responses")
+    if given.city is not None:
+        landed = landed.filter(F.col("city") == given.city)
+    if given.since:
+        landed = landed.filter(F.col("snapshot_ts") >= moment(given.since))
+    if given.until:
+        landed = landed.filter(F.col("snapshot_ts") < moment(given.until))
+    return landed
+
+
+def _strategies(given: Namespace, warehouse: Warehouse) -> DataFrame:
+    if given.strategies:
+        listed = json.loads(Path(given.strategies).read_text(encoding="utf-8"))
+        return settings_table(warehouse.spark, listed, SEARCH_STRATEGIES)
+    return _input(given, warehouse, "search_strategies")
+
+
 def _listing(given: Namespace, warehouse: Warehouse) -> DataFrame:
     if given.files:
         return folders.list_files(warehouse.spark, given.files)
@@ -110,41 +136,54 @@ def _filters(given: Namespace) -> listing.Filters:
     return listing.Filters(given.category, given.tier, given.min_rating, given.search)
 
 
-def _deliver(rows: DataFrame, output: str | None) -> None:
+def _deliver(rows: DataFrame, output: str | None, rows_shown: int = 20) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        rows.show(truncate=60)
+        rows.show(rows_shown, truncate=60)
+
+
+@command("collect", *STORE, *SCOPE, "--collectors", "--cap", "--strategies", "--keep", "--destination")
+def _collect(given: Namespace, warehouse: Warehouse) -> None:
+    """Write the snapshots of the runs that are new or have new responses, and record them as finished."""
+    recipes = {
+        "standard": lambda: incremental.standard(given.cap),
+        "diverse": lambda: incremental.diverse(_strategies(given, warehouse)),
+        "business": lambda: incremental.business(given.keep),
+    }
+    chosen = [make() for name, make in recipes.items() if name in given.collectors]
+    incremental.collect_new_runs(_responses(given, warehouse), chosen, warehouse, given.destination)
 
 
-@command("collect-standard", *STORE, "--cap", "--destination")
+@command("collect-standard", *STORE, *SCOPE, "--cap", "--destination")
 def _collect_standard(given: Namespace, warehouse: Warehouse) -> None:
-    """Turn the standard runs' responses into CSV snapshots."""
-    collect.collect_standard(_input(given, warehouse, "api_responses"), warehouse, given.cap, given.destination)
+    """Turn the standard runs' responses into CSV snapshots, whether or not that was done before."""
+    collect.collect_standard(_responses(given, warehouse), warehouse, given.cap, given.destination)
 
 
-@command("collect-diverse", *STORE, "--strategies", "--destination")
+@command("collect-diverse", *STORE, *SCOPE, "--strategies", "--destination")
 def _collect_diverse(given: Namespace, warehouse: Warehouse) -> None:
-    """Turn the diverse runs' responses into CSV snapshots and diversity reports."""
-    if given.strategies:
-        listed = json.loads(Path(given.strategies).read_text(encoding="utf-8"))
-        strategies = settings_table(warehouse.spark, listed, SEARCH_STRATEGIES)
-    else:
-        strategies = _input(given, warehouse, "search_strategies")
-    collect.collect_diverse(_input(given, warehouse, "api_responses"), strategies, warehouse, given.destination)
+    """Turn the diverse runs' responses into CSV snapshots and a diversity report."""
+    collect.collect_diverse(_responses(given, warehouse), _strategies(given, warehouse), warehouse, given.destination)
 
 
-@command("collect-businesses", *STORE, "--keep", "--destination")
+@command("collect-businesses", *STORE, *SCOPE, "--keep", "--destination")
 def _collect_businesses(given: Namespace, warehouse: Warehouse) -> None:
     """Turn the second source's responses into CSV snapshots."""
-    landed = _input(given, warehouse, "api_responses")
-    collect.collect_businesses(landed, warehouse, given.keep, given.destination)
+    collect.collect_businesses(_responses(given, warehouse), warehouse, given.keep, given.destination)
+
 
+@command("outstanding", *STORE, *SCOPE, "--cap", "--strategies", "--keep")
+def _outstanding(given: Namespace, warehouse: Warehouse) -> None:
+    """Store the requests that runs still need, as the fetcher's work list."""
+    inputs = _responses(given, warehouse), _strategies(given, warehouse)
+    warehouse.replace("outstanding_requests", work_list.outstanding_requests(*inputs, given.cap, given.keep))
 
-@command("export-bundles", *STORE, "--cap", "--keep", "--destination")
+
+@command("export-bundles", *STORE, *SCOPE, "--cap", "--keep", "--destination")
 def _export_bundles(given: Namespace, warehouse: Warehouse) -> None:
     """Write one nested JSON document per run."""
-    landed = _input(given, warehouse, "api_responses")
+    landed = _responses(given, warehouse)
     summary = collect.export_json_bundles(landed, warehouse, given.destination, given.cap, given.keep)
     warehouse.replace("bundle_summary", summary)
 
@@ -186,6 +225,13 @@ def _build(given: Namespace, warehouse: Warehouse) -> None:
     build.build_models(warehouse, given.profile)
 
 
+@command("venues", *STORE)
+def _venues(given: Namespace, warehouse: Warehouse) -> None:
+    """Rebuild the scorecard in which each venue of both sources appears once."""
+    raw = map(warehouse.read, ("raw_restaurants", "raw_reviews", "raw_businesses", "raw_business_reviews"))
+    warehouse.replace("venue_scorecard", venues.venue_scorecard(*raw))
+
+
 @command("check", *STORE, "--profile", "--suite", "--severity")
 def _check(given: Namespace, warehouse: Warehouse) -> None:
     """Run data checks, and store their report and violations."""
@@ -200,10 +246,10 @@ def _rebuild(given: Namespace, warehouse: Warehouse) -> None:
     refresh.rebuild_warehouse(_listing(given, warehouse), warehouse, given.now, given.profile)
 
 
-@command("daily", *STORE, "--cap", "--destination", "--profile", "--now")
+@command("daily", *STORE, *SCOPE, "--cap", "--destination", "--profile", "--now")
 def _daily(given: Namespace, warehouse: Warehouse) -> None:
-    """Collect, load, build, and check with warnings."""
-    landed = _input(given, warehouse, "api_responses")
+    """Collect the new standard runs, load, build, and check with warnings."""
+    landed = _responses(given, warehouse)
     refresh.daily_refresh(landed, warehouse, given.now, given.cap, given.destination, given.profile)
 
 
@@ -249,11 +295,17 @@ def _train(given: Namespace, warehouse: Warehouse) -> None:
 
 @command("sql", "statement", *STORE, "--profile", "--output")
 def _sql(given: Namespace, warehouse: Warehouse) -> None:
-    """Query the built models in Spark SQL."""
-    build.open_models(warehouse, given.profile)
+    """Query any stored table and the staging models in Spark SQL."""
+    build.open_tables(warehouse, given.profile)
     _deliver(warehouse.spark.sql(given.statement), given.output)
 
 
+@command("tables", "--warehouse", "--output")
+def _tables(given: Namespace, warehouse: Warehouse) -> None:
+    """List what SQL can query, with each table's rows and places."""
+    _deliver(inventory.reconcile(warehouse.spark, warehouse.root), given.output, rows_shown=1000)
+
+
 @command("query", "query", "--data-dir", "--output")
 def _query(given: Namespace, warehouse: Warehouse) -> None:
     """Run a ready-made query over a data folder."""

@@ -87,25 +87,30 @@ def review_totals(reviews: DataFrame) -> DataFrame:
     )
 
 
-def match_reviews(listings: DataFrame, totals: DataFrame, how: str = "left") -> DataFrame:
-    """Give distinct listings their review volume, sentiment shares, detail share and topic mentions.
-
-    Every pair of a listing row and a review counts, so a listing's counts are multiplied by its copies.
-    """
-    reviews, copies = F.col("reviews"), F.col("copies")
+def review_figures(copies: Column | int = 1) -> list[Column]:
+    """Review volume, sentiment shares, detail share and topic mentions, from `review_totals` that may be null."""
+    reviews = F.col("reviews")
 
     def share(name: str) -> Column:
         return round_half_away(safe_percent(F.col(name), reviews), 1)
 
-    return lookup(listings, totals, MATCH_KEY, how, nulls_match=True).select(
-        *LISTING_COLUMNS,
+    return [
         or_default(reviews * copies, 0).alias("reviews_collected"),
         round_half_away(F.col("stars") / reviews, 2).alias("avg_review_rating"),
         share("positive").alias("positive_sentiment_pct"),
         share("negative").alias("negative_sentiment_pct"),
         share("detailed").alias("detailed_reviews_pct"),
         *(or_default(F.col(name) * copies, 0).alias(name) for name in FLAG_COUNTS),
-    )
+    ]
+
+
+def match_reviews(listings: DataFrame, totals: DataFrame, how: str = "left") -> DataFrame:
+    """Give distinct listings the figures of their reviews.
+
+    Every pair of a listing row and a review counts, so a listing's counts are multiplied by its copies.
+    """
+    matched = lookup(listings, totals, MATCH_KEY, how, nulls_match=True)
+    return matched.select(*LISTING_COLUMNS, *review_figures(F.col("copies")))
 
 
 def review_metrics(restaurants: DataFrame, reviews: DataFrame) -> DataFrame:

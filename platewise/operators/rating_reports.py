@@ -137,3 +137,30 @@ def diversity_summary(restaurants: DataFrame, scope: Sequence[str] = ("city",))
         (F.max(rating) - F.min(rating)).alias("rating_range"),
         F.count_distinct(F.struct("search_strategy")).alias("strategies"),
     )
+
+
+def run_diversity(restaurants: DataFrame) -> DataFrame:
+    """Each run's rating diversity in three sections: its `summary`, each `strategy` and each `rating`."""
+    run, rating = ["city", "snapshot_ts"], F.col("stars")
+    by_strategy, by_rating = F.grouping("search_strategy") == 0, F.grouping("rating") == 0
+    whole_run = ~by_strategy & ~by_rating
+    spread = {
+        "min_rating": F.min(rating),
+        "max_rating": F.max(rating),
+        "rating_range": F.max(rating) - F.min(rating),
+        "strategies": F.count_distinct(F.struct("strategy")),
+    }
+    known = nan_to_null(F.col("rating"))
+    return (
+        restaurants.withColumns({"rating": known, "stars": known, "strategy": F.col("search_strategy")})
+        .groupingSets([run, [*run, "search_strategy"], [*run, "rating"]], *run, "search_strategy", "rating")
+        .agg(
+            F.when(by_strategy, "strategy").when(by_rating, "rating").otherwise("summary").alias("section"),
+            F.count("*").alias("restaurants"),
+            F.count(rating).alias("rated_restaurants"),
+            F.when(whole_run, F.avg(rating)).when(by_strategy, rounded_mean(rating, 2)).alias("avg_rating"),
+            *(F.when(whole_run, figure).alias(name) for name, figure in spread.items()),
+        )
+        .filter((F.col("section") != "rating") | F.isnotnull("rating"))
+        .select(*run, "section", "search_strategy", "rating", "restaurants", "rated_restaurants", "avg_rating", *spread)
+    )

@@ -1,7 +1,7 @@
-"""Collection jobs: from landed responses to CSV snapshots and JSON bundles, for all runs at once."""
+"""Collection jobs: from landed responses to CSV snapshots and JSON bundles, for all the given runs at once."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -17,7 +17,7 @@ from platewise.session import side_by_side
 from platewise.sources import json_bundles
 from platewise.sources.csv_snapshots import write_snapshot_csv
 from platewise.sources.folders import ENTITIES
-from platewise.sources.responses import rejected_responses
+from platewise.sources.responses import judge_once, rejected_responses
 from platewise.sources.warehouse import Warehouse
 
 # The prefix under which each source's files are kept and published.
@@ -36,6 +36,7 @@ class Collector:
     reviews: Callable[[DataFrame], DataFrame]
     order: tuple[str, ...] = ("seq",)
     city: str = "city"
+    endpoints: tuple[str, ...] = ("place_search", "place_details")
 
 
 STANDARD = Collector(
@@ -60,19 +61,36 @@ BUSINESS = Collector(
     restaurants=flatten.flatten_businesses,
     reviews=flatten.flatten_business_reviews,
     city="run_city",
+    endpoints=("business_search", "business_reviews"),
 )
 
 
 @dataclass(frozen=True)
 class Collection:
-    """The flat rows of a collection, and the data folders that hold its snapshots."""
+    """The stored places that a collector has kept, and the data folders that hold its snapshots."""
 
-    restaurants: DataFrame
-    reviews: DataFrame
+    collector: Collector
+    kept: DataFrame
     folder: str
 
+    @property
+    def restaurants(self) -> DataFrame:
+        """The flat rows of the restaurant snapshots."""
+        return self.collector.restaurants(self.kept)
 
-def _targets(warehouse: Warehouse, prefix: str, destination: str | None) -> list[str]:
+    @property
+    def reviews(self) -> DataFrame:
+        """The flat rows of the review snapshots."""
+        return self.collector.reviews(self.kept)
+
+    def write(self, entity: str, root: str) -> None:
+        """Write every run's snapshot of the `restaurants` or the `reviews` under `root`."""
+        collector = self.collector
+        order = (*collector.order, "review_pos") if entity == "reviews" else collector.order
+        write_snapshot_csv(getattr(self, entity), root, entity, collector.family, collector.city, order)
+
+
+def targets(warehouse: Warehouse, prefix: str, destination: str | None) -> list[str]:
     """Files always go to the warehouse, and are published only if a destination is set."""
     published = [f"{destination.rstrip('/')}/{prefix}"] if destination else []
     return [warehouse.folder(prefix), *published]
@@ -81,28 +99,22 @@ def _targets(warehouse: Warehouse, prefix: str, destination: str | None) -> list
 def _collect(
     collector: Collector,
     responses: DataFrame,
-    kept: DataFrame,
+    select: Callable[[DataFrame], DataFrame],
     warehouse: Warehouse,
     destination: str | None,
     entities: Sequence[str],
 ) -> Collection:
-    """Set rejected responses aside and store the kept places, then write every snapshot from those."""
-    spark = warehouse.spark
-    rejected = rejected_responses(enrichment.of_collector(responses, collector.name))
-    stored, _ = side_by_side(
-        spark,
-        partial(warehouse.replace, f"{collector.name}_collected", kept),
-        partial(warehouse.replace, f"{collector.name}_rejected_responses", rejected),
+    """Parse each body once, set the rejects aside, store the places that `select` keeps, and write their snapshots."""
+    judged = judge_once(enrichment.of_collector(responses, collector.name), collector.endpoints)
+    kept, _ = side_by_side(
+        warehouse.spark,
+        partial(warehouse.replace, f"{collector.name}_collected", select(judged)),
+        partial(warehouse.replace, f"{collector.name}_rejected_responses", rejected_responses(judged)),
     )
-    targets = _targets(warehouse, collector.prefix, destination)
-    collection = Collection(collector.restaurants(stored), collector.reviews(stored), targets[0])
-
-    def write(entity: str, target: str) -> None:
-        order = (*collector.order, "review_pos") if entity == "reviews" else collector.order
-        write_snapshot_csv(getattr(collection, entity), target, entity, collector.family, collector.city, order)
-
+    roots = targets(warehouse, collector.prefix, destination)
+    collection = Collection(collector, kept, roots[0])
     for entity in entities:
-        side_by_side(spark, *(partial(write, entity, target) for target in targets))
+        side_by_side(warehouse.spark, *(partial(collection.write, entity, root) for root in roots))
     return collection
 
 
@@ -114,8 +126,8 @@ def collect_standard(
     entities: Sequence[str] = ENTITIES,
 ) -> Collection:
     """Write the snapshots of every standard run, with at most `cap` places each."""
-    places = enrichment.standard_places(responses, cap)
-    return _collect(STANDARD, responses, places, warehouse, destination, entities)
+    select = partial(enrichment.standard_places, cap=cap)
+    return _collect(STANDARD, responses, select, warehouse, destination, entities)
 
 
 def collect_diverse(
@@ -125,16 +137,11 @@ def collect_diverse(
     destination: str | None = None,
     entities: Sequence[str] = ENTITIES,
 ) -> Collection:
-    """Write the snapshots of every diverse run. With the restaurants go three reports on their diversity."""
-    places = enrichment.diverse_places(responses, strategies)
-    collection = _collect(DIVERSE, responses, places, warehouse, destination, entities)
+    """Write the snapshots of every diverse run. With the restaurants goes a report on their diversity."""
+    select = partial(enrichment.diverse_places, strategies=strategies)
+    collection = _collect(DIVERSE, responses, select, warehouse, destination, entities)
     if "restaurants" in entities:
-        run = ("city", "snapshot_ts")
-        warehouse.replace_all(
-            run_diversity=rating_reports.diversity_summary(collection.restaurants, run),
-            run_strategy_stats=rating_reports.strategy_stats(collection.restaurants, run),
-            run_rating_distribution=rating_reports.restaurant_rating_distribution(collection.restaurants, run),
-        )
+        warehouse.replace("run_diversity", rating_reports.run_diversity(collection.restaurants))
     return collection
 
 
@@ -145,9 +152,14 @@ def collect_businesses(
     destination: str | None = None,
     entities: Sequence[str] = ENTITIES,
 ) -> Collection:
-    """Write the snapshots of every run against the second source, with its `keep` best businesses."""
-    businesses = enrichment.reviewed_businesses(responses, keep)
-    return _collect(BUSINESS, responses, businesses, warehouse, destination, entities)
+    """Write the snapshots of every run against the second source, with its `keep` best businesses.
+
+    Reviews come from requests of their own, which are not parsed unless they are among the `entities`.
+    """
+    collector, select = BUSINESS, enrichment.reviewed_businesses
+    if "reviews" not in entities:
+        collector, select = replace(BUSINESS, endpoints=("business_search",)), enrichment.kept_businesses
+    return _collect(collector, responses, partial(select, count=keep), warehouse, destination, entities)
 
 
 def export_json_bundles(
@@ -160,7 +172,7 @@ def export_json_bundles(
     """Write one JSON document per standard and business run, and summarize the documents as read back."""
 
     def export(collector: Collector, bundles: DataFrame, schema: StructType) -> DataFrame:
-        folder, *published = _targets(warehouse, collector.prefix, destination)
+        folder, *published = targets(warehouse, collector.prefix, destination)
         json_bundles.write_json_bundles(bundles, folder)
         written = json_bundles.read_json_bundles(warehouse.spark, folder, schema)
         for target in published:

@@ -4,6 +4,7 @@ An error in a step ends the run before the next step changes anything, and is ra
 recorded. Every step replaces what it writes, so a run that was stopped can simply be started again.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -15,14 +16,18 @@ from platewise.operators.declared_checks import WAREHOUSE_CHECKS
 from platewise.operators.selection import STANDARD_CAP
 from platewise.operators.staging import LENIENT, Profile
 from platewise.operators.suites import Check
+from platewise.plans import incremental
 from platewise.plans.build import MART, build_models, run_checks
-from platewise.plans.collect import collect_standard
+from platewise.plans.collect import STANDARD
 from platewise.plans.load import load_snapshots
 from platewise.plans.run_record import RunRecord, Step
 from platewise.sources import folders
-from platewise.sources.storage import checkpoint
 from platewise.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+CITIES_NAMED_IN_LOG = 20
+
 
 def _warn_if_any(step: Step, findings: int) -> None:
     step.amount, step.status = findings, "warning" if findings else "success"
@@ -58,19 +63,24 @@ def daily_refresh(
     profile: Profile = LENIENT,
     allow_empty: bool = False,
 ) -> RunRecord:
-    """Collect the standard runs, load each city's latest one, rebuild the mart and check it.
+    """Collect the standard runs that are new or changed, load each city's latest one, rebuild the mart and check it.
 
-    Failing checks and stale cities are warnings.
+    What is loaded follows from the record of finished runs, not from what lies in the folders. Failing checks are
+    warnings, and so are cities whose last snapshot is stamped over a day ago; the table `freshness` names them all.
     """
     with RunRecord(warehouse, "daily", ["collect", "load", "build", "test", "freshness"]) as run:
         with run.step("collect") as step:
-            collection = collect_standard(responses, warehouse, cap, destination)
-            step.amount = collection.restaurants.count()
-            listing = checkpoint(folders.list_files(warehouse.spark, collection.folder))
-        _load_build_and_check(run, folders.latest_run(listing), warehouse, now, profile, allow_empty)
+            collected = incremental.collect_new_runs(responses, [incremental.standard(cap)], warehouse, destination)
+            step.amount = collected.agg(F.sum("restaurants")).first()[0] or 0
+        manifest = incremental.current_snapshots(warehouse, STANDARD)
+        _load_build_and_check(run, folders.latest_run(manifest), warehouse, now, profile, allow_empty)
         with run.step("freshness", advisory=True) as step:
-            freshness = warehouse.replace("freshness", quality.check_freshness(listing, now))
-            _warn_if_any(step, freshness.filter(F.col("status") == "warning").count())
+            freshness = warehouse.replace("freshness", quality.check_freshness(manifest, now))
+            stale = freshness.filter(F.col("status") == "warning")
+            _warn_if_any(step, stale.count())
+            if step.amount:
+                names = ", ".join(row.city for row in stale.orderBy("city").take(CITIES_NAMED_IN_LOG))
+                log.warning("%d cities have no recent snapshot, among them: %s", step.amount, names)
     return run
 
 

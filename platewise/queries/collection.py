@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators import enrichment, flatten, selection
-from platewise.plans import collect
+from platewise.operators import enrichment, flatten, rating_reports, selection, work_list
+from platewise.plans import collect, incremental
 from platewise.sources import responses as landed
-from platewise.sources.responses import ITEM_REQUEST, RUN, SEARCH_PAGE
+from platewise.sources.responses import HIT_SUMMARIES, ITEM_REQUEST, RUN, SEARCH_PAGE
 from platewise.sources.tables import read_table
 from platewise.sources.warehouse import Warehouse
 
@@ -21,6 +21,15 @@ def _with_strategies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return _responses(spark, data_dir), read_table(spark, data_dir, "search_strategies")
 
 
+def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses, parsed only as far as selecting and showing hits takes."""
+    return landed.judge(_responses(spark, data_dir), ["place_search"], HIT_SUMMARIES)
+
+
+def _sampled_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.diverse_hits(_searches(spark, data_dir), read_table(spark, data_dir, "search_strategies"))
+
+
 def _fields(parent: str, *names: str) -> list[str]:
     return [f"{parent}.{name}" for name in names]
 
@@ -71,20 +80,20 @@ def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def followed_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result pages that paging reaches: consecutive, successful, announced by a token, six at most."""
-    pages = enrichment.followed_pages(_responses(spark, data_dir))
+    pages = enrichment.followed_pages(_searches(spark, data_dir))
     return pages.select("city", "snapshot_ts", "query_idx", "page", "response_id", "hits", "has_next")
 
 
 def select_standard_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits that each standard run keeps: new to the run, within its cap, and with an id."""
-    hits = enrichment.standard_hits(enrichment.followed_pages(_responses(spark, data_dir)))
+    hits = enrichment.standard_hits(enrichment.followed_pages(_searches(spark, data_dir)))
     shown = _fields("place", "place_id", "name", "rating")
     return hits.select("city", "snapshot_ts", "seq", *selection.ARRIVAL, *shown)
 
 
 def quota_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits with which each diverse run fills its strategies' quotas."""
-    return enrichment.diverse_hits(*_with_strategies(spark, data_dir)).select(
+    return _sampled_hits(spark, data_dir).select(
         "city",
         "snapshot_ts",
         "query_idx",
@@ -97,7 +106,7 @@ def quota_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three places that each strategy accepted in each run."""
-    return selection.preview_hits(enrichment.diverse_hits(*_with_strategies(spark, data_dir)))
+    return selection.preview_hits(_sampled_hits(spark, data_dir))
 
 
 def collection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,3 +153,22 @@ def collect_business_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_json_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one nested JSON document per run, and summarize the documents as read back."""
     return collect.export_json_bundles(_responses(spark, data_dir), Warehouse(spark))
+
+
+def collect_new_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect in two instalments by time of arrival, each time only the changed runs; return the record of runs."""
+    responses, strategies = _with_strategies(spark, data_dir)
+    recipes = [incremental.standard(), incremental.diverse(strategies), incremental.business()]
+    return incremental.catch_up(responses, recipes, Warehouse(spark), batches=2).drop("settings")
+
+
+def outstanding_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fetcher's work list: the requests that runs need, but that failed or never landed."""
+    requests = work_list.outstanding_requests(*_with_strategies(spark, data_dir))
+    return Warehouse(spark).replace("outstanding_requests", requests)
+
+
+def run_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How widely the ratings of every diverse run are spread: overall, per strategy and per rating."""
+    places = enrichment.diverse_places(*_with_strategies(spark, data_dir))
+    return rating_reports.run_diversity(flatten.flatten_diverse_places(places))

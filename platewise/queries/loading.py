@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators import quality
-from platewise.plans import collect, load, refresh
+from platewise.plans import collect, inventory, load, refresh
 from platewise.plans.build import MART
 from platewise.queries import AS_OF
 from platewise.schemas import RAW_REVIEWS
@@ -80,3 +80,11 @@ def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_tables(spark, data_dir, "raw_restaurants", "raw_reviews")
     run = refresh.gated_refresh(*raw, Warehouse(spark))
     return run.rows().select("step_no", "step", "status", "amount", "overall_status", "duration_seconds")
+
+
+def query_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a warehouse by batch jobs and streams, open it anew, and count each table's rows and places in SQL."""
+    warehouse = Warehouse(spark)
+    names = ("raw_restaurants", "raw_reviews", "restaurant_snapshots", "function_invocations")
+    inventory.stock_warehouse(*read_tables(spark, data_dir, *names), warehouse)
+    return inventory.reconcile(spark, warehouse.root, inventory.PUBLISHED)

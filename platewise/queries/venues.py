@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.operators import linking, neighbours
+from platewise.operators import linking, neighbours, venues
 from platewise.sources.tables import read_table, read_tables
+from platewise.sources.warehouse import Warehouse
 
 
 def nearby_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +30,9 @@ def match_businesses_to_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ids of both sources, gathered by the venue that they stand for."""
     return linking.duplicate_listing_clusters(*read_tables(spark, data_dir, "raw_restaurants", "raw_businesses"))
+
+
+def venue_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one scored row per venue, from its listings and reviews in both sources."""
+    raw = read_tables(spark, data_dir, "raw_restaurants", "raw_reviews", "raw_businesses", "raw_business_reviews")
+    return Warehouse(spark).replace("venue_scorecard", venues.venue_scorecard(*raw))

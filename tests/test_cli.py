@@ -6,8 +6,9 @@ import pytest
 
 from platewise.cli import main
 from platewise.plans.build import MART
-from tests.samples import strategies
-from tests.support import values
+from platewise.plans.merge import merge_observations
+from tests.samples import observation, strategies
+from tests.support import make_table, values
 
 
 @pytest.fixture
@@ -52,6 +53,8 @@ def test_nothing_to_load_is_a_failure(run, tmp_path, command):
     ("words", "table"),
     [
         ("daily", MART),
+        ("outstanding", "outstanding_requests"),
+        ("venues", "venue_scorecard"),
         ("rebuild", MART),
         ("backfill", "review_history"),
         ("export-bundles", "bundle_summary"),
@@ -67,6 +70,22 @@ def test_command_fills_its_table(run, warehouse, words, table):
     assert warehouse.read(table).count() > 0
 
 
+def test_runs_outside_the_chosen_city_or_period_wait(run, warehouse):
+    assert run("collect", "--collectors", "business", "--city", "Nowhere") == 0
+    assert run("collect", "--collectors", "business", "--until", "2024-01-01") == 0
+    assert warehouse.read("collected_runs").isEmpty()
+    assert run("collect", "--collectors", "business", "--since", "2024-01-01") == 0
+    assert set(values(warehouse.read("collected_runs"), "collector")) == {"business"}
+
+
+def test_sql_sees_a_table_of_merged_batches(spark, run, warehouse, tmp_path):
+    for number in (1, 2):
+        merge_observations(make_table(spark, "restaurant_snapshots", [observation(number, day=number)]), warehouse)
+    assert run("sql", "SELECT * FROM current_restaurants", "--output", tmp_path / "answer") == 0
+    assert values(spark.read.parquet(str(tmp_path / "answer")), "observation_id") == [2]
+    assert main(["tables", "--warehouse", warehouse.root]) == 0
+
+
 def test_exports(run, tmp_path):
     assert run("export-listing", tmp_path / "report", "--search", "café") == 0
     assert run("publish", "restaurants", "--destination", tmp_path / "bucket", "--now", "2024-07-01") == 0

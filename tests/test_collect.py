@@ -92,7 +92,11 @@ def test_diverse_runs_get_tagged_snapshots_and_a_diversity_report(spark, respons
     (restaurant,) = csv_files_under(collection.folder)["Lyon/restaurants_diverse_20240310_023000.csv"]
     assert list(restaurant) == SNAPSHOT_LAYOUTS["restaurants", "diverse"]
     assert (restaurant["place_id"], restaurant["search_strategy"]) == ("a", "Strategy 0")
-    assert values(warehouse.read("run_diversity"), "snapshot_ts", "avg_rating", "strategies") == [(RUN_TIME, 4.5, 1)]
+    assert values(warehouse.read("run_diversity"), "snapshot_ts", "section", "rating", "avg_rating", "strategies") == [
+        (RUN_TIME, "rating", 4.5, None, None),
+        (RUN_TIME, "strategy", None, 4.5, None),
+        (RUN_TIME, "summary", None, 4.5, 1),
+    ]
 
 
 def test_json_bundles_are_nested_ordered_and_unescaped(responses, warehouse, tmp_path):

@@ -11,9 +11,10 @@ from platewise.operators import quality, staging, suites
 from platewise.operators.declared_checks import RAW_CHECKS, WAREHOUSE_CHECKS
 from platewise.operators.suites import Check
 from platewise.plans import build, load, refresh
+from platewise.queries import checks
 from platewise.sources import folders
 from tests.samples import NAN, NOW, details, listing, review, search, snapshot_file
-from tests.support import assert_same_rows, make_table, values
+from tests.support import assert_same_rows, make_table, values, write_rows
 
 PLANTED = [
     (Check("reviews", "not_null", "place_id"), 2),
@@ -47,6 +48,15 @@ def test_report_counts_the_planted_faults(tables):
     )
 
 
+def test_a_mistyped_input_file_fails_its_type_check(spark, tmp_path):
+    mistyped = make_table(spark, "raw_restaurants", [listing()]).withColumn("user_ratings_total", F.lit("many"))
+    mistyped.write.parquet(str(tmp_path / "raw_restaurants.parquet"))
+    for name in ("raw_reviews", "raw_businesses", "raw_business_reviews"):
+        write_rows(tmp_path / f"{name}.parquet", name, [])
+    failing = checks.raw_quality_report(spark, str(tmp_path)).filter("status = 'fail'")
+    assert values(failing, "check_name", "column_name", "failures") == [("integer_type", "user_ratings_total", 1)]
+
+
 def test_single_checks_return_the_violations(tables):
     listings, reviews = tables["listings"], tables["reviews"]
     assert values(quality.check_not_null(reviews, "place_id"), "rating") == [7, 7]
@@ -131,7 +141,7 @@ def test_a_daily_run_that_was_stopped_can_be_run_again(spark, warehouse, monkeyp
         refresh.daily_refresh(landed, warehouse, NOW)
     assert not warehouse.table(build.MART).exists()
 
-    run = refresh.daily_refresh(landed, warehouse, NOW.replace(year=2999))
+    run = refresh.daily_refresh(landed, warehouse, NOW)
 
     assert values(warehouse.read(build.MART), "place_id", "reviews_collected") == [("a", 1), ("b", 0)]
     assert steps(run.rows()) == [
