@@ -5,12 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators.keyed import latest, lookup
+from platewise.operators.keyed import broadcast_if_small, latest, lookup
 from platewise.sources.storage import literal_path
 
-# The most rows of a few short columns that are sent to every executor: some tens of megabytes.
-BROADCAST_ROWS = 500_000
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `documents`, `labels`, `benchmark` or `pages` from a data folder."""
@@ -35,11 +32,10 @@ def one_per_id(rows: DataFrame) -> DataFrame:
 def lookup_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a stored table of short columns. Null keys equal each other.
 
-    The table is counted first. Up to `BROADCAST_ROWS` it is broadcast, and `rows` stay where they are. Beyond that
+    The table is counted first. Up to a fixed size it is broadcast, and `rows` stay where they are. Beyond that
     both sides are shuffled, in a way that lets Spark split frequent keys. The result is the same.
     """
-    table = F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
-    return lookup(rows, table, keys, how, nulls_match=True)
+    return lookup(rows, broadcast_if_small(stored), keys, how, nulls_match=True)
 
 
 def packed(docs: DataFrame, *keys: Column) -> DataFrame:

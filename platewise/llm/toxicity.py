@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.arrays import HashIndex, combine, run_starts
-from platewise.llm.batches import Columns, as_lists, from_lists, map_texts, share_package, text_slices
+from platewise.llm.batches import Columns, as_lists, from_lists, map_texts, text_slices
 from platewise.llm.corpus import checksum, lookup_stored, texts_of
 from platewise.llm.words import ALPHANUMERIC, Words
+from platewise.session import share_package
 from platewise.sources.storage import checkpoint
 
 STEM_BYTES = (4, 6)

@@ -7,9 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from platewise.llm import corpus
 from platewise.llm.mixing import apply_mix, fit_budget, nearest_subset_sum, plan_mix, repeating_weights
 from platewise.llm.queries import source_mix
+from platewise.operators import keyed
 from tests.llm.support import by_id, table, with_clashing_columns
 
 
@@ -53,7 +53,7 @@ def test_targets_stop_at_the_limit_and_the_excess_is_shared_again(spark, monkeyp
     rest = sum(sizes["é"]) - 2 * (10 + 200 + 23)
     assert by_source(plan) == {"B": (30, 30), "a": (600, 600), None: (69, 69), "é": (rest, rest)}
     assert by_id(plan_mix(docs, weights, seed=1), "copies") != by_id(plan, "copies")
-    monkeypatch.setattr(corpus, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(keyed, "BROADCAST_ROWS", 0)
     assert by_id(plan_mix(docs.repartition(7), weights), "copies") == by_id(plan, "copies")
 
 
