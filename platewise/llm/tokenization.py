@@ -49,6 +49,8 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         gaps = np.flatnonzero((raw[:-1] == ord(" ")) | (raw[:-1] == ord("\n")))
         is_cut[gaps] = self._begins_word[raw[gaps + 1]]
+        # White space at the end of a text is not followed by the next text's first word.
+        is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 

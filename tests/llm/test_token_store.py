@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from platewise.llm.token_store import (
 from platewise.llm.tokenization import Encoder, default_tokenizer_file
 from tests.llm.support import ODD_TEXTS, by_id, documents, documents_with_ids, sample_column, with_clashing_columns
 
-PIECES = [*"  \n\n\t\r\x1c\x85\u00a0\u2003\u3000'aZ1.é日😀<", "'s", "'ll", "the", "<|endoftext|>"]
+PIECES = [*"  \n\n\t\r\x1c\x85\u00a0\u2003\u3000'aZ1.,!é日😀<", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +48,8 @@ def read_back(spark, path, **options) -> list[tuple]:
 
 
 @given(texts=st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=20).map("".join), max_size=4))
-@settings(max_examples=600, deadline=None, database=None)
+@example(texts=["\n\n", "a", "", "."])
+@settings(max_examples=2000, deadline=None, database=None)
 def test_encoding_by_pieces_gives_the_ids_of_whole_texts(both_encoders, texts):
     encoder, library = both_encoders
     ids, sizes = encoder.encode(pa.array(texts, pa.string()))
