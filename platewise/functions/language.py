@@ -1,8 +1,13 @@
 """Cutting review text in English, French, German and Japanese into what models learn from."""
 
+from functools import cache
+
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NEGATED = "not_"
+
 # Words that turn the meaning of the next word around, and words that may stand in between.
 NEGATIONS = "not no never hardly without pas jamais guère sans nicht nie kein keine keinen ohne".split()
 SOFTENERS = (
@@ -10,14 +15,31 @@ SOFTENERS = (
     "sehr wirklich besonders immer"
 ).split()
 
-# Words at which a sentence turns to another point.
-CONTRASTS = "but however although mais cependant aber jedoch".split()
+# Words at which a sentence turns to another point, words that merely add to it, and words that bring in a subject.
+CONTRASTS = "but however although though while whereas yet mais cependant aber jedoch".split()
+CONJUNCTIONS = "and et und".split()
+DETERMINERS = "the our my their le la les notre der die das unser".split()
+
+# Japanese: the endings that negate a whole phrase, words that only look as if they did, the ways in which a sentence
+# turns or goes on, and the particles and endings that say nothing about its subject.
+JAPANESE_NEGATIONS = "ありません ません なかった なくて ない".split()
+JAPANESE_AFFIRMATIVES = "少な 危な もったいな 申し分な 間違いな たまらな たまりませ すみませ".split()
+JAPANESE_CONTRASTS = "けれども けれど けど しかし (?<=[すたんだ])が(?!り) (?<=い)が(?=、)".split()
+JAPANESE_CONJUNCTIONS = "くて".split()
+JAPANESE_GRAMMAR = (
+    "ありません ません なかった なくて でした ました かった だった あまり とても 本当に 全然 全く 少し "
+    "です ます ない じゃ さん てい は が を に の も と で"
+).split()
+
+STOP_LANGUAGES = {"en": "english", "fr": "french", "de": "german"}
 
-# Kana and Han characters.
-_UNSPACED = r"[\u3040-\u30ff\u3400-\u9fff]"
+_KANA, _HAN = r"\u3040-\u30ff", r"\u3400-\u9fff"
+_UNSPACED = f"[{_KANA}{_HAN}]"
 _NEGATION = rf"(?:[\s\p{{Punct}}](?:{'|'.join(NEGATIONS)})|n['’]t)"
 _NEGATED = rf"{_NEGATION}\s+(?:(?:{'|'.join(SOFTENERS)})\s+){{0,3}}(?=\p{{L}})"
-_CLAUSE_END = rf"[.!?;\n。！？]+|\s(?:{'|'.join(CONTRASTS)})\s"
+_CLAUSE_END = rf"[.!?;\n。！？]+|\s(?:{'|'.join(CONTRASTS)})\s|{'|'.join(JAPANESE_CONTRASTS)}"
+_PHRASE_START = rf"(?=[,、])|(?<!,)\s(?:{'|'.join(CONJUNCTIONS)})\s|(?<={'|'.join(JAPANESE_CONJUNCTIONS)})"
+_JAPANESE_TERMS = (f"(?=({_UNSPACED}{{2}}))", f"(?<![{_HAN}])([{_HAN}])(?![{_HAN}])")
 
 
 def clauses(text: Column) -> Column:
@@ -25,16 +47,51 @@ def clauses(text: Column) -> Column:
     return F.split(F.lower(text), _CLAUSE_END)
 
 
+def phrases(clause: Column) -> Column:
+    """A clause cut at words like "and" and before commas. A comma stays at the start of its phrase."""
+    return F.split(clause, _PHRASE_START)
+
+
+def opens_with_subject(phrase: Column) -> Column:
+    """Whether a phrase begins like "the duck was…", and so does not just go on about the one before."""
+    return phrase.rlike(rf"^[,\s]*(?:(?:{'|'.join(CONJUNCTIONS)})\s+)?(?:(?:{'|'.join(DETERMINERS)})\s|l['’])")
+
+
+def _japanese_terms(phrase: Column) -> Column:
+    content = F.regexp_replace(phrase, "|".join(JAPANESE_GRAMMAR), " ")
+    found = F.concat(*(F.regexp_extract_all(content, F.lit(pattern), 1) for pattern in _JAPANESE_TERMS))
+    is_negated = F.regexp_replace(phrase, "|".join(JAPANESE_AFFIRMATIVES), " ").rlike("|".join(JAPANESE_NEGATIONS))
+    return F.when(is_negated, F.transform(found, lambda term: F.concat(F.lit(NEGATED), term))).otherwise(found)
+
+
 def terms(lower_text: Column) -> Column:
     """The distinct words of a lower-cased text. A negated word is a term of its own, such as `not_bad`.
 
-    Japanese is written without spaces, so there every two adjacent characters are a term.
+    Japanese is written without spaces. Its grammar is left out, and every two adjacent characters are a term, as is
+    a Han character that stands alone. It negates at the end of a phrase, and so negates all its terms.
     """
 
     def spaced_words(text: Column) -> Column:
-        marked = F.regexp_replace(F.concat(F.lit(" "), text), _NEGATED, " not_")
-        return F.regexp_extract_all(marked, F.lit(r"(?:not_)?\p{L}++(?:\p{M}\p{L}*+)*+"), 0)
+        marked = F.regexp_replace(F.concat(F.lit(" "), text), _NEGATED, f" {NEGATED}")
+        return F.regexp_extract_all(marked, F.lit(rf"(?:{NEGATED})?\p{{L}}++(?:\p{{M}}\p{{L}}*+)*+"), 0)
 
-    character_pairs = F.regexp_extract_all(lower_text, F.lit(f"(?=({_UNSPACED}{{2}}))"), 1)
-    mixed = F.concat(spaced_words(F.regexp_replace(lower_text, f"{_UNSPACED}+", " ")), character_pairs)
+    japanese = F.flatten(F.transform(F.regexp_extract_all(lower_text, F.lit(f"{_UNSPACED}+"), 0), _japanese_terms))
+    mixed = F.concat(spaced_words(F.regexp_replace(lower_text, f"{_UNSPACED}+", " ")), japanese)
     return F.array_distinct(F.when(lower_text.rlike(_UNSPACED), mixed).otherwise(spaced_words(lower_text)))
+
+
+def affirmed(term: Column) -> Column:
+    """A term without its negation."""
+    return F.substring_index(term, "_", -1)
+
+
+def opposite(term: Column) -> Column:
+    """A term with its negation taken away, or else with one added."""
+    return F.when(term.startswith(NEGATED), affirmed(term)).otherwise(F.concat(F.lit(NEGATED), term))
+
+
+@cache
+def stop_words(*languages: str) -> tuple[str, ...]:
+    """Spark's stop words of the given languages, or of all that are written with spaces."""
+    lists = (StopWordsRemover.loadDefaultStopWords(STOP_LANGUAGES[code]) for code in languages or STOP_LANGUAGES)
+    return tuple(word for words in lists for word in words)

@@ -1,80 +1,195 @@
-"""How each restaurant fares on food, service and other aspects, learned from its reviews clause by clause.
+"""How each restaurant fares on food, service and other aspects, learned from its reviews statement by statement.
 
-Nobody has labelled the clauses, so two weak labels stand in. A clause that names the seed words of just one
-aspect is taken to be about it, and teaches which other words go with that aspect. A clause of a clearly good
-or bad review is taken to be good or bad. That is often wrong for one clause, but right on average for a word.
+Nobody has labelled the statements, so two weak labels stand in. A phrase that names the seed words of just one
+aspect is taken to be about it, and teaches which other words go with that aspect. A statement in a clearly good
+or bad review is taken to be good or bad. That is often wrong for one statement, but right on average for a word.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.functions import language
 from platewise.functions.labels import sentiment_simple
-from platewise.functions.language import clauses, terms
+from platewise.functions.text import or_default
 from platewise.models.text_classifier import TextClassifier
 from platewise.operators.keyed import spread
 from platewise.operators.mart import MATCH_KEY
 from platewise.sources.storage import checkpoint
 
-# Words that name each aspect, in English, French, German and Japanese (there as two adjacent characters).
+Seeds = Mapping[str, Mapping[str, str]]
+
+# Words that name each aspect, by language. Japanese ones are terms as `language.terms` cuts them.
 ASPECT_SEEDS = {
-    "food": "food dish meal cuisine taste dessert starter plat repas goût entrée essen gericht suppe 料理 美味".split(),
-    "drinks": "drink drinks wine beer cocktail coffee tea boisson vin bière thé wein bier getränke お酒 飲み".split(),
-    "service": "service staff waiter waitress server manager serveur serveuse personnel bedienung 店員 接客".split(),
-    "price": "price prices bill cost value prix tarif addition montant preis rechnung 値段 価格".split(),
-    "ambience": "atmosphere decor music view terrace ambiance décor cadre terrasse ambiente 雰囲 店内".split(),
-    "waiting": "wait queue reservation booking attente délai réservation warten wartezeit 待ち 予約".split(),
-    "cleanliness": "hygiene clean dirty washroom toilet propreté hygiène propre sale sauber 清潔 衛生".split(),
-    "delivery": "delivery takeaway courier packaging livraison livreur emporter lieferung 配達 出前".split(),
+    "en": {
+        "food": "food dish dishes meal cuisine taste dessert starter",
+        "drinks": "drink drinks wine beer cocktail coffee tea",
+        "service": "service staff waiter waitress server manager",
+        "price": "price prices bill cost value",
+        "ambience": "atmosphere ambience ambiance decor music view terrace",
+        "waiting": "wait queue reservation booking",
+        "cleanliness": "hygiene clean dirty washroom toilet",
+        "delivery": "delivery takeaway courier packaging",
+    },
+    "fr": {
+        "food": "cuisine dessert plat plats repas goût entrée nourriture",
+        "drinks": "boisson vin bière thé cocktail",
+        "service": "service serveur serveuse personnel",
+        "price": "prix tarif addition montant",
+        "ambience": "ambiance décor cadre terrasse",
+        "waiting": "attente délai réservation",
+        "cleanliness": "propreté hygiène propre sale",
+        "delivery": "livraison livreur emporter",
+    },
+    "de": {
+        "food": "essen gericht suppe dessert menü",
+        "drinks": "wein bier getränke",
+        "service": "service bedienung personal kellner",
+        "price": "preis preise rechnung",
+        "ambience": "ambiente terrasse",
+        "waiting": "warten wartezeit",
+        "cleanliness": "hygiene sauber",
+        "delivery": "lieferung",
+    },
+    "ja": {
+        "food": "料理 食事 味 ープ",
+        "drinks": "酒 お酒 飲 飲み",
+        "service": "店員 接客 ビス タッ",
+        "price": "値段 価格",
+        "ambience": "雰囲 店内 席",
+        "waiting": "待 待ち 予約",
+        "cleanliness": "清潔 衛生",
+        "delivery": "配達 出前",
+    },
 }
+# Seeds that pass a judgement as well. All others say what a statement is about, and nothing on how good that is.
+JUDGING_SEEDS = "clean dirty propre sale sauber 清潔".split()
 NO_ASPECT = "general"
+TONES = ("Negative", "Positive")
 
-# How sure the model must be to name the aspect of a clause without seed words, or to call a clause good or bad.
+# How sure the model must be to name the aspect of a statement without seed words, or to call one good or bad.
 ASPECT_CONFIDENCE = 0.7
 OPINION_THRESHOLD = 0.2
 
 
-def _named_aspects(clause_terms: Column, seeds: Mapping[str, Sequence[str]]) -> Column:
-    """The aspects whose seed words occur among the terms."""
-    aspect_of = {word: aspect for aspect, words in seeds.items() for word in words}
+def _language_of(words: Column, seeds: Seeds) -> Column:
+    """The language, of those written with spaces, with most of its stop words and seeds among the words."""
+
+    def hits(code: str) -> Column:
+        known = {*language.stop_words(code), *" ".join(seeds.get(code, {}).values()).split()}
+        return F.size(F.filter(words, lambda word: word.isin(*known)))
+
+    ranked = (F.struct(hits(code), F.lit(-rank), F.lit(code)) for rank, code in enumerate(language.STOP_LANGUAGES))
+    return F.greatest(*ranked)["col3"]
+
+
+def _phrases(reviews: DataFrame, seeds: Seeds) -> DataFrame:
+    """Every phrase with its `terms`, the aspects that it has `named`, and its other terms as `remarks`."""
+    # Japanese terms cannot be mistaken for words of another language, so their seeds hold in every text.
+    aspect_of = {
+        f"{code}:{word}": aspect
+        for code in language.STOP_LANGUAGES
+        for aspect, words in (*seeds.get(code, {}).items(), *seeds.get("ja", {}).items())
+        for word in words.split()
+    }
     table = F.from_json(F.lit(json.dumps(aspect_of)), "map<string, string>")
-    found = F.filter(clause_terms, lambda term: term.isin(*aspect_of))
-    return F.array_distinct(F.transform(found, lambda word: table[word]))
 
+    def is_seed(term: Column) -> Column:
+        return _in_language(term).isin(*aspect_of)
+
+    tone = sentiment_simple(F.col("rating")).alias("tone")
+    cut = (
+        spread(reviews.select(*MATCH_KEY, tone, "text"))
+        .withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
+        .withColumn("language", _language_of(F.col("words"), seeds))
+        .withColumn("clause", F.explode(language.clauses(F.col("text"))))
+        .withColumn("clause_id", F.monotonically_increasing_id())
+        .select("*", F.posexplode(language.phrases(F.col("clause"))).alias("position", "phrase"))
+        .filter(F.col("phrase").rlike(r"\p{L}"))
+        .withColumns({"all_terms": language.terms(F.col("phrase")), "after_comma": F.col("phrase").rlike("^[,、]")})
+        .withColumn("opens", language.opens_with_subject(F.col("phrase")))
+    )
+    idle = [*language.stop_words(), *language.SOFTENERS]
+    remover = StopWordsRemover(inputCol="all_terms", outputCol="terms", stopWords=idle, caseSensitive=True)
+    named = F.array_distinct(F.transform(F.filter("terms", is_seed), lambda term: table[_in_language(term)]))
+    remarks = F.filter("terms", lambda term: ~is_seed(term) | language.affirmed(term).isin(*JUDGING_SEEDS))
+    kept = (*MATCH_KEY, "tone", "language", "clause_id", "position", "after_comma", "opens", "terms")
+    return checkpoint(remover.transform(cut).select(*kept, named.alias("named"), remarks.alias("remarks")))
 
-def _with_aspect(cut: DataFrame, aspect_names: Sequence[str], passes: int) -> DataFrame:
-    """Add `label`: the aspect that a clause names, or else a confident guess, or null.
 
-    Each pass learns from the labels of the one before. So "duck", which never stands beside a seed word, is
-    learned from the clauses that "sauce" has given away.
-    """
-    labelled = cut.withColumn("label", F.col("named"))
+def _in_language(term: Column) -> Column:
+    """A term as a sign of an aspect: without its negation, and apart from its look-alikes in other languages."""
+    return F.concat_ws(":", "language", language.affirmed(term))
+
+
+def _guessed(rows: DataFrame, classifier: TextClassifier) -> DataFrame:
+    """Add the aspect that the classifier would `guess` from the terms, if it is confident."""
+    predicted = classifier.predict(rows, F.transform("terms", _in_language))
     guess = F.when(F.col("confidence") >= ASPECT_CONFIDENCE, F.col("predicted"))
+    return predicted.select(*rows.columns, guess.alias("guess"))
+
+
+def _fit_aspects(phrases: DataFrame, seeds: Seeds, passes: int) -> TextClassifier:
+    """Each pass learns from the labels of the one before.
+
+    So "duck", which never stands beside a seed word, is learned from the phrases that "sauce" has given away.
+    """
+    aspects = list(dict.fromkeys(aspect for by_aspect in seeds.values() for aspect in by_aspect))
+    label = F.when(F.size("named") == 1, F.col("named")[0]).when(F.size("named") == 0, F.col("guess")).alias("label")
+    examples = phrases.withColumn("guess", F.lit(None).cast("string"))
+    signs = F.transform("terms", _in_language).alias("terms")
     for _ in range(passes):
-        guessed = TextClassifier.fit(labelled, aspect_names).predict(cut)
-        labelled = guessed.select(*cut.columns, F.coalesce("named", guess).alias("label"))
-    return labelled
-
-
-def clause_opinions(
-    reviews: DataFrame, seeds: Mapping[str, Sequence[str]] = ASPECT_SEEDS, passes: int = 2
-) -> DataFrame:
-    """One row per clause of the reviews, with its `terms`, its `aspect` and its `opinion` from -1 to 1."""
-    cut = checkpoint(
-        spread(reviews.select(*MATCH_KEY, "rating", "text"))
-        .select(*MATCH_KEY, "rating", F.explode(clauses(F.col("text"))).alias("clause"))
-        .filter(F.col("clause").rlike(r"\p{L}"))
-        .select(*MATCH_KEY, "rating", terms(F.col("clause")).alias("terms"))
-        .withColumn("named", _named_aspects(F.col("terms"), seeds))
-        .withColumn("named", F.when(F.size("named") == 1, F.col("named")[0]))
+        classifier = TextClassifier.fit(examples.select(label, signs), aspects)
+        examples = _guessed(phrases, classifier)
+    return classifier
+
+
+def _statements(phrases: DataFrame) -> DataFrame:
+    """Put the phrases of each clause together again, but for where one brings up an aspect of its own.
+
+    A phrase that is a bare name, as in "food and service were great", shares the remarks of its neighbour.
+    """
+    clause = Window.partitionBy("clause_id").orderBy("position")
+    earlier, whole = clause.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy("clause_id")
+    has_subject = (F.size("named") > 0) | ((F.col("opens") | F.isnotnull("guess")) & (F.size("terms") > 1))
+    is_bare = (F.size("named") > 0) & (F.size("remarks") == 0)
+    has_remarks_ahead = F.max(F.when(F.size("remarks") > 0, F.col("position"))).over(whole) > F.col("position")
+    closes_list = ~F.col("after_comma") & or_default(F.lead("after_comma").over(clause), True)
+    looks_back = is_bare & (F.row_number().over(clause) > 1) & (closes_list | ~or_default(has_remarks_ahead, False))
+    is_awaited = or_default(F.lag(is_bare & ~F.col("looks_back")).over(clause), False)
+    starts = has_subject & (F.count_if(has_subject).over(earlier) > 0) & ~F.col("looks_back") & ~is_awaited
+    return (
+        phrases.withColumn("looks_back", looks_back)
+        .withColumn("starts", starts)
+        .withColumn("statement", F.count_if("starts").over(clause))
+        .groupBy("clause_id", "statement", *MATCH_KEY, "tone", "language")
+        .agg(*(F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("terms", "named", "remarks")))
     )
-    tone = TextClassifier.fit(cut.withColumn("label", sentiment_simple(F.col("rating"))), ["Negative", "Positive"])
+
+
+def _fit_tone(phrases: DataFrame) -> TextClassifier:
+    """Every remark also teaches its opposite, so a negation is understood even if no review has used it."""
+    toned = phrases.filter(F.col("tone").isin(*TONES))
+    sizes = dict(toned.groupBy("tone").agg(F.sum(F.size("remarks"))).collect())
+    number = F.array_position(F.lit(list(TONES)), F.col("tone")).cast("int") - 1
+    weight = F.lit([sum(sizes.values()) / max(sizes.get(tone, 0), 1) / 2 for tone in TONES])[number].alias("weight")
+    as_said = F.struct(F.col("remarks").alias("terms"), F.col("tone").alias("label"), weight)
+    turned = F.transform("remarks", language.opposite).alias("terms"), F.lit(list(TONES))[1 - number].alias("label")
+    return TextClassifier.fit(toned.select(F.inline(F.array(as_said, F.struct(*turned, weight)))), TONES)
+
+
+def clause_opinions(reviews: DataFrame, seeds: Seeds = ASPECT_SEEDS, passes: int = 2) -> DataFrame:
+    """One row per statement of the reviews and `aspect` that it is about, with its `terms` and `opinion`, -1 to 1."""
+    phrases = _phrases(reviews, seeds)
+    classifier = _fit_aspects(phrases, seeds, passes)
+    statements = _guessed(_statements(_guessed(phrases, classifier)), classifier)
+    judged = _fit_tone(phrases).predict(statements, "remarks")
+    aspects = F.when(F.size("named") > 0, F.col("named")).otherwise(F.array(or_default("guess", NO_ASPECT)))
     opinion = (F.col("confidence") * 2 - 1) * F.when(F.col("predicted") == "Positive", 1).otherwise(-1)
-    return tone.predict(_with_aspect(cut, list(seeds), passes)).select(
-        *MATCH_KEY, "terms", F.coalesce("label", F.lit(NO_ASPECT)).alias("aspect"), opinion.alias("opinion")
-    )
+    return judged.select(*MATCH_KEY, "terms", F.explode(aspects).alias("aspect"), opinion.alias("opinion"))
 
 
 def aspect_sentiment(opinions: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -22,8 +22,9 @@ LABELS_FILE = "labels.json"
 TASKS_PER_CORE = 4
 
 
-def _hashed(rows: DataFrame, buckets: int) -> DataFrame:
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets).transform(rows)
+def _hashed(rows: DataFrame, buckets: int, terms: Column | str = "terms") -> DataFrame:
+    hasher = HashingTF(inputCol="hashed_terms", outputCol="features", numFeatures=buckets)
+    return hasher.transform(rows.withColumn("hashed_terms", F.col(terms) if isinstance(terms, str) else terms))
 
 
 @dataclass(frozen=True)
@@ -35,19 +36,20 @@ class TextClassifier:
 
     @classmethod
     def fit(cls, examples: DataFrame, labels: Sequence[str], buckets: int = HASH_BUCKETS) -> "TextClassifier":
-        """Learn from the `terms` of the examples whose `label` is one of `labels`.
+        """Learn from the `terms` of the examples whose `label` is one of `labels`, each by its `weight`, if any.
 
         Every label is given the same weight of terms, so that a rare one is not drowned out. A label
         without examples is never predicted; if none has any, all are equally likely.
         """
         spark = examples.sparkSession
         examples = examples.filter(F.col("label").isin(*labels) & (F.size("terms") > 0))
-        sizes = dict(examples.groupBy("label").agg(F.sum(F.size("terms"))).collect())
+        own_weight = F.col("weight") if "weight" in examples.columns else F.lit(1)
+        sizes = dict(examples.groupBy("label").agg(F.sum(own_weight * F.size("terms"))).collect())
         known = [label for label in labels if label in sizes] or list(labels)
         number = F.array_position(F.lit(known), F.col("label")).cast("int") - 1
         if sizes:
             weights = [sum(sizes.values()) / len(sizes) / sizes[label] for label in known]
-            examples = examples.withColumn("weight", F.get(F.lit(weights), number))
+            examples = examples.withColumn("weight", own_weight * F.get(F.lit(weights), number))
         else:
             blank = ({"terms": [], "label": label, "weight": 1.0} for label in known)
             examples = settings_table(spark, blank, record(terms=ArrayType(TEXT), label=TEXT, weight=DOUBLE))
@@ -55,9 +57,9 @@ class TextClassifier:
         training = training.coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
         return cls(NaiveBayes(weightCol="weight").fit(training), known)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
+    def predict(self, rows: DataFrame, terms: Column | str = "terms") -> DataFrame:
         """Add the most likely label as `predicted`, and its probability as `confidence`."""
-        return self.model.transform(_hashed(rows, self.model.numFeatures)).select(
+        return self.model.transform(_hashed(rows, self.model.numFeatures, terms)).select(
             *rows.columns,
             F.get(F.lit(self.labels), F.col("prediction").cast("int")).alias("predicted"),
             F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
