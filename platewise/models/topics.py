@@ -1,125 +1,145 @@
 """What reviews talk about, by the biterm topic model (Yan, Guo, Lan and Cheng, WWW 2013).
 
 Reviews are too short to have a reliable topic mix each, so the model explains pairs of nearby words instead:
-a topic is drawn for each pair, and both words from that topic. All that it needs from the reviews is how
-often each pair occurs. Spark counts that in one pass, and fitting then works on a square of the vocabulary's
-size, however many reviews there are.
+a topic is drawn for each pair, and both words from that topic. Words are hashed, so no vocabulary is gathered or cut,
+and the model has the same size for any corpus. It is fitted on the executors by iterative parameter mixing
+(McDonald, Hall and Mann, 2010): each task improves the model on its share of the reviews, and Spark adds them up.
 """
 
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from platewise.functions.language import terms
-from platewise.operators.keyed import spread
+from platewise.functions.language import SOFTENERS, affirmed, stop_words, terms
+from platewise.operators.keyed import first_rows, spread
 from platewise.operators.mart import MATCH_KEY
-from platewise.schemas import DOUBLE, INT, TEXT, record
-from platewise.sources.tables import settings_table
+from platewise.session import share_package
+from platewise.sources.storage import checkpoint
 
-STOP_LANGUAGES = ("english", "french", "german")
+HASH_BUCKETS = 1 << 15
 PAIR_SPAN = 5
-MAX_VOCABULARY = 4096
 LABEL_WORDS = 8
+SMOOTHING = 1e-3
 
-
-def content_words(reviews: DataFrame) -> DataFrame:
-    """The match key and the `words` of each review, in order, without stop words."""
-    stop_words = [word for language in STOP_LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)]
-    remover = StopWordsRemover(inputCol="terms", outputCol="words", stopWords=stop_words, caseSensitive=True)
-    cut = spread(reviews.select(*MATCH_KEY, "text")).withColumn("terms", terms(F.lower("text")))
-    return remover.transform(cut).select(*MATCH_KEY, "words")
+# A share of the reviews has about this many words: enough to resemble the whole, and few enough for one task.
+WORDS_PER_SHARE = 100_000
+STEPS_PER_PASS = 20
+BUCKET_COUNTS = "bucket int, counts array<double>"
 
 
-def _word_pairs(documents: DataFrame, vocabulary: DataFrame, first_step: int) -> DataFrame:
-    """Each known word with the next few, as the vocabulary's values `one` and `other`.
-
-    A word has a fixed number of partners, so the pairs grow in line with the text. The vocabulary has at most
-    `MAX_VOCABULARY` rows.
+def content_words(reviews: DataFrame) -> DataFrame:
+    """The match key and the distinct `words` of each review, in order, without stop words and negations."""
+    remover = StopWordsRemover(inputCol="terms", outputCol="words", stopWords=[*stop_words(), *SOFTENERS])
+    plain = F.array_distinct(F.transform(terms(F.lower("text")), affirmed))
+    cut = spread(reviews.select(*MATCH_KEY, "text")).withColumn("terms", plain)
+    return remover.setCaseSensitive(True).transform(cut).select(*MATCH_KEY, "words")
+
+
+def _hashed(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("buckets", F.transform("words", lambda word: F.pmod(F.hash(word), HASH_BUCKETS)))
+
+
+def _improve(pairs: pa.Table, model: np.ndarray) -> pa.Table:
+    """Steps of expectation-maximization on one share's pair counts. Returns its expected counts per bucket."""
+    buckets, ends = np.unique([pairs["one"], pairs["other"]], return_inverse=True)
+    counts, uses = model[:, buckets], pairs["count"].to_numpy()
+    for _ in range(STEPS_PER_PASS):
+        weights = counts / np.sqrt(counts.sum(axis=1, keepdims=True))
+        odds = weights.take(ends[0], axis=1) * weights.take(ends[1], axis=1)
+        odds *= uses / odds.sum(axis=0)
+        counts = SMOOTHING + np.array([sum(np.bincount(end, topic, len(buckets)) for end in ends) for topic in odds])
+    return pa.table({"bucket": buckets, "counts": counts.T.tolist()})
+
+
+def fit_topics(documents: DataFrame, topics: int = 16, passes: int = 6, seed: int = 0) -> np.ndarray:
+    """How often each topic (row) has produced the words of each hash bucket (column). Topic 0 is the largest."""
+    share_package(documents.sparkSession)
+    shares = math.ceil((documents.agg(F.sum(F.size("words"))).first()[0] or 1) / WORDS_PER_SHARE)
+    one, other = F.col("one"), F.col("other")
+    pairs = checkpoint(
+        _hashed(documents)
+        .select("*", F.pmod(F.xxhash64("words"), shares).alias("share"))
+        .select("share", "buckets", F.posexplode("buckets").alias("offset", "one"))
+        .select("share", one, F.explode(F.slice("buckets", F.col("offset") + 2, PAIR_SPAN)).alias("other"))
+        .groupBy("share", F.least(one, other).alias("one"), F.greatest(one, other).alias("other"))
+        .count()
+    )
+    summed = F.array(*(F.sum(F.col("counts")[topic]) for topic in range(topics))).alias("counts")
+
+    def improved(model: np.ndarray) -> np.ndarray:
+        by_share = pairs.groupBy("share").applyInArrow(lambda own: _improve(own, model), BUCKET_COUNTS)
+        mixed = by_share.groupBy("bucket").agg(summed).toArrow()
+        counts = np.full_like(model, SMOOTHING)
+        counts[:, mixed["bucket"].to_numpy()] = np.reshape(mixed["counts"].to_pylist(), (-1, topics)).T
+        return counts
+
+    model = np.random.default_rng(seed).random((topics, HASH_BUCKETS)) + SMOOTHING
+    for _ in range(passes):
+        model = improved(model)
+    return model[np.argsort(-model.sum(axis=1), kind="stable")]
+
+
+def _assign(batches: Iterator[pa.RecordBatch], model: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A word is paired with itself too, so that a review of one word counts."""
+    weights = model / np.sqrt(model.sum(axis=1, keepdims=True))
+    for batch in batches:
+        lists = batch["buckets"]
+        owners, buckets = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+        amounts = np.zeros((len(model), len(batch)))
+        for step in range(PAIR_SPAN + 1):
+            firsts = np.flatnonzero(owners[step:] == owners[: max(len(owners) - step, 0)])
+            odds = weights[:, buckets[firsts]] * weights[:, buckets[firsts + step]]
+            amounts += [np.bincount(owners[firsts], topic, len(batch)) for topic in odds / odds.sum(axis=0)]
+        offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(model)
+        yield batch.append_column("amounts", pa.ListArray.from_arrays(offsets, amounts.T.ravel()))
+
+
+def with_topics(documents: DataFrame, model: np.ndarray) -> DataFrame:
+    """Add to each document the `amounts` of its word pairs that each topic accounts for."""
+    share_package(documents.sparkSession)
+    hashed = _hashed(documents)
+    schema = hashed.withColumn("amounts", F.lit(None).cast("array<double>")).schema
+    return hashed.mapInArrow(partial(_assign, model=model), schema).drop("buckets")
+
+
+def topic_words(documents: DataFrame, model: np.ndarray) -> DataFrame:
+    """The `weight` of every `word` in every `topic`: about how many of its uses the topic accounts for."""
+    topic_given_bucket = (model / model.sum(axis=0)).T
+
+    @F.arrow_udf("array<double>")
+    def shares(buckets: pa.Array) -> pa.Array:
+        return pa.array(topic_given_bucket[buckets.to_numpy()].tolist(), pa.list_(pa.float64()))
+
+    used = _hashed(documents).select(F.inline(F.arrays_zip("words", "buckets"))).toDF("word", "bucket")
+    divided = used.groupBy("word", "bucket").count().select("*", F.posexplode(shares("bucket")).alias("topic", "share"))
+    return divided.select("word", "topic", (F.col("count") * F.col("share")).alias("weight"))
+
+
+def topic_mixes(assigned: DataFrame, words: DataFrame, topics: int) -> DataFrame:
+    """Every restaurant's `share` of every `topic`, with the topic's `top_words`. Shares add up to 1.
+
+    A label has the words that are both frequent in the topic and particular to it. A restaurant whose reviews have no
+    usable word gets the mix of all reviews.
     """
-    following = F.slice("words", F.col("offset") + 1 + first_step, PAIR_SPAN + 1 - first_step)
+    scored = words.withColumn("relevance", F.pow("weight", 2) / F.sum("weight").over(Window.partitionBy("word")))
+    listed = first_rows(scored, ["topic"], [F.desc("relevance"), "word"], LABEL_WORDS, "rank").orderBy("rank").collect()
+    labels = [", ".join(row.word for row in listed if row.topic == topic) for topic in range(topics)]
+
+    sums = F.array(*(F.sum(F.col("amounts")[topic]) for topic in range(topics))).alias("amounts")
+    overall = assigned.agg(sums).first().amounts
+    fallback = F.lit(overall if any(overall) else [1.0] * topics)
     return (
-        documents.select("*", F.posexplode("words").alias("offset", "word"))
-        .join(F.broadcast(vocabulary.toDF("word", "one")), "word")
-        .select(*MATCH_KEY, "one", F.explode(following).alias("word"))
-        .join(F.broadcast(vocabulary.toDF("word", "other")), "word")
+        assigned.groupBy(*MATCH_KEY)
+        .agg(sums)
+        .withColumn("amounts", F.when(F.array_max("amounts") > 0, F.col("amounts")).otherwise(fallback))
+        .withColumn("total", F.aggregate("amounts", F.lit(0.0), lambda total, amount: total + amount))
+        .select(*MATCH_KEY, "total", F.posexplode("amounts").alias("topic", "amount"))
+        .withColumns({"top_words": F.get(F.lit(labels), "topic"), "share": F.col("amount") / F.col("total")})
+        .select(*MATCH_KEY, "topic", "top_words", "share")
     )
-
-
-def _expected_counts(together: np.ndarray, topics: int, iterations: int, seed: int) -> np.ndarray:
-    """By expectation-maximization, how often each topic has produced each word."""
-    counts = np.random.default_rng(seed).random((topics, len(together))) * together.sum(axis=0) + 1e-9
-    for _ in range(iterations):
-        word_given_topic = counts / counts.sum(axis=1, keepdims=True)
-        explained = word_given_topic.T @ counts
-        counts = counts * (word_given_topic @ (together / explained)) + 1e-3
-    return counts
-
-
-@dataclass(frozen=True)
-class TopicModel:
-    """The vocabulary, and how often each topic (row) produced each word (column). Topic 0 is the largest."""
-
-    words: list[str]
-    counts: np.ndarray
-
-    @classmethod
-    def fit(
-        cls,
-        documents: DataFrame,
-        topics: int = 16,
-        vocabulary_size: int = 2000,
-        min_share: float = 5e-4,
-        iterations: int = 150,
-        seed: int = 0,
-    ) -> "TopicModel":
-        """Learn topics over the most frequent of the words that at least `min_share` of the documents use."""
-        if vocabulary_size > MAX_VOCABULARY:
-            raise ValueError(f"The vocabulary can have {MAX_VOCABULARY} words at most")
-        frequent = (
-            documents.select(F.explode("words").alias("word"))
-            .groupBy("word")
-            .count()
-            .filter(F.col("count") >= max(2, min_share * documents.count()))
-            .orderBy(F.desc("count"), "word")
-        )
-        words = [row.word for row in frequent.take(vocabulary_size)]
-        numbered = ({"word": word, "number": number} for number, word in enumerate(words))
-        vocabulary = settings_table(documents.sparkSession, numbered, record(word=TEXT, number=INT))
-
-        pairs = _word_pairs(documents, vocabulary, first_step=1).groupBy("one", "other").count().toArrow()
-        together = np.zeros((len(words), len(words)))
-        together[pairs["one"].to_numpy(), pairs["other"].to_numpy()] = pairs["count"].to_numpy()
-        counts = _expected_counts(together + together.T, topics, iterations, seed)
-        return cls(words, counts[np.argsort(-counts.sum(axis=1), kind="stable")])
-
-    def top_words(self) -> list[str]:
-        """Each topic's label: the words that are both frequent in it and particular to it."""
-        relevance = self.counts**2 / self.counts.sum(axis=0)
-        return [", ".join(self.words[number] for number in np.argsort(-row)[:LABEL_WORDS]) for row in relevance]
-
-    def word_weights(self, spark) -> DataFrame:
-        """Each `word` with one of its `weights` per topic. A pair's topic is as likely as their product."""
-        weights = self.counts / np.sqrt(self.counts.sum(axis=1, keepdims=True))
-        rows = ({"word": word, "weights": column.tolist()} for word, column in zip(self.words, weights.T))
-        return settings_table(spark, rows, record(word=TEXT, weights=ArrayType(DOUBLE)))
-
-    def mixes(self, documents: DataFrame) -> DataFrame:
-        """Every restaurant's `share` of every `topic`: the mean over its word pairs. Shares add up to 1.
-
-        A word is paired with itself too, so that a review of one word counts.
-        """
-        pairs = _word_pairs(documents, self.word_weights(documents.sparkSession), first_step=0)
-        odds = {f"topic_{n}": F.col("one")[n] * F.col("other")[n] for n in range(len(self.counts))}
-        shares = (
-            pairs.withColumns(odds)
-            .withColumn("total", sum(map(F.col, odds)))
-            .groupBy(*MATCH_KEY)
-            .agg(F.array(*(F.avg(F.col(name) / F.col("total")) for name in odds)).alias("shares"))
-        )
-        return shares.select(*MATCH_KEY, F.posexplode("shares").alias("topic", "share")).select(
-            *MATCH_KEY, "topic", F.get(F.lit(self.top_words()), "topic").alias("top_words"), "share"
-        )

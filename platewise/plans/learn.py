@@ -67,12 +67,10 @@ def discover_topics(raw_reviews: DataFrame, warehouse: Warehouse, count: int = 1
     """Store every restaurant's mix of `count` topics, and the words' weights in `topic_words`."""
     reviews = subjects.written_reviews(raw_reviews)
     documents = checkpoint(topics.content_words(reviews))
-    model = topics.TopicModel.fit(documents, count)
-    stored = warehouse.replace_all(
-        restaurant_topics=subjects.with_restaurant(model.mixes(documents), reviews),
-        topic_words=model.word_weights(warehouse.spark).coalesce(1),
-    )
-    return stored["restaurant_topics"]
+    model = topics.fit_topics(documents, count)
+    words = warehouse.replace("topic_words", topics.topic_words(documents, model))
+    mixes = topics.topic_mixes(checkpoint(topics.with_topics(documents, model)), words, count)
+    return warehouse.replace("restaurant_topics", subjects.with_restaurant(mixes, reviews))
 
 
 def rate_aspects(raw_reviews: DataFrame, warehouse: Warehouse) -> DataFrame:

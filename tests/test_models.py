@@ -109,6 +109,41 @@ def test_planted_topics_are_recovered(spark, warehouse):
     assert values(mixes.filter("place_id IS NULL"), "share") == pytest.approx([0, 0.25, 0.75], abs=0.01)
 
 
+def test_every_restaurant_with_a_text_has_a_mix_however_rare_its_words(spark, sample, warehouse):
+    rare = [review(5, "sushi", text="Nigiri wasabi"), review(5, "wordless", text="the 🍕")]
+    raw = sample("raw_reviews").unionByName(make_table(spark, "raw_reviews", rare))
+    totals = learn.discover_topics(raw, warehouse).groupBy("place_id", "city", "restaurant_name").agg(F.sum("share"))
+    restaurants = subjects.written_reviews(raw).select(*mart.MATCH_KEY).distinct().count()
+    assert values(totals, "sum(share)") == pytest.approx([1] * restaurants)
+    assert sum(values(warehouse.read("topic_words").filter("word = 'wasabi'"), "weight")) == pytest.approx(1)
+
+
+def test_each_aspect_of_a_sentence_gets_its_own_verdict(spark, sample, warehouse):
+    cases = {
+        "The food was delicious and the service was terrible.": "+food -service",
+        "Delicious food, terrible service.": "+food -service",
+        "The waiter was rude, and the pasta was delicious": "+food -service",
+        "The waiter was rude and the parking was perfect": "+general -service",
+        "The waiter was rude and slow": "-service",
+        "The food, the wine and the service were excellent": "+drinks +food +service",
+        "Great food and service, awful prices": "+food -price +service",
+        "Le repas était génial et le personnel lamentable": "+food -service",
+        "In addition the pasta was delicious.": "+food",
+        "L'addition était lamentable.": "-price",
+        "料理は美味しくなかった。": "-food",
+        "店員さんは親切ではありませんでした。": "-service",
+        "待ち時間は長くなかったです。": "+waiting",
+        "スープは美味しかったですが、店員は親切じゃない。": "+food -service",
+        "料理が美味しくて待ち時間が長い": "+food -waiting",
+    }
+    probes = make_table(spark, "raw_reviews", [review(3, text, text=text) for text in cases])
+    found = learn.rate_aspects(sample("raw_reviews").unionByName(probes), warehouse)
+    verdicts = values(found.filter(F.col("place_id").isin(*cases)), "place_id", "aspect", "verdict")
+    signs = {"Positive": "+", "Neutral": "=", "Negative": "-"}
+    said = {text: " ".join(signs[tone] + aspect for place, aspect, tone in verdicts if place == text) for text in cases}
+    assert said == cases
+
+
 def test_aspects_are_judged_apart_with_negation_and_across_languages(spark, warehouse):
     praise = ["The {} was great", "The {} was not bad", "Le {} était génial", "Le {} n'était pas mauvais"]
     blame = ["The {} was bad", "The {} wasn't great", "Le {} était mauvais", "Le {} n'était pas du tout génial"]
@@ -152,7 +187,8 @@ def test_clause_opinions_agree_with_stars_that_they_were_not_taught(sample):
 
 def test_aspects_are_recognized_by_words_that_are_not_seeds(sample):
     truth = {"duck": "food", "host": "service", "cidre": "drinks", "cutlery": "cleanliness", "colis": "delivery"}
-    assert not any(truth.keys() & set(words) for words in aspects.ASPECT_SEEDS.values())
+    seeds = " ".join(words for by_aspect in aspects.ASPECT_SEEDS.values() for words in by_aspect.values())
+    assert not truth.keys() & set(seeds.split())
 
     opinions = aspects.clause_opinions(subjects.written_reviews(sample("raw_reviews")))
     mentions = opinions.select("aspect", F.explode("terms").alias("word")).filter(F.col("word").isin(*truth))
