@@ -36,7 +36,8 @@ def rounded_mean(value: Column, digits: int) -> Column:
     """Aggregate: the exact mean of the values read as decimals, rounded half to even.
 
     Rounding is decided from the remainder, because decimal division would already have rounded once.
-    Nulls, NaN and infinities are skipped; without any value the mean is null. A finite value of 1e16 or more is an error.
+    Nulls, NaN and infinities are skipped; without any value the mean is null. A finite value
+    of 1e16 or more is an error.
     """
     too_large = F.raise_error(F.concat(F.lit("Too large for an exact mean: "), value.cast("string")))
     exact = F.coalesce(value.try_cast("decimal(28,12)"), F.when(F.abs(value) < math.inf, too_large))
