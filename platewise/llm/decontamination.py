@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.arrays import HashIndex, covered, offsets_of, spell_out, window_hashes
@@ -27,35 +27,39 @@ from platewise.operators.keyed import union_batches
 from platewise.sources.storage import checkpoint
 
 SHINGLE_WORDS = 3
-CANDIDATES_AT_ONCE = 100_000
+WINDOWS_AT_ONCE = 100_000
 
 HITS = "doc_id long, checksum long, n_words long, hits array<struct<start: long, end: long>>, item_ids array<string>"
 
 
 @dataclass(frozen=True)
 class _Windows:
-    """The distinct item windows of one length.
+    """The distinct item windows of one `length`.
 
-    Row `i` of `shingles` holds the hashes of a window's shingles by offset. It stands in the items whose numbers
-    are `items[item_offsets[i] : item_offsets[i + 1]]`.
+    `shingles` holds the hash of the `width` words at every position of the items, and window `i` begins at position
+    `starts[i]`. It stands in the items whose numbers are `items[item_offsets[i] : item_offsets[i + 1]]`.
     """
 
     length: int
+    width: int
     shingles: np.ndarray
+    starts: np.ndarray
     items: np.ndarray
     item_offsets: np.ndarray
 
     @classmethod
-    def at(cls, words: Words, starts: np.ndarray, length: int) -> "_Windows":
-        width = min(length, SHINGLE_WORDS)
-        rows = window_hashes(words.hashes, width)[starts[:, None] + np.arange(length - width + 1)]
-        shingles, numbers = np.unique(rows, axis=0, return_inverse=True)
-        numbers, items = _distinct_pairs(numbers, words.owners[starts])
-        return cls(length, shingles, items, offsets_of(np.bincount(numbers)))
+    def of(cls, texts: pa.Array, items: np.ndarray, length: int) -> "_Windows":
+        words, width = _words(texts.take(items)), min(length, SHINGLE_WORDS)
+        starts, hashes = words.windows(length)
+        _, firsts, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+        numbers, owners = _distinct_pairs(numbers, items[words.owners[starts]])
+        shingles = window_hashes(words.hashes, width)
+        return cls(length, width, shingles, starts[firsts], owners, offsets_of(np.bincount(numbers)))
 
     @property
-    def width(self) -> int:
-        return min(self.length, SHINGLE_WORDS)
+    def offsets(self) -> np.ndarray:
+        """Where the shingles of a window stand in it."""
+        return np.arange(self.length - self.width + 1)
 
     def items_of(self, texts: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Turn pairs of a text and a window into pairs of a text and an item."""
@@ -69,10 +73,17 @@ class _PrefixIndex:
 
     def __init__(self, windows: _Windows, frequencies: np.ndarray, containment: float):
         self.windows = windows
-        size = windows.shingles.shape[1]
+        size = len(windows.offsets)
         self._needed = math.ceil(round(containment * size, 9))
-        offsets = np.lexsort((windows.shingles, frequencies))[:, : size - self._needed + 1]
-        tokens = np.take_along_axis(windows.shingles, offsets, axis=1).ravel()
+
+        def rarest(starts: np.ndarray) -> np.ndarray:
+            positions = starts[:, None] + windows.offsets
+            by_rarity = np.lexsort((windows.shingles[positions], frequencies[positions]))
+            return by_rarity[:, : size - self._needed + 1].astype(np.int32)
+
+        portions = np.array_split(windows.starts, len(windows.starts) // WINDOWS_AT_ONCE + 1)
+        offsets = np.concatenate(list(map(rarest, portions)))
+        tokens = windows.shingles[windows.starts[:, None] + offsets].ravel()
         order = np.argsort(tokens)
         self._tokens = HashIndex(tokens)
         self._postings = offsets_of(np.unique(tokens, return_counts=True)[1])
@@ -84,14 +95,14 @@ class _PrefixIndex:
         long_enough = words.counts[words.owners[positions]] >= self.windows.length
         positions, tokens = positions[long_enough], tokens[long_enough]
         sizes = self._postings[tokens + 1] - self._postings[tokens]
-        for portion in bounded_ranges(sizes, CANDIDATES_AT_ONCE):
+        for portion in bounded_ranges(sizes, WINDOWS_AT_ONCE):
             postings = spell_out(self._postings[tokens[portion]], sizes[portion])
             joined_at = np.repeat(positions[portion], sizes[portion])
             starts, owners = joined_at - self._offsets[postings], words.owners[joined_at]
             fits = (starts >= words.bounds[owners]) & (starts + self.windows.length <= words.bounds[owners + 1])
             starts, numbers = starts[fits], self._window_numbers[postings[fits]]
-            wanted = self.windows.shingles[numbers]
-            shared = (shingles[starts[:, None] + np.arange(wanted.shape[1])] == wanted).sum(axis=1)
+            wanted = self.windows.shingles[self.windows.starts[numbers, None] + self.windows.offsets]
+            shared = (shingles[starts[:, None] + self.windows.offsets] == wanted).sum(axis=1)
             yield starts[shared >= self._needed], numbers[shared >= self._needed]
 
 
@@ -101,7 +112,7 @@ def find_contamination(
     window: int = 13,
     containment: float = 1.0,
     min_hit_percent: int = 5,
-    block_bytes: int = 2 << 20,
+    block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Which words of each document lie in a passage of the `benchmark`, a table of `item_id` and `text`.
 
@@ -109,10 +120,10 @@ def find_contamination(
     are its runs of `window` words, or the whole item if it is shorter. A window occurs where the share
     `containment` of its shingles is in place; at 1 that is the exact word sequence.
 
-    Returns `doc_id`, the text's `checksum`, `n_words`, the ranges of word positions that are `hits`, their number of
-    words `n_hit`, the sorted `item_ids` as strings, and whether the document is `contaminated`: hit in
-    `min_hit_percent` of its words or more. `block_bytes` bounds the benchmark text that is broadcast at once, and
-    has no bearing on the result.
+    Returns `doc_id`, the text's `checksum`, `n_words`, the ranges of word positions that are `hits` and may overlap,
+    the number `n_hit` of words in them, the sorted `item_ids` as strings, and whether the document is `contaminated`:
+    hit in `min_hit_percent` of its words or more. `block_bytes` bounds the benchmark text that is broadcast at once,
+    and has no bearing on which words are hit.
 
     Null and empty texts have no words, on either side. An item without an id causes hits but is not listed. Rows
     with the same id and text give one row; the id may be null. Other columns are ignored. Without items nothing is
@@ -124,10 +135,10 @@ def find_contamination(
     items = benchmark.select(*(F.col(name).cast("string").alias(name) for name in ("item_id", "text")))
     found = union_batches(_search(texts, block, window, containment) for block in _blocks(items, block_bytes))
 
-    def gathered(name: str):
+    def gathered(name: str) -> Column:
         return F.array_sort(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
 
-    def add_range(so_far, hit):
+    def add_range(so_far: Column, hit: Column) -> Column:
         fresh = F.greatest(hit["end"] - F.greatest(hit["start"], so_far["end"]), F.lit(0))
         return F.struct((so_far["words"] + fresh).alias("words"), F.greatest(hit["end"], so_far["end"]).alias("end"))
 
@@ -164,12 +175,11 @@ def _blocks(items: DataFrame, block_bytes: int, depth: int = 0) -> Iterator[pa.T
 
 def _search(texts: DataFrame, block: pa.Table, window: int, containment: float) -> DataFrame:
     """Store the hits of one block of items, and take its index off the executors again."""
-    words = _words(block["text"].combine_chunks())
-    groups = [_Windows.at(words, words.window_starts(window), window)]
-    for length in np.unique(words.counts[(words.counts > 0) & (words.counts < window)]).tolist():
-        groups.append(_Windows.at(words, words.bounds[:-1][words.counts == length], length))
+    items = block["text"].combine_chunks()
+    lengths = np.minimum(_words(items).counts, window)
+    groups = [_Windows.of(items, np.flatnonzero(lengths == length), length) for length in set(lengths.tolist()) - {0}]
 
-    vocabulary = HashIndex(np.concatenate([group.shingles.ravel() for group in groups]))
+    vocabulary = HashIndex(np.concatenate([np.empty(0, np.uint64), *(group.shingles for group in groups)]))
     frequencies = _corpus_frequencies(texts, vocabulary, {group.width for group in groups})
     indexes = [
         _PrefixIndex(group, frequencies[np.searchsorted(vocabulary.hashes, group.shingles)], containment)

@@ -24,7 +24,9 @@ TEXT_BYTES_PER_BUCKET = 4 << 20
 OCCURRENCES_PER_DISPATCH = 500_000
 
 
-def occurrences(doc_ids: np.ndarray, positions: np.ndarray, keys: np.ndarray, checks: np.ndarray | int = 0):
+def occurrences(
+    doc_ids: np.ndarray, positions: np.ndarray, keys: np.ndarray, checks: np.ndarray | int = 0
+) -> np.ndarray:
     """An array of `OCCURRENCE` records."""
     records = np.zeros(len(keys), OCCURRENCE)
     records["doc_id"], records["position"], records["key"], records["check"] = doc_ids, positions, keys, checks
