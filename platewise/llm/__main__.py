@@ -1,17 +1,12 @@
 """Run a corpus query over a data folder."""
 
-import inspect
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
 from platewise.llm import queries
 from platewise.session import build_session
 
-QUERIES = {
-    name: function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-}
+QUERIES = {query.__name__: query for query in queries.QUERIES}
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -57,8 +57,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that has not seen the labels of the held-out fifth."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    scored = score_toxicity(docs, toxicity_model(docs, data_dir))
+    scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     n_offending = F.size("offending").cast("long").alias("n_offending_sentences")
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, n_offending)
@@ -97,9 +96,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
-def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """Learn from the data folder's labels of these documents, but for the held-out ones."""
-    return train_toxicity(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").filter(~_is_held_out()))
+QUERIES = (
+    document_quality,
+    benchmark_contamination,
+    personal_data_spans,
+    toxicity_scores,
+    stored_tokens,
+    secret_spans,
+    url_verdicts,
+    near_duplicate_groups,
+    repeated_passages,
+    source_mix,
+)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Learn from the data folder's labelled documents, but for the held-out ones."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return train_toxicity(docs, labels.filter(~_is_held_out()))
 
 
 def store_and_describe(docs: DataFrame, path: str) -> DataFrame:
