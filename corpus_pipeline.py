@@ -1,8 +1,8 @@
 """From raw documents to training tokens: drop toxic, repeated and contaminated ones, mix the sources, encode the rest.
 
-Every stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the data folder with the `labels` and the
-`benchmark`. All but the last return rows of `docs` with their columns unchanged, whatever those are called. A null
-text counts as empty, and no rows give no rows.
+Every stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the data folder with the `benchmark` and the
+labelled `documents`. All but the last return rows of `docs` with their columns unchanged, whatever those are called.
+A null text counts as empty, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from platewise.sources.storage import checkpoint, scratch_folder
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the labels rejects. Empty texts and repeated rows stay."""
-    return drop_toxic(docs, toxicity_model(docs, sf_dir))
+    return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
