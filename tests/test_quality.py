@@ -144,8 +144,9 @@ def test_a_daily_run_that_was_stopped_can_be_run_again(spark, warehouse, monkeyp
     run = refresh.daily_refresh(landed, warehouse, NOW)
 
     assert values(warehouse.read(build.MART), "place_id", "reviews_collected") == [("a", 1), ("b", 0)]
+    assert ("collect", "success", 4, "FAILED") in steps(warehouse.read("run_status"))
     assert steps(run.rows()) == [
-        ("collect", "success", 4, "SUCCESS"),
+        ("collect", "success", 0, "SUCCESS"),
         ("load", "success", 5, "SUCCESS"),
         ("build", "success", 2, "SUCCESS"),
         ("test", "success", 0, "SUCCESS"),
