@@ -18,6 +18,7 @@ from platewise.sources import json_bundles
 from platewise.sources.csv_snapshots import write_snapshot_csv
 from platewise.sources.folders import ENTITIES
 from platewise.sources.responses import judge_once, rejected_responses
+from platewise.sources.storage import checkpoint
 from platewise.sources.warehouse import Warehouse
 
 # The prefix under which each source's files are kept and published.
@@ -172,11 +173,10 @@ def export_json_bundles(
     """Write one JSON document per standard and business run, and summarize the documents as read back."""
 
     def export(collector: Collector, bundles: DataFrame, schema: StructType) -> DataFrame:
-        folder, *published = targets(warehouse, collector.prefix, destination)
-        json_bundles.write_json_bundles(bundles, folder)
-        written = json_bundles.read_json_bundles(warehouse.spark, folder, schema)
-        for target in published:
-            json_bundles.write_json_bundles(written, target)
+        bundles, roots = checkpoint(bundles), targets(warehouse, collector.prefix, destination)
+        for root in roots:
+            json_bundles.write_json_bundles(bundles, root)
+        written = json_bundles.read_json_bundles(bundles, roots[0], schema)
         return json_bundles.collection_summary(written).select(F.lit(collector.name).alias("collector"), "*")
 
     standard, business = (enrichment.of_collector(responses, each.name) for each in (STANDARD, BUSINESS))

@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 from platewise.functions.numeric import nan_to_null
 from platewise.operators.keyed import union_batches
 from platewise.schemas import DOUBLE, SNAPSHOT_LAYOUTS, TEXT
-from platewise.sources.files import open_file, shared_out, with_entries
+from platewise.sources.files import CHARACTERS_PER_BATCH, open_file, parts_of, shared_out, with_entries
 from platewise.sources.folders import location_of, snapshot_name, write_files
 from platewise.sources.storage import Folder, checkpoint
 
@@ -49,7 +49,6 @@ MISSING_TOKENS = (
     "null",
 )
 
-CHARACTERS_PER_BATCH = 4 << 20
 LONGEST_FIELD = 2**31 - 1
 
 
@@ -141,10 +140,10 @@ class SnapshotReader:
                             cells = cells.append_column(name, pa.repeat(part[name], len(cells)))
                         yield cells
 
-        parts = with_entries(shared_out(files.select("location", *from_files))).select("entry.location", *from_files)
+        parts = parts_of(files.select("location", *from_files))
         schema = StructType([*(StructField(name, TEXT) for name in defaults), *parts.drop("location").schema])
         # A file with line breaks in its fields cannot be split, so the rows of a large one are dealt out at once.
-        rows = shared_out(parts).mapInArrow(parse, schema).hint("rebalance")
+        rows = parts.mapInArrow(parse, schema).hint("rebalance")
         return rows.withColumns({column.name: self._typed(column) for column in from_cells}).select(*self.schema.names)
 
     def _typed(self, column: StructField) -> Column:

@@ -4,6 +4,7 @@ Tasks reach a file through PyArrow, which knows local and mounted folders, HDFS,
 A location is a full address with its scheme, as `Folder.address` gives it.
 """
 
+import io
 import re
 from collections.abc import Iterator
 from functools import cache
@@ -24,6 +25,7 @@ ADDRESS = re.compile(r"(?P<store>(?P<scheme>[\w+.-]+):(?P<authority>//[^/]*)?)(?
 SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 TASKS_PER_CORE = 2
+CHARACTERS_PER_BATCH = 4 << 20
 
 
 @cache
@@ -71,3 +73,20 @@ def with_entries(rows: DataFrame, recursive: bool = True, must_exist: bool = Tru
 def shared_out(files: DataFrame) -> DataFrame:
     """Deal rows that stand for files over all cores. Spark cannot tell the work from the size of such rows."""
     return files.repartition(TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism)
+
+
+def parts_of(files: DataFrame) -> DataFrame:
+    """Each row once for every file at or below its `location`, with that as its location, dealt over all cores."""
+    return shared_out(with_entries(shared_out(files)).select("entry.location", *files.drop("location").columns))
+
+
+def read_lines(files: DataFrame) -> DataFrame:
+    """Every `line` of the UTF-8 files at or below each `location`."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for location in (location for batch in batches for location in batch["location"].to_pylist()):
+            with io.TextIOWrapper(open_file(location), encoding="utf-8") as text:
+                while lines := text.readlines(CHARACTERS_PER_BATCH):
+                    yield pa.record_batch({"line": lines})
+
+    return parts_of(files.select("location")).mapInArrow(read, record(line=TEXT))

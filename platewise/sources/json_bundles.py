@@ -3,15 +3,15 @@
 A document's lists are as long as the run's cap on places allows, however many responses the run landed.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from platewise.functions.text import list_length, or_default
 from platewise.schemas import BUSINESS, BUSINESS_REVIEW, LONG, PLACE, TEXT, TIMESTAMP, record
-from platewise.sources.folders import snapshot_name, write_files
+from platewise.sources.files import read_lines
+from platewise.sources.folders import location_of, snapshot_name, write_files
 from platewise.sources.responses import RUN
-from platewise.sources.storage import listing_in_bulk, literal_path
 
 BUNDLE_ENTITY = "data_complete"
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
@@ -71,17 +71,19 @@ def business_bundles(businesses: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def _folder_and_name() -> tuple[Column, Column]:
+    return F.col("metadata.city"), snapshot_name(BUNDLE_ENTITY, None, F.col("metadata.collection_date"), "json")
+
+
 def write_json_bundles(bundles: DataFrame, root: str) -> None:
     """Write each document to its city's folder as `data_complete_<stamp>.json`, in unescaped UTF-8."""
-    name = snapshot_name(BUNDLE_ENTITY, None, F.col("metadata.collection_date"), "json")
-    write_files(bundles, root, F.col("metadata.city"), name, bundles.columns, format="json", **JSON_OPTIONS)
+    write_files(bundles, root, *_folder_and_name(), bundles.columns, format="json", **JSON_OPTIONS)
 
 
-def read_json_bundles(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Read all documents under `root` by their declared schema. A damaged one fails the read."""
-    reader = spark.read.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="*.json", **JSON_OPTIONS)
-    with listing_in_bulk(spark):
-        return reader.json(literal_path(root), mode="FAILFAST")
+def read_json_bundles(runs: DataFrame, root: str, schema: StructType) -> DataFrame:
+    """Read the documents under `root` of the runs with this `metadata`, and no others. A damaged one fails the read."""
+    documents = read_lines(runs.select(location_of(runs.sparkSession, root, *_folder_and_name())))
+    return documents.select(F.inline(F.array(F.from_json("line", schema, {**JSON_OPTIONS, "mode": "FAILFAST"}))))
 
 
 def collection_summary(bundles: DataFrame) -> DataFrame:

@@ -5,12 +5,11 @@ Paths may be on any file system that Hadoop knows.
 
 import re
 import tempfile
-from contextlib import AbstractContextManager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.session import is_local, unless_configured
+from platewise.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -48,12 +47,6 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
-def listing_in_bulk(spark: SparkSession) -> AbstractContextManager:
-    """Within the block, readers list many folders per task. By default they start a task for each."""
-    tasks = 2 * spark.sparkContext.defaultParallelism
-    return unless_configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
-
-
 class Folder:
     """A folder whose entries can be listed, and in which small text files can be kept."""
 
