@@ -6,8 +6,8 @@ bucket that are similar by their full sets end up in one group, but the pairs of
 
 1. Documents with equal sets are replaced by one of them.
 2. Each document is compared with one other, the most central of all its buckets. That settles most groups of copies.
-3. In the buckets that still hold several groups, documents with too many shingles of their own drop out. That
-   settles the documents that merely share a passage.
+3. Documents in buckets that still hold several groups must also share one of their rarest shingles, which is an
+   exact test (Xiao et al., 2008). That settles the documents that merely have a passage in common.
 4. The rest are compared with all that they might join, in tiles of bounded size that return spanning links only.
 """
 
@@ -16,13 +16,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.arrays import offsets_of
 from platewise.llm.batches import Columns, map_texts
 from platewise.llm.corpus import checksum, lookup_stored, one_per_id, packed, texts_of
-from platewise.llm.repeats import bucket_count, find_occurrences, occurrences
 from platewise.llm.shingles import ShingleSets
 from platewise.operators.components import connected_components
 from platewise.operators.keyed import first_rows, lookup
@@ -74,8 +73,9 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     listed = checkpoint(originals.select("doc_id", "checksum", "n_shingles").join(buckets, "doc_id", "left_semi"))
     suspects = checkpoint(one_per_id(lookup_stored(texts, listed, ["doc_id", "checksum"])).drop("checksum"))
     first_links = _links_to_hubs(buckets, suspects, similarity)
-    contested = _able_to_link(_open_neighbourhoods(buckets, first_links), suspects, similarity)
-    components = connected_components(first_links.union(_links_in_tiles(contested, suspects, similarity, block_size)))
+    contested = lookup_stored(suspects, _contested(buckets, first_links), ["doc_id"])
+    more_links = _links_in_tiles(_neighbourhoods(_prefixes(contested, similarity)), suspects, similarity, block_size)
+    components = connected_components(first_links.union(more_links))
 
     copies = lookup(sketches, originals.select("digest", F.col("doc_id").alias("node")), ["digest"])
     component_id = F.coalesce("component", "node", "doc_id")
@@ -131,52 +131,72 @@ def _links_to_hubs(buckets: DataFrame, suspects: DataFrame, similarity: Similari
     return checkpoint(map_texts(lookup(members, hubs, ["group"], "inner"), confirm, "doc_id long, group long"))
 
 
-def _open_neighbourhoods(buckets: DataFrame, first_links: DataFrame) -> DataFrame:
-    """The members of the buckets that hold several groups. Buckets whose hubs are in one group, the `core`, merge."""
+def _contested(buckets: DataFrame, first_links: DataFrame) -> DataFrame:
+    """The members of the buckets that still hold several groups, each with its `group`."""
     grouped = buckets.join(first_links, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-    cores = grouped.groupBy("bucket").agg(
-        F.max(F.when(F.col("doc_id") == F.col("hub.doc_id"), F.col("group"))).alias("core"),
-        (F.min("group") != F.max("group")).alias("is_open"),
-    )
-    members = lookup(grouped, cores.filter("is_open"), ["bucket"], "inner")
-    return checkpoint(members.select("core", "doc_id", "group").distinct())
+    divided = grouped.groupBy("bucket").agg(_is_divided()).filter("is_divided")
+    return checkpoint(lookup(grouped, divided, ["bucket"], "left_semi").select("doc_id", "group").distinct())
+
+
+def _is_divided() -> Column:
+    return (F.min("group") != F.max("group")).alias("is_divided")
 
 
-def _able_to_link(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Without the members of which all others together hold too few shingles for a link."""
+def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shingles of each document that can be the rarest one that it shares with a similar document.
+
+    Such a shingle must leave enough commoner ones for the overlap, even with the smallest set that has it.
+    """
 
-    def shingles(batch: pa.RecordBatch) -> np.ndarray:
+    def listed(batch: pa.RecordBatch) -> Columns:
         sets = ShingleSets.of(batch["text"], similarity.shingle_words)
-        return occurrences(np.repeat(batch["doc_id"].to_numpy(), sets.sizes), 0, sets.hashes)
+        lists = pa.ListArray.from_arrays(sets.offsets.astype(np.int32), sets.hashes.view(np.int64))
+        return {"doc_id": batch["doc_id"], "group": batch["group"], "n_shingles": sets.sizes, "shingle": lists}
+
+    sets = map_texts(texts, listed, "doc_id long, group long, n_shingles long, shingle array<long>")
+    shingles = sets.withColumn("shingle", F.explode("shingle"))
+    holders = shingles.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("n_shingles").alias("smallest"), _is_divided()
+    )
+    in_document, size, percent = Window.partitionBy("doc_id"), F.col("n_shingles"), similarity.percent
+    ranked = lookup(shingles, holders.filter(F.col("holders") > 1), ["shingle"], "inner").select(
+        "*",
+        F.row_number().over(in_document.orderBy(F.desc("holders"), "shingle")).alias("most_shared"),
+        (F.sum("holders").over(in_document) / size).alias("company"),
+    )
+    smallest_union = F.greatest(size, size + F.col("smallest") - F.col("most_shared"))
+    can_link = F.col("is_divided") & (100 * F.col("most_shared") >= percent * smallest_union)
+    return checkpoint(ranked.filter(can_link).select("shingle", "doc_id", "group", "n_shingles", "company"))
+
 
-    texts = lookup_stored(suspects, members.select("doc_id"), ["doc_id"], "left_semi")
-    own = find_occurrences(texts, shingles, bucket_count(texts), repeated=False).groupBy("doc_id").count()
-    sized = members.join(suspects.select("doc_id", "n_shingles"), "doc_id").join(own, "doc_id", "left")
-    shared = F.col("n_shingles") - F.coalesce("count", F.lit(0))
-    return checkpoint(sized.filter(100 * shared >= similarity.percent * F.col("n_shingles")).drop("count"))
+def _neighbourhoods(prefixes: DataFrame) -> DataFrame:
+    """The documents that meet another group in a prefix shingle, gathered around the `hub` of each such shingle."""
+    hubs = prefixes.groupBy("shingle").agg(F.max(F.struct("company", "doc_id", "group")).alias("hub"), _is_divided())
+    members = lookup(prefixes, hubs.filter("is_divided"), ["shingle"], "inner")
+    hub, is_outside = F.col("hub.doc_id").alias("hub"), (F.col("group") != F.col("hub.group")).alias("is_outside")
+    return checkpoint(members.select(hub, is_outside, "doc_id", "group", "n_shingles").distinct())
 
 
 def _links_in_tiles(members: DataFrame, suspects: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     """Links that connect all groups of a neighbourhood that have similar members.
 
-    Members are dealt into blocks, first those outside the core. A tile is a block of outsiders with itself or with
-    a later block, so the core, however large, is never compared with itself.
+    Members are dealt into blocks, first those outside the hub's group, the core. A tile is a block of outsiders with
+    itself or with a later block, so the blocks of the core, however many, are never paired with each other.
     """
-    is_outside = F.col("group") != F.col("core")
+    is_outside = F.col("is_outside")
     room = F.greatest(F.col("n_shingles") / SHINGLES_PER_SLOT, F.lit(1)) / block_size
-    layouts = members.groupBy("core").agg(
+    layouts = members.groupBy("hub").agg(
         F.ceil(F.sum(F.when(is_outside, room).otherwise(0))).alias("outer_blocks"),
         F.ceil(F.sum(F.when(is_outside, 0).otherwise(room))).alias("core_blocks"),
-        (F.min("group") != F.max("group")).alias("is_open"),
     )
     outer, inner, lot = F.col("outer_blocks"), F.col("core_blocks"), F.xxhash64("doc_id")
     block = F.when(is_outside, F.pmod(lot, outer)).otherwise(outer + F.pmod(lot, inner))
     partners = F.sequence(F.lit(0), F.when(is_outside, outer + inner).otherwise(outer) - 1)
     dealt = (
-        lookup(members, layouts.filter("is_open"), ["core"], "inner")
+        lookup(members, layouts, ["hub"], "inner")
         .join(suspects.select("doc_id", "text"), "doc_id")
-        .select("core", "group", "text", block.alias("block"), F.explode(partners).alias("partner"))
-        .select("core", "group", "text", F.array_sort(F.array("block", "partner")).alias("tile"))
+        .select("hub", "group", "text", block.alias("block"), F.explode(partners).alias("partner"))
+        .select("hub", "group", "text", F.array_sort(F.array("block", "partner")).alias("tile"))
     )
 
     def connect(tile: pa.Table) -> pa.Table:
@@ -185,7 +205,7 @@ def _links_in_tiles(members: DataFrame, suspects: DataFrame, similarity: Similar
         leaders = groups[_first_reachable(similarity.links(sets.overlaps(), sets.sizes, sets.sizes[:, None]))]
         return pa.table({"group": groups[groups != leaders], "leader": leaders[groups != leaders]})
 
-    return dealt.groupBy("core", "tile").applyInArrow(connect, "group long, leader long")
+    return dealt.groupBy("hub", "tile").applyInArrow(connect, "group long, leader long")
 
 
 def _first_reachable(linked: np.ndarray) -> np.ndarray:
