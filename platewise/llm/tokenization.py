@@ -1,10 +1,11 @@
 """Encoding batches of texts with a tokenizer file of the `tokenizers` library.
 
-A byte-level tokenizer never merges across the start of a word. Its texts are cut there, and the library encodes each
+A byte-level tokenizer never merges across the edge of a word. Its texts are cut there, and the library encodes each
 distinct piece once, which gives the same ids several times faster. Any other tokenizer gets the texts whole.
 """
 
 import os
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
 
@@ -19,10 +20,12 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # The bytes with which control characters and Unicode white space begin in UTF-8.
 SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+GAPS = b" \n"
+MARKS = b".,!?:;"
 
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 600_000
 LONGEST_REMEMBERED_PIECE = 48
-PIECES_PER_CALL = 4096
+PIECES_PER_CALL = 256
 
 
 def default_tokenizer_file() -> str:
@@ -32,6 +35,44 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
+@dataclass(frozen=True)
+class _Seams:
+    """Where no token can lie across.
+
+    That is before a space or line end that a byte in `begins_word` follows, and between a byte in `ends_word` and one
+    of the `MARKS`. Both are tables over all byte values.
+    """
+
+    begins_word: np.ndarray
+    ends_word: np.ndarray
+
+    @classmethod
+    def of(cls, tokenizer: Tokenizer) -> "_Seams":
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        splits_at_words = (
+            tokenizer.normalizer is None
+            and isinstance(splitter, pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and not any(token.rstrip or set(token.content.encode()) & set(GAPS + MARKS) for token in added)
+        )
+        begins_word = np.full(256, splits_at_words)
+        begins_word[SPACE_LEADS + [token.content.encode()[0] for token in added]] = False
+        return cls(begins_word, np.array([splits_at_words and bytes([byte]).isalnum() for byte in range(256)]))
+
+    def find(self, data: np.ndarray) -> np.ndarray:
+        """For every offset in the bytes, and for their end, whether it is a seam."""
+        is_seam = np.zeros(len(data) + 1, bool)
+        gaps, marks = _positions(data[:-1], GAPS), _positions(data[1:], MARKS) + 1
+        is_seam[gaps] = self.begins_word[data[gaps + 1]]
+        is_seam[marks] = self.ends_word[data[marks - 1]]
+        return is_seam
+
+
+def _positions(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    return np.flatnonzero(np.logical_or.reduce([data == byte for byte in wanted]))
+
+
 class Encoder:
     """Turns texts into token ids. It adds no special tokens, and neither pads nor truncates."""
 
@@ -39,16 +80,13 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._begins_word = _word_leads(self._tokenizer)
+        self._seams = _Seams.of(self._tokenizer)
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has. Null has none."""
         data, text_offsets = utf8_of(texts)
-        raw = np.frombuffer(data, np.uint8)
-        is_cut = np.zeros(len(data) + 1, bool)
-        gaps = np.flatnonzero((raw[:-1] == ord(" ")) | (raw[:-1] == ord("\n")))
-        is_cut[gaps] = self._begins_word[raw[gaps + 1]]
+        is_cut = self._seams.find(np.frombuffer(data, np.uint8))
         # White space at the end of a text is not followed by the next text's first word.
         is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
@@ -63,8 +101,10 @@ class Encoder:
 
     def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of each of some distinct pieces, as the bytes of 32-bit integers."""
+        # Frequent pieces turn up early, so those that came last are the ones to forget.
         if len(self._known) > REMEMBERED_PIECES:
-            self._known.clear()
+            for _ in range(len(self._known) - REMEMBERED_PIECES * 3 // 4):
+                self._known.popitem()
         encoded = list(map(self._known.get, pieces))
         missing = [number for number, ids in enumerate(encoded) if ids is None]
         for first in range(0, len(missing), PIECES_PER_CALL):
@@ -88,19 +128,3 @@ def worker_encoder(definition: str) -> Encoder:
     """One encoder per Python worker, which remembers pieces from task to task and keeps to its task's one core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
-
-
-def _word_leads(tokenizer: Tokenizer) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space or line end that this byte follows."""
-    splitter = tokenizer.pre_tokenizer
-    added = tokenizer.get_added_tokens_decoder().values()
-    splits_at_words = (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(token.rstrip or token.content.split() != [token.content] for token in added)
-    )
-    leads = np.full(256, splits_at_words)
-    leads[SPACE_LEADS + [token.content.encode()[0] for token in added]] = False
-    return leads
