@@ -96,15 +96,15 @@ def train_toxicity(
     labels: DataFrame,
     max_documents: int = 50_000,
     max_cues: int = 4096,
-    penalty: float = 3.0,
+    penalty: float = 4.0,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit a model to the documents that `labels`, a table of `doc_id` and `toxic` (0 or 1), speaks of.
 
     It learns from a seeded sample of at most `max_documents` of them, in which equal texts count once. Spark counts
     their features, picks the `max_cues` that go most with toxicity, and reduces each document to those. The weights
-    are then fitted on this machine. A unit of weight costs `penalty` divided by the evidence for its cue, so that a
-    word which merely happens to stand in a few toxic documents gets none.
+    are then fitted on this machine. A unit of weight costs `penalty` divided by the squared evidence for its cue, so
+    that words which merely happen to stand in a few toxic documents give way to the telling ones.
 
     Rows with a null id or label teach nothing, and an id with both labels counts as toxic. Without any toxic example
     the model finds nothing toxic.
@@ -117,7 +117,7 @@ def train_toxicity(
     cues, evidence = _choose_cues(examples, max_cues)
     schema = "checksum long, toxic boolean, n_sentences long, sentences array<int>, cues array<int>"
     bags = map_texts(examples, partial(_bags, index=cues), schema).toArrow().sort_by("checksum")
-    return ToxicityModel(cues, *_fit(bags, penalty / evidence))
+    return ToxicityModel(cues, *_fit(bags, penalty / evidence**2))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -166,13 +166,15 @@ def _noisy_or(hazards: np.ndarray, sentences: Sentences) -> np.ndarray:
 
 
 def _document_counts(batch: pa.RecordBatch) -> Columns:
-    """How many toxic and how many other texts of the batch have each feature."""
+    """How often the toxic and the other texts of the batch have each feature. A word counts once in a text."""
     sentences = Sentences.split(batch["text"])
-    numbers, hashes = sentences.features()
-    features = pa.array(hashes.view(np.int64)).dictionary_encode()
-    pairs = np.sort((sentences.words.owners[numbers] << 32) + features.indices.to_numpy())
-    owners, ranks = np.divmod(pairs[run_starts(pairs)], 1 << 32)
-    is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[owners]
+    words, (numbers, hashes) = sentences.words, sentences.features()
+    is_first = np.zeros(len(words), bool)
+    is_first[np.unique(combine(words.owners.view(np.uint64), words.hashes), return_index=True)[1]] = True
+    counted = is_first[numbers]
+    features = pa.array(hashes[counted].view(np.int64)).dictionary_encode()
+    ranks = features.indices.to_numpy()
+    is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[words.owners[numbers[counted]]]
     toxic, other = (np.bincount(ranks[side], minlength=len(features.dictionary)) for side in (is_toxic, ~is_toxic))
     return {"feature": features.dictionary, "toxic": toxic, "other": other}
 

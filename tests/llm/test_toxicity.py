@@ -57,6 +57,14 @@ def test_nothing_is_toxic_without_a_toxic_word_to_learn(spark, marks):
     assert max(by_id(score_toxicity(docs, train_toxicity(docs, labels(spark, marks))), "score")) < 0.5
 
 
+def test_more_labels_give_a_high_recall_with_hardly_a_false_alarm(spark, sample_data):
+    folder = str(sample_data / "sf0.1")
+    marks = read_corpus_table(spark, folder, "labels")
+    held_out = toxicity_scores(spark, folder).filter("held_out").join(marks, "doc_id")
+    flagged = dict(held_out.groupBy("toxic").agg(F.avg("predicted")).collect())
+    assert flagged[1] >= 0.85 and flagged[0] <= 0.01
+
+
 def test_held_out_documents_are_classified_well_and_their_labels_are_never_used(spark, sample_data, tmp_path):
     folder = sample_data / "sf0.01"
     marks = read_corpus_table(spark, str(folder), "labels")
