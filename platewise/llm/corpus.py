@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators.keyed import broadcast_if_small, latest, lookup
-from platewise.sources.storage import literal_path
+from platewise.sources.storage import checkpoint, literal_path
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,6 +29,16 @@ def one_per_id(rows: DataFrame) -> DataFrame:
     return latest(rows.filter(F.isnotnull("doc_id")), ["doc_id"], "checksum")
 
 
+def with_unique_ids(rows: DataFrame) -> DataFrame:
+    """The same rows as `one_per_id` gives. It counts the ids first, and moves only the rows whose id is repeated."""
+    rows = rows.filter(F.isnotnull("doc_id"))
+    repeated = checkpoint(rows.groupBy("doc_id").count().filter(F.col("count") > 1).select("doc_id"))
+    if repeated.isEmpty():
+        return rows
+    single, several = (lookup_stored(rows, repeated, ["doc_id"], how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(one_per_id(several))
+
+
 def lookup_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a stored table of short columns. Null keys equal each other.
 

@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 
 from platewise.llm.arrays import offsets_of
 from platewise.llm.batches import Columns, map_texts
-from platewise.llm.corpus import checksum, lookup_stored, one_per_id, packed, texts_of
+from platewise.llm.corpus import checksum, lookup_stored, packed, texts_of, with_unique_ids
 from platewise.llm.shingles import ShingleSets
 from platewise.operators.components import connected_components
 from platewise.operators.keyed import first_rows, lookup
 from platewise.sources.storage import checkpoint
 
-# A document takes the room of one in a block, or of more for every so many shingles.
+# A block has so many slots. A document takes one, or more if it has more shingles than fit into one.
+BLOCK_SIZE = 800
 SHINGLES_PER_SLOT = 500
 
 
@@ -53,26 +54,39 @@ class Similarity:
         return 100 * shared >= self.percent * (sizes + other_sizes - shared)
 
 
-def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 800) -> DataFrame:
+def group_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """For each document: `n_shingles`, the smallest id that links reach as `component_id`, and whether it is `kept`.
 
     Words are separated by ASCII white space, with A to Z in lower case. A text of fewer words than a shingle is one
     shingle. A null or blank text has none and is linked with nothing. `block_size` bounds the documents that one
     task compares, and has no bearing on the result.
 
-    Rows without an id are left out. Rows that share an id are one document, with the text whose `checksum` is
-    returned. Other columns are ignored, and no rows give no rows.
+    Rows without an id are left out. Rows that share an id are one document, with one of their texts. Other columns
+    are ignored, and no rows give no rows.
     """
-    texts = texts_of(docs, checksum("text"))
-    schema = "doc_id long, checksum long, n_shingles long, digest binary, bands array<long>"
-    sketches = checkpoint(one_per_id(map_texts(texts, partial(_sketch, similarity=similarity), schema)))
+    return _groups(with_unique_ids(texts_of(docs, checksum("text"))).drop("checksum"), similarity, block_size)
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row of `docs`, with all its columns, for each group of near duplicates: that with the smallest id."""
+    rows = with_unique_ids(packed(docs, checksum("text")))
+    groups = _groups(texts_of(rows.select("row.*")), similarity, BLOCK_SIZE)
+    copies = checkpoint(groups.filter(~F.col("kept")).select("doc_id"))
+    return lookup_stored(rows, copies, ["doc_id"], "left_anti").select("row.*")
+
+
+def _groups(texts: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+    schema = "doc_id long, n_shingles long, digest binary, bands array<long>"
+    sketches = checkpoint(map_texts(texts, partial(_sketch, similarity=similarity), schema))
     with_words = sketches.filter(F.col("n_shingles") > 0)
     originals = checkpoint(first_rows(with_words, ["digest"], ["doc_id"], 1, "rank").drop("rank"))
 
     buckets = _shared_buckets(originals)
-    listed = checkpoint(originals.select("doc_id", "checksum", "n_shingles").join(buckets, "doc_id", "left_semi"))
-    suspects = checkpoint(one_per_id(lookup_stored(texts, listed, ["doc_id", "checksum"])).drop("checksum"))
-    first_links = _links_to_hubs(buckets, suspects, similarity)
+    best_hubs = checkpoint(buckets.groupBy("doc_id").agg(F.max("hub")["doc_id"].alias("best_hub")))
+    suspects = checkpoint(lookup_stored(texts, best_hubs, ["doc_id"]))
+    first_links = _links_to_hubs(suspects, similarity)
     contested = lookup_stored(suspects, _contested(buckets, first_links), ["doc_id"])
     more_links = _links_in_tiles(_neighbourhoods(_prefixes(contested, similarity)), suspects, similarity, block_size)
     components = connected_components(first_links.union(more_links))
@@ -81,13 +95,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     component_id = F.coalesce("component", "node", "doc_id")
     grouped = lookup(copies, components, ["node"]).withColumn("component_id", component_id)
     kept = (F.col("component_id") == F.col("doc_id")).alias("kept")
-    return grouped.select("doc_id", "checksum", "n_shingles", "component_id", kept)
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of `docs`, with all its columns, for each group of near duplicates: that with the smallest id."""
-    kept = group_near_duplicates(docs, similarity).filter("kept").select("doc_id")
-    return one_per_id(packed(docs, checksum("text"))).join(kept, "doc_id", "left_semi").select("row.*")
+    return grouped.select("doc_id", "n_shingles", "component_id", kept)
 
 
 def _sketch(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
@@ -95,7 +103,6 @@ def _sketch(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
     keys = sets.band_keys(similarity.bands, similarity.rows).ravel()
     return {
         "doc_id": batch["doc_id"],
-        "checksum": batch["checksum"],
         "n_shingles": sets.sizes,
         "digest": sets.digests(),
         "bands": pa.ListArray.from_arrays(offsets_of(similarity.bands * (sets.sizes > 0)).astype(np.int32), keys),
@@ -113,7 +120,7 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return checkpoint(lookup(shared.drop("count"), hubs, ["bucket"], "inner"))
 
 
-def _links_to_hubs(buckets: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_to_hubs(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """The documents that are similar to the best of their hubs, which becomes their `group`."""
 
     def confirm(batch: pa.RecordBatch) -> Columns:
@@ -125,8 +132,7 @@ def _links_to_hubs(buckets: DataFrame, suspects: DataFrame, similarity: Similari
         linked = batch.filter(similarity.links(np.array(shared), sets.sizes, hubs.sizes[numbers]))
         return {"doc_id": linked["doc_id"], "group": linked["group"]}
 
-    best = buckets.groupBy("doc_id").agg(F.max("hub")["doc_id"].alias("group"))
-    members = best.filter(F.col("doc_id") != F.col("group")).join(suspects.select("doc_id", "text"), "doc_id")
+    members = suspects.withColumnRenamed("best_hub", "group").filter(F.col("doc_id") != F.col("group"))
     hubs = suspects.select(F.col("doc_id").alias("group"), F.col("text").alias("hub_text"))
     return checkpoint(map_texts(lookup(members, hubs, ["group"], "inner"), confirm, "doc_id long, group long"))
 
@@ -143,9 +149,10 @@ def _is_divided() -> Column:
 
 
 def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shingles of each document that can be the rarest one that it shares with a similar document.
+    """The shingles of each document that can be the rarest one that it shares with a similar one of another group.
 
-    Such a shingle must leave enough commoner ones for the overlap, even with the smallest set that has it.
+    Only shingles that several groups have can be shared at all. The rarest must leave enough commoner ones for the
+    overlap, even with the smallest set that has it.
     """
 
     def listed(batch: pa.RecordBatch) -> Columns:
@@ -159,13 +166,13 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         F.count("*").alias("holders"), F.min("n_shingles").alias("smallest"), _is_divided()
     )
     in_document, size, percent = Window.partitionBy("doc_id"), F.col("n_shingles"), similarity.percent
-    ranked = lookup(shingles, holders.filter(F.col("holders") > 1), ["shingle"], "inner").select(
+    ranked = lookup_stored(shingles, checkpoint(holders.filter("is_divided")), ["shingle"]).select(
         "*",
         F.row_number().over(in_document.orderBy(F.desc("holders"), "shingle")).alias("most_shared"),
         (F.sum("holders").over(in_document) / size).alias("company"),
     )
     smallest_union = F.greatest(size, size + F.col("smallest") - F.col("most_shared"))
-    can_link = F.col("is_divided") & (100 * F.col("most_shared") >= percent * smallest_union)
+    can_link = 100 * F.col("most_shared") >= percent * smallest_union
     return checkpoint(ranked.filter(can_link).select("shingle", "doc_id", "group", "n_shingles", "company"))
 
 
