@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.language import SOFTENERS, affirmed, stop_words, terms
-from platewise.operators.keyed import first_rows, spread
+from platewise.operators.keyed import dealt_out, first_rows, spread
 from platewise.operators.mart import MATCH_KEY
 from platewise.session import share_package
 from platewise.sources.storage import checkpoint
@@ -70,11 +70,12 @@ def fit_topics(documents: DataFrame, topics: int = 16, passes: int = 6, seed: in
         .groupBy("share", F.least(one, other).alias("one"), F.greatest(one, other).alias("other"))
         .count()
     )
+    by_share = dealt_out(pairs, "share").groupBy("share")
     summed = F.array(*(F.sum(F.col("counts")[topic]) for topic in range(topics))).alias("counts")
 
     def improved(model: np.ndarray) -> np.ndarray:
-        by_share = pairs.groupBy("share").applyInArrow(lambda own: _improve(own, model), BUCKET_COUNTS)
-        mixed = by_share.groupBy("bucket").agg(summed).toArrow()
+        expected = by_share.applyInArrow(lambda own: _improve(own, model), BUCKET_COUNTS)
+        mixed = expected.groupBy("bucket").agg(summed).toArrow()
         counts = np.full_like(model, SMOOTHING)
         counts[:, mixed["bucket"].to_numpy()] = np.reshape(mixed["counts"].to_pylist(), (-1, topics)).T
         return counts

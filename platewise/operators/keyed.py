@@ -60,9 +60,9 @@ def one_row(*summaries: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
-def dealt_out(rows: DataFrame) -> DataFrame:
-    """Deal rows out evenly before work that is costly per row, which Spark cannot tell from their size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out, evenly or by key, before work that is costly per row, which Spark cannot tell from their size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def spread(rows: DataFrame) -> DataFrame:
