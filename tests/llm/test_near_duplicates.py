@@ -8,6 +8,7 @@ import pytest
 from platewise.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from platewise.llm.queries import near_duplicate_groups
 from platewise.llm.shingles import ShingleSets
+from platewise.operators import keyed
 from tests.llm.support import (
     ODD_TEXTS,
     ascii_lower,
@@ -61,8 +62,9 @@ def test_the_query_equals_brute_force(spark, sample_data):
     assert by_id(near_duplicate_groups(spark, str(sample_data / "sf0.01")), *RESULT) == wanted
 
 
-@pytest.mark.parametrize("block_size", [800, 15])
-def test_crowded_buckets_and_odd_texts_equal_brute_force_in_tiles_of_any_size(spark, block_size):
+@pytest.mark.parametrize(("block_size", "broadcast_rows"), [(800, keyed.BROADCAST_ROWS), (15, 0)])
+def test_crowded_buckets_and_odd_texts_equal_brute_force_under_any_plan(spark, monkeypatch, block_size, broadcast_rows):
+    monkeypatch.setattr(keyed, "BROADCAST_ROWS", broadcast_rows)
     at_threshold = ["a b c d e f g", "A b c d e f g\th", "a b c d e f", "One", "É", "é"]
     long_text = " ".join(prose(random.Random(11), 60_000))
     texts = [*ODD_TEXTS, *ODD_TEXTS, *at_threshold, long_text, long_text + " more", *crowded_texts()]

@@ -1,10 +1,11 @@
-from itertools import accumulate
+from itertools import accumulate, cycle
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from platewise.llm.corpus import read_corpus_table
+from platewise.llm.mixing import word_count
 from platewise.sources.storage import checkpoint
 from tests.llm import test_decontamination, test_near_duplicates
 from tests.llm.support import ODD_TEXTS, by_id, table, with_clashing_columns
@@ -36,7 +37,11 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, sample_data):
     verdicts = test_decontamination.brute_force(texts, read_corpus_table(spark, folder, "benchmark").collect())
     assert by_id(clean, "doc_id") == [doc_id for doc_id, (*_, goes) in zip(ids, verdicts) if not goes]
 
-    assert {row["count"] for row in mixed.groupBy("doc_id").count().collect()} == {1, 2, 3}
+    before, after = (dict(rows.groupBy("source").agg(F.sum(word_count())).collect()) for rows in (clean, mixed))
+    weights = dict(zip(sorted(before), cycle((5, 2, 1))))
+    per_weight = sum(before.values()) / sum(weights.values())
+    assert after == pytest.approx({source: weight * per_weight for source, weight in weights.items()}, rel=0.001)
+    assert mixed.groupBy("doc_id").count().filter("count > 3").isEmpty() and mixed.subtract(clean).isEmpty()
     assert by_id(tokens, "doc_id", key="start") == by_id(mixed, "doc_id")
     assert by_id(corpus_pipeline.run(spark, folder), *tokens.columns) == by_id(tokens, *tokens.columns)
 
