@@ -31,7 +31,7 @@ class _Version:
     """What a version file says.
 
     `writes` names the live folders, oldest first, each with the number of batches in it. `replaced` is the folder of
-    a small table that tells for each replaced group from which write on its rows count. A stream's batches before
+    a small table that tells for each replaced group from which version on its rows count. A stream's batches before
     `next_batch` are in the table.
     """
 
@@ -87,7 +87,8 @@ class Table:
         """Let `rows` take the place of all that agree with a row of `groups` in its columns. Others stay in place."""
         version = self._write(rows, self._current())
         write = max(version.writes)
-        starts = groups.withColumn("_from", F.lit(write))
+        # Only the number counts, as a fold may move these rows to another folder of the same version.
+        starts = groups.withColumn("_from", F.lit(write.split("-")[0]))
         if version.replaced:
             starts = starts.unionByName(self._spark.read.parquet(self._path(version.replaced)))
         folder = f"replaced={write}"
@@ -152,7 +153,7 @@ class Table:
         rows = reader.option("basePath", self._folder.path).parquet(*folders)
         if version.replaced:
             starts = self._spark.read.parquet(self._path(version.replaced))
-            rows = lookup(rows, starts, starts.drop("_from").columns)
+            rows = lookup(rows, starts, starts.drop("_from").columns, nulls_match=True)
             rows = rows.filter(F.isnull("_from") | (F.col("_write") >= F.col("_from")))
         rows = rows.drop("_write", "_from")
         rows = narrow(rows) if narrow else rows

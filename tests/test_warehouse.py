@@ -62,6 +62,23 @@ def test_replaced_groups_stay_replaced_when_writes_are_folded(spark, tmp_path):
     assert values(table.read(), "id", "amount") == [(0, 6), (2, 1)]
 
 
+def test_a_group_survives_the_fold_that_its_own_replacement_sets_off(spark, tmp_path, monkeypatch):
+    falling = (SimpleNamespace(hex=digit * 32) for digit in "fedcba9876")
+    monkeypatch.setattr("platewise.sources.warehouse.uuid4", lambda: next(falling))
+    table = Table(spark, str(tmp_path / "groups"), compact_after=1)
+    table.replace(ones(spark, 2))
+    table.replace_groups(spark.range(1).withColumn("amount", F.lit(7)), spark.range(1))
+    assert values(table.read(), "id", "amount") == [(0, 7), (1, 1)]
+
+
+def test_null_is_a_group_like_any_other(spark, warehouse):
+    rows = ones(spark, 2).withColumn("id", F.nullif("id", F.lit(0)))
+    table, unnamed = warehouse.table("groups"), rows.filter("id is null")
+    table.replace(rows)
+    table.replace_groups(unnamed.withColumn("amount", F.lit(7)), unnamed.select("id"))
+    assert values(table.read(), "amount") == [1, 7]
+
+
 def test_merged_batches_cannot_be_read_without_their_rule(spark, warehouse):
     table = warehouse.table("totals", summed)
     table.merge(ones(spark, 1))
