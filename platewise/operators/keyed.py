@@ -44,9 +44,14 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Count a stored table of short columns, and tell whether it has `BROADCAST_ROWS` at most."""
+    return stored.count() <= BROADCAST_ROWS
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Count a stored table of short columns, and have joins broadcast it if it has `BROADCAST_ROWS` at most."""
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    """Have joins broadcast a stored table if it `is_small`."""
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
