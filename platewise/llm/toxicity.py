@@ -1,19 +1,20 @@
 """Toxicity by multiple-instance learning with a noisy-or (Viola, Platt and Zhang, 2005).
 
-A document is toxic if any of its sentences is. A logistic model scores each sentence by its words and their stems,
-and the document's score is the chance that not all sentences are harmless. Only documents have labels, yet the
-fitted model can point at the offending sentences, and one such sentence is not diluted by a long text around it.
+A document is toxic if any of its sentences is. Each sentence is scored by its words and their stems, and the
+document's score is the chance that not all sentences are harmless. Only documents have labels, so
+expectation-maximisation works out which sentences are to blame for them. The fitted model can point at the offending
+sentences, and one such sentence is not diluted by a long text around it.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.arrays import HashIndex, combine, run_starts
+from platewise.llm.arrays import HashIndex, combine
 from platewise.llm.batches import Columns, as_lists, from_lists, map_texts, text_slices
 from platewise.llm.corpus import checksum, lookup_stored, texts_of
 from platewise.llm.words import ALPHANUMERIC, Words
@@ -25,11 +26,14 @@ STEM_BYTES = (4, 6)
 # A feature is a candidate cue if toxic documents have it at least this many times as often as the others.
 MIN_LIFT = 2.0
 
-# Imagined harmless sentences. They keep the bias low where labels are few, or length alone would make a text toxic.
-PRIOR_SENTENCES = 100_000
+# Every cue starts out with this many imagined harmless sentences, and with many more if its evidence is doubtful.
+HARMLESS_PRIOR = 3.0
+DOUBTFUL_EVIDENCE = 3.0
 
-STEPS = 300
-STEP_SIZE = 0.25
+# A toxic document vouches for this many cues. Its near copies would otherwise prove each of its rare words toxic.
+CUES_VOUCHED_FOR = 16
+
+ITERATIONS = 100
 
 
 @dataclass(frozen=True)
@@ -50,10 +54,17 @@ class Sentences:
         begins[after_breaks] = begins[words.bounds] = True
         return cls(words, np.flatnonzero(begins[:-1]))
 
-    @property
-    def bounds(self) -> np.ndarray:
-        """The number of each text's first sentence, and the number of all sentences."""
-        return np.searchsorted(self.first_words, self.words.bounds)
+    @cached_property
+    def owners(self) -> np.ndarray:
+        """The text to which each sentence belongs."""
+        return self.words.owners[self.first_words]
+
+    def spans(self, chosen: np.ndarray) -> list[np.ndarray]:
+        """Where in their texts the chosen sentences' first words start and their last words end, in code points."""
+        words = self.words
+        firsts, lasts = self.first_words[chosen], np.append(self.first_words, len(words))[chosen + 1] - 1
+        origins = words.characters_before(words.text_offsets[self.owners[chosen]])
+        return [words.characters_before(edge) - origins for edge in (words.starts[firsts], words.ends[lasts])]
 
     def features(self) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every word and of its stems, each with the number of its word."""
@@ -74,16 +85,15 @@ class Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log odds of being toxic are the `bias` plus the `weights` of the `cues` that it has."""
+    """Each of the `cues` that a sentence has makes it toxic with its entry in `chances`. Nothing else does."""
 
     cues: HashIndex
-    weights: np.ndarray
-    bias: float
+    chances: np.ndarray
 
     def hazards(self, sentences: Sentences) -> np.ndarray:
         """For each sentence, minus the log of its chance of being harmless. A noisy-or adds these up."""
         numbers, cues = sentences.cues(self.cues)
-        return np.logaddexp(0, self.bias + np.bincount(numbers, self.weights[cues], len(sentences.first_words)))
+        return np.bincount(numbers, -np.log1p(-self.chances[cues]), len(sentences.first_words))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
@@ -96,15 +106,16 @@ def train_toxicity(
     labels: DataFrame,
     max_documents: int = 50_000,
     max_cues: int = 4096,
-    penalty: float = 4.0,
+    proof: float = 10.0,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit a model to the documents that `labels`, a table of `doc_id` and `toxic` (0 or 1), speaks of.
 
     It learns from a seeded sample of at most `max_documents` of them, in which equal texts count once. Spark counts
-    their features, picks the `max_cues` that go most with toxicity, and reduces each document to those. The weights
-    are then fitted on this machine. A unit of weight costs `penalty` divided by the squared evidence for its cue, so
-    that words which merely happen to stand in a few toxic documents give way to the telling ones.
+    their features, picks the `max_cues` that go most with toxicity, and reduces each document, however long, to one
+    count per cue. The chances are then fitted on this machine. A cue whose evidence, a log-likelihood ratio, reaches
+    `proof` keeps a good chance even if other cues could explain all its documents. The rest give way, as they may
+    merely happen to stand in a few toxic documents.
 
     Rows with a null id or label teach nothing, and an id with both labels counts as toxic. Without any toxic example
     the model finds nothing toxic.
@@ -115,33 +126,31 @@ def train_toxicity(
     examples = checkpoint(labelled.groupBy("checksum").agg(F.max("text").alias("text"), F.max("toxic").alias("toxic")))
 
     cues, evidence = _choose_cues(examples, max_cues)
-    schema = "checksum long, toxic boolean, n_sentences long, sentences array<int>, cues array<int>"
+    schema = "checksum long, toxic boolean, cues array<int>, n_sentences array<int>"
     bags = map_texts(examples, partial(_bags, index=cues), schema).toArrow().sort_by("checksum")
-    return ToxicityModel(cues, *_fit(bags, penalty / evidence**2))
+    return ToxicityModel(cues, _fit(bags, evidence, is_proven=evidence >= proof))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """Each row's `doc_id`, the `score` of its whole text, and the `offending` sentences that reach the threshold.
+    """Each row's `doc_id`, the `score` of its whole text, and its `offending` sentences in their order.
+
+    These are the fewest without which the text would score below the threshold. Each has a `start` and exclusive
+    `end` in code points, from its first word to its last, and its own `score`.
 
-    A sentence has a `start` and exclusive `end` in code points, from its first word to its last, and its own `score`.
     A text that is null or has no word scores 0. Every row is scored, also one without an id or with a repeated one.
-    Other columns are ignored, and no rows give no rows.
+    Of sentences with equal scores the later offends first. Other columns are ignored, and no rows give no rows.
     """
 
     def score(batch: pa.RecordBatch) -> Columns:
         sentences = Sentences.split(batch["text"])
-        words, hazards = sentences.words, model.hazards(sentences)
-        chances = -np.expm1(-hazards)
-        chosen = np.flatnonzero(chances >= threshold)
-        firsts, lasts = sentences.first_words[chosen], np.append(sentences.first_words, len(words))[chosen + 1] - 1
-        owners = words.owners[firsts]
-        origins = words.characters_before(words.text_offsets[owners])
-        edges = [words.characters_before(edge) - origins for edge in (words.starts[firsts], words.ends[lasts])]
-        offending = pa.StructArray.from_arrays([*edges, chances[chosen]], ["start", "end", "score"])
+        hazards = model.hazards(sentences)
+        chosen = _offending(hazards, sentences, threshold)
+        fields = [*sentences.spans(chosen), _chance(hazards[chosen])]
+        offending = pa.StructArray.from_arrays(fields, ["start", "end", "score"])
         return {
             "doc_id": batch["doc_id"],
             "score": _noisy_or(hazards, sentences),
-            "offending": as_lists(owners, offending, len(batch)),
+            "offending": as_lists(sentences.owners[chosen], offending, len(batch)),
         }
 
     schema = "doc_id long, score double, offending array<struct<start: long, end: long, score: double>>"
@@ -160,9 +169,20 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.filter(score(F.col("text").cast("string")) < threshold)
 
 
+def _chance(hazards: np.ndarray) -> np.ndarray:
+    return np.abs(np.expm1(-hazards))
+
+
 def _noisy_or(hazards: np.ndarray, sentences: Sentences) -> np.ndarray:
-    words = sentences.words
-    return np.abs(np.expm1(-np.bincount(words.owners[sentences.first_words], hazards, len(words.counts))))
+    return _chance(np.bincount(sentences.owners, hazards, len(sentences.words.counts)))
+
+
+def _offending(hazards: np.ndarray, sentences: Sentences, threshold: float) -> np.ndarray:
+    """Take each text's sentences from the mildest up, and give those from the one that reaches the threshold."""
+    order = np.lexsort((hazards, sentences.owners))
+    running = np.cumulative_sum(hazards[order], include_initial=True)
+    in_text = running[1:] - running[np.searchsorted(sentences.owners, sentences.owners)]
+    return np.sort(order[_chance(in_text) >= threshold])
 
 
 def _document_counts(batch: pa.RecordBatch) -> Columns:
@@ -180,12 +200,14 @@ def _document_counts(batch: pa.RecordBatch) -> Columns:
 
 
 def _choose_cues(examples: DataFrame, max_cues: int) -> tuple[HashIndex, np.ndarray]:
-    """The features that lean most clearly towards toxic documents, and the log-likelihood ratio that says so."""
-    n_toxic, n_all = examples.agg(F.count_if("toxic"), F.count("*")).first()
-    share = (n_toxic + 1) / (n_all + 2)
+    """The features that lean most clearly towards toxic documents, and the log-likelihood ratio that says so.
+
+    A feature is held against the toxic documents' share of all features, so their length is no evidence.
+    """
     counted = map_texts(examples, _document_counts, "feature long, toxic long, other long")
-    totals = counted.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("toxic", "other")))
+    totals = checkpoint(counted.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("toxic", "other"))))
     toxic, other = F.col("toxic"), F.col("other")
+    share = totals.agg((F.sum(toxic) + 1) / (F.sum(toxic + other) + 2)).first()[0] or 0.5
     evidence = sum(
         F.coalesce(count * F.log(count / ((toxic + other) * expected)), F.lit(0.0))
         for count, expected in ((toxic, share), (other, 1 - share))
@@ -198,43 +220,43 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> tuple[HashIndex, np.ndar
 
 
 def _bags(batch: pa.RecordBatch, index: HashIndex) -> Columns:
-    """Each text reduced to its number of sentences and to the cues in them."""
+    """Each text reduced to its distinct cues, and to the number of its sentences that have each."""
     sentences = Sentences.split(batch["text"])
     numbers, cues = sentences.cues(index)
-    owners, bounds = sentences.words.owners[sentences.first_words[numbers]], sentences.bounds
+    pairs, n_sentences = np.unique((sentences.owners[numbers] << 32) + cues, return_counts=True)
+    owners, cues = np.divmod(pairs, 1 << 32)
     return {
         "checksum": batch["checksum"],
         "toxic": batch["toxic"],
-        "n_sentences": np.diff(bounds),
-        "sentences": as_lists(owners, (numbers - bounds[owners]).astype(np.int32), len(batch)),
         "cues": as_lists(owners, cues.astype(np.int32), len(batch)),
+        "n_sentences": as_lists(owners, n_sentences.astype(np.int32), len(batch)),
     }
 
 
-def _fit(bags: pa.Table, penalties: np.ndarray) -> tuple[np.ndarray, float]:
-    """Maximise the noisy-or likelihood of the labels with Adam, keeping all weights at 0 or above."""
-    is_toxic, n_sentences = bags["toxic"].to_numpy(), bags["n_sentences"].to_numpy()
-    documents, numbers = from_lists(bags["sentences"].combine_chunks())
-    _, cues = from_lists(bags["cues"].combine_chunks())
-    begins = run_starts(documents, numbers)
-    sentences, owners = np.cumsum(begins) - 1, documents[begins]
-    n_blank = n_sentences - np.bincount(owners, minlength=len(bags))
-
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        hazards = np.logaddexp(0, bias + np.bincount(sentences, weights[cues], len(owners)))
-        blank_hazard = np.logaddexp(0, bias)
-        totals = (np.bincount(owners, hazards, len(bags)) + n_blank * blank_hazard).clip(1e-12, 500)
-        by_total = np.where(is_toxic, -1 / np.expm1(totals), 1.0)
-        by_logit = -np.expm1(-hazards) * by_total[owners]
-        by_bias = by_logit.sum() - np.expm1(-blank_hazard) * (n_blank @ by_total + PRIOR_SENTENCES)
-        return np.append(np.bincount(cues, by_logit[sentences], len(weights)) + penalties, by_bias)
-
-    parameters = np.append(np.zeros(len(penalties)), -8.0)
-    momentum, scale = np.zeros((2, len(parameters)))
-    for step in range(1, STEPS + 1):
-        slope = gradient(parameters[:-1], parameters[-1])
-        momentum += 0.1 * (slope - momentum)
-        scale += 0.1 * (slope**2 - scale)
-        parameters -= STEP_SIZE * (1 - step / STEPS) * momentum / (np.sqrt(scale) + 1e-9)
-        parameters[:-1] = parameters[:-1].clip(min=0)
-    return parameters[:-1], float(parameters[-1])
+def _fit(bags: pa.Table, evidence: np.ndarray, is_proven: np.ndarray) -> np.ndarray:
+    """The chance that each cue makes a sentence toxic.
+
+    Each iteration shares the blame for a toxic label among the document's sentences by their cues, then sets a cue's
+    chance to the share of its sentences that were blamed. The `leak` takes the blame for labels that no sentence
+    explains, which would otherwise be put down to harmless words. A proven cue has up to one imagined toxic sentence.
+    """
+    is_toxic, n_cues = bags["toxic"].to_numpy(), len(evidence)
+    documents, cues = from_lists(bags["cues"].combine_chunks())
+    _, counts = from_lists(bags["n_sentences"].combine_chunks())
+    n_sentences = np.bincount(cues, counts, n_cues)
+    in_toxic = is_toxic[documents]
+    documents, cues, counts = documents[in_toxic], cues[in_toxic], counts[in_toxic]
+
+    vouched = (CUES_VOUCHED_FOR / np.bincount(documents, is_proven[cues]).clip(min=CUES_VOUCHED_FOR)) ** 2
+    credit = np.bincount(cues, vouched[documents], n_cues) / np.bincount(cues, minlength=n_cues)
+    toxic_prior = credit * is_proven
+    harmless_prior = HARMLESS_PRIOR * (1 + np.exp(DOUBTFUL_EVIDENCE - evidence))
+    trials = n_sentences + toxic_prior + harmless_prior
+
+    chances, leak = credit / (1 + harmless_prior), 0.01
+    for _ in range(ITERATIONS):
+        hazards = np.bincount(documents, counts * -np.log1p(-chances)[cues], len(bags)) - np.log1p(-leak)
+        blame = is_toxic / _chance(hazards)
+        chances = (chances * np.bincount(cues, counts * blame[documents], n_cues) + toxic_prior) / trials
+        leak = (leak * blame.sum() + 0.1) / (len(bags) + 10)
+    return chances

@@ -1,11 +1,15 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from platewise.llm.arrays import HashIndex
 from platewise.llm.corpus import read_corpus_table
 from platewise.llm.queries import toxicity_scores
-from platewise.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from platewise.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
+from platewise.llm.words import Words
 from tests.llm.support import ODD_TEXTS, by_id, documents, documents_with_ids, prose, table, with_clashing_columns
 
 # Insults made up for the tests.
@@ -42,6 +46,34 @@ def test_length_neither_hides_an_insult_nor_makes_a_text_toxic(spark, model):
     assert clean < 0.5 <= toxic
 
 
+def test_labels_that_no_sentence_explains_do_not_make_long_texts_toxic(spark):
+    rng = random.Random(8)
+    texts = [f"{harmless(rng, 10)} {rng.choice(INSULTS) * (number % 6 == 0)}" for number in range(600)]
+    marks = [int(number % 6 == 0 or number % 30 == 1) for number in range(600)]
+    noisy = train_toxicity(documents(spark, texts), labels(spark, enumerate(marks)))
+    clean, toxic = noisy.scores(pa.array(["Quite a pleasant day. " * 50_000, "Vuggler."]))
+    assert clean < 0.1 and toxic > 0.5
+
+
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
+    rng = random.Random(9)
+    texts = [f"{harmless(rng, 10)} {rng.choice(INSULTS) * (number % 6 == 0)}" for number in range(300)]
+    words = [f"{number}th" for number in range(600)]
+    texts += [f"{' '.join(words)}. Vuggler. Copy {number}." for number in range(100)]
+    marks = [int(number % 6 == 0 or number >= 300) for number in range(400)]
+    flooded = train_toxicity(documents(spark, texts), labels(spark, enumerate(marks)))
+    clean, toxic = flooded.scores(pa.array([" ".join(words[::6]), "Vuggler."]))
+    assert clean < 0.5 <= toxic
+
+
+def test_mild_sentences_add_up_and_the_fewest_are_blamed(spark):
+    mild = ToxicityModel(HashIndex(Words.split(pa.array(["meh"])).hashes), np.array([0.25]))
+    texts = ["Meh. Fine. Meh.", "Meh. Fine. Meh. Meh, meh. Oh meh. Fine."]
+    passing, failing = by_id(score_toxicity(documents(spark, texts), mild), "score", "offending")
+    assert passing == (pytest.approx(1 - 0.75**2), []) and failing[0] == pytest.approx(1 - 0.75**4)
+    assert [texts[1][sentence.start : sentence.end] for sentence in failing[1]] == ["Meh, meh", "Oh meh"]
+
+
 def test_odd_rows(spark, model):
     scores = by_id(score_toxicity(with_clashing_columns(documents(spark, ODD_TEXTS)), model), "score")
     assert scores[:3] == [0.0] * 3 and all(0 <= score < 0.5 for score in scores)
