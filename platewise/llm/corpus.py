@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.llm.sieve import lookup_sparse
 from platewise.operators.keyed import broadcast_if_small, latest, lookup
 from platewise.sources.storage import checkpoint, literal_path
 
@@ -35,7 +36,7 @@ def with_unique_ids(rows: DataFrame) -> DataFrame:
     repeated = checkpoint(rows.groupBy("doc_id").count().filter(F.col("count") > 1).select("doc_id"))
     if repeated.isEmpty():
         return rows
-    single, several = (lookup_stored(rows, repeated, ["doc_id"], how) for how in ("left_anti", "left_semi"))
+    single, several = (lookup_sparse(rows, repeated, ["doc_id"], how) for how in ("left_anti", "left_semi"))
     return single.unionByName(one_per_id(several))
 
 

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from platewise.llm.arrays import HashIndex, covered, offsets_of, spell_out, window_hashes
 from platewise.llm.batches import Columns, as_lists, bounded_ranges, map_partitions, map_texts
-from platewise.llm.corpus import checksum, lookup_stored, packed, texts_of
+from platewise.llm.corpus import checksum, packed, texts_of
+from platewise.llm.sieve import lookup_sparse
 from platewise.llm.words import ALPHANUMERIC, Words
 from platewise.operators.keyed import union_batches
 from platewise.sources.storage import checkpoint
@@ -156,7 +157,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
     """The rows of `docs`, with all their columns, that `find_contamination` does not call contaminated."""
     keys = ["doc_id", "checksum"]
     contaminated = checkpoint(find_contamination(docs, benchmark, **settings).filter("contaminated").select(keys))
-    return lookup_stored(packed(docs, checksum("text")), contaminated, keys, "left_anti").select("row.*")
+    return lookup_sparse(packed(docs, checksum("text")), contaminated, keys, "left_anti").select("row.*")
 
 
 def _blocks(items: DataFrame, block_bytes: int, depth: int = 0) -> Iterator[pa.Table]:

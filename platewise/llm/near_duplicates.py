@@ -23,6 +23,7 @@ from platewise.llm.arrays import offsets_of
 from platewise.llm.batches import Columns, map_texts
 from platewise.llm.corpus import checksum, lookup_stored, packed, texts_of, with_unique_ids
 from platewise.llm.shingles import ShingleSets
+from platewise.llm.sieve import lookup_sparse
 from platewise.operators.components import connected_components
 from platewise.operators.keyed import first_rows, lookup
 from platewise.sources.storage import checkpoint
@@ -74,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     rows = with_unique_ids(packed(docs, checksum("text")))
     groups = _groups(texts_of(rows.select("row.*")), similarity, BLOCK_SIZE)
     copies = checkpoint(groups.filter(~F.col("kept")).select("doc_id"))
-    return lookup_stored(rows, copies, ["doc_id"], "left_anti").select("row.*")
+    return lookup_sparse(rows, copies, ["doc_id"], "left_anti").select("row.*")
 
 
 def _groups(texts: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
@@ -85,9 +86,9 @@ def _groups(texts: DataFrame, similarity: Similarity, block_size: int) -> DataFr
 
     buckets = _shared_buckets(originals)
     best_hubs = checkpoint(buckets.groupBy("doc_id").agg(F.max("hub")["doc_id"].alias("best_hub")))
-    suspects = checkpoint(lookup_stored(texts, best_hubs, ["doc_id"]))
+    suspects = checkpoint(lookup_sparse(texts, best_hubs, ["doc_id"]))
     first_links = _links_to_hubs(suspects, similarity)
-    contested = lookup_stored(suspects, _contested(buckets, first_links), ["doc_id"])
+    contested = lookup_sparse(suspects, _contested(buckets, first_links), ["doc_id"])
     more_links = _links_in_tiles(_neighbourhoods(_prefixes(contested, similarity)), suspects, similarity, block_size)
     components = connected_components(first_links.union(more_links))
 

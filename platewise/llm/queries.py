@@ -80,7 +80,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, and whether it is the one that stays."""
-    return group_near_duplicates(read_corpus_table(spark, data_dir, "documents")).drop("checksum")
+    return group_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Small made-up corpora."""
 
+import io
 import random
 import re
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -46,6 +48,14 @@ def by_id(rows: DataFrame, *columns: str, key: str = "doc_id") -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The columns that pass through any shuffle of the plan."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    inputs = re.findall(r"\(\d+\) Exchange\nInput.*", plan.getvalue())
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def prose(rng: random.Random, count: int, vocabulary: int = 5000) -> list[str]:
     """Made-up words of letters only."""
     syllables = [consonant + vowel for consonant in "bdfklmnprs" for vowel in "aeiou"]
