@@ -5,6 +5,8 @@ labelled `documents`. All but the last return rows of `docs` with their columns
 A null text counts as empty, and no rows give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.llm.corpus import read_corpus_table
@@ -36,9 +38,9 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return apply_mix(docs, plan_mix(docs, repeating_weights(docs, SOURCE_WEIGHTS)))
 
 
-def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats included, to a token store in shared scratch space, and describe each as stored."""
-    return store_and_describe(docs, scratch_folder(spark, "tokens"))
+def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str, token_store: str | None = None) -> DataFrame:
+    """Write every row, repeats included, to a new token store, and describe each as stored."""
+    return store_and_describe(docs, token_store or scratch_folder(spark, "tokens"))
 
 
 STAGES = [
@@ -50,9 +52,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each one's result is written as Parquet and read again by the next."""
+def run(spark: SparkSession, sf_dir: str, token_store: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each one's result is written as Parquet and read again by the next.
+
+    The tokens go to the new folder `token_store`, or without one to shared scratch space.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *filters, last = (stage for _, stage in STAGES)
+    for stage in (*filters, partial(last, token_store=token_store)):
         docs = checkpoint(stage(spark, docs, sf_dir))
     return docs

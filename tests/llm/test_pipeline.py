@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from platewise.llm.corpus import read_corpus_table
 from platewise.llm.mixing import word_count
+from platewise.llm.token_store import read_token_store
 from platewise.sources.storage import checkpoint
 from tests.llm import test_decontamination, test_near_duplicates
 from tests.llm.support import ODD_TEXTS, by_id, table, with_clashing_columns
@@ -18,7 +19,7 @@ def stage_results(spark, docs, folder: str) -> list:
     return list(accumulate(stages, lambda rows, stage: checkpoint(stage(spark, rows, folder)), initial=docs))[1:]
 
 
-def test_each_stage_acts_on_all_that_the_one_before_kept(spark, sample_data):
+def test_each_stage_acts_on_all_that_the_one_before_kept(spark, sample_data, tmp_path):
     folder = str(sample_data / "sf0.01")
     docs = read_corpus_table(spark, folder, "documents")
     *filtered, tokens = stage_results(spark, docs, folder)
@@ -43,7 +44,9 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, sample_data):
     assert after == pytest.approx({source: weight * per_weight for source, weight in weights.items()}, rel=0.001)
     assert mixed.groupBy("doc_id").count().filter("count > 3").isEmpty() and mixed.subtract(clean).isEmpty()
     assert by_id(tokens, "doc_id", key="start") == by_id(mixed, "doc_id")
-    assert by_id(corpus_pipeline.run(spark, folder), *tokens.columns) == by_id(tokens, *tokens.columns)
+    store = str(tmp_path / "tokens")
+    assert by_id(corpus_pipeline.run(spark, folder, store), *tokens.columns) == by_id(tokens, *tokens.columns)
+    assert by_id(read_token_store(spark, store), "start") == by_id(tokens, "start")
 
 
 @pytest.mark.parametrize("texts", [(), ODD_TEXTS], ids=["no rows", "odd rows"])
