@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.llm.corpus import read_corpus_table
 from platewise.llm.decontamination import drop_contaminated
-from platewise.llm.mixing import apply_mix, plan_mix, repeating_weights
+from platewise.llm.mixing import mix_sources, repeating_weights
 from platewise.llm.near_duplicates import drop_near_duplicates
 from platewise.llm.queries import SOURCE_WEIGHTS, store_and_describe, toxicity_model
 from platewise.llm.toxicity import drop_toxic
@@ -35,7 +35,7 @@ def without_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each id up to three times, so that the sources, null included, meet their weights. Empty texts go."""
-    return apply_mix(docs, plan_mix(docs, repeating_weights(docs, SOURCE_WEIGHTS)))
+    return mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str, token_store: str | None = None) -> DataFrame:

@@ -3,7 +3,8 @@
 A source is taken whole as often as its target allows. For the budget that remains, its documents are counted by exact
 length. Most of the budget is dealt over the lengths in proportion, so that the mix favours neither long nor short
 documents, and a bounded knapsack fills the rest exactly. A seeded lottery then picks that many documents of each
-length. The fitting sees one row per length and never a document.
+length. The fitting sees one row per length and never a document. Its outcome is the last lot that wins for each
+length, so a document can be judged where it lies and no text has to be joined to a plan.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.llm.corpus import checksum, lookup_stored, one_per_id, packed
+from platewise.llm.corpus import checksum, lookup_stored, one_per_id, packed, with_unique_ids
 from platewise.operators.keyed import lookup
 from platewise.session import share_package
 from platewise.sources.storage import checkpoint
@@ -56,28 +57,26 @@ def plan_mix(
     as a null or empty text. Rows without an id are left out, and rows that share one are one document. Other columns
     are ignored, and no rows give no rows.
     """
-    measured = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.col("source").cast("string").alias("source"),
-        F.greatest(word_count() if size is None else size, F.lit(0)).cast("long").alias("size"),
-        checksum("text", "source"),
-    )
-    sizes = checkpoint(one_per_id(measured).drop("checksum"))
-    classes = checkpoint(sizes.groupBy(LENGTH_CLASS).count())
-    targets = _targets(classes, weights, total_share, max_epochs)
-    quotas = _quotas(lookup(classes, targets, ["source"], nulls_match=True), seed)
-
-    drawn = _ranked_by_lot(lookup_stored(sizes, checkpoint(quotas), LENGTH_CLASS), seed)
-    copies = F.col("epochs") + (F.col("rank") <= F.col("quota")).cast("long")
+    sizes = checkpoint(one_per_id(_measured(docs, size).drop("row")).drop("checksum"))
+    drawn = lookup_stored(sizes, _fit_classes(sizes, weights, total_share, max_epochs, seed), LENGTH_CLASS)
+    copies = _copies(seed)
     taken = (copies * F.col("size")).alias("taken")
     return drawn.select("doc_id", *LENGTH_CLASS, "source_size", "target", copies.alias("copies"), taken)
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, each as many times as its `plan_mix` says."""
-    taken = plan.filter(F.col("copies") > 0).select("doc_id", "copies")
-    rows = one_per_id(packed(docs, checksum("text", "source"))).join(taken, "doc_id")
-    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+def mix_sources(
+    docs: DataFrame,
+    weights: DataFrame,
+    total_share: float = 1.0,
+    max_epochs: int = 3,
+    size: Column | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """The rows of `docs`, with all their columns, each as many times as `plan_mix` says for the same arguments."""
+    rows = with_unique_ids(_measured(docs, size))
+    classes = _fit_classes(checkpoint(rows.select("doc_id", *LENGTH_CLASS)), weights, total_share, max_epochs, seed)
+    repeats = F.explode(F.array_repeat(F.lit(True), _copies(seed).cast("int")))
+    return lookup_stored(rows, classes, LENGTH_CLASS).select("row", repeats).select("row.*")
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator) -> np.ndarray:
@@ -124,6 +123,21 @@ def _binary_parts(count: int) -> Iterator[int]:
         count, part = count - part, 2 * part
 
 
+def _measured(docs: DataFrame, size: Column | None) -> DataFrame:
+    source = F.col("source").cast("string").alias("source")
+    size = F.greatest(word_count() if size is None else size, F.lit(0)).cast("long").alias("size")
+    return packed(docs, source, size, checksum("text", "source"))
+
+
+def _fit_classes(sizes: DataFrame, weights: DataFrame, total_share: float, max_epochs: int, seed: int) -> DataFrame:
+    """Store, for each source and length, all that it takes to tell the `_copies` of a document."""
+    classes = checkpoint(sizes.groupBy(LENGTH_CLASS).count())
+    targets = _targets(classes, weights, total_share, max_epochs)
+    quotas = checkpoint(_quotas(lookup(classes, targets, ["source"], nulls_match=True), seed))
+    last_lots = _last_winning_lots(lookup_stored(sizes, quotas, LENGTH_CLASS), seed)
+    return checkpoint(lookup(quotas, last_lots, LENGTH_CLASS, nulls_match=True))
+
+
 def _targets(classes: DataFrame, weights: DataFrame, total_share: float, max_epochs: int) -> DataFrame:
     """Each source's size and target. The amount per unit of weight rises until no more sources hit their limit."""
     totals = classes.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
@@ -159,15 +173,27 @@ def _quotas(classes: DataFrame, seed: int) -> DataFrame:
     return classes.groupBy("source").applyInArrow(fit, fitted.schema)
 
 
-def _ranked_by_lot(docs: DataFrame, seed: int) -> DataFrame:
-    """Number the `count` documents of each class from 1, in a seeded order.
-
-    A class is cut into about as many cells as a cell has documents, so that no task sorts a large one whole.
-    """
+def _lot(seed: int) -> Column:
+    """A document's place in the seeded order of its class, which has about as many cells as a cell has documents."""
     ticket = F.xxhash64(F.lit(seed), "doc_id")
-    dealt = docs.withColumn("cell", F.pmod(ticket, F.ceil(F.sqrt("count"))))
-    cell = [*LENGTH_CLASS, "cell"]
-    before = F.sum("members").over(Window.partitionBy(LENGTH_CLASS).orderBy("cell")) - F.col("members")
-    cells = dealt.groupBy(cell).agg(F.count("*").alias("members")).select(*cell, before.alias("before"))
-    in_cell = F.row_number().over(Window.partitionBy(cell).orderBy(ticket, "doc_id"))
-    return lookup(dealt, cells, cell, nulls_match=True).withColumn("rank", F.col("before") + in_cell)
+    return F.struct(F.pmod(ticket, F.ceil(F.sqrt("count"))).alias("cell"), ticket.alias("ticket"), "doc_id")
+
+
+def _copies(seed: int) -> Column:
+    return F.col("epochs") + F.when(_lot(seed) <= F.col("last_lot"), 1).otherwise(0)
+
+
+def _last_winning_lots(docs: DataFrame, seed: int) -> DataFrame:
+    """The `last_lot` within the `quota` of each class that has one. Only the cell in which it lies is sorted."""
+    dealt = docs.filter(F.col("quota") > 0).withColumn("lot", _lot(seed)).withColumn("cell", F.col("lot.cell"))
+    cell, in_class = [*LENGTH_CLASS, "cell"], Window.partitionBy(LENGTH_CLASS)
+    before = F.sum("members").over(in_class.orderBy("cell")) - F.col("members")
+    last_cells = checkpoint(
+        dealt.groupBy(*cell, "quota")
+        .agg(F.count("*").alias("members"))
+        .withColumn("winners", F.col("quota") - before)
+        .filter(F.col("winners").between(1, F.col("members")))
+        .select(*cell, "winners")
+    )
+    ranked = lookup_stored(dealt, last_cells, cell).withColumn("rank", F.row_number().over(in_class.orderBy("lot")))
+    return ranked.filter(F.col("rank") == F.col("winners")).select(*LENGTH_CLASS, F.col("lot").alias("last_lot"))

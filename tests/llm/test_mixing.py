@@ -7,10 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from platewise.llm.mixing import apply_mix, fit_budget, nearest_subset_sum, plan_mix, repeating_weights
+from platewise.llm.mixing import fit_budget, mix_sources, nearest_subset_sum, plan_mix, repeating_weights
 from platewise.llm.queries import source_mix
 from platewise.operators import keyed
-from tests.llm.support import by_id, table, with_clashing_columns
+from platewise.sources.storage import checkpoint
+from tests.llm.support import by_id, shuffled_columns, table, with_clashing_columns
 
 
 def documents(spark, rows):
@@ -63,10 +64,21 @@ def test_the_query_meets_every_target(spark, sample_data):
     assert all(taken == pytest.approx(target, rel=0.001) for target, taken in by_source(plan).values())
 
 
-def test_applying_a_plan_to_odd_rows(spark):
+def test_the_mix_follows_its_plan_and_moves_no_text(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(number - 600, ["hot", "hot", "b", None][number % 4], "w " * (1 + number % 3)) for number in range(1200)]
+    docs = checkpoint(documents(spark, rows))
+    weights = repeating_weights(docs, (5, 2, 1))
+    plan, mixed = plan_mix(docs, weights), mix_sources(docs, weights)
+    assert by_source(plan) == {"b": (1500, 1500), "hot": (600, 600), None: (300, 300)}
+    planned = [doc_id for doc_id, copies in by_id(plan, "doc_id", "copies") for _ in range(copies)]
+    assert by_id(mixed, "doc_id") == planned and not shuffled_columns(mixed)
+
+
+def test_mixing_odd_rows(spark):
     rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "x"), (2, "a", None), (3, "unweighted", "x " * 100_000)]
     docs = documents(spark, rows)
-    mixed = apply_mix(docs, plan_mix(docs, table(spark, [("a", 1.0), ("absent", 9.0)], "source string, weight double")))
+    mixed = mix_sources(docs, table(spark, [("a", 1.0), ("absent", 9.0)], "source string, weight double"))
     assert mixed.columns == docs.columns and by_id(mixed, "doc_id", "copies") == [(1, "other")] * 3
 
 
