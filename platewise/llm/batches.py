@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,9 +14,22 @@ from platewise.session import share_package
 # Working arrays take some tens of times the size of the text that they describe.
 SLICE_BYTES = 1 << 20
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 * SLICE_BYTES
+
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and send them small batches unless the session sets a size.
+
+    Both the JVM and the worker hold on to the memory of their largest batch, outside the executor's heap.
+    """
+    share_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into ranges whose sizes add up to no more than `limit` plus that of their last element."""
     before = np.cumsum(sizes, dtype=np.int64) - sizes
@@ -36,13 +49,14 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Give `function` the slices of each partition, and return the rows of the columns that it yields."""
-    share_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(text_slices(batches)):
             yield pa.RecordBatch.from_pydict(dict(columns), arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from platewise.llm.arrays import offsets_of
 from platewise.llm.batches import Columns, map_partitions
 from platewise.llm.corpus import lookup_stored, texts_of
-from platewise.llm.tokenization import default_tokenizer_file, worker_encoder
+from platewise.llm.tokenization import SharedTokenizer, default_tokenizer_file
 from platewise.llm.words import binary_array
 from platewise.session import share_package
 from platewise.sources.storage import checkpoint, literal_path
@@ -85,12 +85,12 @@ def write_token_store(
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
-    shared = spark.sparkContext.broadcast(definition)
+    shared = spark.sparkContext.broadcast(SharedTokenizer(definition))
 
     def write_shard(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         shard = _Shard(layout)
         for batch in slices:
-            ids, sizes = worker_encoder(shared.value).encode(batch["text"])
+            ids, sizes = shared.value.encoder.encode(batch["text"])
             shard.add(batch["doc_id"].to_pylist(), sizes + 1, np.insert(ids, np.cumsum(sizes), end_id))
             yield from shard.blocks(at_least=layout.block_ids)
         yield from shard.blocks(at_least=1)

@@ -6,7 +6,7 @@ distinct piece once, which gives the same ids several times faster. Any other to
 
 import os
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -123,8 +123,14 @@ class Encoder:
         return [data[start:end] for start, end in zip(offsets, offsets[1:])]
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(definition: str) -> Encoder:
-    """One encoder per Python worker, which remembers pieces from task to task and keeps to its task's one core."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+@dataclass(frozen=True)
+class SharedTokenizer:
+    """The text of a tokenizer file, to be broadcast. A worker frees its encoder when it lets go of the broadcast."""
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        """One per Python worker, which remembers pieces from task to task and keeps to its task's one core."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Encoder(self.definition)

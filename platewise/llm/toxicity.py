@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.arrays import HashIndex, combine
-from platewise.llm.batches import Columns, as_lists, from_lists, map_texts, text_slices
+from platewise.llm.batches import Columns, as_lists, from_lists, map_texts, prepare_workers, text_slices
 from platewise.llm.corpus import checksum, lookup_stored, texts_of
 from platewise.llm.words import ALPHANUMERIC, Words
-from platewise.session import share_package
 from platewise.sources.storage import checkpoint
 
 STEM_BYTES = (4, 6)
@@ -159,7 +158,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of `docs`, with all their columns, that score below the threshold."""
-    share_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
