@@ -6,6 +6,7 @@ expectation-maximisation works out which sentences are to blame for them. The fi
 sentences, and one such sentence is not diluted by a long text around it.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 from platewise.llm.arrays import HashIndex, combine
 from platewise.llm.batches import Columns, as_lists, from_lists, map_texts, prepare_workers, text_slices
 from platewise.llm.corpus import checksum, lookup_stored, texts_of
+from platewise.llm.near_duplicates import group_near_duplicates
 from platewise.llm.words import ALPHANUMERIC, Words
+from platewise.operators.keyed import lookup
 from platewise.sources.storage import checkpoint
 
 STEM_BYTES = (4, 6)
@@ -29,11 +32,17 @@ MIN_LIFT = 2.0
 HARMLESS_PRIOR = 3.0
 DOUBTFUL_EVIDENCE = 3.0
 
-# A toxic document vouches for this many cues. Its near copies would otherwise prove each of its rare words toxic.
+# A toxic document vouches for this many cues. A passage that many share would otherwise prove its rare words toxic.
 CUES_VOUCHED_FOR = 16
 
 ITERATIONS = 100
 
+# Weights are multiples of this power of two, so that they add up to the same number in any order.
+WEIGHT_UNIT = 2.0**-22
+
+# Up to so many pairs of a document and a cue are summed on this machine, and any more on the executors.
+LOCAL_PAIRS = 4_000_000
+
 
 @dataclass(frozen=True)
 class Sentences:
@@ -100,19 +109,32 @@ class ToxicityModel:
         return _noisy_or(self.hazards(sentences), sentences)
 
 
+@dataclass(frozen=True)
+class _Bags:
+    """Weighted texts reduced to their cues: text `documents[i]` has `cues[i]` in `counts[i]` of its sentences."""
+
+    weights: np.ndarray
+    documents: np.ndarray
+    cues: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table | pa.RecordBatch) -> "_Bags":
+        """Unpack rows that `_bags` has made."""
+        return cls(rows["weight"].to_numpy(), *from_lists(rows["cues"]), from_lists(rows["n_sentences"])[1])
+
+
+Tally = Callable[[_Bags], np.ndarray]
+
+
 def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_documents: int = 50_000,
-    max_cues: int = 4096,
-    proof: float = 10.0,
-    seed: int = 0,
+    docs: DataFrame, labels: DataFrame, max_documents: int = 50_000, proof: float = 10.0, seed: int = 0
 ) -> ToxicityModel:
     """Fit a model to the documents that `labels`, a table of `doc_id` and `toxic` (0 or 1), speaks of.
 
-    It learns from a seeded sample of at most `max_documents` of them, in which equal texts count once. Spark counts
-    their features, picks the `max_cues` that go most with toxicity, and reduces each document, however long, to one
-    count per cue. The chances are then fitted on this machine. A cue whose evidence, a log-likelihood ratio, reaches
+    It learns from a seeded sample of at most `max_documents` of them. Equal texts count once, and near copies with the
+    same label share the weight of one text. Spark counts their features, takes all that go with toxicity as cues, and
+    reduces each document, however long, to one count per cue. A cue whose evidence, a log-likelihood ratio, reaches
     `proof` keeps a good chance even if other cues could explain all its documents. The rest give way, as they may
     merely happen to stand in a few toxic documents.
 
@@ -122,11 +144,12 @@ def train_toxicity(
     known = labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     by_lot = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64(F.lit(seed), "doc_id"))
     labelled = lookup_stored(texts_of(docs, checksum("text")), checkpoint(by_lot.limit(max_documents)), ["doc_id"])
-    examples = checkpoint(labelled.groupBy("checksum").agg(F.max("text").alias("text"), F.max("toxic").alias("toxic")))
+    distinct = labelled.groupBy("checksum").agg(F.max("text").alias("text"), F.max("toxic").alias("toxic"))
+    examples = _weighted(checkpoint(distinct.withColumnRenamed("checksum", "doc_id")))
 
-    cues, evidence = _choose_cues(examples, max_cues)
-    schema = "checksum long, toxic boolean, cues array<int>, n_sentences array<int>"
-    bags = map_texts(examples, partial(_bags, index=cues), schema).toArrow().sort_by("checksum")
+    cues, evidence = _choose_cues(examples)
+    schema = "doc_id long, toxic boolean, weight double, cues array<int>, n_sentences array<int>"
+    bags = checkpoint(map_texts(examples, partial(_bags, index=cues), schema))
     return ToxicityModel(cues, _fit(bags, evidence, is_proven=evidence >= proof))
 
 
@@ -184,8 +207,18 @@ def _offending(hazards: np.ndarray, sentences: Sentences, threshold: float) -> n
     return np.sort(order[_chance(in_text) >= threshold])
 
 
+def _weighted(examples: DataFrame) -> DataFrame:
+    """Give each text a `weight`, such that those with the same label in a group of near copies add up to one."""
+    keys = ["component_id", "toxic"]
+    grouped = group_near_duplicates(examples).join(examples.select("doc_id", "toxic"), "doc_id")
+    members = checkpoint(grouped.select("doc_id", *keys))
+    weight = (F.ceil(1 / WEIGHT_UNIT / F.count("*")) * WEIGHT_UNIT).alias("weight")
+    weights = lookup(members, members.groupBy(keys).agg(weight), keys, "inner")
+    return lookup_stored(examples, checkpoint(weights.select("doc_id", "weight")), ["doc_id"])
+
+
 def _document_counts(batch: pa.RecordBatch) -> Columns:
-    """How often the toxic and the other texts of the batch have each feature. A word counts once in a text."""
+    """The weight of the batch's toxic and of its other texts that have each feature. A word counts once in a text."""
     sentences = Sentences.split(batch["text"])
     words, (numbers, hashes) = sentences.words, sentences.features()
     is_first = np.zeros(len(words), bool)
@@ -193,17 +226,18 @@ def _document_counts(batch: pa.RecordBatch) -> Columns:
     counted = is_first[numbers]
     features = pa.array(hashes[counted].view(np.int64)).dictionary_encode()
     ranks = features.indices.to_numpy()
-    is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[words.owners[numbers[counted]]]
-    toxic, other = (np.bincount(ranks[side], minlength=len(features.dictionary)) for side in (is_toxic, ~is_toxic))
+    owners = words.owners[numbers[counted]]
+    is_toxic, weights = (batch[name].to_numpy(zero_copy_only=False)[owners] for name in ("toxic", "weight"))
+    toxic, other = (np.bincount(ranks, weights * side) for side in (is_toxic, ~is_toxic))
     return {"feature": features.dictionary, "toxic": toxic, "other": other}
 
 
-def _choose_cues(examples: DataFrame, max_cues: int) -> tuple[HashIndex, np.ndarray]:
-    """The features that lean most clearly towards toxic documents, and the log-likelihood ratio that says so.
+def _choose_cues(examples: DataFrame) -> tuple[HashIndex, np.ndarray]:
+    """All features that lean towards toxic documents, and the log-likelihood ratio that says so.
 
     A feature is held against the toxic documents' share of all features, so their length is no evidence.
     """
-    counted = map_texts(examples, _document_counts, "feature long, toxic long, other long")
+    counted = map_texts(examples, _document_counts, "feature long, toxic double, other double")
     totals = checkpoint(counted.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("toxic", "other"))))
     toxic, other = F.col("toxic"), F.col("other")
     share = totals.agg((F.sum(toxic) + 1) / (F.sum(toxic + other) + 2)).first()[0] or 0.5
@@ -212,8 +246,7 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> tuple[HashIndex, np.ndar
         for count, expected in ((toxic, share), (other, 1 - share))
     )
     leaning = totals.filter((toxic >= 2) & (toxic / share >= MIN_LIFT * other / (1 - share)))
-    best_first = leaning.select("feature", evidence.alias("evidence")).orderBy(F.desc("evidence"), "feature")
-    chosen = best_first.limit(max_cues).toArrow()
+    chosen = leaning.select("feature", evidence.alias("evidence")).toArrow()
     hashes = chosen["feature"].to_numpy().view(np.uint64)
     return HashIndex(hashes), chosen["evidence"].to_numpy()[np.argsort(hashes)]
 
@@ -225,37 +258,66 @@ def _bags(batch: pa.RecordBatch, index: HashIndex) -> Columns:
     pairs, n_sentences = np.unique((sentences.owners[numbers] << 32) + cues, return_counts=True)
     owners, cues = np.divmod(pairs, 1 << 32)
     return {
-        "checksum": batch["checksum"],
+        "doc_id": batch["doc_id"],
         "toxic": batch["toxic"],
+        "weight": batch["weight"],
         "cues": as_lists(owners, cues.astype(np.int32), len(batch)),
         "n_sentences": as_lists(owners, n_sentences.astype(np.int32), len(batch)),
     }
 
 
-def _fit(bags: pa.Table, evidence: np.ndarray, is_proven: np.ndarray) -> np.ndarray:
+def _adder(bags: DataFrame) -> Callable[[Tally], np.ndarray]:
+    """A function that adds up a tally over all the stored bags. Their size decides only where that is done."""
+    if (bags.agg(F.sum(F.size("cues"))).first()[0] or 0) > LOCAL_PAIRS:
+        return partial(_add_on_executors, bags)
+    collected = _Bags.of(bags.toArrow().sort_by("doc_id"))
+    return lambda tally: tally(collected)
+
+
+def _add_on_executors(bags: DataFrame, tally: Tally) -> np.ndarray:
+    prepare_workers(bags.sparkSession)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.atleast_1d(sum((tally(_Bags.of(batch)) for batch in batches), 0.0))
+        yield pa.record_batch({"position": np.arange(len(sums)), "value": sums})
+
+    totals = bags.mapInArrow(add, "position long, value double").groupBy("position").agg(F.sum("value").alias("value"))
+    return totals.toArrow().sort_by("position")["value"].to_numpy()
+
+
+def _fit(bags: DataFrame, evidence: np.ndarray, is_proven: np.ndarray) -> np.ndarray:
     """The chance that each cue makes a sentence toxic.
 
     Each iteration shares the blame for a toxic label among the document's sentences by their cues, then sets a cue's
     chance to the share of its sentences that were blamed. The `leak` takes the blame for labels that no sentence
     explains, which would otherwise be put down to harmless words. A proven cue has up to one imagined toxic sentence.
     """
-    is_toxic, n_cues = bags["toxic"].to_numpy(), len(evidence)
-    documents, cues = from_lists(bags["cues"].combine_chunks())
-    _, counts = from_lists(bags["n_sentences"].combine_chunks())
-    n_sentences = np.bincount(cues, counts, n_cues)
-    in_toxic = is_toxic[documents]
-    documents, cues, counts = documents[in_toxic], cues[in_toxic], counts[in_toxic]
-
-    vouched = (CUES_VOUCHED_FOR / np.bincount(documents, is_proven[cues]).clip(min=CUES_VOUCHED_FOR)) ** 2
-    credit = np.bincount(cues, vouched[documents], n_cues) / np.bincount(cues, minlength=n_cues)
+    n_cues = len(evidence)
+
+    def by_cue(part: _Bags, values: np.ndarray | float) -> np.ndarray:
+        return np.bincount(part.cues, part.weights[part.documents] * values, n_cues)
+
+    def vouched(part: _Bags) -> np.ndarray:
+        n_proven = np.bincount(part.documents, is_proven[part.cues]).clip(min=CUES_VOUCHED_FOR)
+        return by_cue(part, (CUES_VOUCHED_FOR / n_proven[part.documents]) ** 2)
+
+    def blamed(part: _Bags, chances: np.ndarray, leak: float) -> np.ndarray:
+        """The blame that falls on each cue, followed by that on the leak."""
+        hazards = np.bincount(part.documents, part.counts * -np.log1p(-chances)[part.cues], len(part.weights))
+        blame = 1 / _chance(hazards - np.log1p(-leak))
+        on_leak = leak * np.sum(part.weights * blame)
+        return np.append(chances * by_cue(part, part.counts * blame[part.documents]), on_leak)
+
+    n_sentences = _adder(bags)(lambda part: by_cue(part, part.counts))
+    n_documents = bags.agg(F.sum("weight")).first()[0] or 0
+    over_toxic = _adder(bags.filter("toxic"))
+    credit = over_toxic(vouched) / over_toxic(partial(by_cue, values=1.0))
     toxic_prior = credit * is_proven
     harmless_prior = HARMLESS_PRIOR * (1 + np.exp(DOUBTFUL_EVIDENCE - evidence))
     trials = n_sentences + toxic_prior + harmless_prior
 
     chances, leak = credit / (1 + harmless_prior), 0.01
     for _ in range(ITERATIONS):
-        hazards = np.bincount(documents, counts * -np.log1p(-chances)[cues], len(bags)) - np.log1p(-leak)
-        blame = is_toxic / _chance(hazards)
-        chances = (chances * np.bincount(cues, counts * blame[documents], n_cues) + toxic_prior) / trials
-        leak = (leak * blame.sum() + 0.1) / (len(bags) + 10)
+        blame = over_toxic(partial(blamed, chances=chances, leak=leak))
+        chances, leak = (blame[:-1] + toxic_prior) / trials, (blame[-1] + 0.1) / (n_documents + 10)
     return chances

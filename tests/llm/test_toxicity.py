@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from platewise.llm import toxicity
 from platewise.llm.arrays import HashIndex
 from platewise.llm.corpus import read_corpus_table
 from platewise.llm.queries import toxicity_scores
@@ -66,6 +67,37 @@ def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
     assert clean < 0.5 <= toxic
 
 
+def test_hundreds_of_near_copies_of_a_long_toxic_text_hide_no_insult(spark):
+    rng = random.Random(10)
+    marks = [int(number % 6 == 0) for number in range(420)]
+    texts = [f"{harmless(rng, 10)} {rng.choice(INSULTS) * mark}" for mark in marks]
+    rare_words = " ".join(f"{number}th" for number in range(5000))
+    copies = [f"{rare_words}. Vuggler. Copy {number}." for number in range(200)]
+    marked = labels(spark, enumerate(marks[:300] + [1] * len(copies)))
+    flooded = train_toxicity(documents(spark, texts[:300] + copies), marked)
+    assert (flooded.scores(pa.array(texts[300:])) >= 0.5).tolist() == marks[300:]
+    assert flooded.scores(pa.array([rare_words]))[0] == 0
+
+
+def test_every_word_that_leans_towards_toxic_texts_counts_however_many_there_are(spark):
+    rng = random.Random(11)
+    words = [f"{number}th" for number in range(5000)]
+    texts = [" ".join(rng.sample(words, len(words))) if number < 3 else harmless(rng, 50) for number in range(60)]
+    marked = labels(spark, ((number, int(number < 3)) for number in range(60)))
+    assert train_toxicity(documents(spark, texts), marked).scores(pa.array(words)).min() > 0
+
+
+def test_the_fit_is_the_same_on_the_executors(spark, monkeypatch):
+    rng = random.Random(12)
+    rows = [(number, number % 3 == 0, 0.5 ** (number % 2), rng.sample(range(6), 3), [1, 2, 5]) for number in range(60)]
+    schema = "doc_id long, toxic boolean, weight double, cues array<int>, n_sentences array<int>"
+    bags, evidence = table(spark, [*rows, (60, True, 1.0, [], [])], schema), np.arange(6.0) * 4
+    monkeypatch.setattr(toxicity, "ITERATIONS", 3)
+    here = toxicity._fit(bags, evidence, evidence >= 10)
+    monkeypatch.setattr(toxicity, "LOCAL_PAIRS", 0)
+    assert toxicity._fit(bags, evidence, evidence >= 10) == pytest.approx(here, rel=1e-9)
+
+
 def test_mild_sentences_add_up_and_the_fewest_are_blamed(spark):
     mild = ToxicityModel(HashIndex(Words.split(pa.array(["meh"])).hashes), np.array([0.25]))
     texts = ["Meh. Fine. Meh.", "Meh. Fine. Meh. Meh, meh. Oh meh. Fine."]
