@@ -1,8 +1,8 @@
 """Finding credentials, including those that only show as a set of parts. Built-in Spark functions do all the work.
 
 Some matches are secrets on their own. Others, such as a user name, a random-looking token or a server's address,
-are harmless alone. These weak candidates are reported only if an interval join finds a part that completes them
-close by in the same paragraph: a secret for an identifier or an endpoint, and either of those for a secret.
+are harmless alone. These weak candidates are reported only if a join finds a part that completes them anywhere
+in the same paragraph: a secret for an identifier or an endpoint, and either of those for a secret.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.corpus import checksum, texts_of
+from platewise.operators.keyed import lookup
 from platewise.sources.storage import checkpoint
 
 IDENTIFIER, SECRET, ENDPOINT, BOUNDARY = "identifier", "secret", "endpoint", "boundary"
@@ -60,21 +61,19 @@ DETECTORS = (
 SCOPE_END = Detector("scope_end", BOUNDARY, r"\n(?:[ \t\r]*+(?=\n)|\[[\w .-]++\]\r?(?=\n))")
 
 
-def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = 200) -> DataFrame:
+def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS) -> DataFrame:
     """Each document's `doc_id` and the `spans` of secrets in its whole text, by start and then by detector.
 
     A span has a `kind`, and a `start` and exclusive `end` in code points. The matches of one detector are leftmost
-    and do not overlap, and those that fail its test are dropped whole. Parts complete each other if at most `reach`
-    characters lie between them.
+    and do not overlap, and those that fail its test are dropped whole. Parts complete each other if no blank line
+    or section heading lies between them, however far apart they are.
 
     A null or empty text has no spans. Rows with the same id and text give one row; the id may be null. Other columns
     are ignored, and no rows give no rows.
     """
-    if reach < 1:
-        raise ValueError("The reach must be at least one character")
     parts = checkpoint(_parts(texts_of(docs, checksum("text")), [*detectors, SCOPE_END]))
     is_weak = F.equal_null("strong", F.lit(False))
-    reported = parts.filter(~is_weak).unionByName(_completed(parts.filter(is_weak), parts, reach))
+    reported = parts.filter(~is_weak).unionByName(_completed(parts.filter(is_weak), parts))
 
     span = F.when(F.isnotnull("kind"), F.struct("start", "detector", "kind", "end"))
     in_order = F.array_sort(F.collect_set(span))
@@ -127,21 +126,11 @@ def _parts(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     return placed.filter(wanted).drop("number", "length", "advance", "valid")
 
 
-def _completed(candidates: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
-    """The candidates within `reach` of a complementary part of their scope, possibly several times each.
+def _completed(candidates: DataFrame, parts: DataFrame) -> DataFrame:
+    """The candidates whose scope holds both a secret and an identifier or endpoint.
 
-    Intervals meet in the stretches of `reach` characters that they touch. Only so many matches fit into one.
+    Each scope is first reduced to one row, so its parts are never paired with each other.
     """
-
-    def by_stretch(rows: DataFrame, margin: int) -> DataFrame:
-        first, last = F.floor((F.col("start") - margin) / reach), F.floor((F.col("end") + margin) / reach)
-        return rows.withColumns({"stretch": F.explode(F.sequence(first, last)), "is_secret": F.col("role") == SECRET})
-
-    weak, other = by_stretch(candidates, reach).alias("weak"), by_stretch(parts, 0).alias("other")
-    conditions = [
-        *(F.equal_null(f"weak.{name}", f"other.{name}") for name in (*DOCUMENT, "scope", "stretch")),
-        F.col("weak.is_secret") == ~F.col("other.is_secret"),
-        F.col("other.start") <= F.col("weak.end") + reach,
-        F.col("weak.start") <= F.col("other.end") + reach,
-    ]
-    return weak.join(other, conditions, "left_semi").drop("stretch", "is_secret")
+    scope, is_secret = [*DOCUMENT, "scope"], F.col("role") == SECRET
+    scopes = parts.groupBy(scope).agg((F.bool_or(is_secret) & F.bool_or(~is_secret)).alias("is_complete"))
+    return lookup(candidates, scopes.filter("is_complete"), scope, "left_semi", nulls_match=True)

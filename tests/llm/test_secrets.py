@@ -46,14 +46,14 @@ def test_the_query_equals_brute_force(spark, sample_data):
     assert by_id(found, "n_assign", "n_access", "n_hex", "base_sha256") == wanted
 
 
-def test_weak_candidates_need_a_complementary_part_close_by_in_their_scope(spark):
+def test_weak_candidates_need_a_complementary_part_in_their_scope(spark):
     cases = {
         f"see {KEY}": [],
         f"{KEY} {KEY}": [],
         "user=jo host=db.example.org": [],
         f"{ACCESS}\n{KEY}": [ACCESS, KEY],
         f"{KEY}{' ' * 200}{ACCESS}": [KEY, ACCESS],
-        f"{KEY}{' ' * 201}{ACCESS}": [ACCESS],
+        f"{KEY}{' ' * 201}{ACCESS}": [KEY, ACCESS],
         f"{ACCESS}\n \n{KEY}": [ACCESS],
         f"{ACCESS}\n[staging]\n{KEY}": [ACCESS],
         "Server=db.example.org;Uid=jo;Pwd=1234;": ["Server=db.example.org", "Uid=jo", "Pwd=1234"],
@@ -65,6 +65,14 @@ def test_weak_candidates_need_a_complementary_part_close_by_in_their_scope(spark
     assert {text: [text[span.start : span.end] for span in spans] for text, spans in zip(cases, found)} == cases
 
 
+def test_parts_complete_each_other_at_any_distance_within_their_scope(spark):
+    filler = "and so on\n" * 10_000
+    texts = [f"{ACCESS} {filler}{KEY}", f"{ACCESS} {filler}\n{KEY}", f"Pwd=1234 {filler}Uid=jo"]
+    texts.append(f"{KEY} " * 2000 + ACCESS)
+    kinds = [[span.kind for span in spans] for spans in by_id(find_secrets(documents(spark, texts)), "spans")]
+    assert kinds == [["access", "key"], ["access"], ["passphrase", "user"], ["key"] * 2000 + ["access"]]
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     rows = [(None, f"{ACCESS} {KEY}"), (1, f" {ACCESS}"), (1, f" {ACCESS}"), (1, KEY)]
     wanted = [[("access", 0, 20), ("key", 21, 61)], [], [("access", 1, 21)]]
