@@ -1,7 +1,9 @@
 """Fetching the rows that fail checks never gathers a checked table in one place."""
 
 from platewise.operators import keyed, suites
+from platewise.operators.declared_checks import WAREHOUSE_CHECKS
 from platewise.operators.suites import Check
+from platewise.plans import build, refresh
 from tests.samples import listing, review
 from tests.support import make_table, plan_of, values
 
@@ -12,3 +14,11 @@ def test_nothing_is_broadcast_when_too_many_values_fail(spark, monkeypatch):
     found = suites.failures({"reviews": reviews}, [Check("reviews", "unique", "place_id")])
     assert values(found, "place_id", "n_rows") == [("a", 2), ("b", 3)]
     assert "Broadcast" not in plan_of(found)
+
+
+def test_a_gated_run_fetches_its_failures_without_broadcasting_the_models(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed, "BROADCAST_ROWS", 0)
+    raw = make_table(spark, "raw_restaurants", [listing()] * 2), make_table(spark, "raw_reviews", [review()] * 2)
+    assert not refresh.gated_refresh(*raw, warehouse).succeeded
+    assert values(warehouse.read("check_failures"), "n_rows") == [2, 2, 2]
+    assert "Broadcast" not in plan_of(suites.failures(build.open_models(warehouse), WAREHOUSE_CHECKS))
