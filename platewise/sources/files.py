@@ -1,4 +1,4 @@
-"""Listing and opening files on the executors, so that their number is no concern of the machine that plans the job.
+"""Listing, opening and creating files on the executors, so that their number is no concern of the planning machine.
 
 Tasks reach a file through PyArrow, which knows local and mounted folders, HDFS, S3, Google Cloud Storage and Azure.
 A location is a full address with its scheme, as `Folder.address` gives it.
@@ -8,17 +8,24 @@ import io
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
+from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from platewise.schemas import LONG, TEXT, TIMESTAMP, record
 from platewise.session import share_package
+from platewise.sources.storage import checkpoint
 
 ENTRY = record(location=TEXT, size_bytes=LONG, modified_at=TIMESTAMP)
+DRAFT = record(location=TEXT, name=TEXT)
 ADDRESS = re.compile(r"(?P<store>(?P<scheme>[\w+.-]+):(?P<authority>//[^/]*)?)(?P<path>.*)", re.DOTALL)
 
 # Hadoop's schemes that PyArrow knows by another name.
@@ -26,6 +33,7 @@ SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 TASKS_PER_CORE = 2
 CHARACTERS_PER_BATCH = 4 << 20
+DRAFTS_PER_BATCH = 1_000
 
 
 @cache
@@ -35,11 +43,16 @@ def _file_system(scheme: str, authority: str | None) -> tuple[fs.FileSystem, str
     return files, prefix.rstrip("/")
 
 
-def open_file(location: str) -> pa.NativeFile:
-    """A stream of the file's bytes."""
+def _resolved(location: str) -> tuple[fs.FileSystem, str]:
     address = ADDRESS.fullmatch(location)
     files, prefix = _file_system(address["scheme"], address["authority"])
-    return files.open_input_stream(prefix + address["path"], buffer_size=1 << 20)
+    return files, prefix + address["path"]
+
+
+def open_file(location: str) -> pa.NativeFile:
+    """A stream of the file's bytes."""
+    files, path = _resolved(location)
+    return files.open_input_stream(path, buffer_size=1 << 20)
 
 
 def _entries(location: str, recursive: bool, must_exist: bool) -> list[tuple]:
@@ -90,3 +103,44 @@ def read_lines(files: DataFrame) -> DataFrame:
                     yield pa.record_batch({"line": lines})
 
     return parts_of(files.select("location")).mapInArrow(read, record(line=TEXT))
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Each location with the bytes of its consecutive lines, a batch at most at a time."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["location"])
+        for location, (start, end) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
+            yield location, b"".join(batch["line"][start:end].to_pylist())
+
+
+def _reveal(draft: Row) -> None:
+    """Give a draft its visible name, unless an earlier attempt of the task has done so."""
+    files, folder = _resolved(draft.location)
+    if not files.get_file_info(f"{folder}/{draft.name}").is_file:
+        files.move(f"{folder}/_{draft.name}", f"{folder}/{draft.name}")
+
+
+def write_lines(lines: DataFrame, extension: str, header: str | None = None) -> None:
+    """Write every `line` to a new part in the folder at its `location`; consecutive lines of a task share a part.
+
+    Parts are hidden drafts until all are complete. Those of a failed or repeated task never become visible.
+    """
+    share_package(lines.sparkSession)
+
+    def draft(location: str, pieces: Iterator[tuple[str, bytes]]) -> dict[str, str]:
+        (files, folder), name = _resolved(location), f"part-{uuid4().hex}.{extension}"
+        files.create_dir(folder)
+        with files.open_output_stream(f"{folder}/_{name}") as part:
+            if header:
+                part.write(f"{header}\n".encode())
+            for _, piece in pieces:
+                part.write(piece)
+        return {"location": location, "name": name}
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drafts = (draft(*file) for file in groupby(_pieces(batches), itemgetter(0)))
+        for written in batched(drafts, DRAFTS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(written))
+
+    ended = lines.select("location", F.concat_ws("", "line", F.lit("\n")).cast("binary").alias("line"))
+    checkpoint(ended.mapInArrow(write, DRAFT)).foreach(_reveal)

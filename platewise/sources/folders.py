@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from platewise.functions.text import or_default
 from platewise.functions.times import EPOCH, moment, run_stamp
+from platewise.operators.keyed import broadcast_if_small, lookup
 from platewise.schemas import TEXT, record
 from platewise.session import unless_configured
-from platewise.sources.files import shared_out, with_entries
-from platewise.sources.storage import Folder
+from platewise.sources.files import shared_out, with_entries, write_lines
+from platewise.sources.storage import Folder, checkpoint
 from platewise.sources.tables import settings_table
 
 ENTITIES = ("restaurants", "reviews")
@@ -32,6 +33,9 @@ FAMILIES = ("diverse", "standard")
 EMPTY_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
 ESCAPED = r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]"""
 
+# The columns that say which file a row goes to.
+FILE_KEY = ("folder", "file")
+
 
 def snapshot_name(entity: str, family: str | None, run_time: Column, extension: str = "csv") -> Column:
     """`entity_family_yyyyMMdd_HHmmss.csv`, or the same without a family."""
@@ -50,21 +54,51 @@ def write_files(
 ) -> None:
     """Write the `columns` of each row to the named file of the named folder under `root`.
 
-    A large file is spread over several tasks, each of which sorts its part by `order`. Files appear when
-    the whole job commits, and take the place of files of the same name only. `options` name the format.
+    A large file is spread over several tasks, each of which sorts its part by `order`. Files appear once they are
+    complete, and take the place of files of the same name only. `options` name the format: text, csv or json.
     """
-    writer = (
-        rows.withColumns({"folder": folder, "file": file_name})
-        .hint("rebalance", "folder", "file")
-        .sortWithinPartitions("folder", "file", *order)
-        .select("folder", "file", *columns)
-        .write.partitionBy("folder", "file")
-    )
-    if Folder(rows.sparkSession, root).exists():
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows, target = rows.withColumns({"folder": folder, "file": file_name}), Folder(rows.sparkSession, root)
     # Creating a file costs more than filling a small one, so even little data is worth sharing among all cores.
     with unless_configured(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}):
-        writer.save(root, **options)
+        if not target.address("").startswith("file:"):
+            _overwrite(_by_file(rows, order), root, columns, options)
+            return
+        if target.exists() and not (taken := _existing(rows, root)).isEmpty():
+            taken = broadcast_if_small(taken)
+            again, rows = (lookup(rows, taken, FILE_KEY, how, nulls_match=True) for how in ("left_semi", "left_anti"))
+            _overwrite(_by_file(again, order), root, columns, options)
+        target.create()
+        _create(_by_file(rows, order), root, columns, options)
+
+
+def _by_file(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    return rows.hint("rebalance", *FILE_KEY).sortWithinPartitions(*FILE_KEY, *order)
+
+
+def _existing(rows: DataFrame, root: str) -> DataFrame:
+    """Those of the rows' files that are there already."""
+    location = location_of(rows.sparkSession, root, *map(F.col, FILE_KEY))
+    wanted = shared_out(rows.select(*FILE_KEY).distinct()).select("*", location)
+    return checkpoint(with_entries(wanted, must_exist=False).select(*FILE_KEY).distinct())
+
+
+def _overwrite(rows: DataFrame, root: str, columns: Sequence[str], options: dict) -> None:
+    writer = rows.select(*FILE_KEY, *columns).write.partitionBy(*FILE_KEY)
+    if Folder(rows.sparkSession, root).exists():
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.save(root, **options)
+
+
+def _create(rows: DataFrame, root: str, columns: Sequence[str], options: dict) -> None:
+    """Have the tasks create new files in a local or mounted folder, with the bytes that Spark's writer would give them.
+
+    There that writer starts several processes per file to set permissions, and moves the files into place one by one.
+    """
+    settings = {name: str(value) for name, value in options.items()}
+    kind = settings.pop("format")
+    line = columns[0] if kind == "text" else {"csv": F.to_csv, "json": F.to_json}[kind](F.struct(*columns), settings)
+    lines = rows.select(location_of(rows.sparkSession, root, *map(F.col, FILE_KEY)), line).toDF("location", "line")
+    write_lines(lines, "txt" if kind == "text" else kind, ",".join(columns) if options.get("header") else None)
 
 
 def _partition_value(segment: Column) -> Column:
@@ -80,7 +114,7 @@ def _partition_name(value: Column) -> Column:
         return F.when(character.rlike(ESCAPED), F.format_string("%%%02X", F.ascii(character))).otherwise(character)
 
     escaped = F.array_join(F.transform(F.regexp_extract_all(value, F.lit("(?s)."), 0), spelled), "")
-    return F.when(value != "", escaped).otherwise(EMPTY_FOLDER_NAME)
+    return F.when(value.rlike(ESCAPED), escaped).when(value != "", value).otherwise(EMPTY_FOLDER_NAME)
 
 
 def location_of(spark: SparkSession, root: str, folder: Column, file_name: Column) -> Column:

@@ -68,6 +68,10 @@ class Folder:
         """Whether the folder, or the named entry in it, is there."""
         return self._files.exists(self._entry(name))
 
+    def create(self) -> None:
+        """Create the folder, unless it is there."""
+        self._files.mkdirs(self._entry(""))
+
     def names(self) -> list[str]:
         """The names of the folder's own entries, sorted."""
         if not self.exists():
