@@ -37,19 +37,25 @@ _KANA, _HAN = r"\u3040-\u30ff", r"\u3400-\u9fff"
 _UNSPACED = f"[{_KANA}{_HAN}]"
 _NEGATION = rf"(?:[\s\p{{Punct}}](?:{'|'.join(NEGATIONS)})|n['’]t)"
 _NEGATED = rf"{_NEGATION}\s+(?:(?:{'|'.join(SOFTENERS)})\s+){{0,3}}(?=\p{{L}})"
-_CLAUSE_END = rf"[.!?;\n。！？]+|\s(?:{'|'.join(CONTRASTS)})\s|{'|'.join(JAPANESE_CONTRASTS)}"
-_PHRASE_START = rf"(?=[,、])|(?<!,)\s(?:{'|'.join(CONJUNCTIONS)})\s|(?<={'|'.join(JAPANESE_CONJUNCTIONS)})"
+_JAPANESE_TURN = f"(?={_UNSPACED})(?:{'|'.join(JAPANESE_CONTRASTS)})"
+_CLAUSE_END = rf"(?![a-z])(?:[.!?;\n。！？]+|\s(?:{'|'.join(CONTRASTS)})\s|{_JAPANESE_TURN})"
+_PHRASE_START = rf"(?=[,、])(?!\A)|\s(?<!,\s)(?:{'|'.join(CONJUNCTIONS)})\s|(?<={'|'.join(JAPANESE_CONJUNCTIONS)})"
 _JAPANESE_TERMS = (f"(?=({_UNSPACED}{{2}}))", f"(?<![{_HAN}])([{_HAN}])(?![{_HAN}])")
 
 
+def _cut(text: Column, pattern: str) -> Column:
+    """Cut at a pattern and at semicolons. `split` alone would compile the pattern anew for every row."""
+    return F.split(F.regexp_replace(text, pattern, ";"), ";")
+
+
 def clauses(text: Column) -> Column:
     """The lower-cased sentences of a text, cut again where one turns with a word like "but"."""
-    return F.split(F.lower(text), _CLAUSE_END)
+    return _cut(F.lower(text), _CLAUSE_END)
 
 
 def phrases(clause: Column) -> Column:
     """A clause cut at words like "and" and before commas. A comma stays at the start of its phrase."""
-    return F.split(clause, _PHRASE_START)
+    return _cut(clause, _PHRASE_START)
 
 
 def opens_with_subject(phrase: Column) -> Column:

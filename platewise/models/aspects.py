@@ -16,7 +16,7 @@ from platewise.functions import language
 from platewise.functions.labels import sentiment_simple
 from platewise.functions.text import or_default
 from platewise.models.text_classifier import TextClassifier
-from platewise.operators.keyed import spread
+from platewise.operators.keyed import spread, union_batches
 from platewise.operators.mart import MATCH_KEY
 from platewise.sources.storage import checkpoint
 
@@ -87,7 +87,7 @@ def _language_of(words: Column, seeds: Seeds) -> Column:
 
 
 def _phrases(reviews: DataFrame, seeds: Seeds) -> DataFrame:
-    """Every phrase with its `terms`, the aspects that it has `named`, and its other terms as `remarks`."""
+    """Every phrase with its `terms`, their `signs`, the aspects that it has `named`, and other terms as `remarks`."""
     # Japanese terms cannot be mistaken for words of another language, so their seeds hold in every text.
     aspect_of = {
         f"{code}:{word}": aspect
@@ -96,10 +96,7 @@ def _phrases(reviews: DataFrame, seeds: Seeds) -> DataFrame:
         for word in words.split()
     }
     table = F.from_json(F.lit(json.dumps(aspect_of)), "map<string, string>")
-
-    def is_seed(term: Column) -> Column:
-        return _in_language(term).isin(*aspect_of)
-
+    mere_names = [sign for sign in aspect_of if sign.partition(":")[2] not in JUDGING_SEEDS]
     tone = sentiment_simple(F.col("rating")).alias("tone")
     cut = (
         spread(reviews.select(*MATCH_KEY, tone, "text"))
@@ -107,28 +104,34 @@ def _phrases(reviews: DataFrame, seeds: Seeds) -> DataFrame:
         .withColumn("language", _language_of(F.col("words"), seeds))
         .withColumn("clause", F.explode(language.clauses(F.col("text"))))
         .withColumn("clause_id", F.monotonically_increasing_id())
-        .select("*", F.posexplode(language.phrases(F.col("clause"))).alias("position", "phrase"))
+        .withColumn("phrases", language.phrases(F.col("clause")))
+        .withColumn("is_whole_clause", F.size("phrases") == 1)
+        .select("*", F.posexplode_outer("phrases").alias("position", "phrase"))
         .filter(F.col("phrase").rlike(r"\p{L}"))
         .withColumns({"all_terms": language.terms(F.col("phrase")), "after_comma": F.col("phrase").rlike("^[,、]")})
         .withColumn("opens", language.opens_with_subject(F.col("phrase")))
     )
     idle = [*language.stop_words(), *language.SOFTENERS]
     remover = StopWordsRemover(inputCol="all_terms", outputCol="terms", stopWords=idle, caseSensitive=True)
-    named = F.array_distinct(F.transform(F.filter("terms", is_seed), lambda term: table[_in_language(term)]))
-    remarks = F.filter("terms", lambda term: ~is_seed(term) | language.affirmed(term).isin(*JUDGING_SEEDS))
-    kept = (*MATCH_KEY, "tone", "language", "clause_id", "position", "after_comma", "opens", "terms")
-    return checkpoint(remover.transform(cut).select(*kept, named.alias("named"), remarks.alias("remarks")))
+    seeds_used = F.filter("signs", lambda sign: sign.isin(*aspect_of))
+    named = F.array_distinct(F.transform(seeds_used, lambda sign: table[sign]))
+    remarks = F.filter("terms", lambda _, index: ~F.col("signs")[index].isin(*mere_names))
+    kept = (*MATCH_KEY, "tone", "language", "clause_id", "is_whole_clause", "position", "after_comma", "opens", "terms")
+    signed = _with_signs(remover.transform(cut))
+    return checkpoint(signed.select(*kept, "signs", named.alias("named"), remarks.alias("remarks")))
 
 
-def _in_language(term: Column) -> Column:
-    """A term as a sign of an aspect: without its negation, and apart from its look-alikes in other languages."""
-    return F.concat_ws(":", "language", language.affirmed(term))
+def _with_signs(rows: DataFrame) -> DataFrame:
+    """Add the terms as `signs` of an aspect: without negation, and apart from their look-alikes in other languages."""
+    signs = F.transform("terms", lambda term: F.concat("language", F.lit(":"), language.affirmed(term)))
+    return rows.withColumn("signs", signs)
 
 
 def _guessed(rows: DataFrame, classifier: TextClassifier) -> DataFrame:
-    """Add the aspect that the classifier would `guess` from the terms, if it is confident."""
-    predicted = classifier.predict(rows, F.transform("terms", _in_language))
-    guess = F.when(F.col("confidence") >= ASPECT_CONFIDENCE, F.col("predicted"))
+    """Add the aspect that the classifier would `guess` from the signs, if they name none and it is confident."""
+    is_open = F.size("named") == 0
+    predicted = classifier.predict(rows, F.when(is_open, F.col("signs")).otherwise(F.array()))
+    guess = F.when(is_open & (F.col("confidence") >= ASPECT_CONFIDENCE), F.col("predicted"))
     return predicted.select(*rows.columns, guess.alias("guess"))
 
 
@@ -138,12 +141,12 @@ def _fit_aspects(phrases: DataFrame, seeds: Seeds, passes: int) -> TextClassifie
     So "duck", which never stands beside a seed word, is learned from the phrases that "sauce" has given away.
     """
     aspects = list(dict.fromkeys(aspect for by_aspect in seeds.values() for aspect in by_aspect))
-    label = F.when(F.size("named") == 1, F.col("named")[0]).when(F.size("named") == 0, F.col("guess")).alias("label")
-    examples = phrases.withColumn("guess", F.lit(None).cast("string"))
-    signs = F.transform("terms", _in_language).alias("terms")
+    signs = F.col("signs").alias("terms")
+    seeded = phrases.filter(F.size("named") == 1).select(F.col("named")[0].alias("label"), signs)
+    examples = seeded
     for _ in range(passes):
-        classifier = TextClassifier.fit(examples.select(label, signs), aspects)
-        examples = _guessed(phrases, classifier)
+        classifier = TextClassifier.fit(examples, aspects)
+        examples = seeded.union(_guessed(phrases.filter(F.size("named") == 0), classifier).select("guess", signs))
     return classifier
 
 
@@ -173,19 +176,25 @@ def _statements(phrases: DataFrame) -> DataFrame:
 def _fit_tone(phrases: DataFrame) -> TextClassifier:
     """Every remark also teaches its opposite, so a negation is understood even if no review has used it."""
     toned = phrases.filter(F.col("tone").isin(*TONES))
-    sizes = dict(toned.groupBy("tone").agg(F.sum(F.size("remarks"))).collect())
+    uses = checkpoint(toned.select("tone", F.explode("remarks").alias("remark")).groupBy("tone", "remark").count())
+    sizes = dict(uses.groupBy("tone").sum("count").collect())
     number = F.array_position(F.lit(list(TONES)), F.col("tone")).cast("int") - 1
-    weight = F.lit([sum(sizes.values()) / max(sizes.get(tone, 0), 1) / 2 for tone in TONES])[number].alias("weight")
-    as_said = F.struct(F.col("remarks").alias("terms"), F.col("tone").alias("label"), weight)
-    turned = F.transform("remarks", language.opposite).alias("terms"), F.lit(list(TONES))[1 - number].alias("label")
-    return TextClassifier.fit(toned.select(F.inline(F.array(as_said, F.struct(*turned, weight)))), TONES)
+    balance = F.lit([sum(sizes.values()) / max(sizes.get(tone, 0), 1) / 2 for tone in TONES])[number]
+    weight = (balance * F.col("count")).alias("weight")
+    as_said = F.struct(F.array("remark").alias("terms"), F.col("tone").alias("label"), weight)
+    turned = F.array(language.opposite(F.col("remark"))).alias("terms"), F.lit(list(TONES))[1 - number].alias("label")
+    return TextClassifier.fit(uses.select(F.inline(F.array(as_said, F.struct(*turned, weight)))), TONES)
 
 
 def clause_opinions(reviews: DataFrame, seeds: Seeds = ASPECT_SEEDS, passes: int = 2) -> DataFrame:
     """One row per statement of the reviews and `aspect` that it is about, with its `terms` and `opinion`, -1 to 1."""
     phrases = _phrases(reviews, seeds)
     classifier = _fit_aspects(phrases, seeds, passes)
-    statements = _guessed(_statements(_guessed(phrases, classifier)), classifier)
+    # A clause of one phrase is a statement as it stands, so only the others are shuffled.
+    joined = _with_signs(_statements(_guessed(phrases.filter(~F.col("is_whole_clause")), classifier))).drop("statement")
+    whole = phrases.filter("is_whole_clause").select(joined.columns)
+    guessed = _guessed(joined.union(whole.filter(F.size("named") == 0)), classifier)
+    statements = union_batches([guessed, whole.filter(F.size("named") > 0)])
     judged = _fit_tone(phrases).predict(statements, "remarks")
     aspects = F.when(F.size("named") > 0, F.col("named")).otherwise(F.array(or_default("guess", NO_ASPECT)))
     opinion = (F.col("confidence") * 2 - 1) * F.when(F.col("predicted") == "Positive", 1).otherwise(-1)

@@ -6,13 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from platewise.schemas import DOUBLE, TEXT, record
-from platewise.sources.storage import Folder
+from platewise.sources.storage import Folder, checkpoint
 from platewise.sources.tables import settings_table
 
 HASH_BUCKETS = 1 << 16
@@ -27,6 +27,25 @@ def _hashed(rows: DataFrame, buckets: int, terms: Column | str = "terms") -> Dat
     return hasher.transform(rows.withColumn("hashed_terms", F.col(terms) if isinstance(terms, str) else terms))
 
 
+def _totals(examples: DataFrame, labels: Sequence[str], buckets: int) -> DataFrame:
+    """Per `label`, the `weight` and `size` of its examples and their mean `features`: all that naive Bayes learns from.
+
+    Other rows go to a null label, since a filter would work out costly labels and terms a second time.
+    """
+    weight = (F.col("weight") if "weight" in examples.columns else F.lit(1)).cast("double")
+    is_example = F.col("label").isin(*labels) & (F.size("terms") > 0)
+    return (
+        _hashed(examples, buckets, F.when(is_example, F.col("terms")).otherwise(F.array()))
+        .coalesce(TASKS_PER_CORE * examples.sparkSession.sparkContext.defaultParallelism)
+        .groupBy(F.when(is_example, F.col("label")).alias("label"))
+        .agg(
+            F.sum(weight).alias("weight"),
+            F.sum(weight * F.size("terms")).alias("size"),
+            Summarizer.mean(F.col("features"), weight).alias("features"),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class TextClassifier:
     """Tells a label from a column `terms`."""
@@ -42,27 +61,33 @@ class TextClassifier:
         without examples is never predicted; if none has any, all are equally likely.
         """
         spark = examples.sparkSession
-        examples = examples.filter(F.col("label").isin(*labels) & (F.size("terms") > 0))
-        own_weight = F.col("weight") if "weight" in examples.columns else F.lit(1)
-        sizes = dict(examples.groupBy("label").agg(F.sum(own_weight * F.size("terms"))).collect())
+        totals = checkpoint(_totals(examples, labels, buckets)).dropna(subset=["label"])
+        sizes = dict(totals.select("label", "size").collect())
         known = [label for label in labels if label in sizes] or list(labels)
         number = F.array_position(F.lit(known), F.col("label")).cast("int") - 1
         if sizes:
             weights = [sum(sizes.values()) / len(sizes) / sizes[label] for label in known]
-            examples = examples.withColumn("weight", own_weight * F.get(F.lit(weights), number))
+            totals = totals.withColumn("weight", F.col("weight") * F.get(F.lit(weights), number))
         else:
             blank = ({"terms": [], "label": label, "weight": 1.0} for label in known)
-            examples = settings_table(spark, blank, record(terms=ArrayType(TEXT), label=TEXT, weight=DOUBLE))
-        training = _hashed(examples.select("terms", "weight", number.alias("label")), buckets)
-        training = training.coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-        return cls(NaiveBayes(weightCol="weight").fit(training), known)
+            schema = record(terms=ArrayType(TEXT), label=TEXT, weight=DOUBLE)
+            totals = _hashed(settings_table(spark, blank, schema), buckets)
+        return cls(NaiveBayes(weightCol="weight").fit(totals.withColumn("label", number)), known)
 
     def predict(self, rows: DataFrame, terms: Column | str = "terms") -> DataFrame:
         """Add the most likely label as `predicted`, and its probability as `confidence`."""
-        return self.model.transform(_hashed(rows, self.model.numFeatures, terms)).select(
-            *rows.columns,
-            F.get(F.lit(self.labels), F.col("prediction").cast("int")).alias("predicted"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+        # Each output of the model costs a round trip through its vector type, and the scores tell the other two.
+        scores_only = {self.model.probabilityCol: "", self.model.predictionCol: ""}
+        scores, best = F.col("_scores"), F.col("_best")
+        return (
+            self.model.transform(_hashed(rows, self.model.numFeatures, terms), scores_only)
+            .withColumn("_scores", F.unwrap_udt("rawPrediction")["values"])
+            .withColumn("_best", F.array_max(scores))
+            .select(
+                *rows.columns,
+                F.get(F.lit(self.labels), F.array_position(scores, best).cast("int") - 1).alias("predicted"),
+                (1 / sum(F.exp(scores[number] - best) for number in range(len(self.labels)))).alias("confidence"),
+            )
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
