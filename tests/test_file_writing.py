@@ -71,3 +71,7 @@ def test_a_write_that_fails_in_one_file_shows_none(spark, tmp_path):
 def test_a_rebuild_lays_out_each_file_in_one_step(run_on_archive):
     mart = run_on_archive(loading.rebuild_warehouse)
     assert values(mart, "restaurant_name", "reviews_collected") == [("Chez Test", 1)]
+
+
+def test_loading_restaurants_lays_out_each_file_in_one_step(run_on_archive):
+    assert values(run_on_archive(loading.load_latest_restaurants), "name") == ["Chez Test"]
