@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.language import SOFTENERS, affirmed, stop_words, terms
-from platewise.operators.keyed import dealt_out, first_rows, spread
+from platewise.operators.keyed import first_rows, spread
 from platewise.operators.mart import MATCH_KEY
 from platewise.session import share_package
 from platewise.sources.storage import checkpoint
@@ -29,6 +29,7 @@ SMOOTHING = 1e-3
 
 # A share of the reviews has about this many words: enough to resemble the whole, and few enough for one task.
 WORDS_PER_SHARE = 100_000
+SHARES_PER_TASK = 4
 STEPS_PER_PASS = 20
 BUCKET_COUNTS = "bucket int, counts array<double>"
 
@@ -57,20 +58,32 @@ def _improve(pairs: pa.Table, model: np.ndarray) -> pa.Table:
     return pa.table({"bucket": buckets, "counts": counts.T.tolist()})
 
 
-def fit_topics(documents: DataFrame, topics: int = 16, passes: int = 6, seed: int = 0) -> np.ndarray:
-    """How often each topic (row) has produced the words of each hash bucket (column). Topic 0 is the largest."""
-    share_package(documents.sparkSession)
+def _pairs_by_share(documents: DataFrame) -> DataFrame:
+    """The `count` of every pair of buckets in each `share`, with a few shares to a partition however many there are.
+
+    Reviews are dealt out before they are paired. A task that paired what it had scanned would count for all shares.
+    """
     shares = math.ceil((documents.agg(F.sum(F.size("words"))).first()[0] or 1) / WORDS_PER_SHARE)
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, math.ceil(shares / SHARES_PER_TASK))
     one, other = F.col("one"), F.col("other")
-    pairs = checkpoint(
+    pairs = (
         _hashed(documents)
-        .select("*", F.pmod(F.xxhash64("words"), shares).alias("share"))
-        .select("share", "buckets", F.posexplode("buckets").alias("offset", "one"))
-        .select("share", one, F.explode(F.slice("buckets", F.col("offset") + 2, PAIR_SPAN)).alias("other"))
+        .groupBy(F.pmod(F.xxhash64("words"), shares).alias("share"), "buckets")
+        .agg(F.count("*").alias("copies"))
+        .repartition(tasks, "share")
+        .select("*", F.posexplode("buckets").alias("offset", "one"))
+        .select("share", "copies", one, F.explode(F.slice("buckets", F.col("offset") + 2, PAIR_SPAN)).alias("other"))
         .groupBy("share", F.least(one, other).alias("one"), F.greatest(one, other).alias("other"))
-        .count()
+        .agg(F.sum("copies").alias("count"))
     )
-    by_share = dealt_out(pairs, "share").groupBy("share")
+    return checkpoint(pairs).repartition(tasks, "share")
+
+
+def fit_topics(documents: DataFrame, topics: int = 16, passes: int = 6, seed: int = 0) -> np.ndarray:
+    """How often each topic (row) has produced the words of each hash bucket (column). Topic 0 is the largest."""
+    share_package(documents.sparkSession)
+    by_share = _pairs_by_share(documents).groupBy("share")
     summed = F.array(*(F.sum(F.col("counts")[topic]) for topic in range(topics))).alias("counts")
 
     def improved(model: np.ndarray) -> np.ndarray:
