@@ -75,3 +75,18 @@ def test_a_rebuild_lays_out_each_file_in_one_step(run_on_archive):
 
 def test_loading_restaurants_lays_out_each_file_in_one_step(run_on_archive):
     assert values(run_on_archive(loading.load_latest_restaurants), "name") == ["Chez Test"]
+
+
+def test_only_files_that_are_there_already_go_through_an_overwrite(spark, tmp_path):
+    def write(text: str, *cities: str | None) -> None:
+        rows = make_table(spark, "raw_reviews", [review(city=city, text=text) for city in cities])
+        folders.write_files(rows, str(tmp_path), F.col("city"), F.lit("f"), ["text"], format="csv", **WRITE_OPTIONS)
+
+    write("first", "kept", "changed", None)
+    write("second", "changed", "added", None)
+
+    assert contents(tmp_path, "part-*") == {
+        "folder=kept/file=f": [b"text\nfirst\n"],
+        **{f"folder={city}/file=f": [b"text\nsecond\n"] for city in ("changed", "added", folders.EMPTY_FOLDER_NAME)},
+    }
+    assert contents(tmp_path)["folder=added/file=f"] == [b"text\nsecond\n"]
