@@ -90,3 +90,7 @@ def test_only_files_that_are_there_already_go_through_an_overwrite(spark, tmp_pa
         **{f"folder={city}/file=f": [b"text\nsecond\n"] for city in ("changed", "added", folders.EMPTY_FOLDER_NAME)},
     }
     assert contents(tmp_path)["folder=added/file=f"] == [b"text\nsecond\n"]
+
+
+def test_loading_reviews_lays_out_each_file_in_one_step(run_on_archive):
+    assert values(run_on_archive(loading.load_latest_reviews), "text") == ['two\n"lines"']
