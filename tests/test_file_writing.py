@@ -94,3 +94,7 @@ def test_only_files_that_are_there_already_go_through_an_overwrite(spark, tmp_pa
 
 def test_loading_reviews_lays_out_each_file_in_one_step(run_on_archive):
     assert values(run_on_archive(loading.load_latest_reviews), "text") == ['two\n"lines"']
+
+
+def test_a_backfill_lays_out_each_file_in_one_step(run_on_archive):
+    assert values(run_on_archive(loading.backfill_snapshot_reviews), "family", "text") == [("standard", 'two\n"lines"')]
