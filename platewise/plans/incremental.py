@@ -9,7 +9,6 @@ import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from platewise.operators import enrichment
 from platewise.operators.keyed import broadcast_if_small, lookup, union_batches
 from platewise.operators.selection import BUSINESSES_KEPT, STANDARD_CAP
 from platewise.plans.collect import BUSINESS, DIVERSE, STANDARD, Collection, Collector, targets
-from platewise.plans.merge import periods
+from platewise.plans.merge import periods_so_far
 from platewise.session import side_by_side
 from platewise.sources.csv_snapshots import empty_snapshot_csv
 from platewise.sources.folders import ENTITIES, location_of, snapshot_name
@@ -75,25 +74,29 @@ def collect_new_runs(
     recent = responses.filter(F.col("snapshot_ts") >= moment(oldest)) if oldest else responses.limit(0)
     endpoints = list(dict.fromkeys(endpoint for recipe in recipes for endpoint in recipe.collector.endpoints))
     judged = judge_once(lookup(recent, broadcast_if_small(pending.select(*RUN)), RUN, "left_semi"), endpoints)
+    must_write = bool(oldest) or not warehouse.table(RECORD).exists()
 
     def collect(recipe: Recipe) -> Collection:
-        kept = checkpoint(recipe.select(judged))
-        return Collection(recipe.collector, kept, warehouse.folder(recipe.collector.prefix))
+        roots = list(dict.fromkeys(targets(warehouse, recipe.collector.prefix, destination)))
+        collection = Collection(recipe.collector, checkpoint(recipe.select(judged)), roots[0])
+        if must_write:
+            side_by_side(spark, *(partial(collection.write, entity, root) for entity in ENTITIES for root in roots))
+        return collection
 
     rejected, *collections = side_by_side(
         spark, partial(checkpoint, rejected_responses(judged)), *(partial(collect, recipe) for recipe in recipes)
     )
     finished = checkpoint(_records(pending, rejected, collections))
-    if oldest or not warehouse.table(RECORD).exists():
-        writers = _snapshot_writers(collections, finished, warehouse, destination)
-        side_by_side(spark, partial(warehouse.table(REJECTS).upsert, rejected), *writers)
+    if must_write:
+        emptiers = _snapshot_emptiers(collections, finished, warehouse, destination)
+        side_by_side(spark, partial(warehouse.table(REJECTS).upsert, rejected), *emptiers)
         warehouse.table(RECORD).upsert(finished)
     return finished
 
 
 def catch_up(responses: DataFrame, recipes: Sequence[Recipe], warehouse: Warehouse, batches: int) -> DataFrame:
     """Collect a backlog in so many periods of arrival, and return the record of all runs."""
-    for landed_so_far in accumulate(periods(responses, "received_at", batches), DataFrame.union):
+    for landed_so_far in periods_so_far(responses, "received_at", batches):
         collect_new_runs(landed_so_far, recipes, warehouse)
     return warehouse.read(RECORD)
 
@@ -143,25 +146,14 @@ def _records(pending: DataFrame, rejected: DataFrame, collections: Sequence[Coll
     return pending.join(counts, list(RUN), "left").fillna(0, counted).withColumn("status", status)
 
 
-def _snapshot_writers(
+def _snapshot_emptiers(
     collections: Sequence[Collection], finished: DataFrame, warehouse: Warehouse, destination: str | None
 ) -> list[Callable[[], None]]:
-    """One job per root of data folders, as a root takes one writer at a time."""
-    by_root: dict[str, list[Collection]] = {}
-    for collection in collections:
-        for root in targets(warehouse, collection.collector.prefix, destination):
-            by_root.setdefault(root, []).append(collection)
-
-    def write(root: str) -> None:
-        families = {collection.collector.name: collection.collector.family for collection in by_root[root]}
-        without_rows = {
-            (entity, family): enrichment.of_collector(finished, name).filter(F.col(entity) == 0)
-            for name, family in families.items()
-            for entity in ENTITIES
-        }
-        empty_snapshot_csv(without_rows, root)
-        for collection in by_root[root]:
-            for entity in ENTITIES:
-                collection.write(entity, root)
-
-    return [partial(write, root) for root in by_root]
+    """One job per root of data folders, which empties the snapshots of the runs that have no rows for them."""
+    by_root: dict[str, dict[tuple[str, str | None], DataFrame]] = {}
+    for collector in (collection.collector for collection in collections):
+        runs = enrichment.of_collector(finished, collector.name)
+        without_rows = {(entity, collector.family): runs.filter(F.col(entity) == 0) for entity in ENTITIES}
+        for root in targets(warehouse, collector.prefix, destination):
+            by_root.setdefault(root, {}).update(without_rows)
+    return [partial(empty_snapshot_csv, without_rows, root) for root, without_rows in by_root.items()]

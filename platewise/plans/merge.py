@@ -5,7 +5,7 @@ Both rules pick a maximum and a minimum, so a batch may come twice or out of ord
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.times import moment
@@ -47,19 +47,29 @@ def merge_reviews(batch: DataFrame, warehouse: Warehouse) -> None:
     )
 
 
-def periods(backlog: DataFrame, time: str, count: int) -> Iterator[DataFrame]:
-    """Cut a backlog into `count` periods of equal length, oldest first. Rows without a time come first."""
+def _cuts(backlog: DataFrame, time: str, count: int) -> list[Column]:
     if count < 1:
         raise ValueError("A backlog needs at least one period")
     first, last = backlog.agg(F.min(time), F.max(time)).first()
-    cuts = [moment(first + (last - first) * step / count) for step in range(1, count)] if first else []
+    return [moment(first + (last - first) * step / count) for step in range(1, count)] if first else []
+
+
+def periods(backlog: DataFrame, time: str, count: int) -> Iterator[DataFrame]:
+    """Cut a backlog into `count` periods of equal length, oldest first. Rows without a time come first."""
     remaining = backlog
-    for cut in cuts:
+    for cut in _cuts(backlog, time, count):
         yield remaining.filter(F.isnull(time) | (F.col(time) < cut))
         remaining = backlog.filter(F.col(time) >= cut)
     yield remaining
 
 
+def periods_so_far(backlog: DataFrame, time: str, count: int) -> Iterator[DataFrame]:
+    """Each of the `periods` together with all earlier ones, in one scan of the backlog however many they are."""
+    for cut in _cuts(backlog, time, count):
+        yield backlog.filter(F.isnull(time) | (F.col(time) < cut))
+    yield backlog
+
+
 def catch_up_restaurants(observations: DataFrame, warehouse: Warehouse, batches: int = 3) -> DataFrame:
     """Merge a backlog of snapshot rows in order of arrival, and return the compacted table."""
     for batch in periods(observations, "arrived_at", batches):

@@ -11,6 +11,7 @@ A *listing* has one row per such file, with its `path` (`city/file_name`), `city
 """
 
 from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,9 @@ ESCAPED = r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]"""
 # The columns that say which file a row goes to.
 FILE_KEY = ("folder", "file")
 
+# Spark's writer keeps its unfinished work in the root, so each root takes one such write at a time.
+_ROOT_LOCKS: dict[str, Lock] = {}
+
 
 def snapshot_name(entity: str, family: str | None, run_time: Column, extension: str = "csv") -> Column:
     """`entity_family_yyyyMMdd_HHmmss.csv`, or the same without a family."""
@@ -56,6 +60,7 @@ def write_files(
 
     A large file is spread over several tasks, each of which sorts its part by `order`. Files appear once they are
     complete, and take the place of files of the same name only. `options` name the format: text, csv or json.
+    Calls that write different files may run side by side, also under one root.
     """
     rows, target = rows.withColumns({"folder": folder, "file": file_name}), Folder(rows.sparkSession, root)
     # Creating a file costs more than filling a small one, so even little data is worth sharing among all cores.
@@ -84,9 +89,11 @@ def _existing(rows: DataFrame, root: str) -> DataFrame:
 
 def _overwrite(rows: DataFrame, root: str, columns: Sequence[str], options: dict) -> None:
     writer = rows.select(*FILE_KEY, *columns).write.partitionBy(*FILE_KEY)
-    if Folder(rows.sparkSession, root).exists():
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.save(root, **options)
+    target = Folder(rows.sparkSession, root)
+    with _ROOT_LOCKS.setdefault(target.address(""), Lock()):
+        if target.exists():
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.save(root, **options)
 
 
 def _create(rows: DataFrame, root: str, columns: Sequence[str], options: dict) -> None:

@@ -1,6 +1,7 @@
 """Collecting and refreshing again touches only what has changed, and ends as a first run would."""
 
 from datetime import timedelta
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from platewise.operators.work_list import outstanding_requests
 from platewise.plans import incremental, refresh
 from platewise.plans.build import MART
-from platewise.plans.collect import PLACES_PREFIX
+from platewise.plans.collect import PLACES_PREFIX, Collection
+from platewise.sources.tables import read_table
 from platewise.sources.warehouse import Table
 from tests.samples import NOW, RUN_TIME, details, search, strategies
-from tests.support import make_table, values
+from tests.support import make_table, plan_of, values, write_rows
 from tests.test_collect import csv_files_under, files_under
 
 REVIEWED = {"reviews": [{"rating": 5}]}
@@ -58,6 +60,38 @@ def test_rows_that_a_stopped_call_has_written_are_withdrawn_too(landed, warehous
         assert list(csv_files_under(root).values()) == [[], []]
 
 
+def test_each_instalment_scans_the_backlog_once(spark, warehouse, monkeypatch, tmp_path):
+    times = [None, *(RUN_TIME + timedelta(days=day) for day in range(4))]
+    rows = [search("a/A", query_idx=index, received_at=time) for index, time in enumerate(times)]
+    write_rows(tmp_path / "api_responses.parquet", "api_responses", rows)
+    instalments = []
+    monkeypatch.setattr(incremental, "collect_new_runs", lambda so_far, *_: instalments.append(so_far))
+    monkeypatch.setattr(warehouse, "read", lambda _: None)
+
+    incremental.catch_up(read_table(spark, str(tmp_path), "api_responses"), [], warehouse, batches=3)
+
+    assert [values(so_far, "query_idx") for so_far in instalments] == [[0, 1], [0, 1, 2], [0, 1, 2, 3, 4]]
+    assert [plan_of(so_far).count("FileScan") for so_far in instalments] == [1, 1, 1]
+
+
+def test_the_snapshots_of_one_root_are_created_and_replaced_side_by_side(landed, warehouse, monkeypatch):
+    both_begun, write = Barrier(2, timeout=10), Collection.write
+
+    def write_together(*arguments):
+        both_begun.wait()
+        write(*arguments)
+
+    def rows_per_snapshot(*rows):
+        incremental.collect_new_runs(landed(*rows), [incremental.standard()], warehouse)
+        files = csv_files_under(warehouse.folder(PLACES_PREFIX))
+        return [[row["place_id"] for row in files[name]] for name in sorted(files)]
+
+    monkeypatch.setattr(Collection, "write", write_together)
+    rows = [search("a/A b/B"), details("a", REVIEWED)]
+    assert rows_per_snapshot(*rows) == [["a", "b"], ["a"]]
+    assert rows_per_snapshot(*rows, search("b/B c/C"), details("c", REVIEWED)) == [["b", "c"], ["c"]]
+
+
 def test_a_daily_run_forgets_withdrawn_rows_and_dates_snapshots_by_their_stamp(landed, warehouse):
     recent = {"city": "Nice", "snapshot_ts": NOW - timedelta(hours=23)}
     rows = [search("a/A"), details("a", REVIEWED), search("o/Old", city="Nice"), search("n/New", **recent)]
